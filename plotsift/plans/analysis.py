@@ -152,6 +152,14 @@ def analyze(
     return outcome, user_id
 
 
+def stored_results(results: TableStore) -> DataFrame:
+    """Both result tables as one. ``target`` names the table; ``label`` is the parcel key or project name."""
+    return union_all(
+        results.read(table).withColumns({"target": F.lit(table), "label": F.col(label)})
+        for table, label in ((GROUNDS, "capakey"), (ZONES, "naam"))
+    )
+
+
 def freshly_staged(inputs: Inputs, layers: Sequence[str] = FEATURE_LAYERS) -> TableStore:
     """All zones, staged into new tables in the shared folder."""
     staging = TableStore.at(inputs.spark, None, "staging")
@@ -194,11 +202,8 @@ def analyze_rerun(
     staging = freshly_staged(inputs)
     for run in runs:
         run_analysis(staging, inputs.table("project_zones"), results, run)
-    stored = union_all(
-        results.read(table).withColumns({"target": F.lit(table), "label": F.col(label)})
-        for table, label in ((GROUNDS, "capakey"), (ZONES, "naam"))
-    )
-    return flatten(stored, "target", "label", "voorschriften", "area", "xmin", "ymin", "created_by", "created_at")
+    columns = ["target", "label", "voorschriften", "area", "xmin", "ymin", "created_by", "created_at"]
+    return flatten(stored_results(results), *columns)
 
 
 def analyze_after_building_changes(

@@ -13,13 +13,16 @@ from plotsift.operators.joins import (
     LEFT,
     aggregate_matches,
     distance_join,
+    flag_matches,
     overlay,
     overlay_pairs,
     spatial_anti_join,
     spatial_left_join,
 )
-from plotsift.operators.layers import flatten, measure_area
+from plotsift.operators.layers import flatten, measure_area, with_shape_key
+from plotsift.operators.rows import union_all
 from plotsift.operators.tiles import cover
+from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.workspace import checkpoint
 
@@ -57,6 +60,27 @@ def unbuilt_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return flatten(unbuilt, "parcel_id", "capakey", "municipality", "area")
 
 
+def parcel_screening_reasons(spark: SparkSession, data_dir: str, min_area: float = MIN_AREA) -> DataFrame:
+    """For every parcel, the first test of the screening that it fails, or ``ground`` if it passes all."""
+    inputs = Inputs(spark, data_dir)
+    clips = checkpoint(overlay(inputs.parcels(), wide(inputs.zones().select("geometry").distinct())).distinct())
+    pieces = overlay(with_shape_key(clips), wide(inputs.residential_zoning()), above=0)
+    tested = flag_matches(pieces, inputs.footprints(), ["parcel_id", "shape_key", "zoning_id"], "built")
+    findings = [
+        every_parcel(inputs, "capakey").selectExpr("parcel_id", "capakey", "geometry IS NOT NULL AS usable"),
+        clips.selectExpr("parcel_id", "true AS in_project"),
+        flatten(tested, "parcel_id", "area", "built"),
+    ]
+    reason = f"""CASE WHEN NOT any(usable) THEN 'unusable'
+                      WHEN count(in_project) = 0 THEN 'outside_projects'
+                      WHEN count(area) = 0 THEN 'not_residential'
+                      WHEN max(area) <= {min_area} THEN 'too_small'
+                      WHEN any(area > {min_area} AND NOT built) THEN 'ground' ELSE 'built' END"""
+    return union_all(findings).groupBy("parcel_id").agg(
+        F.max("capakey").alias("capakey"), F.expr(reason).alias("reason"), F.max("area").alias("largest_piece")
+    )
+
+
 def parcel_dominant_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
     """The zoning code that covers most of each parcel. Among equals the smallest code wins."""
     inputs = Inputs(spark, data_dir)

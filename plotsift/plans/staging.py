@@ -145,6 +145,11 @@ def stage_projects(spark: SparkSession, data_dir: str, output_dir: str | None =
     return flatten(staged_rows(store), *labels, *geo.MEASURES, "geometry")
 
 
+def name_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
+    """Project names in the form that :func:`stage_by_name` takes."""
+    return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("project_name"))
+
+
 def stage_by_name(inputs: Inputs, store: TableStore, names: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Stage the projects in the column ``project_name``, and report each as unknown, refused or staged."""
     batch_id = batch_id or uuid.uuid4().hex
@@ -171,10 +176,7 @@ def stage_named_projects(
 ) -> DataFrame:
     """Stage the named projects, by default those that the run requests name, and report on each name."""
     inputs = Inputs(spark, data_dir)
-    if names is None:
-        wanted = inputs.table("run_requests")
-    else:
-        wanted = spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("project_name"))
+    wanted = inputs.table("run_requests") if names is None else name_list(spark, names)
     return stage_by_name(inputs, TableStore.at(spark, output_dir, "staging"), wanted)
 
 

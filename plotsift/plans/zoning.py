@@ -1,4 +1,4 @@
-"""The zoning plan as a whole: its contiguous residential areas and its gaps."""
+"""The zoning plan as a whole: its contiguous residential areas, its gaps, and its fit to the parcels."""
 
 from __future__ import annotations
 
@@ -8,9 +8,12 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.operators.grid import wide
 from plotsift.operators.groups import group_touching, merge_components
-from plotsift.operators.layers import flatten, split_polygons
+from plotsift.operators.joins import LEFT, overlay_pairs
+from plotsift.operators.layers import flatten, split_polygons, with_geometry
+from plotsift.operators.rows import union_all
 from plotsift.operators.tiles import uncovered_polygons
 from plotsift.sources.inputs import Inputs
+from plotsift.sources.store import TableStore
 from plotsift.workspace import checkpoint
 
 
@@ -30,3 +33,57 @@ def zoning_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     gaps = uncovered_polygons(inputs.zones().withColumn("zone_area", geo.area()), zoned, ["project_id", "zone_area"])
     share = F.least(geo.area() / F.col("zone_area"), F.lit(1.0)).alias("share")
     return flatten(gaps, "project_id", "area", share, *geo.BOUNDS, "geometry")
+
+
+def find_slivers(zoning: DataFrame, parcels: DataFrame, tolerance: float) -> DataFrame:
+    """The strips at most ``tolerance`` wide that a zoning edge cuts off a parcel, per ``zoning_id``.
+
+    A strip is ``missing`` if the zoning shape covers most of the parcel but not the strip. Otherwise the shape
+    spills over onto it.
+    """
+    parcels = parcels.select("parcel_id", "geometry")
+    pairs = overlay_pairs(parcels, wide(zoning.select("zoning_id", "geometry")), above=0)
+    cuts = pairs.select("zoning_id", "parcel_id", geo.area(LEFT).alias("parcel_area"), "geometry")
+    cuts = checkpoint(cuts.where("geometry.area < parcel_area"))
+    mostly = cuts.where("2 * geometry.area > parcel_area").join(parcels.toDF("parcel_id", "parcel"), "parcel_id")
+    left_out = with_geometry(mostly, geo.difference("parcel", "geometry")).drop("parcel")
+    parts = split_polygons(union_all([cuts.withColumn("missing", F.lit(False)), left_out.withColumn("missing", F.lit(True))]))
+
+    # Twice the area over the perimeter is never more than the width, and much cheaper to find.
+    slender = parts.where((2 * geo.area() < F.col("parcel_area")) & (2 * geo.area() <= tolerance * geo.measure("geometry").perimeter))
+    measured = slender.withColumn("width", geo.once(2 * geo.inscribed_circle("geometry", tolerance / 20).radius))
+    return measured.where(F.col("width") <= tolerance).select("zoning_id", "parcel_id", "missing", "geometry")
+
+
+def snap_zoning(zoning: DataFrame, parcels: DataFrame, tolerance: float) -> DataFrame:
+    """Move zoning edges onto the parcel boundaries that they narrowly miss, by adding and removing the slivers.
+
+    Unlike moving vertices, this cannot fold a ring, and a strip that one shape gives up is the very strip
+    that its neighbour gains. A shape that would vanish stays as it is.
+    """
+    slivers = find_slivers(zoning, parcels, tolerance)
+    spilt = F.col("missing").eqNullSafe(False)
+    moves = union_all([slivers, zoning.select("zoning_id", "geometry")]).groupBy("zoning_id").agg(
+        geo.union_agg(F.when(~spilt, F.col("geometry"))).alias("grown"),
+        geo.union_agg(F.when(spilt, F.col("geometry"))).alias("spilt"),
+        F.count_if("missing").alias("slivers_added"),
+        F.count_if(spilt).alias("slivers_removed"),
+    )
+    trimmed = moves.withColumn("trimmed", geo.once(geo.difference("grown", "spilt")))
+    snapped = trimmed.selectExpr(
+        "zoning_id",
+        "slivers_added",
+        "if(trimmed.area > 0, slivers_removed, 0) AS slivers_removed",
+        "if(trimmed.area > 0, trimmed, grown) AS geometry",
+    )
+    return zoning.withColumn("area_before", geo.area()).drop("geometry").join(snapped, "zoning_id")
+
+
+def snap_zoning_to_parcels(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tolerance: float = 2.0
+) -> DataFrame:
+    """Store the zoning with its edges aligned to parcel boundaries within ``tolerance`` metres, and list it."""
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "snapped-zoning")
+    snapped = store.replace("zoning", snap_zoning(inputs.zoning("hoofdcode", "voorschriften"), inputs.parcels(), tolerance))
+    changes = ["slivers_added", "slivers_removed", "area_before", "area"]
+    return flatten(snapped, "zoning_id", "hoofdcode", "voorschriften", *changes, "geometry")

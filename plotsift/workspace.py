@@ -10,7 +10,7 @@ from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
@@ -60,11 +60,12 @@ class Snapshot:
 
 def snapshot(rows: DataFrame, count_if: str = "true") -> Snapshot:
     """Checkpoint the rows. The same pass measures their size and counts those that satisfy ``count_if``."""
-    seen = Observation()
     row_bytes = " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in rows.schema)
-    kept = checkpoint(rows.observe(seen, F.expr(f"count_if({count_if}) AS count"), F.expr(f"sum({row_bytes}) AS bytes")))
-    measured = seen.get
-    return Snapshot(kept, measured["count"], measured["bytes"] or 0.0)
+    observed = rows.observe("snapshot", F.expr(f"count_if({count_if})"), F.expr(f"coalesce(sum({row_bytes}), 0D)"))
+    kept = checkpoint(observed)
+    # Not an Observation: in Spark 4.1 using one makes the session unserializable, which breaks MLlib models.
+    measured = observed._jdf.queryExecution().observedMetrics().apply("snapshot")
+    return Snapshot(kept, measured.getLong(0), measured.getDouble(1))
 
 
 def _byte_size(value: str, kind: DataType) -> str:
