@@ -78,7 +78,8 @@ def _stage(args: argparse.Namespace) -> int:
     spark = _session()
     inputs, store = Inputs(spark, args.data), TableStore(spark, args.staging)
     if args.project:
-        stage_by_name(inputs, store, name_list(spark, args.project), args.batch_id).show(len(args.project), truncate=False)
+        outcomes = stage_by_name(inputs, store, name_list(spark, args.project), args.batch_id)
+        outcomes.show(len(args.project), truncate=False)
     else:
         print("Staged all project zones." if stage(inputs, store, args.batch_id) else "That batch is already staged.")
     return 0

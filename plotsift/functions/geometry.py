@@ -20,21 +20,21 @@ BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 MEASURES = ("dimension", "area", *BOUNDS)
 SHAPE_TYPE = "struct<wkb:binary,dimension:int,area:double,xmin:double,ymin:double,xmax:double,ymax:double>"
 
-# Lengths below this many metres are floating-point noise, not survey data.
+# Lengths below this many metres are floating-point noise, not measurements.
 ROUNDING = 1e-8
 
 
-def _column(value: Column | str) -> Column:
-    return F.col(value) if isinstance(value, str) else value
+def _field(shape: Shape, name: str) -> Column:
+    return F.expr(f"{shape}.{name}") if isinstance(shape, str) else shape[name]
 
 
 def wkb(shape: Shape) -> Column:
-    return _column(shape)["wkb"]
+    return _field(shape, "wkb")
 
 
 def area(shape: Shape = "geometry") -> Column:
     """Planar area: members summed, holes subtracted, 0 for points and lines."""
-    return _column(shape)["area"]
+    return _field(shape, "area")
 
 
 def once(value: Column) -> Column:
@@ -122,9 +122,8 @@ def inscribed_circle(shape: Shape, tolerance: float) -> Column:
     return F.call_function("geo_inscribed_circle", wkb(shape), F.lit(float(tolerance)))
 
 
-def boxes_meet(a: Shape, b: Shape) -> Column:
-    a, b = _column(a), _column(b)
-    return (a.xmin <= b.xmax) & (b.xmin <= a.xmax) & (a.ymin <= b.ymax) & (b.ymin <= a.ymax)
+def boxes_meet(a: str, b: str) -> Column:
+    return F.expr(" AND ".join(f"{p}.{axis}min <= {q}.{axis}max" for p, q in ((a, b), (b, a)) for axis in "xy"))
 
 
 def intersects(a: Shape, b: Shape) -> Column:

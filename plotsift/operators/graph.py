@@ -76,8 +76,10 @@ def fewest_steps(links: DataFrame, starts: DataFrame) -> DataFrame:
         active = labels.rows.where("fresh").select("block").distinct()
         if labels.count <= MAX_BROADCAST_BLOCKS:
             active = F.broadcast(active)
-        block_links, block_labels = (rows.join(active, "block", "left_semi").groupBy("block") for rows in (links, labels.rows))
-        offers = block_links.cogroup(block_labels).applyInArrow(graph_tasks.relax_block, labels.rows.schema.toNullable())
+        block_links = links.join(active, "block", "left_semi").groupBy("block")
+        block_labels = labels.rows.join(active, "block", "left_semi").groupBy("block")
+        label_schema = labels.rows.schema.toNullable()
+        offers = block_links.cogroup(block_labels).applyInArrow(graph_tasks.relax_block, label_schema)
         candidates = labels.rows.withColumn("fresh", F.lit(False)).unionByName(offers)
         best = candidates.groupBy("block", "node").agg(F.expr("min(struct(steps, source, fresh)) AS best"))
         labels = snapshot(best.select("block", "node", "best.*"), count_if="fresh")

@@ -60,7 +60,13 @@ def relax_block(links: pa.Table, labels: pa.Table) -> pa.Table:
     steps, rank = np.divmod(best[improved], len(sources))
     fresh = block[improved] != labels["block"][0].as_py()
     return pa.table(
-        {"block": block[improved], "node": nodes.take(improved), "steps": steps, "source": sources[rank], "fresh": fresh}
+        {
+            "block": block[improved],
+            "node": nodes.take(improved),
+            "steps": steps,
+            "source": sources[rank],
+            "fresh": fresh,
+        }
     )
 
 

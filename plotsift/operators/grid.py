@@ -17,19 +17,27 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
+from plotsift import workspace
 from plotsift.functions.geometry import MEASURES
-from plotsift.workspace import snapshot
 
 # Metres. A cell holds some dozens of town parcels or buildings, and nearly all of those fit in one.
 CELL_SIZE = 128.0
+# For joins in which both sides are zones or zoning, which are several times as wide.
+COARSE_CELL_SIZE = 512.0
 GROWTH = 8
 
 # A pair counts in a cell if each of these holds for at least one of its two shapes.
 FIRST_COLUMN, FIRST_ROW, TOP_LEVEL = 1, 2, 4
 ALL_FLAGS = FIRST_COLUMN | FIRST_ROW | TOP_LEVEL
 
+# What one task should get of one shape, and how much all shares of a shape may weigh together.
+_SHARE_CELLS = 1 << 13
+_SHARE_BYTES = 1 << 13
+_MAX_REPEATED_BYTES = 1 << 31
+
 _INDEX_BITS = 29
 _PARKING_LEVEL = 31
 _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,level:int,cells:bigint>>"
@@ -39,17 +47,22 @@ _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,lev
 class GridLayer:
     """A layer with one row per shape and cell.
 
-    Beside the layer's attributes, a row has ``_cell`` (the join key), ``_flags``, ``_cells`` (how many
-    rows the shape has), ``_wkb`` (the shape or its view) and the whole shape's measures as ``_area`` etc.
-    ``bytes`` bounds the size of the rows once they have been measured.
+    Beside the layer's attributes, a row has ``_cell`` (the join key), ``_flags``, ``_wkb`` (the shape or its
+    view), the whole shape's measures as ``_area`` and so on, and ``_cells``: how many rows the shape has,
+    unless the layer was ``spread``. ``bytes`` bounds the size of the rows once they have been measured.
     """
 
     rows: DataFrame
     attributes: tuple[str, ...]
     cell_size: float
-    reach: float = 0.0
+    reach: float
+    spread: bool
     bytes: float = math.inf
 
+    @property
+    def is_small(self) -> bool:
+        return self.bytes <= workspace.MAX_BROADCAST_BYTES
+
     def select(self, *attributes: str) -> GridLayer:
         dropped = [name for name in self.attributes if name not in attributes]
         return replace(self, rows=self.rows.drop(*dropped), attributes=attributes)
@@ -59,16 +72,18 @@ class GridLayer:
         names = {name: prefix + name for name in self.attributes}
         return replace(self, rows=self.rows.withColumnsRenamed(names), attributes=tuple(names.values()))
 
-    def without(self, excluded: DataFrame) -> GridLayer:
-        """Drop the shapes whose attributes match a row of ``excluded``."""
-        return replace(self, rows=self.rows.join(excluded, excluded.columns, "left_anti"))
+    def near(self, other: GridLayer) -> GridLayer:
+        """Drop the cells that ``other`` does not use, if it is small enough to tell without a shuffle."""
+        if not other.is_small:
+            return self
+        return replace(self, rows=self.rows.join(F.broadcast(other.rows.select("_cell")), "_cell", "left_semi"))
 
     def stored(self) -> GridLayer:
         """Compute the cells once for several joins, and measure them.
 
         If they prove small they are broadcast, and the other side of those joins is not shuffled at all.
         """
-        kept = snapshot(self.rows)
+        kept = workspace.snapshot(self.rows)
         return replace(self, rows=kept.rows, bytes=kept.bytes)
 
 
@@ -89,15 +104,16 @@ def on_grid(
     size, pad = f"{float(cell_size)!r}D", f"{float(reach)!r}D"
 
     widths = f"(greatest(geometry.xmax - geometry.xmin, geometry.ymax - geometry.ymin) + 2 * {pad}) / {size}"
-    shapes = layer.selectExpr(
+    shapes = with_shares(layer, cell_size, spread).selectExpr(
         *(f"`{name}`" for name in attributes),
+        "_share",
         *(f"geometry.{name} AS _{name}" for name in ("wkb", *MEASURES)),
         f"if({widths} <= 1, 0, int(ceil(log({GROWTH}, {widths})))) AS _top",
         *(f"floor((geometry.{axis}min - {pad}) / {size}) AS _{axis}0" for axis in "xy"),
         *(f"floor((geometry.{axis}max + {pad}) / {size}) AS _{axis}1" for axis in "xy"),
     )
     small = "array(struct(_x0, _x1, _y0, _y1, _wkb, 0, (_x1 - _x0 + 1) * (_y1 - _y0 + 1)))"
-    large = f"geo_join_patches(_wkb, {size}, {GROWTH}, _top, {pad})"
+    large = f"geo_join_patches(_wkb, _share, {size}, {GROWTH}, _top, {pad})"
     spot = f"hash({', '.join(park_by)})"
     parked = f"array(struct({spot}, {spot}, 0, 0, _wkb, {_PARKING_LEVEL}, 1))" if park_by else "NULL"
     patches = shapes.selectExpr(
@@ -106,8 +122,6 @@ def on_grid(
         f"""inline(CASE WHEN _top = 0 THEN CAST({small} AS {_PATCHES}) WHEN _top > 0 THEN {large}
             ELSE CAST({parked} AS {_PATCHES}) END) AS (_x0, _x1, _y0, _y1, _view, _level, _cells)""",
     )
-    if spread:
-        patches = patches.repartition(layer.sparkSession.sparkContext.defaultParallelism)
 
     level_size, mask = f"({size} * pow({GROWTH}, _level))", (1 << _INDEX_BITS) - 1
     rows = expand_patches(patches).selectExpr(
@@ -119,7 +133,7 @@ def on_grid(
             + if(_y = floor((_ymin - {pad}) / {level_size}), {FIRST_ROW}, 0)
             + if(_level < _top, 0, {TOP_LEVEL}) AS _flags""",
     )
-    return GridLayer(rows, attributes, cell_size, reach)
+    return GridLayer(rows, attributes, cell_size, reach, spread)
 
 
 def wide(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0) -> GridLayer:
@@ -127,6 +141,33 @@ def wide(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0) ->
     return on_grid(layer, cell_size, reach, spread=True)
 
 
+def coarse(layer: DataFrame) -> GridLayer:
+    """Like :func:`wide`, for a join with another layer of large shapes."""
+    return wide(layer, COARSE_CELL_SIZE)
+
+
+def sheet_of_cell() -> Column:
+    """On a grid layer's rows: a number for the square of 256 by 256 cells that the row's cell lies in."""
+    return F.expr(f"_cell & {~(255 << _INDEX_BITS | 255)}L AS sheet")
+
+
+def with_shares(layer: DataFrame, cell_size: float, spread: bool) -> DataFrame:
+    """Add ``_share``, which tells a task which part of a shape's cells to work out: 1 for all of them.
+
+    With ``spread``, a shape with a vast extent or a long outline is repeated as 2, 4, 8 ... shares, and
+    all rows are dealt out over the cluster.
+    """
+    if not spread:
+        return layer.selectExpr("*", "1L AS _share")
+    width, height = (f"(geometry.{axis}max - geometry.{axis}min) / {float(cell_size)!r}D" for axis in "xy")
+    size = "length(geometry.wkb)"
+    for_outline = f"least({size} / {_SHARE_BYTES}, greatest({width}, {height}))"
+    wanted = f"greatest({width} * {height} / {_SHARE_CELLS}, {for_outline})"
+    shares = f"shiftleft(1L, int(log2(greatest(1, least({wanted}, {_MAX_REPEATED_BYTES} / {size})))))"
+    dealt = layer.selectExpr("*", f"explode(sequence({shares}, 2 * {shares} - 1)) AS _share")
+    return dealt.repartition(layer.sparkSession.sparkContext.defaultParallelism)
+
+
 def expand_patches(patches: DataFrame) -> DataFrame:
     """One row per cell ``(_x, _y)`` of the ranges ``_x0`` to ``_x1`` and ``_y0`` to ``_y1``."""
     columns = patches.selectExpr("*", "explode(sequence(_x0, _x1)) AS _x")

@@ -6,15 +6,15 @@ times would be paired with each of its own copies.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.operators.graph import block_of, connected_components
-from plotsift.operators.grid import on_grid
-from plotsift.operators.joins import LEFT, overlay_pairs
+from plotsift.operators.grid import GridLayer, coarse, on_grid
+from plotsift.operators.joins import LEFT, relate_join
 from plotsift.operators.layers import split_polygons, with_shape_key
 from plotsift.workspace import checkpoint
 
@@ -47,21 +47,26 @@ def pairs_of_features(shape_pairs: DataFrame, keyed: DataFrame, id_column: str)
     return ordered.drop("_a", "_b", "shape_key", "other_shape_key")
 
 
-def group_touching(layer: DataFrame, min_dimension: int = 0, within: Sequence[str] = (), spread: bool = False) -> DataFrame:
-    """Add ``component``, equal for shapes that a chain of contacts joins and that agree on ``within``.
+def group_touching(
+    layer: DataFrame,
+    at_points: bool,
+    within: Sequence[str] = (),
+    grid: Callable[[DataFrame], GridLayer] = on_grid,
+) -> DataFrame:
+    """Add ``component``, equal for polygons that a chain of contacts joins and that agree on ``within``.
 
-    ``min_dimension`` 0 lets any shared point be a contact; 1 asks for an overlap or a stretch of edge.
+    An overlap or a stretch of edge is a contact; with ``at_points``, so is any shared point.
     """
     keyed = with_shape_key(layer)
     if within:
         keyed = keyed.withColumn("shape_key", F.unhex(F.sha2(F.to_json(F.struct(*within, "shape_key")), 256)))
     keyed = checkpoint(keyed)
-    cells = on_grid(distinct_shapes(keyed, *within), spread=spread)
+    cells = grid(distinct_shapes(keyed, *within))
     linked = ["shape_key < other_shape_key", *(f"{name} <=> other_{name}" for name in within)]
-    contacts = overlay_pairs(cells, cells.prefixed("other_")).where(" AND ".join(linked))
-    links = contacts.where(F.col("geometry.dimension") >= min_dimension).select(
-        F.col("shape_key").alias("a"), F.col("other_shape_key").alias("b"), block_of(LEFT)
-    )
+    contacts = relate_join(cells, cells.prefixed("other_")).where(" AND ".join(linked))
+    if not at_points:
+        contacts = contacts.where("interiors_meet OR share_edge")
+    links = contacts.select(F.col("shape_key").alias("a"), F.col("other_shape_key").alias("b"), block_of(LEFT))
     labelled = keyed.join(connected_components(links).withColumnRenamed("node", "shape_key"), "shape_key", "left")
     return labelled.select(*layer.columns, F.coalesce("component", "shape_key").alias("component"))
 
@@ -74,5 +79,5 @@ def merge_components(grouped: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
 
 def dissolve(layer: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """One row per polygon of the union of each key's shapes. Areas that meet only at points stay apart."""
-    grouped = group_touching(split_polygons(layer.select(*keys, "geometry")), min_dimension=1, within=keys)
+    grouped = group_touching(split_polygons(layer.select(*keys, "geometry")), at_points=False, within=keys, grid=coarse)
     return merge_components(grouped, keys).drop("component")

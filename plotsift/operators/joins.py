@@ -11,7 +11,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotsift import workspace
 from plotsift.functions import geometry as geo
 from plotsift.operators.grid import ALL_FLAGS, CELL_SIZE, TOP_LEVEL, GridLayer, on_grid
 
@@ -64,10 +63,11 @@ def overlay_pairs(left: Layer, right: Layer, above: float | None = None) -> Data
 
 
 def relate_join(left: Layer, right: Layer) -> DataFrame:
-    """The meeting pairs, with the flags ``interiors_meet``, ``left_inside`` and ``right_inside``."""
+    """The meeting pairs, with the flags ``interiors_meet``, ``share_edge``, ``left_inside`` and ``right_inside``."""
     pairs = candidate_pairs(left, right).withColumn("_matrix", geo.once(geo.relate(LEFT, RIGHT)))
     flags = {
         "interiors_meet": F.expr("_matrix NOT LIKE 'F%'"),
+        "share_edge": F.expr("_matrix LIKE '____1%'"),
         "left_inside": F.expr(f"_matrix LIKE '__F__F___' AND {_box_inside(LEFT, RIGHT)}"),
         "right_inside": F.expr(f"_matrix LIKE '______FF_' AND {_box_inside(RIGHT, LEFT)}"),
     }
@@ -96,6 +96,8 @@ def spatial_anti_join(left: Layer, right: Layer, keys: Sequence[str]) -> DataFra
     one. Both sides are read once.
     """
     left, right = _on_same_grid(left, right, park_by=keys)
+    if left.spread:
+        return flag_matches(left, right.select(), keys, "_met").where("NOT _met").drop("_met")
     free_cells = _join_cells(left, right.select(), "left_anti", _EXACT_TEST)
     return _regroup(free_cells, left, keys, _free=F.expr("count(*) = max(l._cells)")).where("_free").drop("_free")
 
@@ -160,14 +162,10 @@ def _join_cells(left: GridLayer, right: GridLayer, how: str, exact_test: str = "
     # Spark cannot estimate how large exploded shapes get, so only a measured side is broadcast.
     # Otherwise a merge join: it spills, and adaptive execution splits the partitions of crowded cells.
     left_rows, right_rows = left.rows.alias("l"), right.rows.alias("r")
-    if how == "inner" and left.bytes <= min(right.bytes, workspace.MAX_BROADCAST_BYTES):
+    if how == "inner" and left.is_small and left.bytes <= right.bytes:
         left_rows = F.broadcast(left_rows)
-    elif right.bytes <= workspace.MAX_BROADCAST_BYTES:
-        right_rows = F.broadcast(right_rows)
     else:
-        if left.bytes <= workspace.MAX_BROADCAST_BYTES:
-            right_rows = right.rows.join(F.broadcast(left.rows.select("_cell")), "_cell", "left_semi").alias("r")
-        right_rows = right_rows.hint("merge")
+        right_rows = right_rows.hint("broadcast" if right.is_small else "merge")
     return left_rows.join(right_rows, _pair_condition(left.reach + right.reach, exact_test), how)
 
 

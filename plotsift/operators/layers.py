@@ -92,6 +92,6 @@ def distinct_features(layer: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def flatten(layer: DataFrame, *columns: str | Column) -> DataFrame:
     """Select for output. A measure's name, such as ``area``, gives the shape's; ``geometry`` gives its WKB."""
-    from_shape = {name: F.col(f"geometry.{name}") for name in geo.MEASURES if name not in layer.columns}
-    from_shape["geometry"] = F.col("geometry.wkb").alias("geometry")
-    return layer.select(*(from_shape.get(column, column) if isinstance(column, str) else column for column in columns))
+    of_shape = {name: f"geometry.{name}" for name in geo.MEASURES if name not in layer.columns}
+    of_shape["geometry"] = F.expr("geometry.wkb AS geometry")
+    return layer.select(*(of_shape.get(name, name) if isinstance(name, str) else name for name in columns))

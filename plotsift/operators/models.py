@@ -26,7 +26,8 @@ _MIN_ROWS_PER_TASK = 5_000
 
 def with_features(rows: DataFrame, features: Sequence[str], count_if: str = "true") -> Snapshot:
     """Compute the feature columns once. Missing values become 0, and noise from the order of sums is cut off."""
-    return snapshot(rows.withColumns({name: F.expr(f"round(coalesce(double({name}), 0), 6)") for name in features}), count_if)
+    cleaned = {name: F.expr(f"round(coalesce(double({name}), 0), 6)") for name in features}
+    return snapshot(rows.withColumns(cleaned), count_if)
 
 
 def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
@@ -48,11 +49,13 @@ def classify(rows: DataFrame, features: Sequence[str], classes: int, store: Tabl
         return prepared.rows.withColumn("probabilities", F.array_repeat(F.lit(1 / classes), classes))
 
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    target = F.col("target").cast("double").alias("target", metadata={"ml_attr": {"type": "nominal", "num_vals": classes}})
+    known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
+    target = F.col("target").cast("double").alias("target", metadata=known_classes)
     training = in_fixed_order(prepared.rows.where(_TRAINING).select(*features, target), prepared.count)
     forest = RandomForestClassifier(labelCol="target", numTrees=24, maxDepth=6, minInstancesPerNode=10, seed=seed)
     model = PipelineModel([assembler, forest.fit(assembler.transform(training))])
-    scored = checkpoint(model.transform(prepared.rows).select(*rows.columns, vector_to_array("probability").alias("probabilities")))
+    probabilities = vector_to_array("probability").alias("probabilities")
+    scored = checkpoint(model.transform(prepared.rows).select(*rows.columns, probabilities))
     save_model(store, model, held_out_quality(scored, classes))
     return scored
 
@@ -63,7 +66,8 @@ def held_out_quality(scored: DataFrame, classes: int) -> DataFrame:
     Scores are ranked to four decimals, so the ranking has at most 10,001 rows.
     """
     likeliest = "array_position(probabilities, array_max(probabilities)) - 1"
-    levels = scored.where("held_out AND target IS NOT NULL").groupBy("held_out", F.expr("round(probabilities[1], 4) AS score")).agg(
+    judged = scored.where("held_out AND target IS NOT NULL")
+    levels = judged.groupBy("held_out", F.expr("round(probabilities[1], 4) AS score")).agg(
         F.expr("double(count_if(target = 1)) AS positives"),
         F.expr("double(count_if(target != 1)) AS negatives"),
         F.expr(f"count_if(target = {likeliest}) AS hits"),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.joins import distance_join
 from plotsift.operators.rows import union_all
-from plotsift.workspace import checkpoint, run_together, snapshot
+from plotsift.workspace import checkpoint, map_together, snapshot
 
 FIRST_REACH = 40.0
 REACH_GROWTH = 4
@@ -20,10 +20,12 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_i
     """For each left shape its ``count`` nearest right shapes: ``keys``, ``place``, ``right_id``, ``distance``.
 
     A shape that finds enough partners within a reach has its answer. The others, few in settled country,
-    search again further out. Shapes must not be empty, and ties go to the smaller id.
+    search again further out. Shapes must not be empty.
     """
-    sides = (left.select(*keys, "geometry"), right.select(right_id, "geometry"))
-    searching, targets = run_together(left.sparkSession, [lambda side=side: snapshot(side) for side in sides])
+    # Ties go to the smaller id, so only the first few copies of a shape can ever be chosen.
+    copy_no = F.row_number().over(Window.partitionBy("geometry.wkb").orderBy(right_id))
+    eligible = right.select(right_id, "geometry", copy_no.alias("_copy")).where(F.col("_copy") <= count).drop("_copy")
+    searching, targets = map_together(left.sparkSession, snapshot, [left.select(*keys, "geometry"), eligible])
     wanted = min(count, targets.count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", right_id))
 

@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 256
@@ -41,7 +41,9 @@ def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: str, **total
     read twice, so checkpoint it if it is costly.
     """
     salted = rows.withColumn("_salt", F.pmod(F.xxhash64(row_id), F.lit(_SALTS)))
-    partial = salted.groupBy(*keys, "_salt").agg(*(F.expr(f"{how}({of}) AS {name}") for name, (how, of) in totals.items()))
+    partial = salted.groupBy(*keys, "_salt").agg(
+        *(F.expr(f"{how}({of}) AS {name}") for name, (how, of) in totals.items())
+    )
     group = Window.partitionBy(*keys)
     whole = partial.select(
         F.struct(*keys, "_salt").alias("_split"),

@@ -15,7 +15,8 @@ def sample_one_in(rows: DataFrame, key: str, row_id: str, one_in: int, seed: int
     range of that hash tell which ranges are needed, and only those are ranked, each on its own.
     """
     draw = F.xxhash64(F.lit(seed), row_id)
-    lots = rows.withColumns({"_draw": draw, "_range": F.struct(key, F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket"))})
+    bucket = F.shiftright(draw, 64 - _BUCKET_BITS).alias("bucket")
+    lots = rows.withColumns({"_draw": draw, "_range": F.struct(key, bucket)})
     group = Window.partitionBy(f"_range.{key}")
     size = F.sum("count").over(group)
     before = F.sum("count").over(group.orderBy("_range.bucket")) - F.col("count")

@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
-from plotsift.operators.grid import expand_patches, wide
+from plotsift.operators.grid import coarse, expand_patches, with_shares
 from plotsift.operators.groups import dissolve
 from plotsift.operators.joins import LEFT, Layer, overlay_pairs
 from plotsift.operators.layers import split_polygons, with_geometry
@@ -18,7 +18,7 @@ from plotsift.workspace import checkpoint
 
 TILE_SIZE = 1024.0
 
-# Seams are shifted by an irrational distance, so that they run through no surveyed vertex.
+# Seams are shifted by an irrational distance, so that they run through no drawn vertex.
 _SEAM_OFFSET = 1 / math.pi
 
 _TILE = ("_origin_x", "_origin_y", "tile_x", "tile_y")
@@ -49,13 +49,17 @@ def cover(hosts: Layer, others: Layer, keys: Sequence[str], spread: bool = False
     return _union_area(clips, keys, spread)
 
 
-def uncovered_polygons(hosts: DataFrame, others: Layer, keys: Sequence[str], size: float = TILE_SIZE) -> DataFrame:
+def uncovered_polygons(hosts: DataFrame, others: DataFrame, keys: Sequence[str], size: float = TILE_SIZE) -> DataFrame:
     """One row per polygon that remains of each host outside the other shapes. ``keys`` identify a host."""
-    clips = overlay_pairs(wide(hosts.select(*keys, "geometry")), others, above=0)
+    clips = overlay_pairs(
+        coarse(hosts.select(*keys, "geometry")), coarse(others.select("geometry").distinct()), above=0
+    )
     outlines = _tile_views(_from_corner(hosts, "geometry", keys), size, spread=True)
     covers = _tile_views(_from_corner(clips, LEFT, keys), size, spread=True).withColumnRenamed("geometry", "cover")
     tiles = union_all([outlines, covers]).groupBy(*keys, *_TILE).agg(
-        geo.union_agg("geometry").alias("geometry"), geo.union_agg("cover").alias("cover"), F.every("whole").alias("whole")
+        geo.union_agg("geometry").alias("geometry"), geo.union_agg("cover").alias("cover"), F.every("whole").alias(
+            "whole"
+        )
     )
     rest = with_geometry(tiles, F.coalesce(geo.difference("geometry", "cover"), "geometry"))
     parts = split_polygons(with_geometry(rest, _within_tile(F.col("geometry"), size)))
@@ -71,7 +75,9 @@ def uncovered_polygons(hosts: DataFrame, others: Layer, keys: Sequence[str], siz
 
 def _union_area(layer: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
     tiles = _tile_views(layer, TILE_SIZE, spread).groupBy(*keys, *_TILE).agg(
-        geo.union_agg("geometry").alias("geometry"), F.every("whole").alias("whole"), F.count_if("_first").alias("shapes")
+        geo.union_agg("geometry").alias("geometry"), F.every("whole").alias("whole"), F.count_if("_first").alias(
+            "shapes"
+        )
     )
     area = geo.area(_within_tile(F.col("geometry"), TILE_SIZE))
     return tiles.groupBy(*keys).agg(F.sum("shapes").alias("shape_count"), F.sum(area).alias("covered_area"))
@@ -87,24 +93,27 @@ def _from_corner(layer: DataFrame, host: str, keys: Sequence[str]) -> DataFrame:
 
 
 def _tile_views(layer: DataFrame, size: float, spread: bool) -> DataFrame:
-    """One row per shape and tile, the shape thinned to a view of that tile. ``_first`` marks one row per shape."""
+    """One row per shape and tile, the shape thinned to a view of that tile.
+
+    ``_first`` marks one row per shape. So that it always exists, a share without tiles gives a null view.
+    """
     width = f"{float(size)!r}D"
     first = {axis: f"floor((geometry.{axis}min - _origin_{axis}) / {width})" for axis in "xy"}
     whole = " AND ".join(f"geometry.{axis}max <= _origin_{axis} + ({first[axis]} + 1) * {width}" for axis in "xy")
-    own_tile = ", ".join(f"'{axis}{end}', {first[axis]}" for axis in "xy" for end in "01")
-    attributes = [f"`{name}`" for name in layer.columns if name != "geometry"]
-    patches = layer.selectExpr("*", f"{whole} AS whole").selectExpr(
-        "*",
-        f"""posexplode(CASE WHEN whole THEN array(named_struct({own_tile}, 'view', geometry.wkb))
-            WHEN NOT whole THEN geo_tile_patches(geometry.wkb, _origin_x, _origin_y, {width}) END) AS (_index, _patch)""",
+    cut = f"geo_tile_patches(geometry.wkb, _share, _origin_x, _origin_y, {width})"
+    shares = with_shares(layer, size, spread).selectExpr("*", f"{whole} AS whole")
+    patches = shares.selectExpr("*", f"posexplode_outer(if(NOT whole, {cut}, NULL)) AS (_index, _patch)")
+
+    kept = [*(f"`{name}`" for name in layer.columns if name != "geometry"), "whole"]
+    measures = ", ".join(f"geometry.{name}" for name in geo.MEASURES)
+    patches = patches.selectExpr(
+        *kept,
+        *(f"coalesce(_patch.{axis}{end}, {first[axis]}) AS _{axis}{end}" for axis in "xy" for end in "01"),
+        f"struct(if(whole, geometry.wkb, _patch.view) AS wkb, {measures}) AS geometry",
+        "bit_count(_share) = 1 AND coalesce(_index, 0) = 0 AS _first",
     )
-    view = ", ".join(["'wkb', _patch.view", *(f"'{name}', geometry.{name}" for name in geo.MEASURES)])
-    ranges = (f"_patch.{axis}{end} AS _{axis}{end}" for axis in "xy" for end in "01")
-    patches = patches.selectExpr(*attributes, "whole", "_index", *ranges, f"named_struct({view}) AS geometry")
-    if spread:
-        patches = patches.repartition(layer.sparkSession.sparkContext.defaultParallelism)
     return expand_patches(patches).selectExpr(
-        *attributes, "geometry", "whole", "_x AS tile_x", "_y AS tile_y", "_index = 0 AND _x = _x0 AND _y = _y0 AS _first"
+        *kept, "geometry", "_x AS tile_x", "_y AS tile_y", "_first AND _x = _x0 AND _y = _y0 AS _first"
     )
 
 

@@ -33,7 +33,7 @@ from plotsift.operators.layers import (
 from plotsift.operators.rows import stamp_audit, union_all
 from plotsift.plans.building_log import current_buildings
 from plotsift.plans.requests import resolve_callers
-from plotsift.plans.staging import admit_zones, clip_layer, stage
+from plotsift.plans.staging import admit_zones, clip_layers, stage
 from plotsift.rules import ANALYZE_MODE, MIN_AREA, OUTPUT_SRID, RESIDENTIAL_CODES, USER_PREFIX
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS
@@ -81,8 +81,11 @@ SECOND_RUN = Run("user-2", datetime(2024, 2, 1), "second")
 def cut_pieces(
     parcels: DataFrame, zoning: DataFrame, codes: Sequence[str] = RESIDENTIAL_CODES, above: float | None = None
 ) -> DataFrame:
-    """Cut parcel clips by residential zoning clips, also by another project's, into valid multi shapes."""
-    pieces = overlay(filter_valid(filter_non_empty(parcels)), wide(filter_zoning_codes(zoning, codes)), above)
+    """Cut the valid parcel clips by the residential zoning clips, also by those of another project."""
+    return overlay(filter_valid(filter_non_empty(parcels)), wide(filter_zoning_codes(zoning, codes)), above)
+
+
+def _in_stored_form(pieces: DataFrame) -> DataFrame:
     return promote_to_multi(repair_layer(pieces))
 
 
@@ -92,17 +95,21 @@ def find_building_grounds(
     """The distinct pieces above ``min_area`` that no building meets, not even at their edge."""
     # Land under n zones is staged n times and would be cut n² times, so equal clips merge first.
     parcels = staging.read("parcels").groupBy("capakey", "geometry").agg(F.min("id").alias("parcel_row"))
-    zoning = staging.read("zoning").groupBy("hoofdcode", "voorschriften", "geometry").agg(F.min("id").alias("zoning_row"))
+    equal_zoning = staging.read("zoning").groupBy("hoofdcode", "voorschriften", "geometry")
+    zoning = equal_zoning.agg(F.min("id").alias("zoning_row"))
     buildings = staging.read("buildings").select("geometry").distinct()
     vacant = spatial_anti_join(cut_pieces(parcels, zoning, codes, min_area), buildings, ["parcel_row", "zoning_row"])
-    return distinct_features(vacant.select("capakey", "voorschriften", "geometry"), ["capakey", "voorschriften"])
+    labels = ["capakey", "voorschriften"]
+    return _in_stored_form(distinct_features(vacant.select(*labels, "geometry"), labels))
 
 
 def attach_project_name(rows: DataFrame, zones: DataFrame) -> DataFrame:
     return rows.join(zones.select(F.col("id").alias("project_id"), "naam"), "project_id")
 
 
-def find_residential_zones(staging: TableStore, zones: DataFrame, codes: Sequence[str] = RESIDENTIAL_CODES) -> DataFrame:
+def find_residential_zones(
+    staging: TableStore, zones: DataFrame, codes: Sequence[str] = RESIDENTIAL_CODES
+) -> DataFrame:
     """The staged residential zoning in multi form, lines and points included, with its project's name."""
     named = attach_project_name(filter_zoning_codes(staging.read("zoning"), codes), zones)
     return with_shape_key(promote_to_multi(named.select("naam", "hoofdcode", "voorschriften", "geometry")))
@@ -171,14 +178,17 @@ def residential_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece that a parcel clip shares with a residential zoning clip, before any test or merging."""
     inputs = Inputs(spark, data_dir)
     zones, _ = admit_zones(inputs)
-    parcels = clip_layer(inputs, "parcels", zones).withColumnRenamed("project_id", "parcel_project_id")
-    zoning = clip_layer(inputs, "zoning", zones).withColumnRenamed("project_id", "zoning_project_id")
+    clips = clip_layers(inputs, ["parcels", "zoning"], zones)
+    parcels = clips["parcels"].withColumnRenamed("project_id", "parcel_project_id")
+    zoning = clips["zoning"].withColumnRenamed("project_id", "zoning_project_id")
     labels = ["parcel_project_id", "zoning_project_id", "capakey", "voorschriften"]
     kind = geo.geometry_type("geometry").alias("geometry_type")
-    return flatten(cut_pieces(parcels, zoning), *labels, kind, "area", *geo.BOUNDS, "geometry")
+    return flatten(_in_stored_form(cut_pieces(parcels, zoning)), *labels, kind, "area", *geo.BOUNDS, "geometry")
 
 
-def building_grounds(spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
+def building_grounds(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIRST_RUN
+) -> DataFrame:
     """Stage all projects, store their building grounds and return the stored table."""
     results = TableStore.at(spark, output_dir, "results")
     store_building_grounds(freshly_staged(Inputs(spark, data_dir)), results, run)
@@ -186,7 +196,9 @@ def building_grounds(spark: SparkSession, data_dir: str, output_dir: str | None
     return flatten(results.read(GROUNDS), "capakey", "voorschriften", *shape, "created_by", "created_at")
 
 
-def residential_zones(spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIRST_RUN) -> DataFrame:
+def residential_zones(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, run: Run = FIRST_RUN
+) -> DataFrame:
     """Stage the zoning of all projects, store its residential part and return the stored table."""
     inputs, results = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "results")
     store_residential_zones(freshly_staged(inputs, ["zoning"]), inputs.table("project_zones"), results, run)

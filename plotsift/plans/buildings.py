@@ -28,10 +28,14 @@ def building_host_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count("*").alias("parcels"), F.min(F.struct("parcel_id", "capakey")).alias("parcel")
     )
     leading = F.col("area") >= F.max("area").over(Window.partitionBy("building_id")) - AREA_TIE
-    contenders = by_area.withColumn("contender", F.when(leading, F.struct("parcel.parcel_id", "parcel.capakey", "area")))
+    contenders = by_area.withColumn("contender", F.when(leading, F.struct("parcel.*", "area")))
     hosts = contenders.groupBy("building_id").agg(F.sum("parcels").alias("parcels"), F.min("contender").alias("host"))
     return inputs.buildings().join(hosts, "building_id", "left").selectExpr(
-        "building_id", "coalesce(parcels, 0) AS parcel_count", "host.parcel_id", "host.capakey", "host.area / geometry.area AS share"
+        "building_id",
+        "coalesce(parcels, 0) AS parcel_count",
+        "host.parcel_id",
+        "host.capakey",
+        "host.area / geometry.area AS share",
     )
 
 
@@ -40,7 +44,8 @@ def buildings_outside_residential(spark: SparkSession, data_dir: str) -> DataFra
     inputs = Inputs(spark, data_dir)
     houses = inputs.buildings("municipality", "building_type").where("building_type = 'main'")
     zoned = cover(houses, wide(inputs.residential_zoning()), ["building_id"])
-    outside = houses.join(zoned, "building_id", "left").fillna(0, ["covered_area"]).where("2 * covered_area < geometry.area")
+    covered = houses.join(zoned, "building_id", "left").fillna(0, ["covered_area"])
+    outside = covered.where("2 * covered_area < geometry.area")
     project_ids = F.sort_array(F.collect_list("project_id"))
     located = aggregate_matches(outside, wide(inputs.zones()), ["building_id"], project_ids=project_ids)
     share = F.expr("(geometry.area - covered_area) / geometry.area AS outside_share")
@@ -57,7 +62,9 @@ def building_clusters(spark: SparkSession, data_dir: str, reach: float = 24.0, m
     buildings = keyed_by_shape(Inputs(spark, data_dir).buildings())
     shapes = checkpoint(
         buildings.groupBy(F.col("shape_key").alias("a")).agg(
-            F.count("*").alias("copies"), F.min("building_id").alias("first_id"), F.any_value("geometry").alias("geometry")
+            F.count("*").alias("copies"), F.min("building_id").alias("first_id"), F.any_value("geometry").alias(
+                "geometry"
+            )
         )
     )
     others = shapes.selectExpr("a AS b", "copies AS b_copies", "geometry")
@@ -65,12 +72,14 @@ def building_clusters(spark: SparkSession, data_dir: str, reach: float = 24.0, m
     pairs = checkpoint(pairs.select("a", "b", "copies", "b_copies", "block"))
 
     seen = pairs.selectExpr("stack(2, a, b_copies, b, copies) AS (a, neighbours)")
-    counts = union_all([seen, shapes.selectExpr("a", "copies - 1 AS neighbours", "copies", "first_id")]).groupBy("a").agg(
-        F.sum("neighbours").alias("neighbour_count"), F.max("copies").alias("copies"), F.max("first_id").alias("first_id")
+    own = shapes.selectExpr("a", "copies - 1 AS neighbours", "copies", "first_id")
+    counts = union_all([seen, own]).groupBy("a").agg(
+        F.sum("neighbours").alias("neighbour_count"), *(F.max(name).alias(name) for name in ("copies", "first_id"))
     )
     nodes = checkpoint(counts.withColumn("core", F.col("neighbour_count") >= min_neighbours))
     clustered = checkpoint(nodes.join(_assign_clusters(nodes, pairs), "a", "left"))
-    sized = with_group_totals(clustered, ["cluster_id"], "a", cluster_size=("sum", "if(cluster_id IS NULL, NULL, copies)"))
+    size = ("sum", "if(cluster_id IS NULL, NULL, copies)")
+    sized = with_group_totals(clustered, ["cluster_id"], "a", cluster_size=size)
     standing = "CASE WHEN core THEN 'core' WHEN cluster_id IS NULL THEN 'scattered' ELSE 'border' END AS standing"
     return buildings.join(sized, F.col("shape_key") == F.col("a")).selectExpr(
         "building_id", "neighbour_count", standing, "cluster_id", "cluster_size"
@@ -78,12 +87,15 @@ def building_clusters(spark: SparkSession, data_dir: str, reach: float = 24.0, m
 
 
 def _assign_clusters(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
-    """``cluster_id`` for the cores and their neighbours: the smallest among a node's own and its neighbours'."""
-    cores = nodes.where("core").select("a", "first_id")
-    links = pairs.join(cores, "a", "left_semi").join(cores.selectExpr("a AS b"), "b", "left_semi")
-    components = connected_components(links).withColumnRenamed("node", "a")
-    grouped = cores.join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
-    named = checkpoint(with_group_totals(grouped, ["component"], "a", cluster_id=("min", "first_id")).select("a", "cluster_id"))
-    both_ways = pairs.selectExpr("stack(2, a, b, b, a) AS (a, b)")
-    beside_cores = both_ways.join(nodes.where("NOT core"), "a", "left_semi").join(named.withColumnRenamed("a", "b"), "b")
-    return named.unionByName(beside_cores.groupBy("a").agg(F.min("cluster_id").alias("cluster_id")))
+    """``cluster_id`` for the cores, and for the nodes beside them the smallest among those cores'."""
+    for end in "ab":
+        pairs = pairs.join(nodes.where("NOT core").selectExpr(f"a AS {end}", f"true AS sparse_{end}"), end, "left")
+    pairs = checkpoint(pairs.selectExpr("a", "b", "block", "sparse_a IS NULL AS core_a", "sparse_b IS NULL AS core_b"))
+
+    components = connected_components(pairs.where("core_a AND core_b")).withColumnRenamed("node", "a")
+    cores = nodes.where("core").join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    named = with_group_totals(cores, ["component"], "a", cluster_id=("min", "first_id"))
+    named = checkpoint(named.select("a", "cluster_id"))
+
+    rims = pairs.where("core_a != core_b").selectExpr("if(core_a, a, b) AS a", "if(core_a, b, a) AS border")
+    return named.union(rims.join(named, "a").groupBy("border").agg(F.min("cluster_id")))

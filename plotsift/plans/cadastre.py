@@ -37,7 +37,8 @@ def read_deliveries(deliveries: DataFrame) -> DataFrame:
 
 def delivered_parcels(deliveries: DataFrame) -> DataFrame:
     """The deliveries that bring a usable shape, with or without a key."""
-    return read_deliveries(deliveries).where("status = 'valid'").select("delivery_id", "capakey", "municipality", "geometry")
+    usable = read_deliveries(deliveries).where("status = 'valid'")
+    return usable.select("delivery_id", "capakey", "municipality", "geometry")
 
 
 def review_deliveries(deliveries: DataFrame) -> DataFrame:

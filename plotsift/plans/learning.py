@@ -6,9 +6,10 @@ Rows whose id is divisible by five are held out of training, so that a model's q
 from __future__ import annotations
 
 import math
+from collections.abc import Sequence
 
-from pyspark.ml import Pipeline
-from pyspark.ml.clustering import KMeans
+from pyspark.ml import PipelineModel
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,7 +25,7 @@ from plotsift.operators.rows import union_all
 from plotsift.plans.parcels import with_building_cover
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import TableStore
-from plotsift.workspace import checkpoint
+from plotsift.workspace import checkpoint, map_together
 
 BUILDING_TYPES = ("main", "annex", "utility")
 
@@ -52,7 +53,8 @@ def predict_parcel_development(spark: SparkSession, data_dir: str, output_dir: s
     unbuilt = checkpoint(spatial_anti_join(inputs.parcels(), inputs.footprints(), ["parcel_id"]))
     cells = on_grid(unbuilt)
 
-    new = usable_shapes(inputs.table("building_changes").where("change_kind = 'insert'").select("shape").distinct(), "shape")
+    inserts = inputs.table("building_changes").where("change_kind = 'insert'")
+    new = usable_shapes(inserts.select("shape").distinct(), "shape")
     built_on = overlay_pairs(cells, new, above=0).where(2 * geo.area() > geo.area(RIGHT))
     developed = built_on.select("parcel_id", F.lit(True).alias("developed")).distinct()
 
@@ -71,8 +73,9 @@ def predict_parcel_development(spark: SparkSession, data_dir: str, output_dir: s
     rows = unbuilt.withColumns(_form()).drop("geometry")
     for figures in (developed, zoned, around):
         rows = rows.join(figures, "parcel_id", "left")
-    rows = rows.fillna(False).withColumns({"target": F.col("developed").cast("int"), "held_out": _held_out("parcel_id")})
-    scored = classify(rows, [*_form(), *zoning, *surroundings], 2, TableStore.at(spark, output_dir, "development-model"))
+    labels = {"target": F.col("developed").cast("int"), "held_out": _held_out("parcel_id")}
+    store = TableStore.at(spark, output_dir, "development-model")
+    scored = classify(rows.fillna(False).withColumns(labels), [*_form(), *zoning, *surroundings], 2, store)
     return scored.selectExpr("parcel_id", "developed", "held_out", "probabilities[1] AS score")
 
 
@@ -94,7 +97,8 @@ def classify_building_type(spark: SparkSession, data_dir: str, output_dir: str |
     target = F.nullif(F.array_position(types, F.col("building_type")), F.lit(0)) - 1
     rows = buildings.withColumns({**_form(), "target": target, "held_out": _held_out("building_id")}).drop("geometry")
     rows = rows.join(around, "shape_key", "left").drop("shape_key")
-    scored = classify(rows, [*_form(), *surroundings], len(BUILDING_TYPES), TableStore.at(spark, output_dir, "type-model"))
+    store = TableStore.at(spark, output_dir, "type-model")
+    scored = classify(rows, [*_form(), *surroundings], len(BUILDING_TYPES), store)
     confidence = F.array_max("probabilities")
     return scored.select(
         "building_id",
@@ -109,10 +113,9 @@ def predict_residential_zoning(spark: SparkSession, data_dir: str, output_dir: s
     """Score each zoning shape by how residential its parcels and buildings look, for shapes with a bad code."""
     inputs = Inputs(spark, data_dir)
     zoning = inputs.zoning("hoofdcode")
-    features = union_all(
-        [inputs.parcels().selectExpr("true AS is_parcel", "geometry"), inputs.footprints().selectExpr("false AS is_parcel", "geometry")]
-    )
-    parcel, size, part, share = F.col("is_parcel"), F.log(geo.area(LEFT)), geo.area() / geo.area(LEFT), geo.area() / geo.area(RIGHT)
+    features = union_all([inputs.parcels(), inputs.footprints()])
+    parcel, size = F.col("parcel_id").isNotNull(), F.log(geo.area(LEFT))
+    part, share = geo.area() / geo.area(LEFT), geo.area() / geo.area(RIGHT)
     parcels, buildings = F.sum(F.when(parcel, part)), F.sum(F.when(~parcel, part))
     hectares = F.max(geo.area(RIGHT)) / 10_000
     contents = {
@@ -126,18 +129,18 @@ def predict_residential_zoning(spark: SparkSession, data_dir: str, output_dir: s
     filled = overlay_pairs(features, wide(zoning), above=0).groupBy("zoning_id").agg(*_named(contents))
 
     label = F.when(F.rtrim("hoofdcode").rlike(r"\A[0-9]{4}\z"), is_residential())
-    rows = zoning.withColumns({**_form(), "label": label, "target": label.cast("int"), "held_out": _held_out("zoning_id")})
-    rows = rows.drop("geometry").join(filled, "zoning_id", "left")
+    labels = {"label": label, "target": label.cast("int"), "held_out": _held_out("zoning_id")}
+    rows = zoning.withColumns(_form() | labels).drop("geometry").join(filled, "zoning_id", "left")
     scored = classify(rows, [*_form(), *contents], 2, TableStore.at(spark, output_dir, "zoning-model"))
     return scored.selectExpr("zoning_id", "label", "held_out", "probabilities[1] AS score")
 
 
 def parcel_typology(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, types: int = 6, seed: int = 0
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, types: int = 6, seeds: Sequence[int] = (0, 1, 2)
 ) -> DataFrame:
     """Sort parcels into types by k-means on their standardised size, compactness and built share.
 
-    The saved pipeline holds the scaling and the centres.
+    The tightest clustering among the ``seeds`` wins. The saved pipeline holds the scaling and the centres.
     """
     inputs = Inputs(spark, data_dir)
     measured = with_building_cover(inputs.parcels(), inputs.footprints()).withColumns(_form())
@@ -147,13 +150,16 @@ def parcel_typology(
     if not parcels.count:
         return parcels.rows.select(*columns, F.lit(0).alias("type_no"))
 
-    model = Pipeline(
-        stages=[
-            VectorAssembler(inputCols=list(features), outputCol="unscaled"),
-            StandardScaler(inputCol="unscaled", outputCol="features", withMean=True),
-            KMeans(k=types, predictionCol="type_no", maxIter=30, tol=0.01, seed=seed),
-        ]
-    ).fit(in_fixed_order(parcels.rows.select(*features), parcels.count))
-    spread = F.lit(model.stages[-1].summary.trainingCost / parcels.count).alias("mean_squared_distance")
+    training = in_fixed_order(parcels.rows.select(*features), parcels.count)
+    assembler = VectorAssembler(inputCols=list(features), outputCol="unscaled")
+    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(assembler.transform(training))
+    scaled = scaler.transform(assembler.transform(training))
+
+    def cluster(seed: int) -> KMeansModel:
+        return KMeans(k=types, predictionCol="type_no", maxIter=30, tol=0.02, seed=seed).fit(scaled)
+
+    tightest = min(map_together(spark, cluster, seeds), key=lambda centres: centres.summary.trainingCost)
+    model = PipelineModel([assembler, scaler, tightest])
+    spread = F.lit(tightest.summary.trainingCost / parcels.count).alias("mean_squared_distance")
     save_model(TableStore.at(spark, output_dir, "typology"), model, spark.range(1).select(spread))
     return model.transform(parcels.rows).select(*columns, "type_no")

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +17,7 @@ from plotsift.sources.inputs import Inputs
 from plotsift.sources.map_tiles import read_tiles, write_tiles
 from plotsift.sources.schemas import ALL_LAYERS, FEATURE_LAYERS, TABLES, conform
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import run_together
+from plotsift.workspace import map_together
 
 # The text by which people know a feature of each layer.
 LABELS = {"project_zones": "naam", "parcels": "capakey", "zoning": "voorschriften", "buildings": "building_type"}
@@ -54,13 +53,9 @@ def _land(store: TableStore, layers: Mapping[str, DataFrame], rejected: str) ->
         "srid": F.when(F.col("geometry").isNotNull(), WORKING_SRID),
         "original": F.when(F.expr(rejected), F.col("original")),
     }
-    store.commit(
-        None,
-        *(
-            Write(name, as_features(rows, name).withColumns(columns), overwrite=True, divert=("quarantine", F.expr(rejected)))
-            for name, rows in layers.items()
-        ),
-    )
+    routing = {"overwrite": True, "divert": ("quarantine", F.expr(rejected))}
+    writes = [Write(name, as_features(rows, name).withColumns(columns), **routing) for name, rows in layers.items()]
+    store.commit(None, *writes)
 
 
 def load_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -80,7 +75,7 @@ def load_from_database(
         rows = read_jdbc(store.spark, url, tables[layer], TABLES[layer].id, readers, **options)
         return Write(layer, conform(rows, layer), overwrite=True)
 
-    store.commit(None, *run_together(store.spark, [partial(fetch, layer) for layer in tables]))
+    store.commit(None, *map_together(store.spark, fetch, tables))
     size = F.octet_length("original").cast("bigint").alias("shape_bytes")
     return union_all(
         as_features(read_shapes(store.read(layer), TABLES[layer].shape), layer).select(
@@ -112,7 +107,9 @@ def measure_layers(spark: SparkSession, data_dir: str, min_area: float = MIN_ARE
     features = promote_to_multi(all_features(Inputs(spark, data_dir), FEATURE_LAYERS))
     measured = features.select("*", F.inline(F.array(geo.measure("geometry"))))
     figures = ["polygons", "holes", "area", "perimeter", "centroid_x", "centroid_y"]
-    return flatten(measured, "layer", "feature_id", *figures, (geo.area() > min_area).alias("above_minimum"), "geometry")
+    return flatten(
+        measured, "layer", "feature_id", *figures, (geo.area() > min_area).alias("above_minimum"), "geometry"
+    )
 
 
 def simplify_outlines(spark: SparkSession, data_dir: str, tolerance: float = 8.0) -> DataFrame:

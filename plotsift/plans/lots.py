@@ -27,7 +27,8 @@ def without_overlaps(grounds: DataFrame) -> DataFrame:
     overlaps = overlay_pairs(cells, cells.prefixed("other_"), above=0).where(yields)
     taken = overlaps.groupBy("project_id", "shape_key").agg(geo.union_agg("geometry").alias("taken"))
     own = F.coalesce(geo.difference("geometry", "taken"), "geometry")
-    return with_geometry(grounds.join(taken, ["project_id", "shape_key"], "left"), own).select(*PROJECT_PIECE_KEY, "geometry")
+    contested = grounds.join(taken, ["project_id", "shape_key"], "left")
+    return with_geometry(contested, own).select(*PROJECT_PIECE_KEY, "geometry")
 
 
 def lay_out_lots(grounds: DataFrame, min_area: float, min_width: float, depth: float) -> DataFrame:
@@ -62,7 +63,8 @@ def lay_out_lots(grounds: DataFrame, min_area: float, min_width: float, depth: f
     lots = checkpoint(lots.where(F.col("width") >= min_width))
 
     yields = lots.groupBy(*_PLOT, "layout").agg(F.count("*").alias("lots"), F.round(F.sum(geo.area()), 3).alias("used"))
-    return lots.join(last_match(yields, _PLOT, ["lots", "used", "layout"]), [*_PLOT, "layout"], "left_semi").drop("layout")
+    best = last_match(yields, _PLOT, ["lots", "used", "layout"])
+    return lots.join(best, [*_PLOT, "layout"], "left_semi").drop("layout")
 
 
 def subdivide_grounds(

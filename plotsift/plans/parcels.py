@@ -136,7 +136,9 @@ def parcel_steps_from_projects(spark: SparkSession, data_dir: str, step: float =
     """
     inputs = Inputs(spark, data_dir)
     parcels = keyed_by_shape(inputs.parcels())
-    shapes = aggregate_matches(distinct_shapes(parcels), wide(inputs.zones()), ["shape_key"], source=F.min("project_id"))
+    shapes = aggregate_matches(
+        distinct_shapes(parcels), wide(inputs.zones()), ["shape_key"], source=F.min("project_id")
+    )
     shapes = checkpoint(shapes.select(block_of(), F.col("shape_key").alias("node"), "source", "geometry"))
     outside = shapes.where("source IS NULL").selectExpr("node AS b", "block AS b_block", "geometry")
     links = distance_join(outside, shapes.selectExpr("block", "node AS a", "geometry"), step).where("a != b")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from plotsift.operators.grid import GridLayer, wide
+from plotsift.operators.grid import GridLayer, coarse, wide
 from plotsift.operators.joins import overlay, spatial_anti_join
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
@@ -35,7 +35,8 @@ def vacant_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) ->
 
 def project_zoning(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> GridLayer:
     """Residential zoning cut to each zone. Joining these two small layers first saves a pass over the parcels."""
-    return wide(overlay(wide(inputs.zones()), wide(inputs.residential_zoning(*_of("zoning", attributes))), above))
+    zoning = inputs.residential_zoning(*_of("zoning", attributes))
+    return wide(overlay(coarse(inputs.zones()), coarse(zoning), above))
 
 
 def project_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> DataFrame:

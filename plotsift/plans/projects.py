@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import is_residential
-from plotsift.operators.grid import on_grid, wide
+from plotsift.operators.grid import coarse, wide
 from plotsift.operators.groups import distinct_shapes, group_touching, keyed_by_shape, pairs_of_features
 from plotsift.operators.joins import LEFT, RIGHT, distance_join, relate_join, spatial_join
 from plotsift.operators.layers import flatten
@@ -28,25 +28,27 @@ _SKETCH_BITS = 14
 def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature with the zones that it lies ``inside``, ``crosses`` or only ``touches``."""
     inputs = Inputs(spark, data_dir)
-    zones = wide(inputs.zones("naam")).stored()
+    zones = inputs.zones("naam")
+    meeting = [
+        relate_join(all_features(inputs, ["parcels", "buildings"]), wide(zones).stored()),
+        relate_join(coarse(all_features(inputs, ["zoning"])), coarse(zones)),
+    ]
     relation = "CASE WHEN left_inside THEN 'inside' WHEN interiors_meet THEN 'crosses' ELSE 'touches' END AS relation"
-    return union_all(
-        relate_join(features, zones).selectExpr("layer", "feature_id", "project_id", "naam", relation)
-        for features in (all_features(inputs, ["parcels", "buildings"]), wide(all_features(inputs, ["zoning"])))
-    )
+    return union_all(meeting).selectExpr("layer", "feature_id", "project_id", "naam", relation)
 
 
 def project_screening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project: how much is residential, how many parcels and buildings it meets, and what is vacant."""
     inputs = Inputs(spark, data_dir)
-    zones = wide(inputs.zones()).stored()
-    residential = cover(zones, wide(inputs.residential_zoning()), ["project_id"], spread=True)
-    features = spatial_join(all_features(inputs, ["parcels", "buildings"]), zones)
+    residential = cover(coarse(inputs.zones()), coarse(inputs.residential_zoning()), ["project_id"], spread=True)
+    features = spatial_join(all_features(inputs, ["parcels", "buildings"]), wide(inputs.zones()).stored())
     vacant = union_area(vacant_project_pieces(inputs), ["project_id"])
     figures = [
         residential.selectExpr("project_id", "covered_area AS residential_area"),
         features.groupBy("project_id").agg(
-            F.expr("count_if(layer = 'parcels') AS parcel_count"), F.expr("count_if(layer = 'buildings') AS building_count")
+            F.expr("count_if(layer = 'parcels') AS parcel_count"), F.expr(
+                "count_if(layer = 'buildings') AS building_count"
+            )
         ),
         vacant.selectExpr("project_id", "shape_count AS vacant_pieces", "covered_area AS vacant_area"),
     ]
@@ -74,8 +76,8 @@ def largest_pieces_per_project(spark: SparkSession, data_dir: str, places: int =
 def zoning_balance_by_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each zone's area by zoning code. Overlaps within a code count once; land under two codes counts for both."""
     inputs = Inputs(spark, data_dir)
-    zones = wide(inputs.zones().withColumn("zone_area", geo.area()))
-    zoning = wide(inputs.zoning("hoofdcode").withColumn("hoofdcode", F.rtrim("hoofdcode")))
+    zones = coarse(inputs.zones().withColumn("zone_area", geo.area()))
+    zoning = coarse(inputs.zoning("hoofdcode").withColumn("hoofdcode", F.rtrim("hoofdcode")))
     area = F.least("covered_area", "zone_area")
     return cover(zones, zoning, ["project_id", "zone_area", "hoofdcode"], spread=True).select(
         "project_id",
@@ -94,7 +96,8 @@ def buildings_near_projects(spark: SparkSession, data_dir: str, reaches: Sequenc
     band = F.coalesce(*(F.when(F.col("distance") <= reach + geo.ROUNDING, reach) for reach in sorted(reaches)))
     unserved = F.min("distance").over(Window.partitionBy("building_id")) > geo.ROUNDING
     banded = near.select("project_id", band.alias("reach"), unserved.alias("unserved"), geo.area(LEFT).alias("area"))
-    every_band = inputs.zones().select("project_id", F.explode(F.lit(list(reaches))).alias("reach"), F.lit(0.0).alias("area"))
+    every_reach = F.explode(F.lit(list(reaches))).alias("reach")
+    every_band = inputs.zones().select("project_id", every_reach, F.lit(0.0).alias("area"))
     return union_all([banded, every_band]).groupBy("project_id", "reach").agg(
         F.count("unserved").alias("building_count"),
         F.count_if("unserved").alias("unserved_count"),
@@ -106,12 +109,13 @@ def project_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones that overlap or touch, with the number of parcels that are staged for both."""
     inputs = Inputs(spark, data_dir)
     zones = keyed_by_shape(inputs.zones())
-    outlines = wide(distinct_shapes(zones)).stored()
+    outlines = coarse(distinct_shapes(zones))
     meeting = relate_join(outlines, outlines.prefixed("other_")).where("shape_key <= other_shape_key")
     meeting = meeting.withColumn("overlap_area", geo.area(geo.intersection(LEFT, RIGHT))).drop(LEFT, RIGHT)
 
     # Parcels that meet the same outlines are counted together before those outlines are paired.
-    met = spatial_join(on_grid(inputs.parcels()), outlines).groupBy("parcel_id").agg(F.collect_list("shape_key").alias("keys"))
+    in_outline = spatial_join(inputs.parcels(), wide(distinct_shapes(zones)))
+    met = in_outline.groupBy("parcel_id").agg(F.collect_list("shape_key").alias("keys"))
     alike = met.groupBy(F.sort_array("keys").alias("keys")).count()
     paired = alike.selectExpr("*", "explode(keys) AS shape_key").selectExpr("*", "explode(keys) AS other_shape_key")
     shared = paired.groupBy("shape_key", "other_shape_key").agg(F.sum("count").alias("shared_parcels"))
@@ -133,7 +137,7 @@ def project_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def project_zone_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group zones that overlap or touch, directly or through others, as their results depend on each other."""
-    zones = checkpoint(group_touching(Inputs(spark, data_dir).zones(), spread=True))
+    zones = checkpoint(group_touching(Inputs(spark, data_dir).zones(), at_points=True, grid=coarse))
     named = with_group_totals(zones.drop("geometry"), ["component"], "project_id", group_id=("min", "project_id"))
     groups = checkpoint(union_area(zones, ["component"], spread=True))
     return named.join(groups, "component").selectExpr(
@@ -151,7 +155,8 @@ def approx_parcel_keys_by_project(spark: SparkSession, data_dir: str, output_dir
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "key-sketches")
     affected = spatial_join(inputs.parcels("capakey").where("capakey IS NOT NULL"), wide(inputs.zones()))
     # Sketches skip empty strings, but not their hashes.
-    keys = union_all([affected.select("project_id", F.xxhash64("capakey").alias("key")), inputs.zones().select("project_id")])
-    sketches = store.replace("key_sketches", keys.groupBy("project_id").agg(F.hll_sketch_agg("key", _SKETCH_BITS).alias("sketch")))
+    keys = affected.select("project_id", F.xxhash64("capakey").alias("key"))
+    per_project = union_all([keys, inputs.zones().select("project_id")]).groupBy("project_id")
+    sketches = store.replace("key_sketches", per_project.agg(F.hll_sketch_agg("key", _SKETCH_BITS).alias("sketch")))
     each = sketches.selectExpr("'project' AS scope", "project_id", "hll_sketch_estimate(sketch) AS key_estimate")
     return union_all([each, estimate_keys(sketches).withColumn("scope", F.lit("all"))])

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import fixed_char, is_residential, is_too_long
-from plotsift.operators.grid import on_grid
+from plotsift.operators.grid import GridLayer, coarse, on_grid
 from plotsift.operators.groups import distinct_shapes, keyed_by_shape, pairs_of_features, with_self_pairs
 from plotsift.operators.joins import overlay
 from plotsift.operators.layers import flatten, with_shape_key
@@ -16,7 +18,7 @@ from plotsift.rules import RESIDENTIAL_CODES
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.sinks import insert_if_absent
 from plotsift.sources.store import TableStore
-from plotsift.workspace import checkpoint, run_together, snapshot
+from plotsift.workspace import checkpoint, map_together, snapshot
 
 # Square metres. Smaller overlaps are drawing inaccuracies.
 SLIVER_AREA = 0.01
@@ -82,10 +84,10 @@ def distinct_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     return counted.select("parcel_id", "capakey", "copies", "shapes_for_key", "area")
 
 
-def overlapping_features(layer: DataFrame, spread: bool = False) -> DataFrame:
+def overlapping_features(layer: DataFrame, grid: Callable[[DataFrame], GridLayer] = on_grid) -> DataFrame:
     """The pairs of a layer of ``feature_id``, ``label`` and ``geometry`` that share more than a sliver."""
     keyed = keyed_by_shape(layer.where(geo.area() > SLIVER_AREA))
-    cells = on_grid(distinct_shapes(keyed), spread=spread)
+    cells = grid(distinct_shapes(keyed))
     crossing = overlay(cells, cells.prefixed("other_"), SLIVER_AREA).where("shape_key < other_shape_key")
     copied = keyed.groupBy("shape_key").agg(F.count("*").alias("copies"), F.min(geo.area()).alias("area"))
     shape_pairs = union_all(
@@ -110,7 +112,8 @@ def layer_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     }
 
     def check(name: str) -> DataFrame:
-        pairs = overlapping_features(layers[name].toDF("feature_id", "label", "geometry"), spread=name == "zoning")
+        features = layers[name].toDF("feature_id", "label", "geometry")
+        pairs = overlapping_features(features, coarse if name == "zoning" else on_grid)
         return pairs.select(F.lit(name).alias("layer"), "*")
 
-    return union_all(run_together(spark, [lambda name=name: check(name) for name in layers]))
+    return union_all(map_together(spark, check, layers))

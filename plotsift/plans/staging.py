@@ -14,9 +14,9 @@ from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import fixed_char, is_too_long
-from plotsift.operators.grid import GridLayer, wide
+from plotsift.operators.grid import coarse, wide
 from plotsift.operators.joins import Layer, overlay, spatial_join
-from plotsift.operators.layers import filter_valid, flatten, read_shapes, set_layer_srid
+from plotsift.operators.layers import filter_valid, flatten, read_shapes, set_layer_srid, usable_shapes
 from plotsift.operators.rows import assign_row_ids, last_match, newer_than, union_all
 from plotsift.plans.requests import project_id_by_name
 from plotsift.rules import WORKING_SRID
@@ -24,7 +24,7 @@ from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS, TABLES
 from plotsift.sources.sinks import require_foreign_key
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import checkpoint, snapshot
+from plotsift.workspace import checkpoint, map_together, snapshot
 
 # The text columns that each layer's clips carry.
 STAGED_ATTRIBUTES = {"buildings": (), "zoning": ("hoofdcode", "voorschriften"), "parcels": ("capakey",)}
@@ -51,9 +51,9 @@ def clip_buildings(buildings: DataFrame, zones: Layer) -> DataFrame:
     return _clip(buildings.select("geometry"), zones)
 
 
-def clip_zoning(zoning: DataFrame, zones: Layer) -> DataFrame:
+def clip_zoning(zoning: DataFrame, zones: DataFrame) -> DataFrame:
     """Zoning of every code, padded to the stored width. A longer code in a zone fails the job."""
-    clips = _clip(wide(zoning.select("hoofdcode", "voorschriften", "geometry")), zones)
+    clips = _clip(coarse(zoning.select("hoofdcode", "voorschriften", "geometry")), coarse(zones))
     return clips.withColumn("hoofdcode", geo.once(fixed_char("hoofdcode")))
 
 
@@ -66,18 +66,25 @@ def _clip(features: Layer, zones: Layer) -> DataFrame:
     return filter_valid(overlay(features, zones))
 
 
-def clip_layer(inputs: Inputs, layer: str, zones: Layer) -> DataFrame:
-    """The clips of an input layer. Repeated input rows give repeated clips."""
-    clip = {"buildings": clip_buildings, "zoning": clip_zoning, "parcels": clip_parcels}[layer]
-    return clip(inputs.layer(layer, *STAGED_ATTRIBUTES[layer], repeats=True), zones)
+def clip_layers(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
+    """The clips of some input layers, by layer. Repeated input rows give repeated clips."""
+    cells = wide(zones).stored() if set(layers) != {"zoning"} else None
 
+    def clips(layer: str) -> DataFrame:
+        features = inputs.layer(layer, *STAGED_ATTRIBUTES[layer], repeats=True)
+        if layer == "zoning":
+            return clip_zoning(features, zones)
+        return clip_buildings(features, cells) if layer == "buildings" else clip_parcels(features, cells)
 
-def admit_zones(inputs: Inputs, zones: DataFrame | None = None) -> tuple[GridLayer, DataFrame]:
+    return dict(zip(layers, map_together(inputs.spark, clips, layers)))
+
+
+def admit_zones(inputs: Inputs, zones: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     """Split zones (by default all) into those that may be staged and the ids of the refused ones."""
-    cells = wide(inputs.zones() if zones is None else zones.select("project_id", "geometry")).stored()
-    unstorable = inputs.zoning("hoofdcode").where(is_too_long("hoofdcode"))
-    refused = snapshot(spatial_join(unstorable, cells).select("project_id").distinct())
-    return cells.without(refused.lookup), refused.rows
+    zones = inputs.zones() if zones is None else zones.select("project_id", "geometry")
+    unstorable = usable_shapes(inputs.table("zoning").where(is_too_long("hoofdcode")).select("geometry"))
+    refused = snapshot(spatial_join(coarse(unstorable), coarse(zones)).select("project_id").distinct())
+    return zones.join(refused.lookup, "project_id", "left_anti"), refused.rows
 
 
 def append_staged(store: TableStore, layer: str, clips: DataFrame, replaces: DataFrame | None = None) -> Write:
@@ -107,6 +114,7 @@ def stage(
     ensure_staging_tables(store)
     admitted, refused = admit_zones(inputs, zones)
     replaced = (inputs.zones() if zones is None else zones).select("project_id") if replace else None
+    clips = clip_layers(inputs, layers, admitted)
 
     def require_known_projects(written: dict[str, DataFrame]) -> None:
         staged = union_all(written[layer].select("project_id") for layer in layers)
@@ -114,7 +122,7 @@ def stage(
 
     return store.commit(
         batch_id,
-        *(append_staged(store, layer, clip_layer(inputs, layer, admitted), replaced) for layer in layers),
+        *(append_staged(store, layer, clips[layer], replaced) for layer in layers),
         Write("refused_zones", refused.withColumn("batch_id", F.lit(batch_id))),
         Write("unusable_shapes", unusable_shapes(inputs, ["project_zones", *layers]), overwrite=True),
         *also,
@@ -219,4 +227,5 @@ def restage_edited_zones(spark: SparkSession, data_dir: str, output_dir: str | N
     )
     rows = union_all([every_project, before, after]).fillna(0, figures)
     totals = rows.groupBy("project_id", "layer").agg(*(F.sum(name).alias(name) for name in figures))
-    return totals.join(store.read("applied_edits"), "project_id", "left").select("project_id", "layer", "edit_id", *figures)
+    with_edit = totals.join(store.read("applied_edits"), "project_id", "left")
+    return with_edit.select("project_id", "layer", "edit_id", *figures)

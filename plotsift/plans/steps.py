@@ -29,7 +29,8 @@ from plotsift.workspace import checkpoint
 def cleaned_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's mode and names without padding and in lower case."""
     entries = ["run_mode", "first_name", "last_name"]
-    return requests.normalize_names(Inputs(spark, data_dir).table("run_requests"), entries).select("request_id", *entries)
+    cleaned = requests.normalize_names(Inputs(spark, data_dir).table("run_requests"), entries)
+    return cleaned.select("request_id", *entries)
 
 
 def account_names(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +64,8 @@ def first_project_per_name(spark: SparkSession, data_dir: str) -> DataFrame:
 def requested_project_ids(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each request's project id, null for an unknown name."""
     inputs = Inputs(spark, data_dir)
-    return requests.project_id_by_name(inputs.table("project_zones"), inputs.table("run_requests")).select("request_id", "project_id")
+    resolved = requests.project_id_by_name(inputs.table("project_zones"), inputs.table("run_requests"))
+    return resolved.select("request_id", "project_id")
 
 
 def requested_zones(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -121,7 +123,8 @@ def valid_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def non_empty_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcels whose shape has any point, valid or not."""
-    return flatten(layers.filter_non_empty(Inputs(spark, data_dir).checked("parcels")), "parcel_id", "status", *geo.BOUNDS)
+    parcels = layers.filter_non_empty(Inputs(spark, data_dir).checked("parcels"))
+    return flatten(parcels, "parcel_id", "status", *geo.BOUNDS)
 
 
 def repaired_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -218,7 +221,7 @@ def pieces_without_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _clips(inputs: Inputs, layer: str) -> DataFrame:
     admitted, _ = staging.admit_zones(inputs)
-    return staging.clip_layer(inputs, layer, admitted)
+    return staging.clip_layers(inputs, [layer], admitted)[layer]
 
 
 def building_clips(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -257,10 +260,14 @@ def staging_status(spark: SparkSession, data_dir: str, output_dir: str | None =
     store = TableStore.at(spark, output_dir, "staging")
     staging.ensure_staging_tables(store)
     staged = rows.union_all([project_ids(spark, data_dir), staging.staged_rows(store)])
-    return staged.groupBy("project_id").agg(*(F.count_if(F.col("layer") == name).alias(name) for name in FEATURE_LAYERS))
+    return staged.groupBy("project_id").agg(
+        *(F.count_if(F.col("layer") == name).alias(name) for name in FEATURE_LAYERS)
+    )
 
 
-def published_batch(spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = "all-zones") -> DataFrame:
+def published_batch(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batch_id: str = "all-zones"
+) -> DataFrame:
     """Stage all zones under a batch id, unless that batch is stored, and count each project's rows."""
     store = TableStore.at(spark, output_dir, "staging")
     staging.stage(Inputs(spark, data_dir), store, batch_id)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
@@ -27,7 +27,7 @@ _SECTION = "^[0-9]{6}[A-Za-z]"
 _TOTALS = ("piece_count", "parcel_count", "area")
 
 
-def _piece_totals() -> list:
+def _piece_totals() -> list[Column]:
     totals = (F.count("parcel_id"), F.count_distinct("parcel_id"), F.coalesce(F.sum("area"), F.lit(0.0)))
     return [total.alias(name) for name, total in zip(_TOTALS, totals)]
 
@@ -35,7 +35,8 @@ def _piece_totals() -> list:
 def vacant_land_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vacant land per cadastral section (``depth`` 2), per municipality (1) and in all (0)."""
     section = F.upper(F.regexp_substr("capakey", F.lit(_SECTION))).alias("section_key")
-    pieces = flatten(vacant_pieces(Inputs(spark, data_dir), "capakey", "municipality"), "municipality", section, "parcel_id", "area")
+    vacant = vacant_pieces(Inputs(spark, data_dir), "capakey", "municipality")
+    pieces = flatten(vacant, "municipality", section, "parcel_id", "area")
     depth = (2 - F.grouping("municipality") - F.grouping("section_key")).cast("int").alias("depth")
     rollup = pieces.rollup("municipality", "section_key").agg(depth, *_piece_totals())
     # A rollup of no rows has no grand total, so one of zeros is added in.
@@ -49,10 +50,11 @@ def min_area_sensitivity(
 ) -> DataFrame:
     """The supply of vacant land for several minimum areas, per residential code and for ``all`` together."""
     thresholds = F.explode(F.lit(list(min_areas))).alias("min_area")
-    pieces = flatten(vacant_pieces(Inputs(spark, data_dir), "hoofdcode", above=min(min_areas)), "hoofdcode", "parcel_id", "area")
-    counted = pieces.select("*", thresholds).where("area > min_area")
+    pieces = vacant_pieces(Inputs(spark, data_dir), "hoofdcode", above=min(min_areas))
+    counted = flatten(pieces, "hoofdcode", "parcel_id", "area", thresholds).where("area > min_area")
     counted = counted.withColumn("hoofdcode", F.explode(F.array(F.rtrim("hoofdcode"), F.lit("all"))))
-    every_case = spark.range(1).select(thresholds).withColumn("hoofdcode", F.explode(F.lit([*RESIDENTIAL_CODES, "all"])))
+    every_code = F.explode(F.lit([*RESIDENTIAL_CODES, "all"]))
+    every_case = spark.range(1).select(thresholds).withColumn("hoofdcode", every_code)
     return union_all([counted, every_case]).groupBy("min_area", "hoofdcode").agg(*_piece_totals())
 
 
@@ -100,7 +102,9 @@ def vacant_supply_by_month(
     footprints = footprints_by_month(inputs.table("buildings"), inputs.table("building_changes"), first_month, months)
     built = F.coalesce(F.bit_or("standing"), F.lit(0))
     pieces = aggregate_matches(residential_pieces(inputs, "municipality"), footprints, PIECE_KEY, built=built)
-    histories = pieces.groupBy("municipality", "built").agg(F.count("*").alias("pieces"), F.sum(geo.area()).alias("area"))
+    histories = pieces.groupBy("municipality", "built").agg(
+        F.count("*").alias("pieces"), F.sum(geo.area()).alias("area")
+    )
     monthly = histories.selectExpr("*", f"explode(sequence(1, {months})) AS month").selectExpr(
         "*", "getbit(built, month) = 0 AS vacant", "getbit(built, month - 1) = 0 AS was_vacant"
     )
@@ -120,7 +124,9 @@ def approx_piece_area_quantiles(
     pieces = vacant_pieces(Inputs(spark, data_dir), "municipality", above=0)
     quantiles = F.percentile_approx(geo.area(), [percent / 100 for percent in percents], accuracy=1000)
     return pieces.groupBy("municipality").agg(
-        F.count("*").alias("piece_count"), *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents))
+        F.count("*").alias("piece_count"), *(
+            quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)
+        )
     )
 
 

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
+from plotsift.functions.text import is_residential
 from plotsift.operators.grid import wide
 from plotsift.operators.groups import group_touching
 from plotsift.operators.joins import aggregate_matches, overlay
@@ -14,7 +15,6 @@ from plotsift.operators.nearest import nearest_join
 from plotsift.operators.tiles import union_area
 from plotsift.plans.loading import REPAIRABLE, repair_invalid
 from plotsift.plans.pieces import PIECE_KEY, residential_pieces, vacant_pieces
-from plotsift.functions.text import is_residential
 from plotsift.rules import MIN_AREA
 from plotsift.sources.geojson import read_features, write_features
 from plotsift.sources.inputs import Inputs
@@ -60,42 +60,47 @@ def vacancy_after_repair(spark: SparkSession, data_dir: str, min_area: float = M
 
     parcels = mended("parcels").selectExpr("parcel_id", "repaired AS repaired_parcel", "geometry")
     zoning = mended("zoning").where(is_residential()).selectExpr("zoning_id", "repaired AS repaired_zoning", "geometry")
-    buildings = mended("buildings").select("repaired", "geometry")
-    pieces = aggregate_matches(overlay(parcels, wide(zoning), min_area), buildings, PIECE_KEY, only_repaired=F.every("repaired"))
+    buildings = mended("buildings").select("repaired", "geometry").distinct()
+    large = overlay(parcels, wide(zoning), min_area)
+    pieces = aggregate_matches(large, buildings, PIECE_KEY, only_repaired=F.every("repaired"))
     vacant_after = F.col("only_repaired").isNull()
     vacant_before = F.expr("NOT repaired_parcel AND NOT repaired_zoning AND only_repaired IS NOT FALSE")
     effect = F.when(~vacant_before, "gained").when(~vacant_after, "lost").otherwise("kept").alias("effect")
     return flatten(pieces.where(vacant_before | vacant_after), *PIECE_KEY, effect, "area")
 
 
-def _built_pieces(inputs: Inputs, min_area: float) -> DataFrame:
-    """The large pieces that buildings meet, with those buildings and ``covered``, the union of their parts on it."""
-    pieces = checkpoint(residential_pieces(inputs, above=min_area))
-    built = overlay(pieces, inputs.buildings()).groupBy(*PIECE_KEY).agg(
-        F.count("*").alias("building_count"),
-        F.array_sort(F.collect_list("building_id")).alias("building_ids"),
-        geo.union_agg(F.when(geo.area() > 0, F.col("geometry"))).alias("covered"),
-    )
-    return pieces.join(built, list(PIECE_KEY)).withColumn("covered_area", F.coalesce(geo.area("covered"), F.lit(0.0)))
+def _covered() -> Column:
+    """Aggregate over a piece's contacts with buildings: the land under them, or null if they only touch."""
+    return geo.union_agg(F.when(geo.area() > 0, F.col("geometry"))).alias("covered")
 
 
 def residual_building_land(spark: SparkSession, data_dir: str, min_area: float = MIN_AREA) -> DataFrame:
     """Infill land: built-on pieces that keep more than ``min_area`` once the footprints are taken out."""
-    pieces = _built_pieces(Inputs(spark, data_dir), min_area).withColumn("free_area", geo.area() - F.col("covered_area"))
-    free_land = F.coalesce(geo.difference("geometry", "covered"), geo.polygonal("geometry"))
-    return pieces.where(F.col("free_area") > min_area).select(
-        *PIECE_KEY, "building_count", geo.area().alias("piece_area"), "free_area", geo.wkb(free_land).alias("geometry")
-    )
+    inputs = Inputs(spark, data_dir)
+    pieces = checkpoint(residential_pieces(inputs, above=min_area))
+    contacts = overlay(pieces, inputs.buildings())
+    built = contacts.groupBy(*PIECE_KEY).agg(F.count("*").alias("building_count"), _covered())
+    free_area = F.expr("geometry.area - coalesce(covered.area, 0D)")
+    roomy = pieces.join(built, list(PIECE_KEY)).withColumn("free_area", free_area).where(F.col("free_area") > min_area)
+    free_land = geo.wkb(F.coalesce(geo.difference("geometry", "covered"), geo.polygonal("geometry")))
+    piece_area = geo.area().alias("piece_area")
+    return roomy.select(*PIECE_KEY, "building_count", piece_area, "free_area", free_land.alias("geometry"))
 
 
 def near_miss_pieces(
     spark: SparkSession, data_dir: str, min_area: float = MIN_AREA, max_percent: float = 2.0
 ) -> DataFrame:
-    """Pieces that fail only through a wall on their boundary or a slight encroachment, for review by hand."""
-    pieces = _built_pieces(Inputs(spark, data_dir), min_area)
-    slight = pieces.where(F.col("covered_area") * 100 <= geo.area() * max_percent)
+    """Pieces that fail only through a wall on their boundary or a slight encroachment, to be checked by hand."""
+    inputs = Inputs(spark, data_dir)
+    pieces = residential_pieces(inputs, above=min_area).withColumn("area", geo.area())
+    contacts = checkpoint(overlay(pieces, inputs.buildings()))
+    covered_area = F.coalesce(geo.area(_covered()), F.lit(0.0)).alias("covered_area")
+    covers = contacts.groupBy(*PIECE_KEY, "area").agg(covered_area)
+    slight = covers.where(F.col("covered_area") * 100 <= F.col("area") * max_percent)
     cause = F.when(F.col("covered_area") == 0, "touch").otherwise("encroachment").alias("cause")
-    return flatten(slight, *PIECE_KEY, "area", "covered_area", cause, "building_ids")
+    culprits = contacts.select(*PIECE_KEY, "building_id").join(slight, list(PIECE_KEY))
+    building_ids = F.sort_array(F.collect_list("building_id")).alias("building_ids")
+    return culprits.groupBy(*PIECE_KEY, "area", "covered_area", cause).agg(building_ids)
 
 
 def nearest_buildings(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:
@@ -113,7 +118,8 @@ def piece_inscribed_circle(spark: SparkSession, data_dir: str, tolerance: float
 
 def building_sites(spark: SparkSession, data_dir: str, min_area: float = MIN_AREA) -> DataFrame:
     """Unbuilt pieces of any size, joined into sites along shared edges. A site is named by its first piece."""
-    pieces = checkpoint(group_touching(_as_areas(vacant_pieces(Inputs(spark, data_dir), above=0)), min_dimension=1))
+    areas = with_geometry(vacant_pieces(Inputs(spark, data_dir), above=0), geo.polygonal("geometry"))
+    pieces = checkpoint(group_touching(areas, at_points=False))
     sites = pieces.groupBy("component").agg(
         F.min(F.struct(*PIECE_KEY)).alias("first"),
         F.count("*").alias("piece_count"),
@@ -124,7 +130,3 @@ def building_sites(spark: SparkSession, data_dir: str, min_area: float = MIN_ARE
     return sites.join(large, "component").selectExpr(
         "first.*", "piece_count", "parcel_count", "covered_area AS area", "largest_piece"
     )
-
-
-def _as_areas(pieces: DataFrame) -> DataFrame:
-    return with_geometry(pieces, geo.polygonal("geometry"))

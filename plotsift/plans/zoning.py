@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
-from plotsift.operators.grid import wide
+from plotsift.operators.grid import coarse, wide
 from plotsift.operators.groups import group_touching, merge_components
 from plotsift.operators.joins import LEFT, overlay_pairs
 from plotsift.operators.layers import flatten, split_polygons, with_geometry
@@ -20,7 +20,7 @@ from plotsift.workspace import checkpoint
 def dissolve_residential_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per contiguous residential area. Areas that meet only at points stay apart."""
     polygons = split_polygons(Inputs(spark, data_dir).residential_zoning())
-    grouped = checkpoint(group_touching(polygons, min_dimension=1, spread=True))
+    grouped = checkpoint(group_touching(polygons, at_points=False, grid=coarse))
     sources = grouped.groupBy("component").agg(F.count_distinct("zoning_id").alias("shape_count"))
     areas = merge_components(grouped).join(sources, "component").select("*", F.inline(F.array(geo.measure("geometry"))))
     return flatten(areas, "area", "perimeter", "holes", "shape_count", *geo.BOUNDS, "geometry")
@@ -29,7 +29,7 @@ def dissolve_residential_zoning(spark: SparkSession, data_dir: str) -> DataFrame
 def zoning_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """The polygons inside each project zone that no coded zoning covers, where the screening is blind."""
     inputs = Inputs(spark, data_dir)
-    zoned = wide(inputs.zoning("hoofdcode").where("rtrim(hoofdcode) != ''").select("geometry"))
+    zoned = inputs.zoning("hoofdcode").where("rtrim(hoofdcode) != ''")
     gaps = uncovered_polygons(inputs.zones().withColumn("zone_area", geo.area()), zoned, ["project_id", "zone_area"])
     share = F.least(geo.area() / F.col("zone_area"), F.lit(1.0)).alias("share")
     return flatten(gaps, "project_id", "area", share, *geo.BOUNDS, "geometry")
@@ -46,11 +46,12 @@ def find_slivers(zoning: DataFrame, parcels: DataFrame, tolerance: float) -> Dat
     cuts = pairs.select("zoning_id", "parcel_id", geo.area(LEFT).alias("parcel_area"), "geometry")
     cuts = checkpoint(cuts.where("geometry.area < parcel_area"))
     mostly = cuts.where("2 * geometry.area > parcel_area").join(parcels.toDF("parcel_id", "parcel"), "parcel_id")
-    left_out = with_geometry(mostly, geo.difference("parcel", "geometry")).drop("parcel")
-    parts = split_polygons(union_all([cuts.withColumn("missing", F.lit(False)), left_out.withColumn("missing", F.lit(True))]))
+    left_out = with_geometry(mostly, geo.difference("parcel", "geometry")).withColumn("missing", F.lit(True))
+    parts = split_polygons(union_all([cuts.withColumn("missing", F.lit(False)), left_out]))
 
     # Twice the area over the perimeter is never more than the width, and much cheaper to find.
-    slender = parts.where((2 * geo.area() < F.col("parcel_area")) & (2 * geo.area() <= tolerance * geo.measure("geometry").perimeter))
+    may_be_narrow = 2 * geo.area() <= tolerance * geo.measure("geometry").perimeter
+    slender = parts.where("2 * geometry.area < parcel_area").where(may_be_narrow)
     measured = slender.withColumn("width", geo.once(2 * geo.inscribed_circle("geometry", tolerance / 20).radius))
     return measured.where(F.col("width") <= tolerance).select("zoning_id", "parcel_id", "missing", "geometry")
 
@@ -84,6 +85,7 @@ def snap_zoning_to_parcels(
 ) -> DataFrame:
     """Store the zoning with its edges aligned to parcel boundaries within ``tolerance`` metres, and list it."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "snapped-zoning")
-    snapped = store.replace("zoning", snap_zoning(inputs.zoning("hoofdcode", "voorschriften"), inputs.parcels(), tolerance))
+    drawn = inputs.zoning("hoofdcode", "voorschriften")
+    snapped = store.replace("zoning", snap_zoning(drawn, inputs.parcels(), tolerance))
     changes = ["slivers_added", "slivers_removed", "area_before", "area"]
     return flatten(snapped, "zoning_id", "hoofdcode", "voorschriften", *changes, "geometry")

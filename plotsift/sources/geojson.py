@@ -15,9 +15,10 @@ def write_features(store: TableStore, name: str, layer: DataFrame, folder_by: st
 
     The export takes the place of an earlier one once it is complete. ``store.folders(name)`` locates it.
     """
+    shape = F.struct(F.lit("MultiPolygon").alias("type"), geo.coordinates("geometry").alias("coordinates"))
     features = layer.hint("rebalance", folder_by).select(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("MultiPolygon").alias("type"), geo.coordinates("geometry").alias("coordinates")).alias("geometry"),
+        shape.alias("geometry"),
         F.struct(*layer.drop("geometry").columns).alias("properties"),
         folder_by,
     )

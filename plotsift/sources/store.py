@@ -17,7 +17,6 @@ import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import asdict, dataclass
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 from plotsift.jvm.loader import install
 from plotsift.sources.folders import Folder
 from plotsift.sources.schemas import require_columns
-from plotsift.workspace import new_folder, run_together
+from plotsift.workspace import map_together, new_folder
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -111,7 +110,7 @@ class TableStore:
         for write in writes:
             for name in (write.table, *(write.divert or ())[:1]):
                 require_columns(write.rows, tables.setdefault(name, Table(dict(write.rows.dtypes))).columns, name)
-        written = run_together(self.spark, [partial(self._write, write, tables[write.table]) for write in writes])
+        written = map_together(self.spark, lambda write: self._write(write, tables[write.table]), writes)
         parts = [part for parts in written for part in parts]
         if check:
             check({name: self._rows(tables[name], name, parts) for name in {part.table for part in parts}})
@@ -176,7 +175,8 @@ class TableStore:
     def _load(self, table: Table, columns: Sequence[str], folders: Sequence[str]) -> DataFrame:
         types = {**{name: table.columns[name] for name in columns}, "batch": "int", "write": "string"}
         if not folders:
-            return self.spark.range(1).selectExpr(*(f"CAST(NULL AS {kind}) `{name}`" for name, kind in types.items())).limit(0)
+            nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
+            return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.format(table.file_format).option("basePath", self.root).option("mode", "FAILFAST")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
         return reader.schema(schema).load([f"{self.root}/{folder}" for folder in folders])

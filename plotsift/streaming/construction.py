@@ -67,7 +67,8 @@ class ConstructionByProject(_ChangesInZones):
     def writes(self, batch: Snapshot) -> Sequence[Write]:
         changes = self.unseen(batch)
         late = F.expr("received_at > changed_at + INTERVAL 24 HOURS AS late")
-        inserts = changes.where("change_kind = 'insert'").select(month_start("changed_at").alias("month_start"), late, "shape")
+        month = month_start("changed_at").alias("month_start")
+        inserts = changes.where("change_kind = 'insert'").select(month, late, "shape")
         added = snapshot(
             overlay(usable_shapes(inserts, "shape"), self.zones)
             .groupBy(*self.key)

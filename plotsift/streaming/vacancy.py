@@ -17,6 +17,7 @@ from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import Table, Write
 from plotsift.streaming.feeds import FeedJob
+from plotsift.streaming.static_layers import StaticLayers
 from plotsift.workspace import Snapshot, checkpoint, snapshot
 
 _PIECE = dict.fromkeys(PIECE_KEY, "bigint")
@@ -33,7 +34,9 @@ class PieceVacancy(FeedJob):
 
     feed, arrival = "building_changes", "received_at"
     tables = {
-        "pieces": Table(_PIECE | {"area": "double", "buildings_before": "bigint", "buildings_now": "bigint", "status": "string"}),
+        "pieces": Table(
+            _PIECE | {"area": "double", "buildings_before": "bigint", "buildings_now": "bigint", "status": "string"}
+        ),
         "contacts": Table({"building_id": "bigint"} | _PIECE),
         "applied_changes": Table({"building_id": "bigint", "changed_at": "timestamp_ntz", "change_id": "bigint"}),
         "alerts": Table(_PIECE | {"event": "string", "changed_at": "timestamp_ntz"}),
@@ -41,20 +44,28 @@ class PieceVacancy(FeedJob):
 
     def __init__(self, inputs: Inputs, output_dir: str | None = None, min_area: float = MIN_AREA):
         super().__init__(inputs, output_dir)
-        pieces = checkpoint(residential_pieces(inputs, above=min_area))
-        self.pieces = on_grid(pieces).stored()
-        if not self.store.has_batch("initial"):
-            contacts = checkpoint(spatial_join(inputs.buildings(), self.pieces).select("building_id", *PIECE_KEY))
-            counted = flatten(pieces, *PIECE_KEY, "area").join(contacts.groupBy(*PIECE_KEY).count(), list(PIECE_KEY), "left")
-            start = counted.withColumns(dict.fromkeys(["buildings_before", "buildings_now"], F.coalesce("count", F.lit(0))))
-            self.store.commit("initial", Write("pieces", _with_status(start)), Write("contacts", contacts))
+        pieces, started = residential_pieces(inputs, above=min_area), self.store.has_batch("initial")
+        pieces = pieces if started else checkpoint(pieces)
+        self.static = StaticLayers(self.store, pieces=on_grid(pieces))
+        if not started:
+            self._count_initial_buildings(pieces)
+
+    def _count_initial_buildings(self, pieces: DataFrame) -> None:
+        contacts = spatial_join(self.inputs.buildings(), self.static.whole["pieces"])
+        contacts = checkpoint(contacts.select("building_id", *PIECE_KEY))
+        counts = contacts.groupBy(*PIECE_KEY).count()
+        counted = flatten(pieces, *PIECE_KEY, "area").join(counts, list(PIECE_KEY), "left").fillna(0, ["count"])
+        start = counted.selectExpr("*", "count AS buildings_before", "count AS buildings_now")
+        self.store.commit("initial", Write("pieces", _with_status(start)), Write("contacts", contacts))
 
     def writes(self, batch: Snapshot) -> Sequence[Write]:
         latest = last_match(changed_states(batch.rows), ["building_id"], CHANGE_ORDER)
         applied = self.stored_for("applied_changes", batch, ["building_id"])
         changed = snapshot(newer_than(latest, applied, "building_id", CHANGE_ORDER))
-        standing = usable_shapes(changed.rows.where("NOT deleted").select("building_id", "changed_at", "shape"), "shape")
-        gained = checkpoint(spatial_join(on_grid(standing).stored(), self.pieces).select("building_id", "changed_at", *PIECE_KEY))
+        standing = changed.rows.where("NOT deleted").select("building_id", "changed_at", "shape")
+        footprints = on_grid(usable_shapes(standing, "shape")).stored()
+        meeting = spatial_join(footprints, self.static.around(footprints)["pieces"])
+        gained = checkpoint(meeting.select("building_id", "changed_at", *PIECE_KEY))
         lost = self.store.read("contacts").join(changed.lookup.select("building_id", "changed_at"), "building_id")
 
         moves = union_all([gained.withColumn("move", F.lit(1)), lost.withColumn("move", F.lit(-1))])

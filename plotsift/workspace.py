@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, DataType, StringType, StructType
 
 T = TypeVar("T")
+R = TypeVar("R")
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
@@ -77,8 +78,8 @@ def _byte_size(value: str, kind: DataType) -> str:
     return "8D" if isinstance(kind, AtomicType) else "double('inf')"
 
 
-def run_together(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
-    """Run independent Spark actions side by side. All have ended when this returns or raises."""
+def map_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
+    """Run a Spark action for each item, side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor() as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
-    return [action.result() for action in running]
+        running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
+    return [result.result() for result in running]

@@ -23,7 +23,9 @@ def status_of(raw, shape):
 
 def feature(shape, *sources, **values):
     """A record with the fields of the sources, further values, and ``shape``."""
-    return SimpleNamespace(**{**{k: v for source in sources for k, v in vars(source).items()}, **values, "shape": shape})
+    return SimpleNamespace(
+        **{**{k: v for source in sources for k, v in vars(source).items()}, **values, "shape": shape}
+    )
 
 
 def pairs(left, right, reach=0):
@@ -61,8 +63,12 @@ def group(records, key):
 
 def group_equal_shapes(records, key):
     """Lists of the records that agree in key and point set."""
+
+    def key_and_box(record):
+        return key(record), *(round(side + 0.0137, 2) for side in record.shape.bounds)
+
     groups = []
-    for alike in group(records, lambda record: (key(record), *(round(side + 0.0137, 2) for side in record.shape.bounds))).values():
+    for alike in group(records, key_and_box).values():
         while alike:
             same = [record is alike[0] or record.shape.resembles(alike[0].shape) for record in alike]
             groups.append([record for record, equal in zip(alike, same) if equal])
@@ -101,7 +107,9 @@ class World:
     def rows(self, table):
         """All rows, repeats included. A table with shapes gets ``raw``, ``shape`` and ``status``."""
         if table not in self._tables:
-            self._tables[table] = [self._record(table, row) for row in pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()]
+            self._tables[table] = [
+                self._record(table, row) for row in pq.read_table(f"{self.folder}/{table}.parquet").to_pylist()
+            ]
         return self._tables[table]
 
     @staticmethod
@@ -181,7 +189,9 @@ class World:
 
     @cached_property
     def staged_pieces(self):
-        zoning = [feature(z.shape, z, zoning_project_id=z.project_id) for z in self.staged["zoning"] if z.code in RESIDENTIAL]
+        zoning = [
+            feature(z.shape, z, zoning_project_id=z.project_id) for z in self.staged["zoning"] if z.code in RESIDENTIAL
+        ]
         return cut(self.staged["parcels"], zoning)
 
     def grounds_among(self, buildings):
@@ -195,8 +205,12 @@ class World:
     @cached_property
     def residential_zones(self):
         clips = [clip for clip in self.staged["zoning"] if clip.code in RESIDENTIAL]
-        named = group_equal_shapes([clip for clip in clips if clip.naam is not None], lambda clip: (clip.naam, clip.code))
-        winners = [min(same, key=lambda clip: (clip.voorschriften is not None, clip.voorschriften or "")) for same in named]
+        named = group_equal_shapes(
+            [clip for clip in clips if clip.naam is not None], lambda clip: (clip.naam, clip.code)
+        )
+        winners = [
+            min(same, key=lambda clip: (clip.voorschriften is not None, clip.voorschriften or "")) for same in named
+        ]
         return winners + [clip for clip in clips if clip.naam is None]
 
     def standing(self, before=None):

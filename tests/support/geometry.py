@@ -146,7 +146,9 @@ class Shape:
     def resembles(self, other, tolerance=1e-6):
         """The same point set, but for rounding."""
         figures = zip(*((*shape.bounds, shape.area, shape.length) for shape in (self, other)))
-        return all(abs(a - b) < tolerance for a, b in figures) and max(self.strays_from(other), other.strays_from(self)) < tolerance
+        if any(abs(a - b) >= tolerance for a, b in figures):
+            return False
+        return max(self.strays_from(other), other.strays_from(self)) < tolerance
 
 
 def signed_area(ring):

@@ -58,7 +58,9 @@ def assert_rows(actual, expected):
     actual = [tuple(row) for row in (actual.collect() if hasattr(actual, "collect") else actual)]
     expected = [tuple(row) for row in expected]
     shapes = {index for row in expected for index, value in enumerate(row) if isinstance(value, Shape)}
-    actual = [tuple(Shape.read(value) if index in shapes else value for index, value in enumerate(row)) for row in actual]
+    actual = [
+        tuple(Shape.read(value) if index in shapes else value for index, value in enumerate(row)) for row in actual
+    ]
     for got, wanted in zip(sorted(actual, key=_order), sorted(expected, key=_order)):
         assert len(got) == len(wanted) and all(map(_same, got, wanted)), f"got {got}\nnot {wanted}"
     assert len(actual) == len(expected)

@@ -7,7 +7,11 @@ from tests.support.shapes import box, comb, line, multi, polygon, ring, sheared
 
 # Each parcel tests one rule; tests/test_analysis.py states what must come out.
 RULE_TOWN = {
-    "project_zones": [(1, "west", box(0, 0, 200, 100)), (2, "east", box(180, 0, 300, 100)), (3, "remote", box(1000, 1000, 1100, 1100))],
+    "project_zones": [
+        (1, "west", box(0, 0, 200, 100)),
+        (2, "east", box(180, 0, 300, 100)),
+        (3, "remote", box(1000, 1000, 1100, 1100)),
+    ],
     "user_accounts": [("u2", "ORG_ann.van dam"), ("u1", "ORG_ann.van dam"), ("u3", "ORG_Bo.Berg"), ("u4", None)],
     "buildings": [
         (1, 1, "main", box(30, 5, 40, 15)),
@@ -108,7 +112,11 @@ ODD_TOWN = {
         [
             *_without_id("parcels"),
             ("estate", 3, _slanted(comb(-2800, -3000, -1600, -2300, 10), ring(-2300, -2700, -2200, -2500))),
-            ("123456a/far apart", 3, multi(_slanted(ring(-2490, -2290, -2470, -2260)), _slanted(ring(-900, -900, -880, -870)))),
+            (
+                "123456a/far apart",
+                3,
+                multi(_slanted(ring(-2490, -2290, -2470, -2260)), _slanted(ring(-900, -900, -880, -870))),
+            ),
             *((f"123456B{x}", 3, _slanted(ring(x, -1450, x + 30, -1390))) for x in range(-2700, -900, 30)),
             *((key, 4, shape) for key in ("copy", "copy", None, "") for shape in _SPELLINGS),
             ("under a repaired building", 4, box(-100, -200, -40, -160)),
@@ -121,10 +129,17 @@ ODD_TOWN = {
                 *_without_id("zoning"),
                 ("0110 ", _TEXT, _slanted(comb(-2700, -2400, -1100, -1410, 8), ring(-2100, -2300, -1500, -1700))),
                 ("0101", "", _slanted(ring(-2500, -2900, -2450, -2850))),
-                ("0101", "", multi(_slanted(ring(-2450, -2850, -2400, -2800)), _slanted(ring(-2300, -2700, -2200, -2500)))),
+                (
+                    "0101",
+                    "",
+                    multi(_slanted(ring(-2450, -2850, -2400, -2800)), _slanted(ring(-2300, -2700, -2200, -2500))),
+                ),
                 ("0100", "housing", box(-250, -250, 0, 0)),
                 ("0100", "housing", polygon([(-50, -40), (-20, -40), (-20, 0), (-70, 0), (-70, -10), (-50, -10)])),
-                *((code, None, box(-290, -90, -270, -70)) for code in ("01000", "0106", "100", "", "  ", None, "0100\t")),
+                *(
+                    (code, None, box(-290, -90, -270, -70))
+                    for code in ("01000", "0106", "100", "", "  ", None, "0100\t")
+                ),
                 *(("0104", "broken", shape) for shape in _broken(390, -5)),
             ]
         )
@@ -170,9 +185,17 @@ ODD_TOWN = {
                 (ODD_ID, "delete", _day(6, 1), _day(6, 1), 1, None, None),
                 (ODD_ID, "update", _day(2, 1), _day(12, 1, 2024), 1, "main", box(30, 5, 42, 15)),
                 (ODD_ID + 1, "update", _day(3, 1), _day(3, 2), 1, "annex", box(71, 5, 74, 15)),
-                (ODD_ID + 1, "resurveyed", _day(3, 1), _day(3, 1), None, None, box(72, 5, 74, 15)),
+                (ODD_ID + 1, "remeasured", _day(3, 1), _day(3, 1), None, None, box(72, 5, 74, 15)),
                 (ODD_ID + 2, "update", _day(1, 1, 2022), _day(1, 1), 1, "main", b"\x01"),
-                (-1, "insert", datetime(2024, 3, 30, 2, 30), datetime(2024, 3, 31, 2, 45), 1, "main", box(5, 5, 10, 10)),
+                (
+                    -1,
+                    "insert",
+                    datetime(2024, 3, 30, 2, 30),
+                    datetime(2024, 3, 31, 2, 45),
+                    1,
+                    "main",
+                    box(5, 5, 10, 10),
+                ),
                 (-1, "delete", _day(9, 1, 2024), _day(9, 1, 2024), 1, None, box(5, 5, 10, 10)),
                 (-1, "insert", _day(1, 1, 2025), _day(1, 1, 2025), 1, "main", box(200, 0, 205, 5)),
                 (-2, "delete", _day(1, 1), _day(1, 1), None, None, None),
@@ -193,7 +216,10 @@ ODD_TOWN = {
                 (_day(1, 2), None, None, False, box(-20, -200, 0, -150).hex()),
                 (_day(1, 2), None, None, None, box(-20, -200, 0, -150, order=">").hex()),
                 *((_day(1, 2), "built on", 1, False, shape and shape.hex() or None) for shape in _broken(0, 0)),
-                *((_day(1, 2), "built on", 1, False, text) for text in (" \t", "abc", '{"type": "Polygon", "coordinates": []}')),
+                *(
+                    (_day(1, 2), "built on", 1, False, text)
+                    for text in (" \t", "abc", '{"type": "Polygon", "coordinates": []}')
+                ),
             ]
         )
     ),

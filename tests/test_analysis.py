@@ -82,12 +82,22 @@ def test_a_run_that_stopped_between_its_outputs_resumes_without_doubles(spark, t
     assert_rows(analysis.stored_results(TableStore(spark, tmp_path)).groupBy("target").count(), [(GROUNDS, 10)])
     for _ in range(2):
         analysis.run_analysis(staging, zones, TableStore(spark, tmp_path), run)
-    assert_rows(analysis.stored_results(TableStore(spark, tmp_path)).groupBy("target").count(), [(GROUNDS, 10), (ZONES, 6)])
+    assert_rows(
+        analysis.stored_results(TableStore(spark, tmp_path)).groupBy("target").count(), [(GROUNDS, 10), (ZONES, 6)]
+    )
 
 
 def test_residential_overlay_matches_brute_force(spark, data, world):
     expected = [
-        (p.project_id, p.zoning_project_id, p.capakey, p.voorschriften, p.shape.multi_kind, *p.shape.measures[1:], p.shape)
+        (
+            p.project_id,
+            p.zoning_project_id,
+            p.capakey,
+            p.voorschriften,
+            p.shape.multi_kind,
+            *p.shape.measures[1:],
+            p.shape,
+        )
         for p in world.staged_pieces
     ]
     assert_rows(analysis.residential_overlay(spark, data), expected)
@@ -124,7 +134,14 @@ def test_building_changes_add_grounds_and_make_others_stale(spark, data, world):
     for same in group_equal_shapes([*old, *new], lambda g: (g.capakey, g.voorschriften)):
         stored += same if None in (same[0].capakey, same[0].voorschriften) else same[:1]
     expected = [
-        (g.capakey, g.voorschriften, g.shape.area, *g.shape.bounds[:2], "user-2" if hasattr(g, "rerun") else "user-1", bool(met))
+        (
+            g.capakey,
+            g.voorschriften,
+            g.shape.area,
+            *g.shape.bounds[:2],
+            "user-2" if hasattr(g, "rerun") else "user-1",
+            bool(met),
+        )
         for g, met in partners(stored, standing)
     ]
     assert_rows(analysis.analyze_after_building_changes(spark, data), expected)

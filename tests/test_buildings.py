@@ -26,7 +26,9 @@ def test_houses_outside_residential_zoning_match_brute_force(spark, data, world)
 
 
 def test_clusters_match_brute_force(spark, data, world):
-    near = {b.building_id: [n for n in found if n is not b] for b, found in partners(world.buildings, world.buildings, 24)}
+    near = {
+        b.building_id: [n for n in found if n is not b] for b, found in partners(world.buildings, world.buildings, 24)
+    }
     cores = [building for building in world.buildings if len(near[building.building_id]) >= 4]
     links = [(core, n) for core in cores for n in near[core.building_id] if len(near[n.building_id]) >= 4]
     of_core = {}
@@ -34,12 +36,20 @@ def test_clusters_match_brute_force(spark, data, world):
         ids = [core.building_id for core in members]
         of_core |= dict.fromkeys(ids, min(ids))
     clusters = {
-        building: of_core.get(building, min((of_core[n.building_id] for n in found if n.building_id in of_core), default=None))
+        building: of_core.get(
+            building, min((of_core[n.building_id] for n in found if n.building_id in of_core), default=None)
+        )
         for building, found in near.items()
     }
     sizes = Counter(cluster for cluster in clusters.values() if cluster is not None)
     expected = [
-        (b, len(near[b]), "core" if b in of_core else "scattered" if cluster is None else "border", cluster, sizes.get(cluster))
+        (
+            b,
+            len(near[b]),
+            "core" if b in of_core else "scattered" if cluster is None else "border",
+            cluster,
+            sizes.get(cluster),
+        )
         for b, cluster in clusters.items()
     ]
     assert_rows(buildings.building_clusters(spark, data), expected)

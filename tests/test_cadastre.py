@@ -8,7 +8,9 @@ from tests.support.tables import assert_rows
 def status_of(delivery):
     if delivery.capakey is None:
         return "no_key"
-    return "retired" if delivery.retired else {"null": "no_shape", "valid": "loaded"}.get(delivery.status, delivery.status)
+    if delivery.retired:
+        return "retired"
+    return {"null": "no_shape", "valid": "loaded"}.get(delivery.status, delivery.status)
 
 
 def test_deliveries_are_loaded_or_quarantined(spark, data, world, tmp_path):

@@ -12,7 +12,11 @@ from tests.support.tables import assert_rows, frame
 def test_long_chains_and_hubs_are_joined_however_little_a_task_may_hold(spark, max_task_links):
     numbers = random.Random(1).sample(range(10**9), 900)
     nodes = [SimpleNamespace(id=number) for number in numbers]
-    links = [*zip(nodes[:499], nodes[1:500]), *((nodes[500], spoke) for spoke in nodes[501:800]), *zip(nodes[800:850], nodes[850:])]
+    links = [
+        *zip(nodes[:499], nodes[1:500]),
+        *((nodes[500], spoke) for spoke in nodes[501:800]),
+        *zip(nodes[800:850], nodes[850:]),
+    ]
     rows = frame(spark, "a bigint, b bigint, block bigint", [(a.id, b.id, b.id % 50) for a, b in links])
     expected = [(node.id, min(member.id for member in members)) for members in chains(nodes, links) for node in members]
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
@@ -30,7 +34,9 @@ def test_a_shorter_way_through_another_block_replaces_a_longer_one(spark):
     blocks = {**dict.fromkeys(range(7), 0), 7: 1, 8: 2, 9: 3}
     links = [*zip(range(6), range(1, 7)), (0, 7), (7, 5), (8, 7), (9, 0)]
     steps = fewest_steps(
-        frame(spark, "block bigint, a bigint, b bigint, b_block bigint", [(blocks[a], a, b, blocks[b]) for a, b in links]),
+        frame(
+            spark, "block bigint, a bigint, b bigint, b_block bigint", [(blocks[a], a, b, blocks[b]) for a, b in links]
+        ),
         frame(spark, "block bigint, node bigint, source bigint", [(0, 0, 20), (2, 8, 10)]),
     )
     assert_rows(steps, [*((node, node, 20) for node in range(5)), (5, 2, 10), (6, 3, 10), (7, 1, 10), (8, 0, 10)])

@@ -13,7 +13,9 @@ from tests.support.tables import assert_rows
 
 
 def roc_area(labelled_scores):
-    positives, negatives = (np.round([score for label, score in labelled_scores if label == side], 4) for side in (True, False))
+    positives, negatives = (
+        np.round([score for label, score in labelled_scores if label == side], 4) for side in (True, False)
+    )
     return float((np.sign(positives[:, None] - negatives) + 1).mean() / 2)
 
 
@@ -24,7 +26,11 @@ def report(spark, root):
 def test_development_is_labelled_and_ranked(spark, data, world, tmp_path):
     inserts = [change for change in world.usable("building_changes") if change.change_kind == "insert"]
     expected = [
-        (parcel.parcel_id, any(2 * (parcel.shape & new.shape).area > new.shape.area for new in met), parcel.parcel_id % 5 == 0)
+        (
+            parcel.parcel_id,
+            any(2 * (parcel.shape & new.shape).area > new.shape.area for new in met),
+            parcel.parcel_id % 5 == 0,
+        )
         for parcel, met in partners(vacant(world.parcels, world.buildings, above=0), inserts)
     ]
     rows = learning.predict_parcel_development(spark, data, tmp_path).collect()
@@ -36,7 +42,10 @@ def test_development_is_labelled_and_ranked(spark, data, world, tmp_path):
 def test_building_types_are_learned(spark, data, world, tmp_path):
     types = {"main", "annex", "utility"}
     rows = learning.classify_building_type(spark, data, tmp_path).collect()
-    expected = [(b.building_id, b.building_type if b.building_type in types else None, b.building_id % 5 == 0) for b in world.buildings]
+    expected = [
+        (b.building_id, b.building_type if b.building_type in types else None, b.building_id % 5 == 0)
+        for b in world.buildings
+    ]
     assert_rows([row[:3] for row in rows], expected)
     assert all(row.predicted in types and 1 / 3 <= row.confidence <= 1 for row in rows)
     accuracy = np.mean([row.label == row.predicted for row in rows if row.held_out and row.label])
@@ -55,7 +64,12 @@ def test_residential_zoning_is_recognised(spark, data, world):
 def test_parcel_types_are_tight_clusters(spark, data, world, tmp_path):
     rows = learning.parcel_typology(spark, data, tmp_path).collect()
     expected = [
-        (p.parcel_id, p.shape.area, 4 * math.pi * p.shape.area / p.shape.length**2, (p.shape & union_of(met)).area / p.shape.area)
+        (
+            p.parcel_id,
+            p.shape.area,
+            4 * math.pi * p.shape.area / p.shape.length**2,
+            (p.shape & union_of(met)).area / p.shape.area,
+        )
         for p, met in partners(world.parcels, world.buildings)
     ]
     assert_rows([row[:4] for row in rows], expected)
@@ -66,17 +80,25 @@ def test_parcel_types_are_tight_clusters(spark, data, world, tmp_path):
     centres = np.array([points[types == number].mean(0) for number in range(6)])
     assert ((points - centres[types]) ** 2).sum() <= 0.35 * (points**2).sum()
     assert (((points[:, None] - centres) ** 2).sum(2).argmin(1) == types).mean() >= 0.9
-    assert np.array(PipelineModel.load(report(spark, tmp_path).path).stages[-1].clusterCenters()) == pytest.approx(centres, abs=0.1)
+    assert np.array(
+        PipelineModel.load(report(spark, tmp_path).path).stages[-1].clusterCenters()
+    ) == pytest.approx(centres, abs=0.1)
 
 
 def test_held_out_labels_and_partitioning_influence_no_score(spark, tmp_path):
-    rows = spark.range(600).selectExpr("id", "sin(id) AS x", "id % 5 = 0 AS held_out", "int(sin(id) + sin(id * 7) > 0) AS target")
+    rows = spark.range(600).selectExpr(
+        "id", "sin(id) AS x", "id % 5 = 0 AS held_out", "int(sin(id) + sin(id * 7) > 0) AS target"
+    )
     flipped = rows.withColumn("target", F.expr("if(held_out, 1 - target, target)")).repartition(3)
-    first, second = (classify(each, ["x"], 2, TableStore(spark, tmp_path)).select("id", "probabilities") for each in (rows, flipped))
+    first, second = (
+        classify(each, ["x"], 2, TableStore(spark, tmp_path)).select("id", "probabilities") for each in (rows, flipped)
+    )
     assert_rows(first, second.collect())
 
 
 @pytest.mark.parametrize(("target", "probabilities"), [(None, [0.5, 0.5]), (0, [1.0, 0.0])])
 def test_every_row_is_scored_when_there_is_little_to_learn(spark, tmp_path, target, probabilities):
-    rows = spark.range(3).select(F.col("id").alias("x"), F.lit(False).alias("held_out"), F.lit(target).cast("int").alias("target"))
+    rows = spark.range(3).select(
+        F.col("id").alias("x"), F.lit(False).alias("held_out"), F.lit(target).cast("int").alias("target")
+    )
     assert_rows(classify(rows, ["x"], 2, TableStore(spark, tmp_path)).select("probabilities"), [(probabilities,)] * 3)

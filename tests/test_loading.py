@@ -54,7 +54,9 @@ def test_measures_match_brute_force(spark, data, world):
         return len(shape.polygons), shape.holes, shape.area, shape.length, *centre, shape.area > 300, shape
 
     measured = loading.measure_layers(spark, data).collect()
-    assert_rows(measured, [(name, row.feature_id, *measures(row.shape)) for name in FEATURES for row in world.usable(name)])
+    assert_rows(
+        measured, [(name, row.feature_id, *measures(row.shape)) for name in FEATURES for row in world.usable(name)]
+    )
     assert {Shape.read(row.geometry).kind for row in measured} == {"MultiPolygon"}
 
 
@@ -62,7 +64,9 @@ def test_simplified_outlines_stay_close_and_keep_their_structure(spark, data, wo
     def vertices(shape):
         return set(map(tuple, shape.vertices))
 
-    originals = {(name, row.feature_id): row.shape for name in ("zoning", "project_zones") for row in world.usable(name)}
+    originals = {
+        (name, row.feature_id): row.shape for name in ("zoning", "project_zones") for row in world.usable(name)
+    }
     rows = loading.simplify_outlines(spark, data).collect()
     assert len(rows) == len(originals)
     for row in rows:
@@ -85,7 +89,9 @@ def test_tiles_match_brute_force_and_can_be_read_by_range(spark, data, world, tm
                 if area := (row.shape & tile).area:
                     fragments.append(((name, x, y), tile.covers(row.shape), area))
     tiles = group(fragments, lambda fragment: fragment[0])
-    expected = [(*tile, len(parts), sum(p[1] for p in parts), sum(p[2] for p in parts)) for tile, parts in tiles.items()]
+    expected = [
+        (*tile, len(parts), sum(p[1] for p in parts), sum(p[2] for p in parts)) for tile, parts in tiles.items()
+    ]
     assert_rows(loading.tile_layers(spark, data, tmp_path), expected)
 
     # Unreadable files in the sheets further east show that a range read does not open them.

@@ -8,7 +8,9 @@ def test_the_zoning_overlay_matches_brute_force(spark, data, world):
     for parcel, row in pairs(world.parcels, world.usable("zoning", repeats=True)):
         shared = parcel.shape & row.shape
         share = shared.area / parcel.shape.area
-        expected.append((parcel.parcel_id, row.zoning_id, row.hoofdcode, *shared.measures[:2], share, *shared.bounds, shared))
+        expected.append(
+            (parcel.parcel_id, row.zoning_id, row.hoofdcode, *shared.measures[:2], share, *shared.bounds, shared)
+        )
     assert_rows(parcels.parcel_zoning_overlay(spark, data), expected)
 
 
@@ -16,9 +18,16 @@ def test_matched_and_unbuilt_parcels_match_brute_force(spark, data, world):
     matches = list(pairs(world.parcels, world.usable("buildings", repeats=True)))
     built = {parcel.parcel_id for parcel, _ in matches}
     unbuilt = [parcel for parcel in world.rows("parcels") if parcel.parcel_id not in built]
-    joined = [(p.parcel_id, p.capakey, b.building_id, b.building_type, p.shape.java.touches(b.shape.java)) for p, b in matches]
-    assert_rows(parcels.parcel_building_left_join(spark, data), joined + [(p.parcel_id, p.capakey, *[None] * 3) for p in unbuilt])
-    expected = [(p.parcel_id, p.capakey, p.municipality, p.shape.area if p.status == "valid" else None) for p in unbuilt]
+    joined = [
+        (p.parcel_id, p.capakey, b.building_id, b.building_type, p.shape.java.touches(b.shape.java)) for p, b in matches
+    ]
+    assert_rows(
+        parcels.parcel_building_left_join(spark, data),
+        joined + [(p.parcel_id, p.capakey, *[None] * 3) for p in unbuilt],
+    )
+    expected = [
+        (p.parcel_id, p.capakey, p.municipality, p.shape.area if p.status == "valid" else None) for p in unbuilt
+    ]
     assert_rows(parcels.unbuilt_parcels(spark, data), expected)
 
 
@@ -60,7 +69,12 @@ def test_building_coverage_matches_brute_force(spark, data, world):
 
 def test_adjacency_matches_brute_force(spark, data, world):
     expected = [
-        (a.parcel_id, b.parcel_id, shared.length, None if None in (a.municipality, b.municipality) else a.municipality == b.municipality)
+        (
+            a.parcel_id,
+            b.parcel_id,
+            shared.length,
+            None if None in (a.municipality, b.municipality) else a.municipality == b.municipality,
+        )
         for a, b in pairs(world.parcels, world.parcels)
         if a.parcel_id < b.parcel_id and (shared := a.shape & b.shape).dimension == 1
     ]
@@ -68,13 +82,17 @@ def test_adjacency_matches_brute_force(spark, data, world):
 
 
 def test_steps_match_a_breadth_first_search(spark, data, world):
-    neighbours = {parcel.parcel_id: [p.parcel_id for p in near] for parcel, near in partners(world.parcels, world.parcels, 12)}
+    neighbours = {
+        parcel.parcel_id: [p.parcel_id for p in near] for parcel, near in partners(world.parcels, world.parcels, 12)
+    }
     offers = [(parcel.parcel_id, zone.id) for parcel, zone in pairs(world.parcels, world.zones)]
     reached, steps = {}, 0
     while offers:
         front = {parcel: min(found)[1] for parcel, found in group(offers, lambda offer: offer[0]).items()}
         reached |= {parcel: (steps, project) for parcel, project in front.items()}
-        offers = [(near, project) for parcel, project in front.items() for near in neighbours[parcel] if near not in reached]
+        offers = [
+            (near, project) for parcel, project in front.items() for near in neighbours[parcel] if near not in reached
+        ]
         steps += 1
     expected = [(parcel, *reached.get(parcel, (None, None))) for parcel in neighbours]
     assert_rows(parcels.parcel_steps_from_projects(spark, data), expected)

@@ -27,7 +27,9 @@ def test_zone_relations_match_brute_force(spark, data, world):
 
 
 def test_the_summary_matches_brute_force(spark, data, world):
-    parcels, buildings = (Counter(zone.id for zone, _ in pairs(world.zones, rows)) for rows in (world.parcels, world.buildings))
+    parcels, buildings = (
+        Counter(zone.id for zone, _ in pairs(world.zones, rows)) for rows in (world.parcels, world.buildings)
+    )
     pieces = by_project(world.vacant_project_pieces)
     expected = [
         (z.id, z.naam, z.shape.area, (z.shape & union_of(zoning)).area, parcels[z.id], buildings[z.id])
@@ -41,7 +43,9 @@ def test_the_shortlist_matches_brute_force(spark, data, world):
     expected = [
         (project, place, p.parcel_id, p.zoning_id, p.capakey, p.shape.area, p.shape.area / total_area(pieces))
         for project, pieces in by_project(world.vacant_project_pieces).items()
-        for place, p in enumerate(sorted(pieces, key=lambda p: (-round(p.shape.area, 3), p.parcel_id, p.zoning_id))[:5], 1)
+        for place, p in enumerate(
+            sorted(pieces, key=lambda p: (-round(p.shape.area, 3), p.parcel_id, p.zoning_id))[:5], 1
+        )
     ]
     assert_rows(projects.largest_pieces_per_project(spark, data), expected)
 
@@ -63,7 +67,9 @@ def test_distance_bands_match_brute_force(spark, data, world):
         bands = group(distances, lambda item: min(reach for reach in reaches if item[1] <= reach + 1e-9))
         for reach in reaches:
             found = [building for building, _ in bands[reach]]
-            expected.append((zone.id, reach, len(found), sum(b.building_id not in served for b in found), total_area(found)))
+            expected.append(
+                (zone.id, reach, len(found), sum(b.building_id not in served for b in found), total_area(found))
+            )
     assert_rows(projects.buildings_near_projects(spark, data), expected)
 
 
@@ -93,7 +99,9 @@ def test_key_estimates_are_close_for_each_project_and_any_set_of_them(spark, dat
     keys = {zone.id: {p.capakey for p in met} - {None} for zone, met in partners(world.zones, world.parcels)}
     expected = {("project", project): len(found) for project, found in keys.items()}
     expected["all", None] = len(set().union(*keys.values()))
-    estimates = {row[:2]: row.key_estimate for row in projects.approx_parcel_keys_by_project(spark, data, tmp_path).collect()}
+    estimates = {
+        row[:2]: row.key_estimate for row in projects.approx_parcel_keys_by_project(spark, data, tmp_path).collect()
+    }
     assert estimates == pytest.approx(expected, rel=0.05)
 
     chosen = sorted(keys)[::2]
@@ -106,8 +114,12 @@ def test_lots_are_large_enough_lie_on_vacant_land_and_do_not_overlap(spark, data
     grounds = {(p.project_id, p.parcel_id, p.zoning_id): p.shape for p in world.vacant_project_pieces}
     laid = [feature(Shape.read(row.geometry), **row.asDict()) for row in lots.subdivide_grounds(spark, data).collect()]
     for lot in laid:
-        assert lot.shape.kind == "Polygon" and lot.area == pytest.approx(lot.shape.area) and lot.area > 300 and lot.width >= 8
-        assert lot.shape.java.buffer(-1e-4).within(Shape.union(grounds[lot.project_id, lot.parcel_id, lot.zoning_id].polygons).java)
+        assert lot.shape.kind == "Polygon" and lot.area == pytest.approx(
+            lot.shape.area
+        ) and lot.area > 300 and lot.width >= 8
+        assert lot.shape.java.buffer(-1e-4).within(
+            Shape.union(grounds[lot.project_id, lot.parcel_id, lot.zoning_id].polygons).java
+        )
     for project_lots in by_project(laid).values():
         assert {lot.project_lots for lot in project_lots} == {len(project_lots)}
         shrunk = [feature(Shape.of(lot.shape.java.buffer(-1e-4))) for lot in project_lots]
@@ -117,10 +129,18 @@ def test_lots_are_large_enough_lie_on_vacant_land_and_do_not_overlap(spark, data
 
 
 def test_plain_plots_give_the_expected_number_of_lots(spark, tmp_path):
-    plots = [box(0, 0, 100, 30), polygon([(200, 0), (280, 60), (244, 108), (164, 48)]), box(0, 200, 200, 205), box(0, 300, 20, 320)]
+    plots = [
+        box(0, 0, 100, 30),
+        polygon([(200, 0), (280, 60), (244, 108), (164, 48)]),
+        box(0, 200, 200, 205),
+        box(0, 300, 20, 320),
+    ]
     town = {
         "project_zones": [(1, "all", box(0, 0, 500, 500))],
         "zoning": [(1, "0100", None, box(0, 0, 500, 500)), (2, "0102", None, box(0, 0, 50, 50))],
         "parcels": [(number, None, None, plot) for number, plot in enumerate(plots)],
     }
-    assert_rows(lots.subdivide_grounds(spark, write_tables(tmp_path, town)).groupBy("parcel_id").count(), [(0, 9), (1, 18), (3, 1)])
+    assert_rows(
+        lots.subdivide_grounds(spark, write_tables(tmp_path, town)).groupBy("parcel_id").count(),
+        [(0, 9), (1, 18), (3, 1)],
+    )

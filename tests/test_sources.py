@@ -40,7 +40,9 @@ def test_a_missing_or_mistyped_column_fails_the_read(spark, tmp_path, columns):
 
 def test_a_view_can_be_scanned_as_a_layer(spark):
     frame(spark, "outline binary", [(box(0, 0, 2, 3),), (None,)]).createOrReplaceTempView("outlines")
-    assert_rows(scan_layer(spark, "outlines", "outline").select("status", "geometry.area"), [("valid", 6.0), ("null", None)])
+    assert_rows(
+        scan_layer(spark, "outlines", "outline").select("status", "geometry.area"), [("valid", 6.0), ("null", None)]
+    )
 
 
 def test_appends_replacements_and_compaction(spark, store):
@@ -90,7 +92,13 @@ def test_database_readers_share_clumped_ids_evenly(spark, database):
 def test_a_layer_survives_the_trip_through_a_database(spark, data, world, store, database):
     Inputs(spark, data).table("zoning").write.jdbc(database, "plan_areas")
     expected = [
-        ("zoning", z.zoning_id, z.voorschriften, None if z.raw is None else len(z.raw), z.shape.area if z.status == "valid" else None)
+        (
+            "zoning",
+            z.zoning_id,
+            z.voorschriften,
+            None if z.raw is None else len(z.raw),
+            z.shape.area if z.status == "valid" else None,
+        )
         for z in world.rows("zoning")
     ]
     assert_rows(load_from_database(store, database, {"zoning": "plan_areas"}, readers=3), expected)

@@ -21,13 +21,21 @@ def test_a_step_matches_its_sql(spark, data, name):
 
 def test_requested_zones(spark, data, world):
     wanted = {project for _, project in sql_rows(data, steps.REQUESTED_PROJECT_IDS_SQL)}
-    assert_rows(steps.requested_zones(spark, data), [(z.id, z.naam, z.shape.area) for z in world.zones if z.id in wanted])
+    assert_rows(
+        steps.requested_zones(spark, data), [(z.id, z.naam, z.shape.area) for z in world.zones if z.id in wanted]
+    )
 
 
 def test_scanning_and_relabelling_move_nothing(spark, data, world):
-    scanned = [(b.building_id, b.status, *((s.kind, s.srid, *s.bounds) if (s := b.shape) else [None] * 6)) for b in world.rows("buildings")]
+    scanned = [
+        (b.building_id, b.status, *((s.kind, s.srid, *s.bounds) if (s := b.shape) else [None] * 6))
+        for b in world.rows("buildings")
+    ]
     assert_rows(steps.scanned_buildings(spark, data), scanned)
-    labelled = [(p.parcel_id, p.shape and p.shape.srid, 31370, *(p.shape.bounds if p.shape else [None] * 4)) for p in world.rows("parcels")]
+    labelled = [
+        (p.parcel_id, p.shape and p.shape.srid, 31370, *(p.shape.bounds if p.shape else [None] * 4))
+        for p in world.rows("parcels")
+    ]
     assert_rows(steps.relabelled_parcels(spark, data), labelled)
 
 
@@ -35,9 +43,8 @@ def test_filters_on_parcels(spark, data, world):
     def with_status(*statuses):
         return [(p.parcel_id, p.status) for p in world.rows("parcels") if p.status in statuses]
 
-    assert_rows(steps.valid_parcels(spark, data).select("parcel_id", "status"), with_status("valid", "empty") + [
-        (p.parcel_id, p.status) for p in world.rows("parcels") if p.status == "invalid" and p.shape.java.isValid()
-    ])
+    sound = [(p.parcel_id, p.status) for p in world.rows("parcels") if p.shape and p.shape.java.isValid()]
+    assert_rows(steps.valid_parcels(spark, data).select("parcel_id", "status"), sound)
     assert_rows(steps.non_empty_parcels(spark, data).select("parcel_id", "status"), with_status("valid", "invalid"))
     areas = [(p.parcel_id, p.shape.area) for p in world.parcels]
     assert_rows(steps.parcel_areas(spark, data), areas)
@@ -51,14 +58,19 @@ def test_zoning_by_key(spark, data, world):
         row = min(same, key=lambda z: z.zoning_id)
         return row.zoning_id, row.hoofdcode, row.voorschriften, row.shape.area
 
-    assert_rows(steps.distinct_zoning(spark, data), map(first, group_equal_shapes(world.zoning, lambda z: (z.hoofdcode, z.voorschriften))))
+    assert_rows(
+        steps.distinct_zoning(spark, data),
+        map(first, group_equal_shapes(world.zoning, lambda z: (z.hoofdcode, z.voorschriften))),
+    )
     rows = world.usable("zoning", repeats=True)
     conflicts = group_equal_shapes(rows, lambda z: id(z) if z.hoofdcode is None else z.hoofdcode)
     assert_rows(steps.zoning_without_conflicts(spark, data), map(first, conflicts))
 
 
 def test_steps_of_the_parcel_zoning_join(spark, data, world):
-    shared = [(p.parcel_id, z.zoning_id, *(p.shape & z.shape).measures[:2]) for p, z in pairs(world.parcels, world.zoning)]
+    shared = [
+        (p.parcel_id, z.zoning_id, *(p.shape & z.shape).measures[:2]) for p, z in pairs(world.parcels, world.zoning)
+    ]
     assert_rows(steps.intersected_candidates(spark, data), shared)
     assert_rows(steps.parcels_meeting_zoning(spark, data), [row[:2] for row in shared])
     assert_rows(steps.tested_candidates(spark, data).where("intersects"), [(*row[:2], True) for row in shared])
@@ -77,7 +89,9 @@ def test_steps_of_the_building_test(spark, data, world):
 def test_clips_before_they_are_stored(spark, data, world):
     staged = world.staged
     assert_rows(steps.building_clips(spark, data), [(c.project_id, *c.shape.measures) for c in staged["buildings"]])
-    assert_rows(steps.parcel_clips(spark, data), [(c.project_id, c.capakey, *c.shape.measures) for c in staged["parcels"]])
+    assert_rows(
+        steps.parcel_clips(spark, data), [(c.project_id, c.capakey, *c.shape.measures) for c in staged["parcels"]]
+    )
     zoning = [(c.project_id, stored_code(c), c.voorschriften, *c.shape.measures) for c in staged["zoning"]]
     assert_rows(steps.zoning_clips(spark, data), zoning)
 
@@ -86,17 +100,21 @@ def test_staging_step_by_step(spark, data, world, tmp_path):
     projects = [zone.id for zone in world.rows("project_zones")]
     assert_rows(steps.staging_status(spark, data, tmp_path), [(project, 0, 0, 0) for project in projects])
     counts = [Counter(clip.project_id for clip in clips) for clips in world.staged.values()]
-    assert_rows(steps.published_batch(spark, data, tmp_path), [(project, *(c[project] for c in counts)) for project in projects])
+    assert_rows(
+        steps.published_batch(spark, data, tmp_path), [(project, *(c[project] for c in counts)) for project in projects]
+    )
 
     clips = [(c.project_id, stored_code(c), 31370, c.shape.area) for c in world.staged["zoning"]]
     assert_rows(steps.appended_zoning_clips(spark, data, tmp_path), clips * 2)
     taken = {row.id for row in TableStore(spark, tmp_path).read("zoning").select("id").collect()}
-    assert len(taken | {row.id for row in steps.numbered_zoning_clips(spark, data, tmp_path).collect()}) == 3 * len(clips)
+    assert len(
+        taken | {row.id for row in steps.numbered_zoning_clips(spark, data, tmp_path).collect()}
+    ) == 3 * len(clips)
 
 
 def test_the_first_request_is_served_under_its_own_stamp(spark, data, world):
-    first = f"SELECT user_id, stamp::TIMESTAMP FROM ({requests.RESOLVED_REQUESTS_SQL}) WHERE outcome = 'analyze' ORDER BY 2, request_id"
-    stamp = sql_rows(data, first)[0]
+    allowed = f"FROM ({requests.RESOLVED_REQUESTS_SQL}) WHERE outcome = 'analyze'"
+    stamp = sql_rows(data, f"SELECT user_id, stamp::TIMESTAMP {allowed} ORDER BY stamp, request_id")[0]
     results = {"building_grounds": world.grounds, "residential_zones": world.residential_zones}
     expected = [(target, *stamp, len(rows), total_area(rows)) for target, rows in results.items()]
     assert_rows(steps.first_requested_analysis(spark, data), expected)

@@ -19,7 +19,9 @@ def test_the_rollup_matches_brute_force(spark, data, world):
         return piece.capakey[:7].upper() if re.match("[0-9]{6}[a-zA-Z]", piece.capakey or "") else None
 
     levels = [lambda p: (0, None, None), lambda p: (1, p.municipality, None), lambda p: (2, p.municipality, section(p))]
-    expected = [(*place, *totals(pieces)) for level in levels for place, pieces in group(world.vacant_pieces, level).items()]
+    expected = [
+        (*place, *totals(pieces)) for level in levels for place, pieces in group(world.vacant_pieces, level).items()
+    ]
     assert_rows(supply.vacant_land_rollup(spark, data), expected)
 
 

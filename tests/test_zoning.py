@@ -27,7 +27,11 @@ def test_gaps_match_one_difference_per_zone(spark, data, world):
 
 def test_near_edges_snap_and_real_cuts_stay(spark):
     parcels = layer(spark, "parcel_id", [box(0, 0, 20, 30), box(20, 0, 40, 30), box(40, 0, 60, 30)])
-    drawn = [polygon([(0, 0), (19, 0), (21, 30), (0, 30)]), polygon([(19, 0), (50, 0), (50, 30), (21, 30)]), box(58, 0, 59, 30)]
+    drawn = [
+        polygon([(0, 0), (19, 0), (21, 30), (0, 30)]),
+        polygon([(19, 0), (50, 0), (50, 30), (21, 30)]),
+        box(58, 0, 59, 30),
+    ]
     snapped = zoning.snap_zoning(layer(spark, "zoning_id", drawn), parcels, tolerance=2)
     expected = [(0, 1, 1, box(0, 0, 20, 30)), (1, 1, 1, box(20, 0, 50, 30)), (2, 0, 0, drawn[2])]
     assert_rows(
