@@ -20,8 +20,9 @@ BOUNDS = ("xmin", "ymin", "xmax", "ymax")
 MEASURES = ("dimension", "area", *BOUNDS)
 SHAPE_TYPE = "struct<wkb:binary,dimension:int,area:double,xmin:double,ymin:double,xmax:double,ymax:double>"
 
-# Lengths below this many metres are floating-point noise, not measurements.
+# Differences below these, in metres and square metres, are floating-point noise and not measurements.
 ROUNDING = 1e-8
+AREA_ROUNDING = 1e-6
 
 
 def _field(shape: Shape, name: str) -> Column:

@@ -12,8 +12,8 @@ from plotsift.operators.joins import distance_join
 from plotsift.operators.rows import union_all
 from plotsift.workspace import checkpoint, map_together, snapshot
 
-FIRST_REACH = 40.0
-REACH_GROWTH = 4
+FIRST_REACH = 32.0
+REACH_GROWTH = 8
 
 
 def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, count: int) -> DataFrame:

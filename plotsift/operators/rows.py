@@ -6,7 +6,7 @@ from collections.abc import Iterable, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 _SALTS = 256
@@ -33,6 +33,15 @@ def _pick(rows: DataFrame, keys: Sequence[str], order_by: Sequence[str], choose)
     return picked.select(*(name if name in keys else f"_row.{name}" for name in rows.columns))
 
 
+def join_lookup(rows: DataFrame, lookup: DataFrame, on: str | Column, how: str = "left") -> DataFrame:
+    """Join rows, of which one key may hold most, to an aggregate with one row per key.
+
+    Adaptive execution splits a hot key only if both sides come straight from a shuffle. Spark would join the
+    aggregate where it lies, so it is dealt out anew first.
+    """
+    return rows.join(lookup.hint("rebalance"), on, how)
+
+
 def with_group_totals(rows: DataFrame, keys: Sequence[str], row_id: str, **totals: tuple[str, str]) -> DataFrame:
     """Give each row totals of its group, such as ``size=("sum", "1")``; also ``min`` and ``max``.
 
@@ -56,7 +65,7 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str], nulls_d
     """The rows whose key is not stored. With ``nulls_distinct``, a key that holds a null is never found."""
     equals = "=" if nulls_distinct else "<=>"
     same_key = F.expr(" AND ".join(f"offered.`{key}` {equals} stored.`{key}`" for key in keys))
-    return rows.alias("offered").join(stored.select(*keys).alias("stored"), same_key, "left_anti")
+    return join_lookup(rows.alias("offered"), stored.select(*keys).distinct().alias("stored"), same_key, "left_anti")
 
 
 def newer_than(rows: DataFrame, stored: DataFrame, key: str, order_by: Sequence[str]) -> DataFrame:

@@ -30,7 +30,7 @@ from plotsift.operators.layers import (
     set_layer_srid,
     with_shape_key,
 )
-from plotsift.operators.rows import stamp_audit, union_all
+from plotsift.operators.rows import join_lookup, stamp_audit, union_all
 from plotsift.plans.building_log import current_buildings
 from plotsift.plans.requests import resolve_callers
 from plotsift.plans.staging import admit_zones, clip_layers, stage
@@ -231,5 +231,5 @@ def analyze_after_building_changes(
     grounds = results.read(GROUNDS)
     built_on = spatial_join(grounds.select("shape_key", "geometry").distinct(), today.footprints())
     stale = built_on.select("shape_key", F.lit(True).alias("stale")).distinct()
-    flagged = grounds.join(stale, "shape_key", "left").fillna(False, ["stale"])
+    flagged = join_lookup(grounds, stale, "shape_key").fillna(False, ["stale"])
     return flatten(flagged, "capakey", "voorschriften", "area", "xmin", "ymin", "created_by", "stale")

@@ -13,8 +13,7 @@ from plotsift.operators.joins import aggregate_matches, distance_join, overlay
 from plotsift.operators.layers import flatten
 from plotsift.operators.rows import union_all, with_group_totals
 from plotsift.operators.tiles import cover
-from plotsift.plans.parcels import AREA_TIE
-from plotsift.plans.quality import SLIVER_AREA
+from plotsift.rules import SLIVER_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.workspace import checkpoint
 
@@ -27,7 +26,7 @@ def building_host_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     by_area = stands.groupBy("building_id", geo.area().alias("area")).agg(
         F.count("*").alias("parcels"), F.min(F.struct("parcel_id", "capakey")).alias("parcel")
     )
-    leading = F.col("area") >= F.max("area").over(Window.partitionBy("building_id")) - AREA_TIE
+    leading = F.col("area") >= F.max("area").over(Window.partitionBy("building_id")) - geo.AREA_ROUNDING
     contenders = by_area.withColumn("contender", F.when(leading, F.struct("parcel.*", "area")))
     hosts = contenders.groupBy("building_id").agg(F.sum("parcels").alias("parcels"), F.min("contender").alias("host"))
     return inputs.buildings().join(hosts, "building_id", "left").selectExpr(

@@ -21,7 +21,7 @@ from plotsift.operators.groups import distinct_shapes, keyed_by_shape
 from plotsift.operators.joins import LEFT, RIGHT, distance_join, overlay_pairs, spatial_anti_join
 from plotsift.operators.layers import flatten, usable_shapes
 from plotsift.operators.models import classify, in_fixed_order, save_model, with_features
-from plotsift.operators.rows import union_all
+from plotsift.operators.rows import join_lookup, union_all
 from plotsift.plans.parcels import with_building_cover
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import TableStore
@@ -96,7 +96,7 @@ def classify_building_type(spark: SparkSession, data_dir: str, output_dir: str |
     types = F.lit(list(BUILDING_TYPES))
     target = F.nullif(F.array_position(types, F.col("building_type")), F.lit(0)) - 1
     rows = buildings.withColumns({**_form(), "target": target, "held_out": _held_out("building_id")}).drop("geometry")
-    rows = rows.join(around, "shape_key", "left").drop("shape_key")
+    rows = join_lookup(rows, around, "shape_key").drop("shape_key")
     store = TableStore.at(spark, output_dir, "type-model")
     scored = classify(rows, [*_form(), *surroundings], len(BUILDING_TYPES), store)
     confidence = F.array_max("probabilities")

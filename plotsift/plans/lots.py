@@ -59,7 +59,7 @@ def lay_out_lots(grounds: DataFrame, min_area: float, min_width: float, depth: f
     cut = F.when(F.expr("layout = array(1L, 1L)"), F.col("geometry")).otherwise(geo.intersection("geometry", slot))
     parts = with_geometry(slots, cut).select(*_PLOT, "layout", "row_no", "lot_no", "geometry")
     width = geo.once(2 * geo.inscribed_circle("geometry", min_width / 16).radius)
-    lots = filter_min_area(split_polygons(parts), min_area).withColumn("width", width)
+    lots = filter_min_area(split_polygons(parts), min_area + geo.AREA_ROUNDING).withColumn("width", width)
     lots = checkpoint(lots.where(F.col("width") >= min_width))
 
     yields = lots.groupBy(*_PLOT, "layout").agg(F.count("*").alias("lots"), F.round(F.sum(geo.area()), 3).alias("used"))

@@ -26,9 +26,6 @@ from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.workspace import checkpoint
 
-# Areas that differ by no more than this many square metres are equally large.
-AREA_TIE = 1e-6
-
 
 def every_parcel(inputs: Inputs, *attributes: str) -> DataFrame:
     """All parcels as a layer, those without a usable shape with a null one."""
@@ -86,7 +83,7 @@ def parcel_dominant_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     zoning = inputs.zoning("hoofdcode").where("hoofdcode IS NOT NULL").withColumn("hoofdcode", F.rtrim("hoofdcode"))
     covers = cover(inputs.parcels(), wide(zoning), ["parcel_id", "hoofdcode"])
-    leading = F.col("covered_area") >= F.max("covered_area").over(Window.partitionBy("parcel_id")) - AREA_TIE
+    leading = F.col("covered_area") >= F.max("covered_area").over(Window.partitionBy("parcel_id")) - geo.AREA_ROUNDING
     contenders = covers.withColumn("contender", F.when(leading, F.struct("hoofdcode", "covered_area")))
     winners = contenders.groupBy("parcel_id").agg(F.count("*").alias("codes"), F.min("contender").alias("winner"))
     return inputs.parcels().join(winners, "parcel_id", "left").selectExpr(

@@ -14,15 +14,12 @@ from plotsift.operators.groups import distinct_shapes, keyed_by_shape, pairs_of_
 from plotsift.operators.joins import overlay
 from plotsift.operators.layers import flatten, with_shape_key
 from plotsift.operators.rows import check_foreign_key, union_all, with_group_totals
-from plotsift.rules import RESIDENTIAL_CODES
+from plotsift.rules import RESIDENTIAL_CODES, SLIVER_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.sinks import insert_if_absent
 from plotsift.sources.store import TableStore
 from plotsift.workspace import checkpoint, map_together, snapshot
 
-# Square metres. Smaller overlaps are drawing inaccuracies.
-SLIVER_AREA = 0.01
-
 
 def zoning_code_check(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each zoning code would be stored, and whether it is missing, too long, residential or other."""

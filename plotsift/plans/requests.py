@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import text
+from plotsift.operators.rows import join_lookup
 from plotsift.rules import ANALYZE_MODE, INPUT_MODE, USER_PREFIX
 from plotsift.sources.inputs import Inputs
 
@@ -24,13 +25,13 @@ def format_user_names(
 
 def user_id_by_name(users: DataFrame, names: DataFrame) -> DataFrame:
     """Add the smallest ``user_id`` with exactly each row's ``user_name``, or null."""
-    return names.join(users.groupBy("user_name").agg(F.min("id").alias("user_id")), "user_name", "left")
+    return join_lookup(names, users.groupBy("user_name").agg(F.min("id").alias("user_id")), "user_name")
 
 
 def project_id_by_name(zones: DataFrame, names: DataFrame) -> DataFrame:
     """Add the smallest ``project_id`` with exactly each row's ``project_name``, or null."""
     projects = zones.groupBy(F.col("naam").alias("project_name")).agg(F.min("id").alias("project_id"))
-    return names.join(projects, "project_name", "left")
+    return join_lookup(names, projects, "project_name")
 
 
 def resolve_callers(calls: DataFrame, users: DataFrame, prefix: str = USER_PREFIX) -> DataFrame:

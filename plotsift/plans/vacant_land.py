@@ -21,9 +21,6 @@ from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import TableStore
 from plotsift.workspace import checkpoint
 
-# Square metres that summing an area over tiles may add by rounding.
-_AREA_ROUNDING = 1e-6
-
 
 def territory_vacant_pieces(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, min_area: float = MIN_AREA
@@ -126,7 +123,7 @@ def building_sites(spark: SparkSession, data_dir: str, min_area: float = MIN_ARE
         F.count_distinct("parcel_id").alias("parcel_count"),
         F.max(geo.area()).alias("largest_piece"),
     )
-    large = union_area(pieces, ["component"]).where(F.col("covered_area") > min_area + _AREA_ROUNDING)
+    large = union_area(pieces, ["component"]).where(F.col("covered_area") > min_area + geo.AREA_ROUNDING)
     return sites.join(large, "component").selectExpr(
         "first.*", "piece_count", "parcel_count", "covered_area AS area", "largest_piece"
     )

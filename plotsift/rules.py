@@ -9,6 +9,9 @@ CODE_WIDTH = 4
 # A building ground is strictly larger than this, in square metres.
 MIN_AREA = 300
 
+# Overlaps up to this many square metres are drawing inaccuracies.
+SLIVER_AREA = 0.01
+
 # Labels of the coordinate system: Belgian Lambert 72 while computing, none on published results.
 WORKING_SRID = 31370
 OUTPUT_SRID = 0

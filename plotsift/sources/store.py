@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.jvm.loader import install
+from plotsift.operators.rows import join_lookup
 from plotsift.sources.folders import Folder
 from plotsift.sources.schemas import require_columns
 from plotsift.workspace import map_together, new_folder
@@ -169,7 +170,7 @@ class TableStore:
             folders = [part.replaced_folder for part in replacing if tuple(part.replaced_keys) == keys]
             replaced = self._load(table, keys, folders).groupBy(*keys).agg(F.max("batch").alias("batch"))
             hidden = " AND ".join([*(f"old.`{key}` <=> new.`{key}`" for key in keys), "old.batch < new.batch"])
-            rows = rows.alias("old").join(replaced.alias("new"), F.expr(hidden), "left_anti")
+            rows = join_lookup(rows.alias("old"), replaced.alias("new"), F.expr(hidden), "left_anti")
         return rows.select(*table.columns)
 
     def _load(self, table: Table, columns: Sequence[str], folders: Sequence[str]) -> DataFrame:

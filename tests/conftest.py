@@ -31,6 +31,21 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture
+def settings(spark):
+    """Sets session settings for one test."""
+    changed = {}
+
+    def change(values):
+        changed.update(values)
+        for name, value in values.items():
+            spark.conf.set(name, value)
+
+    yield change
+    for name in changed:
+        spark.conf.unset(name)
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables. Set TEST_SCALE to compare with brute force on a larger folder."""

@@ -9,7 +9,7 @@ from tests.support.tables import assert_rows, frame
 
 
 @pytest.mark.parametrize("max_task_links", [20, 1_000_000])
-def test_long_chains_and_hubs_are_joined_however_little_a_task_may_hold(spark, max_task_links):
+def test_long_chains_and_hubs_are_joined_however_little_a_task_may_hold(spark, settings, max_task_links):
     numbers = random.Random(1).sample(range(10**9), 900)
     nodes = [SimpleNamespace(id=number) for number in numbers]
     links = [
@@ -19,11 +19,8 @@ def test_long_chains_and_hubs_are_joined_however_little_a_task_may_hold(spark, m
     ]
     rows = frame(spark, "a bigint, b bigint, block bigint", [(a.id, b.id, b.id % 50) for a, b in links])
     expected = [(node.id, min(member.id for member in members)) for members in chains(nodes, links) for node in members]
-    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 50)
-    try:
-        assert_rows(connected_components(rows, max_task_links), expected)
-    finally:
-        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    settings({"spark.sql.execution.arrow.maxRecordsPerBatch": 50})
+    assert_rows(connected_components(rows, max_task_links), expected)
 
 
 def test_no_links_give_no_components(spark):
