@@ -31,10 +31,14 @@ def with_features(rows: DataFrame, features: Sequence[str], count_if: str = "tru
 
 
 def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
-    """Place rows by their values alone, since Spark's learners draw random numbers per partition."""
+    """Equal rows as one with a ``weight``, placed by their values alone.
+
+    Spark's learners draw random numbers per partition, so this makes a model depend on nothing but the rows.
+    """
     cores = rows.sparkSession.sparkContext.defaultParallelism
     tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _ROWS_PER_TASK), 1)
-    return checkpoint(rows.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))
+    weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
+    return checkpoint(weighted.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))
 
 
 def classify(rows: DataFrame, features: Sequence[str], classes: int, store: TableStore, seed: int = 0) -> DataFrame:
@@ -52,7 +56,9 @@ def classify(rows: DataFrame, features: Sequence[str], classes: int, store: Tabl
     known_classes = {"ml_attr": {"type": "nominal", "num_vals": classes}}
     target = F.col("target").cast("double").alias("target", metadata=known_classes)
     training = in_fixed_order(prepared.rows.where(_TRAINING).select(*features, target), prepared.count)
-    forest = RandomForestClassifier(labelCol="target", numTrees=24, maxDepth=6, minInstancesPerNode=10, seed=seed)
+    forest = RandomForestClassifier(
+        labelCol="target", weightCol="weight", numTrees=24, maxDepth=6, minInstancesPerNode=10, seed=seed
+    )
     model = PipelineModel([assembler, forest.fit(assembler.transform(training))])
     probabilities = vector_to_array("probability").alias("probabilities")
     scored = checkpoint(model.transform(prepared.rows).select(*rows.columns, probabilities))

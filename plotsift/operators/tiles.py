@@ -51,15 +51,14 @@ def cover(hosts: Layer, others: Layer, keys: Sequence[str], spread: bool = False
 
 def uncovered_polygons(hosts: DataFrame, others: DataFrame, keys: Sequence[str], size: float = TILE_SIZE) -> DataFrame:
     """One row per polygon that remains of each host outside the other shapes. ``keys`` identify a host."""
-    clips = overlay_pairs(
-        coarse(hosts.select(*keys, "geometry")), coarse(others.select("geometry").distinct()), above=0
-    )
+    hosts, others = hosts.select(*keys, "geometry"), others.select("geometry").distinct()
+    clips = overlay_pairs(coarse(hosts), coarse(others), above=0)
     outlines = _tile_views(_from_corner(hosts, "geometry", keys), size, spread=True)
     covers = _tile_views(_from_corner(clips, LEFT, keys), size, spread=True).withColumnRenamed("geometry", "cover")
     tiles = union_all([outlines, covers]).groupBy(*keys, *_TILE).agg(
-        geo.union_agg("geometry").alias("geometry"), geo.union_agg("cover").alias("cover"), F.every("whole").alias(
-            "whole"
-        )
+        geo.union_agg("geometry").alias("geometry"),
+        geo.union_agg("cover").alias("cover"),
+        F.every("whole").alias("whole"),
     )
     rest = with_geometry(tiles, F.coalesce(geo.difference("geometry", "cover"), "geometry"))
     parts = split_polygons(with_geometry(rest, _within_tile(F.col("geometry"), size)))
@@ -75,9 +74,9 @@ def uncovered_polygons(hosts: DataFrame, others: DataFrame, keys: Sequence[str],
 
 def _union_area(layer: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
     tiles = _tile_views(layer, TILE_SIZE, spread).groupBy(*keys, *_TILE).agg(
-        geo.union_agg("geometry").alias("geometry"), F.every("whole").alias("whole"), F.count_if("_first").alias(
-            "shapes"
-        )
+        geo.union_agg("geometry").alias("geometry"),
+        F.every("whole").alias("whole"),
+        F.count_if("_first").alias("shapes"),
     )
     area = geo.area(_within_tile(F.col("geometry"), TILE_SIZE))
     return tiles.groupBy(*keys).agg(F.sum("shapes").alias("shape_count"), F.sum(area).alias("covered_area"))

@@ -59,13 +59,10 @@ def building_clusters(spark: SparkSession, data_dir: str, reach: float = 24.0, m
     Equal footprints are one node that weighs as many buildings as it stands for.
     """
     buildings = keyed_by_shape(Inputs(spark, data_dir).buildings())
-    shapes = checkpoint(
-        buildings.groupBy(F.col("shape_key").alias("a")).agg(
-            F.count("*").alias("copies"), F.min("building_id").alias("first_id"), F.any_value("geometry").alias(
-                "geometry"
-            )
-        )
+    shapes = buildings.groupBy(F.col("shape_key").alias("a")).agg(
+        F.count("*").alias("copies"), F.min("building_id").alias("first_id"), F.any_value("geometry").alias("geometry")
     )
+    shapes = checkpoint(shapes)
     others = shapes.selectExpr("a AS b", "copies AS b_copies", "geometry")
     pairs = distance_join(shapes.select("a", "copies", block_of(), "geometry"), others, reach).where("a < b")
     pairs = checkpoint(pairs.select("a", "b", "copies", "b_copies", "block"))

@@ -150,13 +150,13 @@ def parcel_typology(
     if not parcels.count:
         return parcels.rows.select(*columns, F.lit(0).alias("type_no"))
 
-    training = in_fixed_order(parcels.rows.select(*features), parcels.count)
     assembler = VectorAssembler(inputCols=list(features), outputCol="unscaled")
-    scaler = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True).fit(assembler.transform(training))
-    scaled = scaler.transform(assembler.transform(training))
+    scaling = StandardScaler(inputCol="unscaled", outputCol="features", withMean=True)
+    scaler = scaling.fit(assembler.transform(parcels.rows))
+    scaled = scaler.transform(assembler.transform(in_fixed_order(parcels.rows.select(*features), parcels.count)))
 
     def cluster(seed: int) -> KMeansModel:
-        return KMeans(k=types, predictionCol="type_no", maxIter=30, tol=0.02, seed=seed).fit(scaled)
+        return KMeans(k=types, weightCol="weight", predictionCol="type_no", maxIter=30, tol=0.02, seed=seed).fit(scaled)
 
     tightest = min(map_together(spark, cluster, seeds), key=lambda centres: centres.summary.trainingCost)
     model = PipelineModel([assembler, scaler, tightest])

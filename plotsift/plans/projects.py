@@ -19,7 +19,7 @@ from plotsift.plans.loading import all_features
 from plotsift.plans.pieces import PIECE_KEY, PROJECT_PIECE_KEY, vacant_project_pieces
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import TableStore
-from plotsift.workspace import checkpoint
+from plotsift.workspace import checkpoint, map_together
 
 # 2^14 registers keep the standard error of a distinct count below 1%, in at most 8 kB per project.
 _SKETCH_BITS = 14
@@ -105,22 +105,34 @@ def buildings_near_projects(spark: SparkSession, data_dir: str, reaches: Sequenc
     )
 
 
+def _shared_parcels(outline_pairs: DataFrame, contacts: DataFrame) -> DataFrame:
+    """Per pair of outlines, the parcels that meet both: those of the smaller one are looked up in the larger."""
+    ends = outline_pairs.selectExpr(
+        "shape_key",
+        "other_shape_key",
+        "if(first_is_smaller, shape_key, other_shape_key) AS smaller",
+        "if(first_is_smaller, other_shape_key, shape_key) AS larger",
+    )
+    in_smaller = ends.join(contacts.toDF("parcel_id", "smaller"), "smaller")
+    in_both = in_smaller.join(contacts.toDF("parcel_id", "larger"), ["parcel_id", "larger"], "left_semi")
+    return in_both.groupBy("shape_key", "other_shape_key").agg(F.count("*").alias("shared_parcels"))
+
+
 def project_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones that overlap or touch, with the number of parcels that are staged for both."""
     inputs = Inputs(spark, data_dir)
     zones = keyed_by_shape(inputs.zones())
     outlines = coarse(distinct_shapes(zones))
     meeting = relate_join(outlines, outlines.prefixed("other_")).where("shape_key <= other_shape_key")
-    meeting = meeting.withColumn("overlap_area", geo.area(geo.intersection(LEFT, RIGHT))).drop(LEFT, RIGHT)
-
-    # Parcels that meet the same outlines are counted together before those outlines are paired.
-    in_outline = spatial_join(inputs.parcels(), wide(distinct_shapes(zones)))
-    met = in_outline.groupBy("parcel_id").agg(F.collect_list("shape_key").alias("keys"))
-    alike = met.groupBy(F.sort_array("keys").alias("keys")).count()
-    paired = alike.selectExpr("*", "explode(keys) AS shape_key").selectExpr("*", "explode(keys) AS other_shape_key")
-    shared = paired.groupBy("shape_key", "other_shape_key").agg(F.sum("count").alias("shared_parcels"))
+    sizes = {
+        "overlap_area": geo.area(geo.intersection(LEFT, RIGHT)),
+        "first_is_smaller": geo.area(LEFT) <= geo.area(RIGHT),
+    }
+    contacts = spatial_join(inputs.parcels(), wide(distinct_shapes(zones))).select("parcel_id", "shape_key")
+    meeting, contacts = map_together(spark, checkpoint, [meeting.withColumns(sizes).drop(LEFT, RIGHT), contacts])
 
     inner = "CASE WHEN left_inside THEN shape_key WHEN right_inside THEN other_shape_key END AS inner_outline"
+    shared = _shared_parcels(meeting, contacts)
     shape_pairs = meeting.join(shared, ["shape_key", "other_shape_key"], "left").selectExpr("*", inner)
     relation = """CASE WHEN feature.outline = other.outline THEN 'equal'
                        WHEN inner_outline = other.outline THEN 'contains'

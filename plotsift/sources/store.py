@@ -120,6 +120,8 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """A table's present rows. The DataFrame is not affected by later commits."""
+        if name not in self._tables:
+            raise LookupError(f"There is no table {name} under {self.root}.")
         return self._rows(self._tables[name], name, self._parts)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

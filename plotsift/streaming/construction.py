@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import month_start
-from plotsift.operators.grid import wide
+from plotsift.operators.grid import on_grid, wide
 from plotsift.operators.joins import overlay
 from plotsift.operators.layers import filter_valid, flatten, read_shapes, usable_shapes
 from plotsift.sources.inputs import Inputs
@@ -23,7 +23,11 @@ class _ChangesInZones(FeedJob):
 
     def __init__(self, inputs: Inputs, output_dir: str | None = None):
         super().__init__(inputs, output_dir)
-        self.zones = wide(inputs.zones()).stored()
+        self._zones = wide(inputs.zones()).stored()
+
+    def clip(self, footprints: DataFrame) -> DataFrame:
+        """Cut a batch to the zones. If they are too many to broadcast, the batch goes to them instead."""
+        return overlay(footprints if self._zones.is_small else on_grid(footprints).stored(), self._zones)
 
 
 class StageBuildings(_ChangesInZones):
@@ -48,7 +52,7 @@ class StageBuildings(_ChangesInZones):
         reported = read_shapes(changes.where("change_kind != 'delete'"), "shape")
         footprints = reported.where("status = 'valid'").select("change_id", "building_id", "changed_at", "geometry")
         return [
-            Write("clips", filter_valid(overlay(footprints, self.zones))),
+            Write("clips", filter_valid(self.clip(footprints))),
             Write("quarantine", reported.where("status != 'valid'")),
             Write("seen", changes),
         ]
@@ -70,7 +74,7 @@ class ConstructionByProject(_ChangesInZones):
         month = month_start("changed_at").alias("month_start")
         inserts = changes.where("change_kind = 'insert'").select(month, late, "shape")
         added = snapshot(
-            overlay(usable_shapes(inserts, "shape"), self.zones)
+            self.clip(usable_shapes(inserts, "shape"))
             .groupBy(*self.key)
             .agg(F.count("*"), F.sum(geo.area()), F.count_if("late"))
             .toDF(*self.key, *self.figures)

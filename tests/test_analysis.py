@@ -3,6 +3,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from plotsift import workspace
 from plotsift.plans import analysis, requests
 from plotsift.plans.analysis import GROUNDS, ZONES, Run
 from plotsift.sources.inputs import Inputs
@@ -68,6 +69,18 @@ def test_other_calls_write_nothing(town, staging, tmp_path, call, answer):
     assert not list(tmp_path.iterdir())
 
 
+def test_the_grounds_are_the_same_when_nothing_is_small_enough_to_broadcast(town, settings, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
+    settings({"spark.sql.autoBroadcastJoinThreshold": -1})
+    grounds = analysis.find_building_grounds(analysis.freshly_staged(town))
+    assert_rows(grounds.select("capakey", "geometry.area"), RULE_TOWN_GROUNDS)
+
+
+def test_an_analysis_needs_staged_tables(town, tmp_path):
+    with pytest.raises(LookupError, match="no table parcels"):
+        analysis.analyze(town, tmp_path / "staging", tmp_path / "results", "analyze", "Ann", "Van Dam")
+
+
 def test_codes_and_minimum_area_are_parameters(staging):
     grounds = analysis.find_building_grounds(staging, codes=["0102", "0900"], min_area=249.5)
     expected = [("half farmland", 600), ("farmland", 900), ("two small pieces", 250), *[("two small pieces", 250)] * 2]

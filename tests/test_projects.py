@@ -114,9 +114,8 @@ def test_lots_are_large_enough_lie_on_vacant_land_and_do_not_overlap(spark, data
     grounds = {(p.project_id, p.parcel_id, p.zoning_id): p.shape for p in world.vacant_project_pieces}
     laid = [feature(Shape.read(row.geometry), **row.asDict()) for row in lots.subdivide_grounds(spark, data).collect()]
     for lot in laid:
-        assert lot.shape.kind == "Polygon" and lot.area == pytest.approx(
-            lot.shape.area
-        ) and lot.area > 300 and lot.width >= 8
+        assert lot.shape.kind == "Polygon" and lot.area == pytest.approx(lot.shape.area)
+        assert lot.area > 300 and lot.width >= 8
         assert lot.shape.java.buffer(-1e-4).within(
             Shape.union(grounds[lot.project_id, lot.parcel_id, lot.zoning_id].polygons).java
         )
