@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.find_spark_home import _find_spark_home
 
-HOME = Path(__file__).parent
+HOME = Path(__file__).resolve().parent
 JAR = HOME / "plotsift-geometry.jar"
 DIGEST_ENTRY = "META-INF/sources.sha256"
 

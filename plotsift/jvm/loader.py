@@ -18,11 +18,12 @@ def install(spark: SparkSession) -> None:
     with _lock:
         if spark in _installed:
             return
-        if not spark.catalog.functionExists("geo_union_agg"):
+        session = spark._jsparkSession
+        # A stream's micro-batches run in clones of the session, which already have the functions.
+        if "geo_union_agg" not in session.sessionState().functionRegistry().listFunction().mkString(" "):
             if not build.is_current():
                 build.build()
             spark.sql(f"ADD JAR '{build.JAR.as_uri()}'")
-            session = spark._jsparkSession
             functions = session.sharedState().jarClassLoader().loadClass("plotsift.GeometryFunctions")
             functions.newInstance().register(session)
         _installed.add(spark)
