@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.joins import distance_join
+from plotsift.operators.layers import filter_non_empty
 from plotsift.operators.rows import union_all
 from plotsift.workspace import checkpoint, map_together, snapshot
 
@@ -20,8 +21,9 @@ def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_i
     """For each left shape its ``count`` nearest right shapes: ``keys``, ``place``, ``right_id``, ``distance``.
 
     A shape that finds enough partners within a reach has its answer. The others, few in settled country,
-    search again further out. Shapes must not be empty.
+    search again further out. Null and empty shapes are near nothing.
     """
+    left, right = filter_non_empty(left), filter_non_empty(right)
     # Ties go to the smaller id, so only the first few copies of a shape can ever be chosen.
     copy_no = F.row_number().over(Window.partitionBy("geometry.wkb").orderBy(right_id))
     eligible = right.select(right_id, "geometry", copy_no.alias("_copy")).where(F.col("_copy") <= count).drop("_copy")

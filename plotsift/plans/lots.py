@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
@@ -12,6 +12,7 @@ from plotsift.operators.joins import LEFT, RIGHT, overlay_pairs
 from plotsift.operators.layers import distinct_features, filter_min_area, flatten, split_polygons, with_geometry
 from plotsift.operators.rows import last_match, with_group_totals
 from plotsift.plans.pieces import PROJECT_PIECE_KEY, vacant_project_pieces
+from plotsift.plans.staging import admit_zones
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.workspace import checkpoint
@@ -31,6 +32,40 @@ def without_overlaps(grounds: DataFrame) -> DataFrame:
     return with_geometry(contested, own).select(*PROJECT_PIECE_KEY, "geometry")
 
 
+def _framed(plots: DataFrame) -> DataFrame:
+    """Add each plot's smallest enclosing rectangle: a corner ``origin`` and the sides ``across`` and ``along``."""
+    boxed = plots.withColumn("frame", geo.once(geo.oriented_box("geometry")))
+    cornered = boxed.withColumn("corners", geo.once(geo.coordinates("frame")[0][0]))
+    offsets = "transform(array(corners[1], corners[3]), p -> zip_with(p, corners[0], (a, b) -> a - b))"
+    sides = f"sort_array(transform({offsets}, d -> struct(hypot(d[0], d[1]) AS length, d[0] AS x, d[1] AS y)))"
+    origin = "struct(corners[0][0] AS x, corners[0][1] AS y) AS origin"
+    return cornered.selectExpr(*plots.columns, origin, f"{sides}[0] AS across", f"{sides}[1] AS along")
+
+
+def _slots(framed: DataFrame, min_area: float, depth: float) -> DataFrame:
+    """One row per ``layout`` worth trying and per slot ``row_no``, ``lot_no`` in it."""
+    row_counts = [f"greatest(1, {rounding}(across.length / {depth}))" for rounding in ("floor", "ceil")]
+    sizes = [("1L", "1L"), *((n, f"greatest(1, ceil(geometry.area / {n} / {min_area}) - 1)") for n in row_counts)]
+    layouts = ", ".join(f"struct({rows} AS row_count, {lots} AS per_row)" for rows, lots in sizes)
+    return (
+        framed.withColumn("layout", F.expr(f"explode(array_distinct(array({layouts})))"))
+        .withColumn("row_no", F.expr("explode(sequence(1, layout.row_count))"))
+        .withColumn("lot_no", F.expr("explode(sequence(1, layout.per_row))"))
+    )
+
+
+def _slot_shape() -> Column:
+    """The rectangle that a slot takes up in its plot's frame."""
+
+    def corner(row_end: int, lot_end: int) -> str:
+        deep, far = f"(row_no - 1 + {row_end}) / layout.row_count", f"(lot_no - 1 + {lot_end}) / layout.per_row"
+        x, y = (f"origin.{axis} + {deep} * across.{axis} + {far} * along.{axis}" for axis in "xy")
+        return f"array({x}, {y})"
+
+    ring = ", ".join(corner(*ends) for ends in ((0, 0), (0, 1), (1, 1), (1, 0), (0, 0)))
+    return geo.from_wkb(coordinates_to_wkb(F.expr(f"array(array(array({ring})))")))
+
+
 def lay_out_lots(grounds: DataFrame, min_area: float, min_width: float, depth: float) -> DataFrame:
     """Cut each polygon of the grounds, a *plot*, into rows of lots along its longest side.
 
@@ -38,25 +73,9 @@ def lay_out_lots(grounds: DataFrame, min_area: float, min_width: float, depth: f
     are the undivided plot and the two numbers of rows nearest to ``depth``; the one with most lots wins.
     """
     plots = grounds.select(*PROJECT_PIECE_KEY, F.posexplode(geo.polygons("geometry")).alias("plot_no", "geometry"))
-    framed = filter_min_area(plots, min_area).withColumn("frame", geo.once(geo.oriented_box("geometry")))
-    framed = framed.withColumn("c", geo.once(geo.coordinates("frame")[0][0]))
-    sides = "sort_array(transform(array(c[1], c[3]), p -> struct(hypot(p[0] - c[0][0], p[1] - c[0][1]) AS length, p)))"
-    framed = framed.withColumn("sides", F.expr(sides))
-
-    row_counts = [f"greatest(1, {rounding}(sides[0].length / {depth}))" for rounding in ("floor", "ceil")]
-    layouts = [f"array({rows}, greatest(1, ceil(geometry.area / {rows} / {min_area}) - 1))" for rows in row_counts]
-    tried = framed.withColumn("layout", F.expr(f"explode(array_distinct(array(array(1L, 1L), {', '.join(layouts)})))"))
-    slots = tried.withColumn("row_no", F.expr("explode(sequence(1, layout[0]))"))
-    slots = slots.withColumn("lot_no", F.expr("explode(sequence(1, layout[1]))"))
-
-    def corner(back: int, left: int) -> str:
-        across, along = f"(row_no - {back}) / layout[0]", f"(lot_no - {left}) / layout[1]"
-        place = "c[0][{0}] + {1} * (sides[0].p[{0}] - c[0][{0}]) + {2} * (sides[1].p[{0}] - c[0][{0}])"
-        return f"array({place.format(0, across, along)}, {place.format(1, across, along)})"
-
-    ring = ", ".join(corner(*ends) for ends in ((1, 1), (1, 0), (0, 0), (0, 1), (1, 1)))
-    slot = geo.from_wkb(coordinates_to_wkb(F.expr(f"array(array(array({ring})))")))
-    cut = F.when(F.expr("layout = array(1L, 1L)"), F.col("geometry")).otherwise(geo.intersection("geometry", slot))
+    slots = _slots(_framed(filter_min_area(plots, min_area)), min_area, depth)
+    undivided = F.expr("layout.row_count * layout.per_row = 1")
+    cut = F.when(undivided, F.col("geometry")).otherwise(geo.intersection("geometry", _slot_shape()))
     parts = with_geometry(slots, cut).select(*_PLOT, "layout", "row_no", "lot_no", "geometry")
     width = geo.once(2 * geo.inscribed_circle("geometry", min_width / 16).radius)
     lots = filter_min_area(split_polygons(parts), min_area + geo.AREA_ROUNDING).withColumn("width", width)
@@ -70,11 +89,15 @@ def lay_out_lots(grounds: DataFrame, min_area: float, min_width: float, depth: f
 def subdivide_grounds(
     spark: SparkSession, data_dir: str, min_area: float = MIN_AREA, min_width: float = 8.0, depth: float = 30.0
 ) -> DataFrame:
-    """One row per house lot that fits on a project's vacant land; ``project_lots`` is the project's total.
+    """One row per house lot that fits on a project's building grounds; ``project_lots`` is the project's total.
 
-    Lots of one project never overlap. Access roads are not laid out, so the total is an upper estimate.
+    Lots of one project never overlap, and projects that staging refuses have none. Access roads are not laid
+    out, so the total is an upper estimate.
     """
-    grounds = without_overlaps(vacant_project_pieces(Inputs(spark, data_dir), above=min_area))
+    inputs = Inputs(spark, data_dir)
+    _, refused = admit_zones(inputs)
+    admitted = inputs.table("project_zones").join(refused.toDF("id"), "id", "left_anti")
+    grounds = without_overlaps(vacant_project_pieces(inputs.with_table("project_zones", admitted), above=min_area))
     lots = checkpoint(lay_out_lots(grounds, min_area, min_width, depth))
     counted = with_group_totals(lots, ["project_id"], "parcel_id", project_lots=("sum", "1"))
     return flatten(counted, *_PLOT, "row_no", "lot_no", "area", "width", "project_lots", "geometry")

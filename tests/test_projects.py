@@ -113,6 +113,7 @@ def test_key_estimates_are_close_for_each_project_and_any_set_of_them(spark, dat
 def test_lots_are_large_enough_lie_on_vacant_land_and_do_not_overlap(spark, data, world):
     grounds = {(p.project_id, p.parcel_id, p.zoning_id): p.shape for p in world.vacant_project_pieces}
     laid = [feature(Shape.read(row.geometry), **row.asDict()) for row in lots.subdivide_grounds(spark, data).collect()]
+    assert not {lot.project_id for lot in laid} & world.refused(world.zones)
     for lot in laid:
         assert lot.shape.kind == "Polygon" and lot.area == pytest.approx(lot.shape.area)
         assert lot.area > 300 and lot.width >= 8
