@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import unicodedata
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -102,14 +102,21 @@ class Characters:
         """How many characters of a kind each word has."""
         return sums(self.kinds == kind, self.bounds, np.int32)
 
-    def spellings(self, first: int | None = None) -> np.ndarray:
-        """A hash of each word's letters and digits, or of the ``first`` few, whatever their case. Zero if none."""
+    def spellings(self, stems: Sequence[int] = ()) -> np.ndarray:
+        """Rows of hashes: of each word's letters and digits in any case, then of its first few for each stem length.
+
+        A word with too few of them has zero.
+        """
         spelled = self.kinds <= DIGIT
         sizes = sums(spelled, self.bounds, np.int64)
-        bounds = bounds_of(sizes)
-        place = np.arange(bounds[-1]) - np.repeat(bounds[:-1], sizes)
-        hashes = scramble((place << 32) | self.codes[spelled])
-        return sums(hashes if first is None else hashes * (place < first), bounds)
+        starts = bounds_of(sizes)[:-1]
+        place = np.arange(sizes.sum()) - np.repeat(starts, sizes)
+        running = np.append(np.uint64(0), np.cumsum(scramble((place << 32) | self.codes[spelled])))
+        ends = [starts + sizes, *(starts + length * (length <= sizes) for length in stems)]
+        hashes = running[np.array(ends)] - running[starts]
+        # A whole word must not pass for the stem of longer ones.
+        hashes[0] = scramble(hashes[0])
+        return hashes
 
     def ends_with(self, kind: int) -> np.ndarray:
         """Whether a character of this kind follows each word's last letter or digit."""

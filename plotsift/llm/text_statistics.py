@@ -46,7 +46,7 @@ def text_statistics(texts: pa.Array) -> np.ndarray:
     def ratio(part: np.ndarray, whole: np.ndarray) -> np.ndarray:
         return part / np.maximum(whole, 1)
 
-    owner, spelling = owners(words.bounds), characters.spellings()[words.index]
+    owner, spelling = owners(words.bounds), characters.spellings()[0][words.index]
     same_text = np.diff(owner, append=-1) == 0
     ends_line = (count[NEWLINE] > 0)[words.index] | ~same_text
     lines = sums(spelling, np.append(0, np.flatnonzero(ends_line) + 1))

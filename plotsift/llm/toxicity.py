@@ -3,8 +3,8 @@
 A document is a bag of sentences and is toxic if any of them is. Each sentence gets a probability from the weights
 of its words and word stems, and a leaky noisy-or joins them: ``1 - score = (1 - leak) * Π (1 - p)``. The weights
 are fitted through that formula (multiple-instance learning), so a sentence that explains its document's label
-takes the blame off the others. A sentence without weighted words has probability zero, so mere length never
-makes a document toxic.
+takes the blame off the others. In scoring, a sentence with a negligible probability counts as harmless; otherwise
+thousands of them would add up and condemn a document for its length.
 """
 
 from __future__ import annotations
@@ -22,9 +22,12 @@ from plotsift.llm.training import labelled_sample
 
 THRESHOLD = 0.3
 
-_STEM_LETTERS = 5
+# Abuse is inflected like any word, so a word's beginnings of these lengths are features too.
+_STEM_LENGTHS = range(3, 9)
 # Weights in a sentence must add up to about this for an even chance.
 _EVEN_ODDS = 6.0
+_NEGLIGIBLE_HAZARD = 0.05
+_TRAINING_BATCH_BYTES = 2 << 20
 _RESULT = "struct<score: double, sentences: array<struct<start: long, length: long, score: double>>>"
 
 
@@ -32,14 +35,13 @@ _RESULT = "struct<score: double, sentences: array<struct<start: long, length: lo
 class Training:
     """The sample holds at most ``max_documents`` whole texts of ``max_bytes`` together, both labels alike.
 
-    A word or stem can get a weight if it is in ``min_documents`` toxic texts and is ``min_lift`` times as frequent
-    there as in the others. ``sparsity`` is the L1 penalty on the weights.
+    A word or stem can get a weight if it leans towards the toxic texts so much that the chance of that is below
+    about ``significance``. ``sparsity`` is the L1 penalty on the weights.
     """
 
     max_documents: int = 8000
     max_bytes: int = 24 << 20
-    min_documents: int = 2
-    min_lift: float = 2.0
+    significance: float = 0.2
     sparsity: float = 0.3
     steps: int = 400
     learning_rate: float = 0.3
@@ -49,7 +51,7 @@ class Training:
 class Sentences:
     """Texts as sentences, which end at a line break or at a word that closes with a full stop or the like.
 
-    ``features`` has the hashes of each distinct word and of its stem. ``word_bounds`` delimit sentences among the
+    ``features`` has the hashes of each distinct word and of its stems. ``word_bounds`` delimit sentences among the
     words, and ``bounds`` texts among the sentences.
     """
 
@@ -67,12 +69,20 @@ class Sentences:
         is_bound = np.append(True, closes[words.index])
         is_bound[words.bounds] = True
         word_bounds = np.flatnonzero(is_bound)
-        features = np.stack([characters.spellings(), ~characters.spellings(_STEM_LETTERS)])
+        features = characters.spellings(_STEM_LENGTHS)
         return cls(words, np.diff(characters.bounds), features, word_bounds, np.searchsorted(word_bounds, words.bounds))
 
-    def totals(self, values: np.ndarray) -> np.ndarray:
-        """Each sentence's sum of a value that is given per distinct word."""
-        return sums(values[self.words.index], self.word_bounds)
+    def occurrences(self, known: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Each distinct pair of a position among the sorted hashes ``known`` and a sentence with that feature."""
+        positions = _positions(self.features, known)
+        places = np.flatnonzero((positions < len(known)).any(axis=0)[self.words.index])
+        feature, sentence = positions[:, self.words.index[places]], np.searchsorted(self.word_bounds, places, "right") - 1
+        pairs = np.unique((feature * len(self.word_bounds) + sentence)[feature < len(known)])
+        return np.divmod(pairs, len(self.word_bounds))
+
+    def character_bounds(self) -> np.ndarray:
+        """Where each sentence starts, counting through all texts."""
+        return bounds_of(sums(self.word_lengths[self.words.index], self.word_bounds))
 
 
 @dataclass(frozen=True)
@@ -93,14 +103,15 @@ class ToxicityModel:
 
         def toxicity(texts: pa.Array) -> pa.Array:
             sentences = Sentences.of(texts)
-            word_weights = np.append(self.weights, 0)[_positions(sentences.features, self.features)].sum(axis=0)
-            hazards = _hazard(sentences.totals(word_weights))
+            feature, sentence = sentences.occurrences(self.features)
+            hazards = _hazard(np.bincount(sentence, self.weights[feature], sentences.bounds[-1]))
+            hazards[hazards < _NEGLIGIBLE_HAZARD] = 0
             scores, risks = -np.expm1(-self.leak - sums(hazards, sentences.bounds)), -np.expm1(-hazards)
 
             owner, worst = owners(sentences.bounds), np.zeros(len(texts))
             np.maximum.at(worst, owner, risks)
             offends = (risks > 0) & (risks >= np.minimum(worst, threshold)[owner]) & (scores >= threshold)[owner]
-            places = bounds_of(sentences.totals(sentences.word_lengths))
+            places = sentences.character_bounds()
             fields = [places[:-1] - places[sentences.bounds[owner]], np.diff(places), risks]
             spans = pa.StructArray.from_arrays([field[offends] for field in fields], ["start", "length", "score"])
             found = pa.ListArray.from_arrays(bounds_of(offends)[sentences.bounds], spans)
@@ -119,28 +130,13 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from a bounded sample of the documents that ``labels`` marks 1 (toxic) or 0.
 
-    Null ids and other labels are passed over, and repeated texts count once. Without a toxic example the model
-    scores 0 for every text.
+    Null ids and other labels are passed over, and repeated texts count once. Without examples of both labels the
+    model scores 0 for every text.
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label"))
     sample = labelled_sample(texts, known.where("label IN (0, 1)"), training.max_documents, training.max_bytes)
-    toxic = sample["label"].to_numpy() == 1
-    if not toxic.any():
-        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
-
-    examples = sample["text"].combine_chunks()
-    features = _shared_features(examples.filter(toxic), training.min_documents)
-    feature, sentence, document, words = _occurrences(examples, features)
-    in_toxic = toxic[document][sentence]
-    toxic_rate = np.bincount(feature[in_toxic], minlength=len(features)) / max(words[toxic].sum(), 1)
-    clean_rate = np.bincount(feature[~in_toxic], minlength=len(features)) / max(words[~toxic].sum(), 1)
-    suspect = (toxic_rate >= training.min_lift * clean_rate)[feature]
-
-    suspects, feature = np.unique(feature[suspect], return_inverse=True)
-    instances, sentence = np.unique(sentence[suspect], return_inverse=True)
-    weights, leak = _fit_noisy_or(feature, sentence, document[instances], toxic, training)
-    return ToxicityModel(features[suspects][weights > 0], weights[weights > 0], leak)
+    return _fit(sample["text"].combine_chunks(), sample["label"].to_numpy() == 1, training)
 
 
 def score_toxicity(
@@ -165,30 +161,47 @@ def _positions(hashes: np.ndarray, known: np.ndarray) -> np.ndarray:
     return np.where(np.append(known, np.uint64(0))[at] == hashes, at, len(known))
 
 
-def _shared_features(texts: pa.Array, min_texts: int) -> np.ndarray:
-    """The sorted hashes of the words and stems that occur in at least ``min_texts`` of the texts."""
-    found, counts = [], []
-    for batch in byte_batches(texts):
+def _fit(texts: pa.Array, toxic: np.ndarray, training: Training) -> ToxicityModel:
+    if toxic.all() or not toxic.any():
+        return ToxicityModel(np.zeros(0, np.uint64), np.zeros(0), 0.0)
+    features = _suspect_features(texts.filter(toxic), texts.filter(~toxic), training.significance)
+    feature, sentence, document = _occurrences(texts, features)
+    instances, sentence = np.unique(sentence, return_inverse=True)
+    weights, leak = _fit_noisy_or(feature, sentence, document[instances], toxic, training)
+    return ToxicityModel(features[weights > 0], weights[weights > 0], leak)
+
+
+def _suspect_features(toxic: pa.Array, clean: pa.Array, significance: float) -> np.ndarray:
+    """The sorted hashes that lean towards the toxic texts, by the Chernoff bound for a binomial tail."""
+    features, in_toxic = _text_frequencies(toxic)
+    clean_features, counts = _text_frequencies(clean)
+    in_clean = np.append(counts, 0)[_positions(features, clean_features)]
+    expected, share = (in_toxic.sum() + 1) / (in_toxic.sum() + counts.sum() + 2), in_toxic / (in_toxic + in_clean)
+    surprise = in_toxic * np.log(share / expected) + in_clean * np.log((1 - share + 1e-12) / (1 - expected))
+    return features[(features != 0) & (share > expected) & (surprise >= -np.log(significance))]
+
+
+def _text_frequencies(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted hashes of all words and stems, and in how many of the texts each occurs."""
+    hashes, counts = np.zeros(0, np.uint64), np.zeros(0)
+    for batch in byte_batches(texts, _TRAINING_BATCH_BYTES):
         sentences = Sentences.of(batch)
-        hashes, number = np.unique(sentences.features, return_inverse=True)
-        numbers = number.reshape(2, -1)[:, sentences.words.index]
-        pairs = np.sort(numbers * len(batch) + owners(sentences.words.bounds), axis=None)
-        found.append(hashes)
-        counts.append(np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(batch), minlength=len(hashes)))
-    hashes, number = np.unique(np.concatenate(found), return_inverse=True)
-    return hashes[np.bincount(number, np.concatenate(counts)) >= min_texts]
+        found, numbers = np.unique(sentences.features, return_inverse=True)
+        pairs = np.sort(numbers[:, sentences.words.index] * len(batch) + owners(sentences.words.bounds), axis=None)
+        in_batch = np.bincount(pairs[np.diff(pairs, prepend=-1) > 0] // len(batch), minlength=len(found))
+        hashes, merged = np.unique(np.append(hashes, found), return_inverse=True)
+        counts = np.bincount(merged, np.append(counts, in_batch))
+    return hashes, counts
 
 
 def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The feature and sentence of each occurrence, the text of each sentence, and the words in each text."""
+    """The feature and sentence of each occurrence, and the text of each sentence."""
     parts, sentences_before, texts_before = [], 0, 0
-    for batch in byte_batches(texts):
+    for batch in byte_batches(texts, _TRAINING_BATCH_BYTES):
         sentences = Sentences.of(batch)
-        feature = _positions(sentences.features, features).astype(np.int32)[:, sentences.words.index]
-        sentence = np.broadcast_to(owners(sentences.word_bounds).astype(np.int32) + sentences_before, feature.shape)
-        wanted = feature < len(features)
+        feature, sentence = sentences.occurrences(features)
         document = owners(sentences.bounds) + texts_before
-        parts.append((feature[wanted], sentence[wanted], document, np.diff(sentences.words.bounds)))
+        parts.append((feature, sentence + sentences_before, document))
         sentences_before, texts_before = sentences_before + len(document), texts_before + len(batch)
     return tuple(map(np.concatenate, zip(*parts)))
 
