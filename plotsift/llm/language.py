@@ -2,7 +2,8 @@
 
 N-grams are hashed into a table of embeddings, a text is the average of all its n-grams, and a linear softmax
 gives the language. The model is fitted by stochastic gradient descent on a bounded sample. A part of that sample
-is set aside to calibrate the confidence, so that a threshold on it means what it says.
+is set aside to calibrate the confidence, so that a threshold on it means what it says. A softmax must choose one
+of its languages, so the confidence is also cut by the share of letters that no sampled text has.
 """
 
 from __future__ import annotations
@@ -72,6 +73,7 @@ class LanguageModel:
     """The logits of a text with n n-grams are scaled by ``sharpness * min(n, most_ngrams) ** growth``."""
 
     languages: tuple[str, ...]
+    alphabet: np.ndarray
     embeddings: np.ndarray
     output: np.ndarray
     sharpness: float = 1.0
@@ -94,12 +96,14 @@ class LanguageModel:
         def language(texts: pa.Array) -> pa.Array:
             words = Segments.words(texts)
             characters = Characters.of(words.distinct)
-            has_letter = words.totals(sums(characters.kinds <= UPPER, characters.bounds, np.int64)) > 0
+            letters = _letter_counts(words, characters)
+            has_letter = letters > 0
             best, score, accepted = np.full(len(texts), -1), np.zeros(len(texts)), has_letter
             if self.languages:
                 probabilities = self.calibrated(*self.logits(words, Subwords.of(characters, self.bucket_bits)))
                 best = np.where(has_letter, probabilities.argmax(axis=1), -1)
-                score = probabilities.max(axis=1) * has_letter
+                familiar = _letter_counts(words, characters, np.isin(characters.codes, self.alphabet))
+                score = probabilities.max(axis=1) * (familiar / np.maximum(letters, 1))
                 accepted = has_letter & is_wanted[best] & (score >= min_confidence)
             return pa.StructArray.from_arrays([names[best], score, accepted], ["lang_pred", "score", "accepted"])
 
@@ -139,12 +143,13 @@ def fit_languages(
 
     words = Segments.words(sample["text"])
     characters = Characters.of(words.distinct)
-    usable = np.flatnonzero(words.totals(sums(characters.kinds <= UPPER, characters.bounds, np.int64)))
+    usable = np.flatnonzero(_letter_counts(words, characters))
     languages, codes = np.unique(sample["label"].to_numpy()[usable], return_inverse=True)
     random = np.random.default_rng(training.seed)
     # Embeddings start at zero, so n-grams that were never seen speak for no language.
     model = LanguageModel(
         tuple(languages),
+        np.unique(characters.codes),
         np.zeros((1 << training.bucket_bits, training.dimensions), np.float32),
         random.normal(0, training.dimensions**-0.5, (training.dimensions, len(languages))).astype(np.float32),
     )
@@ -173,6 +178,10 @@ def identify_languages(
     return docs.withColumns({name: found[name] for name in ("lang_pred", "score", "accepted")})
 
 
+def _letter_counts(words: Segments, characters: Characters, counted: np.ndarray | bool = True) -> np.ndarray:
+    return words.totals(sums((characters.kinds <= UPPER) & counted, characters.bounds, np.int64))
+
+
 def _softmax(logits: np.ndarray) -> np.ndarray:
     odds = np.exp(logits - logits.max(axis=1, keepdims=True))
     return odds / odds.sum(axis=1, keepdims=True)
