@@ -22,6 +22,7 @@ log = logging.getLogger(__name__)
 _TRAINING = "target IS NOT NULL AND NOT held_out"
 _ROWS_PER_TASK = 1_000_000
 _MIN_ROWS_PER_TASK = 5_000
+_SMALL_TASKS = 8
 
 
 def with_features(rows: DataFrame, features: Sequence[str], count_if: str = "true") -> Snapshot:
@@ -35,8 +36,7 @@ def in_fixed_order(rows: DataFrame, count: int) -> DataFrame:
 
     Spark's learners draw random numbers per partition, so this makes a model depend on nothing but the rows.
     """
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(min(cores, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _ROWS_PER_TASK), 1)
+    tasks = max(min(_SMALL_TASKS, math.ceil(count / _MIN_ROWS_PER_TASK)), math.ceil(count / _ROWS_PER_TASK), 1)
     weighted = rows.groupBy(*rows.columns).agg(F.count("*").alias("weight"))
     return checkpoint(weighted.repartition(tasks, *rows.columns).sortWithinPartitions(*rows.columns))
 

@@ -5,7 +5,7 @@ import pytest
 from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
-from plotsift.operators.models import classify
+from plotsift.operators.models import classify, in_fixed_order
 from plotsift.plans import learning
 from plotsift.sources.store import TableStore
 from tests.support.brute import RESIDENTIAL, partners, union_of, vacant
@@ -96,6 +96,15 @@ def test_held_out_labels_and_partitioning_influence_no_score(spark, tmp_path):
     assert_rows(first, second.collect())
 
 
+def test_training_rows_are_placed_alike_on_any_number_of_cores(spark, monkeypatch):
+    def placed(cores):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = in_fixed_order(spark.range(0, 20_000, 1, cores), 20_000)
+        return rows.select("id", F.monotonically_increasing_id()).toArrow()
+
+    assert placed(2) == placed(4)
+
+
 @pytest.mark.parametrize(("target", "probabilities"), [(None, [0.5, 0.5]), (0, [1.0, 0.0])])
 def test_every_row_is_scored_when_there_is_little_to_learn(spark, tmp_path, target, probabilities):
     rows = spark.range(3).select(
