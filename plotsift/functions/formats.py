@@ -1,13 +1,10 @@
-"""Turns the text formats that shapes are delivered in into well-known binary."""
+"""Between well-known binary and the text formats that shapes are delivered and exported in."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_GEOJSON_TYPES = "^(Multi)?(Point|LineString|Polygon)$"
-_POSITION = r"\[([^\[\],]+),([^\[\],]+)[^\[\]]*\]"
-
 
 def text_to_wkb(text: Column) -> Column:
     """Read unpadded GeoJSON, hexadecimal WKB or WKT with an optional ``SRID=n;``. Null if it is none."""
@@ -23,19 +20,14 @@ def wkt_to_wkb(text: Column) -> Column:
 
 
 def geojson_to_wkb(text: Column) -> Column:
-    kind = F.get_json_object(text, "$.type")
-    complete = text.endswith("}") & kind.rlike(_GEOJSON_TYPES)
-    return F.when(complete, _nested_positions_to_wkb(kind, F.get_json_object(text, "$.coordinates")))
+    return F.call_function("geo_json_to_wkb", text)
 
 
-def coordinates_to_wkb(coordinates: Column) -> Column:
-    """A multipolygon from nested arrays of polygons, rings, vertices, x and y."""
-    return _nested_positions_to_wkb(F.lit("MultiPolygon"), F.to_json(coordinates))
+def wkb_to_geojson(wkb: Column) -> Column:
+    """A GeoJSON geometry with unchanged coordinates. Outer rings run counter-clockwise and holes clockwise."""
+    return F.call_function("geo_json", wkb)
 
 
-def _nested_positions_to_wkb(kind: Column, positions: Column) -> Column:
-    """Compact JSON arrays nest like WKT, so only the punctuation has to change."""
-    pairs = F.regexp_replace(F.regexp_replace(positions, _POSITION, "$1 $2"), r"\[\]", "EMPTY")
-    body = F.translate(pairs, "[]", "()")
-    bare_point = (kind == "Point") & (body != "EMPTY")
-    return wkt_to_wkb(F.concat(kind, F.lit(" "), F.when(bare_point, F.format_string("(%s)", body)).otherwise(body)))
+def coordinates_to_wkb(coordinates: Column) -> Column:
+    """A multipolygon from nested arrays of polygons, rings, vertices, x and y."""
+    return geojson_to_wkb(F.to_json(F.struct(F.lit("MultiPolygon").alias("type"), coordinates.alias("coordinates"))))

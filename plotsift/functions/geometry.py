@@ -24,6 +24,9 @@ SHAPE_TYPE = "struct<wkb:binary,dimension:int,area:double,xmin:double,ymin:doubl
 ROUNDING = 1e-8
 AREA_ROUNDING = 1e-6
 
+# The simple-feature types in the order of their WKB codes, from 1.
+_TYPES = ["Point", "LineString", "Polygon", "MultiPoint", "MultiLineString", "MultiPolygon", "GeometryCollection"]
+
 
 def _field(shape: Shape, name: str) -> Column:
     return F.expr(f"{shape}.{name}") if isinstance(shape, str) else shape[name]
@@ -66,7 +69,8 @@ def box(xmin: Column, ymin: Column, xmax: Column, ymax: Column) -> Column:
 
 
 def geometry_type(shape: Shape) -> Column:
-    return F.call_function("geo_type", wkb(shape))
+    """Read from the header, without decoding: a shape's WKB is always big-endian and plain."""
+    return F.try_element_at(F.lit(_TYPES), F.hex(F.substring(wkb(shape), 5, 1)).cast("int"))
 
 
 def is_valid(shape: Shape) -> Column:
@@ -88,6 +92,11 @@ def point_set_key(shape: Shape) -> Column:
     return F.unhex(F.substring(F.sha2(F.call_function("geo_canonical", wkb(shape)), 256), 1, 32))
 
 
+def copy_key(shape: Shape = "geometry") -> Column:
+    """A 128-bit digest that is equal for shapes with the same bytes. Much cheaper than :func:`point_set_key`."""
+    return F.unhex(F.substring(F.sha2(wkb(shape), 256), 1, 32))
+
+
 def multi(shape: Shape) -> Column:
     """A point, line or polygon in its multi form. Other shapes stay as they are."""
     return F.call_function("geo_multi", wkb(shape))
@@ -108,6 +117,21 @@ def make_valid(shape: Shape) -> Column:
     return F.call_function("geo_make_valid", wkb(shape))
 
 
+def valid_multi(shape: Shape) -> Column:
+    """:func:`make_valid` and then :func:`multi`, with one decode."""
+    return F.call_function("geo_valid_multi", wkb(shape))
+
+
+def end_points(line: Shape) -> Column:
+    """A line string's first and last point, as an array of two shapes."""
+    return F.call_function("geo_ends", wkb(line))
+
+
+def along(line: Shape, point: Shape) -> Column:
+    """How far from its start a line first comes nearest to a point."""
+    return F.call_function("geo_along", wkb(line), wkb(point))
+
+
 def simplify(shape: Shape, tolerance: float) -> Column:
     """Fewer of the original vertices, with the same polygons and holes, all within the tolerance."""
     return F.call_function("geo_simplify", wkb(shape), F.lit(float(tolerance)))
@@ -141,6 +165,11 @@ def distance(a: Shape, b: Shape) -> Column:
     return F.call_function("geo_distance", wkb(a), wkb(b))
 
 
+def deviation(a: Shape, b: Shape) -> Column:
+    """How far any corner or edge midpoint of either shape lies from the other's outline."""
+    return F.call_function("geo_deviation", wkb(a), wkb(b))
+
+
 def intersection(a: Shape, b: Shape) -> Column:
     """The shared points: areas, but also the lines and points where the shapes only touch."""
     return F.call_function("geo_intersection", wkb(a), wkb(b))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from os.path import commonprefix
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -53,4 +54,5 @@ def fixed_char(code: Column | str, width: int = CODE_WIDTH) -> Column:
 
 def is_residential(code: Column | str = "hoofdcode", codes: Sequence[str] = RESIDENTIAL_CODES) -> Column:
     """Whether a zoning code is among ``codes``, ignoring trailing spaces. Null for a null code."""
-    return F.rtrim(code).isin(*codes)
+    # The second test implies the first, but only the first can be pushed into a Parquet scan.
+    return F.startswith(code, F.lit(commonprefix(list(codes)))) & F.rtrim(code).isin(*codes)

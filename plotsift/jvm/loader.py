@@ -22,7 +22,7 @@ def install(spark: SparkSession) -> None:
         # A stream's micro-batches run in clones of the session, which already have the functions.
         if "geo_union_agg" not in session.sessionState().functionRegistry().listFunction().mkString(" "):
             if not build.is_current():
-                build.build()
+                raise RuntimeError(f"{build.JAR} is missing or out of date; run python -m plotsift.jvm.build.")
             spark.sql(f"ADD JAR '{build.JAR.as_uri()}'")
             functions = session.sharedState().jarClassLoader().loadClass("plotsift.GeometryFunctions")
             functions.newInstance().register(session)

@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.operators import graph_tasks
+from plotsift.operators.rows import union_all
 from plotsift.workspace import checkpoint, snapshot
 
 # Send the task code along with the job, so that executors need not have this package installed.
@@ -21,6 +22,7 @@ cloudpickle.register_pickle_by_value(graph_tasks)
 BLOCK_SIZE = 4096.0
 MAX_TASK_LINKS = 1_000_000
 MAX_BROADCAST_BLOCKS = 1_000_000
+_PASSES_BETWEEN_MERGES = 8
 
 
 def block_of(shape: str = "geometry", size: float = BLOCK_SIZE) -> Column:
@@ -64,23 +66,46 @@ def connected_components(links: DataFrame, max_task_links: int = MAX_TASK_LINKS)
     return labels
 
 
-def fewest_steps(links: DataFrame, starts: DataFrame) -> DataFrame:
-    """For each reachable ``node``: the fewest ``steps`` from a start, and the smallest ``source`` that near.
+def fewest_steps(links: DataFrame, starts: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    """:func:`shortest_paths` with every link as one of the ``steps``."""
+    paths = shortest_paths(links.withColumn("length", F.lit(1.0)), starts, max_task_links)
+    return paths.selectExpr("node", "bigint(distance) AS steps", "source")
 
-    ``links`` lead from ``a`` in ``block`` to ``b`` in ``b_block``. ``starts`` has ``block``, ``node`` and a
-    numeric ``source``, one row per node. A pass only visits blocks into which a better label has crossed.
+
+def shortest_paths(links: DataFrame, starts: DataFrame, max_task_links: int = MAX_TASK_LINKS) -> DataFrame:
+    """For each reachable ``node``: the least ``distance`` from a start, and the smallest ``source`` that near.
+
+    ``links`` of some ``length`` lead from ``a`` in ``block`` to ``b`` in ``b_block``. ``starts`` has ``block``,
+    ``node`` and a numeric ``source``. A block with more than ``max_task_links`` links is split. A pass only
+    shuffles the blocks into which a label has crossed, and only writes the labels that improved.
     """
-    links = checkpoint(links)
-    labels = snapshot(starts.selectExpr("block", "node", "0L AS steps", "bigint(source)", "true AS fresh"))
-    while labels.count:
-        active = labels.rows.where("fresh").select("block").distinct()
-        if labels.count <= MAX_BROADCAST_BLOCKS:
-            active = F.broadcast(active)
+    measured = snapshot(links.select("block", "a", "b", "b_block", "length"))
+    links = measured.rows
+    if measured.count > max_task_links:
+        parts = links.groupBy("block").agg(F.ceil(F.count("*") / max_task_links).alias("parts"))
+        crowded = snapshot(parts.where("parts > 1")).lookup
+
+        def split(rows: DataFrame, block: str, node: str) -> DataFrame:
+            part = F.expr(f"if(parts IS NULL, {block}, xxhash64({block}, pmod(xxhash64({node}), parts)))")
+            return rows.join(crowded.toDF(block, "parts"), block, "left").withColumn(block, part).drop("parts")
+
+        links, starts = checkpoint(split(split(links, "block", "a"), "b_block", "b")), split(starts, "block", "node")
+
+    def best(labels: list[DataFrame]) -> DataFrame:
+        by_node = union_all(labels).groupBy("block", "node", "fresh")
+        return by_node.agg(F.expr("min(struct(distance, source)) AS best")).select("block", "node", "best.*", "fresh")
+
+    latest = snapshot(starts.selectExpr("block", "node", "0D AS distance", "bigint(source)", "true AS fresh"))
+    label_schema, settled = latest.rows.schema.toNullable(), [latest.rows.limit(0)]
+    while latest.count:
+        frontier = latest.rows.where("fresh")
+        active = frontier.select("block")
+        active = F.broadcast(active) if latest.count <= MAX_BROADCAST_BLOCKS else active.distinct()
         block_links = links.join(active, "block", "left_semi").groupBy("block")
-        block_labels = labels.rows.join(active, "block", "left_semi").groupBy("block")
-        label_schema = labels.rows.schema.toNullable()
-        offers = block_links.cogroup(block_labels).applyInArrow(graph_tasks.relax_block, label_schema)
-        candidates = labels.rows.withColumn("fresh", F.lit(False)).unionByName(offers)
-        best = candidates.groupBy("block", "node").agg(F.expr("min(struct(steps, source, fresh)) AS best"))
-        labels = snapshot(best.select("block", "node", "best.*"), count_if="fresh")
-    return labels.rows.select("node", "steps", "source")
+        block_labels = union_all([frontier, *settled]).join(active, "block", "left_semi").groupBy("block")
+        improved = block_links.cogroup(block_labels).applyInArrow(graph_tasks.relax_block, label_schema)
+        latest = snapshot(improved, count_if="fresh")
+        settled.append(latest.rows.where("NOT fresh"))
+        if len(settled) > _PASSES_BETWEEN_MERGES:
+            settled = [checkpoint(best(settled))]
+    return best(settled).select("node", "distance", "source")

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import heapq
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -35,37 +37,41 @@ def _roots(links: pa.Table) -> pa.RecordBatch:
 
 
 def relax_block(links: pa.Table, labels: pa.Table) -> pa.Table:
-    """Spread a block's labels along its outgoing links until none improves, and return the improved ones.
+    """Spread a block's ``fresh`` labels along its outgoing links, by Dijkstra's method, and return what improved.
 
-    A label for a node of another block is ``fresh``: that block has yet to spread it.
+    A label for a node of another block is ``fresh`` again: that block has yet to spread it.
     """
-    if not links.num_rows or not labels.num_rows:
-        return labels.slice(0, 0)
     nodes, (a, b, labelled) = _number(links["a"], links["b"], labels["node"])
-    sources, source_rank = np.unique(labels["source"].to_numpy(), return_inverse=True)
+    order = np.argsort(a)
+    first_link = np.searchsorted(a[order], np.arange(len(nodes) + 1)).tolist()
+    ends, lengths = b[order].tolist(), links["length"].to_numpy()[order].tolist()
 
-    # One number orders labels by steps first and by source second.
-    known = np.full(len(nodes), np.iinfo(np.int64).max)
-    known[labelled] = labels["steps"].to_numpy() * len(sources) + source_rank
-    best = known.copy()
-    changed = np.isin(np.arange(len(nodes)), labelled)
-    while changed.any():
-        before, active = best.copy(), changed[a]
-        np.minimum.at(best, b[active], before[a[active]] + len(sources))
-        changed = best < before
+    best, improved, queue = [(math.inf, 0)] * len(nodes), [], []
+    given = (labels[name].to_pylist() for name in ("distance", "source", "fresh"))
+    for node, distance, source, fresh in zip(labelled.tolist(), *given):
+        if fresh:
+            heapq.heappush(queue, (distance, source, node))
+        else:
+            best[node] = min(best[node], (distance, source))
+    while queue:
+        distance, source, node = heapq.heappop(queue)
+        if (distance, source) < best[node]:
+            best[node] = distance, source
+            improved.append(node)
+            for link in range(first_link[node], first_link[node + 1]):
+                if (distance + lengths[link], source) < best[ends[link]]:
+                    heapq.heappush(queue, (distance + lengths[link], source, ends[link]))
 
-    block = np.zeros(len(nodes), np.int64)
+    own_block = labels["block"][0].as_py()
+    block = np.full(len(nodes), own_block)
     block[b] = links["b_block"].to_numpy()
-    improved = np.flatnonzero(best < known)
-    steps, rank = np.divmod(best[improved], len(sources))
-    fresh = block[improved] != labels["block"][0].as_py()
     return pa.table(
         {
             "block": block[improved],
-            "node": nodes.take(improved),
-            "steps": steps,
-            "source": sources[rank],
-            "fresh": fresh,
+            "node": nodes.take(np.array(improved, np.int64)),
+            "distance": np.array([best[node][0] for node in improved], np.float64),
+            "source": np.array([best[node][1] for node in improved], np.int64),
+            "fresh": block[improved] != own_block,
         }
     )
 

@@ -6,6 +6,9 @@ the levels below, it is present only in cells that it comes near, and only as a
 that cell, with the original edges. Two shapes meet on the top level of the smaller one. So a zone that
 covers a province is spread over many tasks, and each parcel in it is compared with a few vertices.
 
+A *vast* shape, whose top level is ``VAST_LEVEL`` or more, gets views only where the layer that it is joined
+to has shapes. Its cost follows the data, however large it is.
+
 Shapes may share several cells. A pair counts only in the cell that holds the lower left corner of their
 common box, which needs no second shuffle and keeps rows that are true repeats (Dittrich and Seeger, ICDE
 2000; as bit flags after Tsitsigkos et al., ICDE 2021).
@@ -14,6 +17,7 @@ common box, which needs no second shuffle and keeps rows that are true repeats (
 from __future__ import annotations
 
 import math
+import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
@@ -28,6 +32,7 @@ CELL_SIZE = 128.0
 # For joins in which both sides are zones or zoning, which are several times as wide.
 COARSE_CELL_SIZE = 512.0
 GROWTH = 8
+VAST_LEVEL = 3
 
 # A pair counts in a cell if each of these holds for at least one of its two shapes.
 FIRST_COLUMN, FIRST_ROW, TOP_LEVEL = 1, 2, 4
@@ -40,16 +45,34 @@ _MAX_REPEATED_BYTES = 1 << 31
 
 _INDEX_BITS = 29
 _PARKING_LEVEL = 31
+_LEVEL = f"shiftrightunsigned(_cell, {2 * _INDEX_BITS})"
+_IS_VAST = f"({_LEVEL} >= {VAST_LEVEL} AND _xmin IS NOT NULL)"
+_MAX_BOXES = 512
+VAST_SHEET = -1
 _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,level:int,cells:bigint>>"
 
 
+@dataclass(frozen=True)
+class Census:
+    """A summary of a layer's cells whose size is bounded.
+
+    ``boxes`` (level, xmin, xmax, ymin, ymax) hold all shapes with that top level. The more land the layer covers,
+    the larger they are.
+    """
+
+    boxes: tuple[tuple[float, ...], ...] = ()
+    fullest_cell: int = 0
+    has_vast: bool = False
+
+
 @dataclass(frozen=True)
 class GridLayer:
     """A layer with one row per shape and cell.
 
     Beside the layer's attributes, a row has ``_cell`` (the join key), ``_flags``, ``_wkb`` (the shape or its
     view), the whole shape's measures as ``_area`` and so on, and ``_cells``: how many rows the shape has,
-    unless the layer was ``spread``. ``bytes`` bounds the size of the rows once they have been measured.
+    unless the layer was ``spread``. Until they are :meth:`stored` the rows can be made anew from their
+    ``source``; from then on they have a ``census``, and ``bytes`` bounds their size.
     """
 
     rows: DataFrame
@@ -57,7 +80,9 @@ class GridLayer:
     cell_size: float
     reach: float
     spread: bool
+    source: DataFrame | None = None
     bytes: float = math.inf
+    census: Census | None = None
 
     @property
     def is_small(self) -> bool:
@@ -65,26 +90,69 @@ class GridLayer:
 
     def select(self, *attributes: str) -> GridLayer:
         dropped = [name for name in self.attributes if name not in attributes]
-        return replace(self, rows=self.rows.drop(*dropped), attributes=attributes)
+        return replace(self, rows=self.rows.drop(*dropped), attributes=attributes, source=None)
 
     def prefixed(self, prefix: str) -> GridLayer:
         """The same cells with renamed attributes, to join a layer to itself."""
         names = {name: prefix + name for name in self.attributes}
-        return replace(self, rows=self.rows.withColumnsRenamed(names), attributes=tuple(names.values()))
+        return replace(self, rows=self.rows.withColumnsRenamed(names), attributes=tuple(names.values()), source=None)
+
+    def with_rows(self, rows: DataFrame) -> GridLayer:
+        return replace(self, rows=rows, source=None, bytes=math.inf, census=None)
 
     def near(self, other: GridLayer) -> GridLayer:
-        """Drop the cells that ``other`` does not use, if it is small enough to tell without a shuffle."""
-        if not other.is_small:
+        """Drop the cells that ``other`` cannot use, if it is small enough to tell without a shuffle."""
+        if not other.is_small or other.census.has_vast:
             return self
-        return replace(self, rows=self.rows.join(F.broadcast(other.rows.select("_cell")), "_cell", "left_semi"))
+        used = other.rows.selectExpr("_cell AS _used").union(self.rows.sparkSession.range(VAST_SHEET, VAST_SHEET + 1))
+        wanted = F.expr(f"if({_IS_VAST}, {VAST_SHEET}, _cell) = _used")
+        return self.with_rows(self.rows.join(F.broadcast(used), wanted, "left_semi"))
 
     def stored(self) -> GridLayer:
         """Compute the cells once for several joins, and measure them.
 
         If they prove small they are broadcast, and the other side of those joins is not shuffled at all.
         """
+        if self.census:
+            return self
         kept = workspace.snapshot(self.rows)
-        return replace(self, rows=kept.rows, bytes=kept.bytes)
+        measured = replace(self.with_rows(kept.rows), bytes=kept.bytes)
+        return replace(measured, census=measured.take_census() if kept.count else Census())
+
+    def take_census(self) -> Census:
+        """Sum the cells up per square of land, in squares so large that few of them are in use."""
+        if self.census:
+            return self.census
+        sides = {f"_{axis}{end}": end for axis in "xy" for end in ("min", "max")}
+        cells = (self.rows.coalesce(1) if self.is_small else self.rows).groupBy("_cell").agg(
+            F.expr("count(*) AS shapes"),
+            *(F.expr(f"{end}(if(_flags & {TOP_LEVEL} > 0, {side}, NULL)) AS {side}") for side, end in sides.items()),
+        )
+        totals = [f"max({_LEVEL})", *(f"{end}({side})" for side, end in sides.items()), "max(shapes)"]
+        for bits in range(5, _INDEX_BITS + 1, 3):
+            squares = cells.groupBy(F.expr(_square(bits))).agg(*map(F.expr, totals)).take(_MAX_BOXES + 1)
+            if len(squares) <= _MAX_BOXES:
+                break
+        boxes = sorted(
+            (level, xmin - self.reach, xmax + self.reach, ymin - self.reach, ymax + self.reach)
+            for _, level, xmin, xmax, ymin, ymax, _ in squares
+            if xmin is not None
+        )
+        fullest = max((square[-1] for square in squares), default=0)
+        return Census(tuple(boxes), fullest, any(box[0] >= VAST_LEVEL for box in boxes))
+
+    def following(self, other: Census, park_by: Sequence[str] = ()) -> GridLayer:
+        """These cells, with views of the vast shapes wherever the other layer has shapes."""
+        if self.source is not None:
+            return on_grid(self.source, self.cell_size, self.reach, self.spread, park_by, other)
+        layer = self.stored()
+        if not layer.census.has_vast:
+            return layer
+        vast = layer.rows.where(f"{_IS_VAST} AND _flags = {ALL_FLAGS}")
+        shapes = vast.selectExpr(*(f"`{name}`" for name in self.attributes), f"{shape_of_cell()} AS geometry")
+        views = on_grid(shapes, self.cell_size, self.reach, spread=True, other=other).rows
+        rows = layer.rows.where(f"NOT {_IS_VAST}").select(*(f"`{name}`" for name in views.columns)).union(views)
+        return replace(layer.with_rows(rows), spread=True).stored()
 
 
 def on_grid(
@@ -93,18 +161,21 @@ def on_grid(
     reach: float = 0.0,
     spread: bool = False,
     park_by: Sequence[str] = (),
+    other: Census = Census(),
 ) -> GridLayer:
     """Put each shape in the cells within ``reach`` of it.
 
     Null and empty shapes get no cell, unless ``park_by`` names columns by which to scatter them over a
-    level of their own, where they meet nothing.
+    level of their own, where they meet nothing. Vast shapes get views only in the boxes of ``other``.
     """
     attributes = tuple(name for name in layer.columns if name != "geometry")
     kept = [*(f"`{name}`" for name in attributes), *(f"_{name}" for name in MEASURES)]
     size, pad = f"{float(cell_size)!r}D", f"{float(reach)!r}D"
 
     widths = f"(greatest(geometry.xmax - geometry.xmin, geometry.ymax - geometry.ymin) + 2 * {pad}) / {size}"
-    shapes = with_shares(layer, cell_size, spread).selectExpr(
+    occupied = b"".join(struct.pack(">5d", *box) for box in other.boxes)
+    most_cells = sum((x1 - x0) * (y1 - y0) / cell_size**2 for level, x0, x1, y0, y1 in other.boxes if not level)
+    shapes = with_shares(layer, cell_size, spread, most_cells).selectExpr(
         *(f"`{name}`" for name in attributes),
         "_share",
         *(f"geometry.{name} AS _{name}" for name in ("wkb", *MEASURES)),
@@ -113,7 +184,8 @@ def on_grid(
         *(f"floor((geometry.{axis}max + {pad}) / {size}) AS _{axis}1" for axis in "xy"),
     )
     small = "array(struct(_x0, _x1, _y0, _y1, _wkb, 0, (_x1 - _x0 + 1) * (_y1 - _y0 + 1)))"
-    large = f"geo_join_patches(_wkb, _share, {size}, {GROWTH}, _top, {pad})"
+    boxes = f"if(_top < {VAST_LEVEL}, NULL, X'{occupied.hex()}')"
+    large = f"geo_join_patches(_wkb, _share, {size}, {GROWTH}, _top, {pad}, {boxes})"
     spot = f"hash({', '.join(park_by)})"
     parked = f"array(struct({spot}, {spot}, 0, 0, _wkb, {_PARKING_LEVEL}, 1))" if park_by else "NULL"
     patches = shapes.selectExpr(
@@ -133,7 +205,7 @@ def on_grid(
             + if(_y = floor((_ymin - {pad}) / {level_size}), {FIRST_ROW}, 0)
             + if(_level < _top, 0, {TOP_LEVEL}) AS _flags""",
     )
-    return GridLayer(rows, attributes, cell_size, reach, spread)
+    return GridLayer(rows, attributes, cell_size, reach, spread, layer)
 
 
 def wide(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0) -> GridLayer:
@@ -146,26 +218,37 @@ def coarse(layer: DataFrame) -> GridLayer:
     return wide(layer, COARSE_CELL_SIZE)
 
 
+def shape_of_cell(side: str = "") -> str:
+    """SQL for the shape in a grid layer's row. ``side`` is the row's alias with its dot."""
+    return "named_struct(" + ", ".join(f"'{name}', {side}_{name}" for name in ("wkb", *MEASURES)) + ")"
+
+
 def sheet_of_cell() -> Column:
-    """On a grid layer's rows: a number for the square of 256 by 256 cells that the row's cell lies in."""
-    return F.expr(f"_cell & {~(255 << _INDEX_BITS | 255)}L AS sheet")
+    """On a grid layer's rows: a number for the square of 256 by 256 cells, or ``VAST_SHEET`` for a vast shape."""
+    return F.expr(f"if({_IS_VAST}, {VAST_SHEET}, {_square(8)}) AS sheet")
+
+
+def _square(bits: int) -> str:
+    low = (1 << bits) - 1
+    return f"_cell & {~(low << _INDEX_BITS | low)}L"
 
 
-def with_shares(layer: DataFrame, cell_size: float, spread: bool) -> DataFrame:
+def with_shares(layer: DataFrame, cell_size: float, spread: bool, most_cells: float = math.inf) -> DataFrame:
     """Add ``_share``, which tells a task which part of a shape's cells to work out: 1 for all of them.
 
     With ``spread``, a shape with a vast extent or a long outline is repeated as 2, 4, 8 ... shares, and
-    all rows are dealt out over the cluster.
+    all rows are dealt out over the cluster. No shape has more than about ``most_cells`` to work out.
     """
     if not spread:
         return layer.selectExpr("*", "1L AS _share")
     width, height = (f"(geometry.{axis}max - geometry.{axis}min) / {float(cell_size)!r}D" for axis in "xy")
     size = "length(geometry.wkb)"
     for_outline = f"least({size} / {_SHARE_BYTES}, greatest({width}, {height}))"
-    wanted = f"greatest({width} * {height} / {_SHARE_CELLS}, {for_outline})"
+    for_extent = f"least({width} * {height} / {_SHARE_CELLS}, double('{most_cells / _SHARE_CELLS:.0f}'))"
+    wanted = f"greatest({for_extent}, {for_outline})"
     shares = f"shiftleft(1L, int(log2(greatest(1, least({wanted}, {_MAX_REPEATED_BYTES} / {size})))))"
     dealt = layer.selectExpr("*", f"explode(sequence({shares}, 2 * {shares} - 1)) AS _share")
-    return dealt.repartition(layer.sparkSession.sparkContext.defaultParallelism)
+    return dealt.hint("rebalance")
 
 
 def expand_patches(patches: DataFrame) -> DataFrame:

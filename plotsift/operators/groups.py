@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
@@ -29,6 +29,46 @@ def distinct_shapes(keyed: DataFrame, *attributes: str) -> DataFrame:
     return keyed.select("shape_key", *attributes, "geometry").dropDuplicates(["shape_key"])
 
 
+def fold_copies(layer: DataFrame, **aggregates: Column) -> DataFrame:
+    """One row per shape as it is spelt, with its number of ``copies`` and further aggregates over them."""
+    named = (aggregate.alias(name) for name, aggregate in aggregates.items())
+    return layer.groupBy("geometry").agg(F.count("*").alias("copies"), *named)
+
+
+def outlines_of(layer: DataFrame) -> DataFrame:
+    """Each shape once, under the ``outline`` that :func:`with_outline` gives its rows."""
+    return with_outline(layer.select("geometry").distinct())
+
+
+def with_outline(layer: DataFrame) -> DataFrame:
+    return layer.withColumn("outline", geo.copy_key())
+
+
+def without_rounded_copies(keyed: DataFrame, labels: Sequence[str], stored: DataFrame) -> DataFrame:
+    """Of the computed shapes with equal ``labels`` that differ only by rounding, one; none if it is ``stored``.
+
+    The same land gets other last digits when it is cut out along other edges. Null labels are equal. The rows must
+    be distinct in labels and ``shape_key``, and are read twice.
+    """
+
+    def metre(axis: str, shift: float = 0.0) -> str:
+        return f"floor(geometry.{axis}min + 1 / pi() + {shift!r}D)"
+
+    rivals = keyed.select(*labels, "geometry", "shape_key").union(stored.selectExpr(*labels, "geometry", "X''"))
+    for axis in "xy":
+        reached = f"sequence({metre(axis, -geo.ROUNDING)}, {metre(axis, geo.ROUNDING)})"
+        rivals = rivals.withColumn(axis, F.explode(F.expr(reached)))
+    rivals = rivals.select(F.struct("*").alias("rival"))
+    same = [
+        *(f"rival.{axis} = {metre(axis)}" for axis in "xy"),
+        *(f"rival.{label} <=> {label}" for label in labels),
+        "rival.shape_key < shape_key",
+        *(f"abs(rival.geometry.{side} - geometry.{side}) <= {geo.ROUNDING!r}D" for side in geo.BOUNDS),
+    ]
+    alike = geo.deviation("geometry", "rival.geometry") <= geo.ROUNDING
+    return keyed.join(rivals.hint("merge"), F.expr(" AND ".join(same)) & alike, "left_anti")
+
+
 def with_self_pairs(shapes: DataFrame) -> DataFrame:
     """Each distinct shape as a pair with itself, which stands for the pairs among its copies."""
     return shapes.withColumn("other_shape_key", F.col("shape_key"))
@@ -61,7 +101,7 @@ def group_touching(
     if within:
         keyed = keyed.withColumn("shape_key", F.unhex(F.sha2(F.to_json(F.struct(*within, "shape_key")), 256)))
     keyed = checkpoint(keyed)
-    cells = grid(distinct_shapes(keyed, *within))
+    cells = grid(distinct_shapes(keyed, *within)).stored()
     linked = ["shape_key < other_shape_key", *(f"{name} <=> other_{name}" for name in within)]
     contacts = relate_join(cells, cells.prefixed("other_")).where(" AND ".join(linked))
     if not at_points:

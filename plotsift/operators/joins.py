@@ -2,6 +2,12 @@
 
 A *layer* is a DataFrame whose shape is in the column ``geometry``. The other column names of the two
 layers must differ. Either side may already be on the grid (see :mod:`plotsift.operators.grid`).
+
+One side is stored and measured before the join is planned: the right one, unless only the left is on the grid.
+That tells whether it can be broadcast, where vast shapes of the other side matter, and if any cell is crowded.
+
+Tests between input shapes are exact. A computed shape has rounded vertices, which can tilt an edge away from
+something that touched it, so for those a join takes a ``gap`` up to which shapes count as meeting.
 """
 
 from __future__ import annotations
@@ -12,13 +18,18 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
-from plotsift.operators.grid import ALL_FLAGS, CELL_SIZE, TOP_LEVEL, GridLayer, on_grid
+from plotsift.operators.grid import ALL_FLAGS, CELL_SIZE, TOP_LEVEL, GridLayer, on_grid, shape_of_cell
+from plotsift.workspace import snapshot, task_count
 
 Layer = DataFrame | GridLayer
 
 LEFT, RIGHT = "left_shape", "right_shape"
 
-_EXACT_TEST = "geo_intersects(l._wkb, r._wkb)"
+# With no more shapes than this in any cell of one side, pairs grow only in step with the other side's rows.
+CROWDED_CELL = 400
+_TILE_ROWS = 128
+_PAIRS_PER_TASK = 50_000
+_MAX_TASKS = 20_000
 
 
 def candidate_pairs(left: Layer, right: Layer, reach: float = 0.0) -> DataFrame:
@@ -29,17 +40,12 @@ def candidate_pairs(left: Layer, right: Layer, reach: float = 0.0) -> DataFrame:
     enough for any test or intersection between the two.
     """
     left, right = _on_same_grid(left, right, reach)
-    return _join_cells(left, right, "inner").selectExpr(
-        *(f"l.`{name}`" for name in left.attributes),
-        *(f"r.`{name}`" for name in right.attributes),
-        f"{_shape('l.')} AS {LEFT}",
-        f"{_shape('r.')} AS {RIGHT}",
-    )
+    return _as_pairs(_join_cells(left, right, "inner"), left, right)
 
 
-def spatial_join(left: Layer, right: Layer) -> DataFrame:
+def spatial_join(left: Layer, right: Layer, gap: float = 0.0) -> DataFrame:
     """The pairs that share at least one point, boundaries included."""
-    return candidate_pairs(left, right).where(geo.intersects(LEFT, RIGHT))
+    return candidate_pairs(left, right, gap).where(_meet(f"{LEFT}.wkb, {RIGHT}.wkb", gap))
 
 
 def overlay(left: Layer, right: Layer, above: float | None = None) -> DataFrame:
@@ -62,16 +68,26 @@ def overlay_pairs(left: Layer, right: Layer, above: float | None = None) -> Data
     return intersect_pairs(promising).where(f"geometry.area > {above}")
 
 
-def relate_join(left: Layer, right: Layer) -> DataFrame:
+def overlay_keeping_nulls(left: Layer, right: Layer) -> DataFrame:
+    """Like :func:`overlay`, but a left row with a null shape comes through once, with null right attributes."""
+    attributes = left.attributes if isinstance(left, GridLayer) else left.drop("geometry").columns
+    left, right = _on_same_grid(left, right, park_by=["_share", *attributes])
+    cells = _join_cells(left, right, "left").where("r._cell IS NOT NULL OR l._wkb IS NULL")
+    shared = intersect_pairs(_as_pairs(cells, left, right))
+    return shared.where("geometry IS NULL OR geometry.xmin IS NOT NULL").drop(LEFT, RIGHT)
+
+
+def relate_join(left: Layer, right: Layer, gap: float = 0.0) -> DataFrame:
     """The meeting pairs, with the flags ``interiors_meet``, ``share_edge``, ``left_inside`` and ``right_inside``."""
-    pairs = candidate_pairs(left, right).withColumn("_matrix", geo.once(geo.relate(LEFT, RIGHT)))
+    pairs = spatial_join(left, right, gap) if gap else candidate_pairs(left, right)
+    pairs = pairs.withColumn("_matrix", geo.once(geo.relate(LEFT, RIGHT)))
     flags = {
         "interiors_meet": F.expr("_matrix NOT LIKE 'F%'"),
         "share_edge": F.expr("_matrix LIKE '____1%'"),
         "left_inside": F.expr(f"_matrix LIKE '__F__F___' AND {_box_inside(LEFT, RIGHT)}"),
         "right_inside": F.expr(f"_matrix LIKE '______FF_' AND {_box_inside(RIGHT, LEFT)}"),
     }
-    return pairs.where("_matrix NOT LIKE 'FF_FF____'").withColumns(flags).drop("_matrix")
+    return (pairs if gap else pairs.where("_matrix NOT LIKE 'FF_FF____'")).withColumns(flags).drop("_matrix")
 
 
 def distance_join(left: Layer, right: Layer, reach: float) -> DataFrame:
@@ -80,40 +96,44 @@ def distance_join(left: Layer, right: Layer, reach: float) -> DataFrame:
     return pairs.where(F.col("distance") <= reach + geo.ROUNDING)
 
 
-def spatial_left_join(left: DataFrame, right: Layer, keys: Sequence[str]) -> DataFrame:
+def spatial_left_join(left: DataFrame, right: Layer, keys: Sequence[str], gap: float = 0.0) -> DataFrame:
     """Every left row with each row that it meets and the flags of :func:`relate_join`, or with nulls.
 
     ``keys`` identify a left row and are never null.
     """
-    matches = relate_join(left.select(*keys, "geometry"), right).drop(LEFT, RIGHT)
+    matches = relate_join(left.select(*keys, "geometry"), right, gap).drop(LEFT, RIGHT)
     return left.join(matches, list(keys), "left")
 
 
-def spatial_anti_join(left: Layer, right: Layer, keys: Sequence[str]) -> DataFrame:
+def spatial_anti_join(left: Layer, right: Layer, keys: Sequence[str], gap: float = 0.0) -> DataFrame:
     """The left rows that meet no right shape. ``keys`` identify a left row.
 
     Each cell of a shape stops looking at its first hit, and the shape stays if none of its cells had
     one. Both sides are read once.
     """
-    left, right = _on_same_grid(left, right, park_by=keys)
+    left, right = _on_same_grid(left, right, gap, park_by=keys)
+    test = _meet("l._wkb, r._wkb", gap)
     if left.spread:
-        return flag_matches(left, right.select(), keys, "_met").where("NOT _met").drop("_met")
-    free_cells = _join_cells(left, right.select(), "left_anti", _EXACT_TEST)
+        cells = _join_cells(left, right.select(), "left", test)
+        return _regroup(cells, left, keys, _free=F.count("r._cell") == 0).where("_free").drop("_free")
+    free_cells = _join_cells(left, right.select(), "left_anti", test)
     return _regroup(free_cells, left, keys, _free=F.expr("count(*) = max(l._cells)")).where("_free").drop("_free")
 
 
-def aggregate_matches(left: Layer, right: Layer, keys: Sequence[str], **aggregates: Column) -> DataFrame:
+def aggregate_matches(
+    left: Layer, right: Layer, keys: Sequence[str], gap: float = 0.0, **aggregates: Column
+) -> DataFrame:
     """Every left row with aggregates over the right rows that it meets. ``keys`` identify a left row.
 
     The aggregates must ignore nulls, which stand in for the right attributes where a cell has no match.
     """
-    left, right = _on_same_grid(left, right, park_by=keys)
-    return _regroup(_join_cells(left, right, "left", _EXACT_TEST), left, keys, **aggregates)
+    left, right = _on_same_grid(left, right, gap, park_by=keys)
+    return _regroup(_join_cells(left, right, "left", _meet("l._wkb, r._wkb", gap)), left, keys, **aggregates)
 
 
-def flag_matches(left: Layer, right: Layer, keys: Sequence[str], flag: str) -> DataFrame:
+def flag_matches(left: Layer, right: Layer, keys: Sequence[str], flag: str, gap: float = 0.0) -> DataFrame:
     """Every left row with a column ``flag`` that says whether it meets any right shape."""
-    return aggregate_matches(left, right, keys, **{flag: F.count("r._cell") > 0})
+    return aggregate_matches(left, right, keys, gap, **{flag: F.count("r._cell") > 0})
 
 
 def same_point_set() -> Column:
@@ -140,7 +160,7 @@ def _regroup(cells: DataFrame, left: GridLayer, keys: Sequence[str], **aggregate
         F.expr(f"any_value(if(l._flags & {TOP_LEVEL} > 0, l._wkb, NULL), true) AS _wkb"),
         *(aggregate.alias(name) for name, aggregate in aggregates.items()),
     )
-    geometry = F.expr(f"if(_area IS NULL, NULL, {_shape()}) AS geometry")
+    geometry = F.expr(f"if(_area IS NULL, NULL, {shape_of_cell()}) AS geometry")
     return shapes.select(*left.attributes, geometry, *aggregates)
 
 
@@ -155,18 +175,63 @@ def _on_same_grid(
         right = on_grid(right, cell_size, max(0.0, reach - left.reach))
     if left.cell_size != right.cell_size or min(left.reach, right.reach) > 0 or left.reach + right.reach < reach:
         raise ValueError("Both sides need the same cell size, and exactly one of them the whole reach.")
+
+    if not right.census and (left.census or len(ready) == 1 and ready[0] is left):
+        left, right = _facing(left, right)
+    else:
+        right, left = _facing(right, left, park_by)
     return left, right
 
 
+def _facing(measured: GridLayer, other: GridLayer, park_by: Sequence[str] = ()) -> tuple[GridLayer, GridLayer]:
+    """Store one side, and let the vast shapes of each side follow the other's shapes."""
+    measured = measured.stored()
+    other = other.following(measured.census, park_by)
+    return (measured.following(other.take_census()) if measured.census.has_vast else measured), other
+
+
 def _join_cells(left: GridLayer, right: GridLayer, how: str, exact_test: str = "true") -> DataFrame:
+    condition = _pair_condition(left.reach + right.reach, exact_test)
+    if any(side.census and side.census.fullest_cell > CROWDED_CELL for side in (left, right)):
+        return _join_tiles(left.stored().rows, right.stored().rows, how, condition)
     # Spark cannot estimate how large exploded shapes get, so only a measured side is broadcast.
-    # Otherwise a merge join: it spills, and adaptive execution splits the partitions of crowded cells.
+    # Otherwise a merge join: it spills, and adaptive execution splits the partitions with many rows.
     left_rows, right_rows = left.rows.alias("l"), right.rows.alias("r")
     if how == "inner" and left.is_small and left.bytes <= right.bytes:
         left_rows = F.broadcast(left_rows)
     else:
         right_rows = right_rows.hint("broadcast" if right.is_small else "merge")
-    return left_rows.join(right_rows, _pair_condition(left.reach + right.reach, exact_test), how)
+    return left_rows.join(right_rows, condition, how)
+
+
+def _join_tiles(left: DataFrame, right: DataFrame, how: str, condition: Column) -> DataFrame:
+    """Cut both sides of each crowded cell into runs of rows, and spread the pairs of runs over the tasks.
+
+    Except in an inner join a left row must see all its partners at once, so only that side is cut, but finer.
+    """
+    sides = left.selectExpr("_cell", "1L AS l", "0L AS r").union(right.selectExpr("_cell", "0L", "1L"))
+    counts = sides.groupBy("_cell").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
+    runs = (f"l / {_TILE_ROWS}", f"r / {_TILE_ROWS}") if how == "inner" else (f"l / {_TILE_ROWS // 8}", "1")
+    crowded = snapshot(
+        counts.where(f"greatest(l, r) > {CROWDED_CELL}").selectExpr(
+            "_cell", "double(l) * r AS _pairs", *(f"greatest(1, ceil({n})) AS _{s}_runs" for s, n in zip("lr", runs))
+        )
+    )
+    pairs = crowded.rows.agg(F.sum("_pairs")).first()[0]
+    tasks = max(task_count(left.sparkSession), min(int(pairs / _PAIRS_PER_TASK), _MAX_TASKS))
+
+    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
+        # The rows come from a checkpoint, so a task that is repeated numbers them in the same way.
+        numbered = rows.withColumn("_row", F.monotonically_increasing_id()).join(crowded.lookup, "_cell", "left")
+        tiles = numbered.selectExpr(
+            *(f"`{name}`" for name in rows.columns),
+            f"_row % coalesce(_{own}_runs, 1) AS _{own}_run",
+            f"explode(sequence(0, coalesce(_{other}_runs, 1) - 1)) AS _{other}_run",
+        )
+        return tiles.repartition(tasks, "_cell", "_l_run", "_r_run").alias(own)
+
+    same_tile = F.expr("l._l_run = r._l_run AND l._r_run = r._r_run")
+    return in_tiles(left, "l", "r").join(in_tiles(right, "r", "l").hint("merge"), condition & same_tile, how)
 
 
 def _pair_condition(reach: float, exact_test: str) -> Column:
@@ -178,8 +243,17 @@ def _pair_condition(reach: float, exact_test: str) -> Column:
     )
 
 
-def _shape(side: str = "") -> str:
-    return "named_struct(" + ", ".join(f"'{name}', {side}_{name}" for name in ("wkb", *geo.MEASURES)) + ")"
+def _meet(shapes: str, gap: float) -> str:
+    return f"geo_distance({shapes}) <= {float(gap)!r}D" if gap else f"geo_intersects({shapes})"
+
+
+def _as_pairs(cells: DataFrame, left: GridLayer, right: GridLayer) -> DataFrame:
+    return cells.selectExpr(
+        *(f"l.`{name}`" for name in left.attributes),
+        *(f"r.`{name}`" for name in right.attributes),
+        f"{shape_of_cell('l.')} AS {LEFT}",
+        f"{shape_of_cell('r.')} AS {RIGHT}",
+    )
 
 
 def _box_inside(inner: str, outer: str) -> str:

@@ -31,6 +31,13 @@ def usable_shapes(rows: DataFrame, wkb_column: str = "geometry") -> DataFrame:
     return read_shapes(rows, wkb_column).where("status = 'valid'").select(*attributes, "geometry")
 
 
+def usable_lines(rows: DataFrame, wkb_column: str = "geometry") -> DataFrame:
+    """The layer of the rows whose WKB is a valid, non-empty line string."""
+    attributes = [name for name in rows.columns if name != wkb_column]
+    lines = read_shapes(rows, wkb_column).where("geometry_type = 'LineString'")
+    return filter_valid(filter_non_empty(lines)).select(*attributes, "geometry")
+
+
 def usable_area() -> Column:
     """After :func:`read_shapes`: the column ``area``, null unless the shape is usable."""
     return F.when(F.col("status") == "valid", geo.area()).alias("area")
@@ -70,6 +77,13 @@ def promote_to_multi(layer: DataFrame) -> DataFrame:
     return with_geometry(layer, geo.multi("geometry"))
 
 
+def centroids(layer: DataFrame) -> DataFrame:
+    """Each shape's centre of area as a point."""
+    measured = layer.withColumn("_centre", geo.once(geo.measure("geometry")))
+    x, y = F.col("_centre.centroid_x"), F.col("_centre.centroid_y")
+    return with_geometry(measured, geo.box(x, y, x, y)).drop("_centre")
+
+
 def split_polygons(layer: DataFrame) -> DataFrame:
     """One row per polygon of each shape."""
     return layer.withColumn("geometry", F.explode(geo.polygons("geometry")))

@@ -1,43 +1,116 @@
-"""Exact nearest neighbours without a search limit."""
+"""Exact nearest neighbours without a search limit.
+
+One distance join answers for the shapes that have enough partners close by, which in settled country is nearly
+all. The others descend a pyramid of squares with the count and the bounds of the targets in each. On each level a
+shape keeps only the squares that can still hold one of its nearest, so one that lies far from a city is measured
+against the city's near edge alone.
+"""
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from plotsift.functions import geometry as geo
 from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.joins import distance_join
 from plotsift.operators.layers import filter_non_empty
-from plotsift.operators.rows import union_all
+from plotsift.operators.rows import first_match
 from plotsift.workspace import checkpoint, map_together, snapshot
 
 FIRST_REACH = 32.0
-REACH_GROWTH = 8
+
+_SMALLEST_SQUARE = 64.0
+_LEVEL_BITS = 3
 
 
 def nearest_join(left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, count: int) -> DataFrame:
     """For each left shape its ``count`` nearest right shapes: ``keys``, ``place``, ``right_id``, ``distance``.
 
-    A shape that finds enough partners within a reach has its answer. The others, few in settled country,
-    search again further out. Null and empty shapes are near nothing.
+    Ties go to the smaller id. Null and empty shapes are near nothing.
     """
-    left, right = filter_non_empty(left), filter_non_empty(right)
-    # Ties go to the smaller id, so only the first few copies of a shape can ever be chosen.
-    copy_no = F.row_number().over(Window.partitionBy("geometry.wkb").orderBy(right_id))
-    eligible = right.select(right_id, "geometry", copy_no.alias("_copy")).where(F.col("_copy") <= count).drop("_copy")
-    searching, targets = map_together(left.sparkSession, snapshot, [left.select(*keys, "geometry"), eligible])
-    wanted = min(count, targets.count)
     place = F.row_number().over(Window.partitionBy(*keys).orderBy("distance", right_id))
+    contenders = _contenders(left, right, keys, right_id, count, tie=0.0)
+    return contenders.select(*keys, place.alias("place"), right_id, "distance").where(F.col("place") <= count)
+
+
+def nearest_one(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, tie: float, within: float | None = None
+) -> DataFrame:
+    """For each left shape ``keys``, ``right_id`` and ``distance`` of the nearest right shape, if one is ``within``.
+
+    Shapes at most ``tie`` further away than the nearest count as equally near, and the smallest id wins.
+    """
+    if within is None:
+        contenders = _contenders(left, right, keys, right_id, 1, tie)
+    else:
+        pairs = _pairs_within(left.select(*keys, "geometry"), _eligible(right, right_id, 1), within)
+        contenders = _closest(pairs, keys, right_id, 1, tie)
+    return first_match(contenders.drop("needed"), keys, [right_id])
+
+
+def _contenders(
+    left: DataFrame, right: DataFrame, keys: Sequence[str], right_id: str, count: int, tie: float
+) -> DataFrame:
+    layers = [filter_non_empty(left).select(*keys, "geometry"), _eligible(right, right_id, count)]
+    searching, targets = map_together(left.sparkSession, snapshot, layers)
+    wanted = max(1, min(count, targets.count))
+    close = _closest(_pairs_within(targets.rows, searching.rows, FIRST_REACH), keys, right_id, wanted, tie)
+    settled = checkpoint(close.where(F.col("needed") <= FIRST_REACH))
+    remote = snapshot(searching.rows.join(settled, list(keys), "left_anti"))
+    if not remote.count or not targets.count:
+        return settled
+    pairs = remote_candidates(remote.rows, targets.rows, keys, wanted, tie)
+    measured = pairs.withColumn("distance", geo.distance("geometry", "target"))
+    return settled.unionByName(_closest(measured, keys, right_id, wanted, tie))
+
+
+def remote_candidates(
+    searching: DataFrame, targets: DataFrame, keys: Sequence[str], wanted: int, tie: float = 0.0
+) -> DataFrame:
+    """Each searching row with every ``target`` shape that may be among its ``wanted`` nearest. Needs that many."""
+    x0, x1, y0, y1 = targets.selectExpr(*(f"{end}(geometry.{a}min)" for a in "xy" for end in ("min", "max"))).first()
+    levels = max(1, math.ceil(int(max(x1 - x0, y1 - y0) / _SMALLEST_SQUARE).bit_length() / _LEVEL_BITS))
+    corner = {f"_{a}": F.floor((F.col(f"target.{a}min") - low) / _SMALLEST_SQUARE) for a, low in zip("xy", (x0, y0))}
+    placed = targets.withColumnRenamed("geometry", "target").withColumns(corner)
+
+    totals = [F.sum("_count").alias("_count"), *(F.expr(f"{side[1:]}(_{side}) AS _{side}") for side in geo.BOUNDS)]
+    members = placed.selectExpr("_x", "_y", "1L AS _count", *(f"target.{side} AS _{side}" for side in geo.BOUNDS))
+    pyramid = []
+    for _ in range(levels):
+        squares = members.groupBy(F.col("_x").alias("_own_x"), F.col("_y").alias("_own_y")).agg(*totals)
+        pyramid.append(snapshot(squares.withColumns({f"_{a}": F.shiftright(f"_own_{a}", _LEVEL_BITS) for a in "xy"})))
+        members = pyramid[-1].rows.drop("_own_x", "_own_y")
+
+    least = F.hypot(*(F.expr(f"greatest(0, _{a}min - _box.{a}max, _box.{a}min - _{a}max)") for a in "xy"))
+    most = F.hypot(*(F.expr(f"greatest(_{a}max - _box.{a}min, _box.{a}max - _{a}min)") for a in "xy"))
+    own = Window.partitionBy(*keys)
+    box = F.struct(*(f"geometry.{side}" for side in geo.BOUNDS)).alias("_box")
+    kept = searching.select(*keys, box, F.expr("0L AS _x"), F.expr("0L AS _y"))
+    for squares in reversed(pyramid):
+        inner = kept.join(squares.lookup, ["_x", "_y"]).withColumn("_sure", F.sum("_count").over(own.orderBy(most)))
+        bounded = inner.withColumn("_bound", F.min(F.when(F.col("_sure") >= wanted, most)).over(own))
+        hopeful = bounded.where(least <= F.col("_bound") + tie + geo.ROUNDING)
+        kept = hopeful.selectExpr(*keys, "_box", "_own_x AS _x", "_own_y AS _y")
+    return kept.drop("_box").join(searching, list(keys)).join(placed, ["_x", "_y"]).drop("_x", "_y")
+
+
+def _eligible(right: DataFrame, right_id: str, count: int) -> DataFrame:
+    """Ties go to the smaller id, so only the first few copies of a shape can ever be chosen."""
+    copy_no = F.row_number().over(Window.partitionBy("geometry.wkb").orderBy(right_id))
+    numbered = filter_non_empty(right).select(right_id, "geometry", copy_no.alias("_copy"))
+    return numbered.where(F.col("_copy") <= count).drop("_copy")
+
+
+def _pairs_within(many: DataFrame, few: DataFrame, reach: float) -> DataFrame:
+    return distance_join(many, on_grid(few, CELL_SIZE + 2 * reach, reach + geo.ROUNDING), reach)
+
 
-    answers, reach = [], FIRST_REACH
-    while True:
-        cells = on_grid(searching.rows, CELL_SIZE + 2 * reach, reach).stored()
-        near = distance_join(cells, targets.rows, reach).select(*keys, place.alias("place"), right_id, "distance")
-        best = near.where(F.col("place") <= count).withColumn("found", F.count("*").over(Window.partitionBy(*keys)))
-        answers.append(checkpoint(best.where(F.col("found") == wanted).drop("found")))
-        searching = snapshot(searching.rows.join(answers[-1].where("place = 1"), list(keys), "left_anti"))
-        if not searching.count or not wanted:
-            return union_all(answers)
-        reach *= REACH_GROWTH
+def _closest(pairs: DataFrame, keys: Sequence[str], right_id: str, wanted: int, tie: float) -> DataFrame:
+    """The pairs within the distance ``needed`` to find ``wanted`` partners and their ties. None if too few."""
+    own = Window.partitionBy(*keys).orderBy("distance").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    needed = (F.nth_value("distance", wanted).over(own) + tie).alias("needed")
+    return pairs.select(*keys, right_id, "distance", needed).where("distance <= needed")

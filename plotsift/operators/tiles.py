@@ -36,19 +36,43 @@ def cut_to_tiles(layer: DataFrame, size: float, spread: bool = False) -> DataFra
 
 def union_area(layer: DataFrame, keys: Sequence[str], spread: bool = False) -> DataFrame:
     """Per key: ``shape_count`` and ``covered_area``, in which overlaps count once. Shapes must have area."""
-    return _union_area(_from_origin(layer.select(*keys, "geometry")), keys, spread)
+    return _union_area(_from_origin(layer.selectExpr(*keys, "geometry", "1 AS _weight")), keys, spread)
 
 
-def cover(hosts: Layer, others: Layer, keys: Sequence[str], spread: bool = False) -> DataFrame:
+def cover(hosts: Layer, others: Layer, keys: Sequence[str], spread: bool = False, weight: str = "1") -> DataFrame:
     """How much of each host the other shapes cover: ``covered_area`` and ``shape_count`` per ``keys``.
 
     The keys identify a host and may add attributes of the others. Uncovered hosts give no row. Tiles start
     at the host's corner, so hosts smaller than a tile are never cut and their areas are not rounded.
+    ``weight`` is SQL for the number of shapes that one of the others stands for.
     """
-    clips = _from_corner(overlay_pairs(hosts, others, above=0), LEFT, keys)
+    clips = _from_corner(overlay_pairs(hosts, others, above=0), LEFT, [*keys, f"{weight} AS _weight"])
     return _union_area(clips, keys, spread)
 
 
+def amend(hosts: DataFrame, changes: DataFrame, keys: Sequence[str], size: float = TILE_SIZE) -> DataFrame:
+    """Each host with those of its changes that are ``added``, less the others. ``keys`` identify a host.
+
+    The changes are applied tile by tile, and only the tiles' outlines are merged.
+    """
+    # Tiles start well outside the host, so that a small one stays in one tile with what is added to it.
+    corners = _from_corner(hosts, "geometry", keys, margin=size / 8)
+    outlines = _tile_views(corners, size, spread=True).withColumn("added", F.lit(True))
+    moves = changes.select(*keys, "added", "geometry").join(corners.drop("geometry"), list(keys))
+    tiles = union_all([outlines, _tile_views(moves, size, spread=False)]).groupBy(*keys, *_TILE).agg(
+        geo.union_agg(F.expr("if(added, geometry, NULL)")).alias("geometry"),
+        geo.union_agg(F.expr("if(added, NULL, geometry)")).alias("removed"),
+        F.every("whole").alias("whole"),
+    )
+    amended = with_geometry(tiles, F.coalesce(geo.difference("geometry", "removed"), "geometry"))
+    parts = with_geometry(amended, _within_tile(F.col("geometry"), size))
+    for block in (["tile_x >> 3", "tile_y >> 3"], []):
+        merged = geo.union_agg("geometry").alias("geometry"), F.every("whole").alias("whole")
+        parts = parts.groupBy(*keys, *map(F.expr, block)).agg(*merged)
+    seamless = F.when(F.col("whole"), F.col("geometry")).otherwise(geo.simplify("geometry", geo.ROUNDING))
+    return with_geometry(parts, seamless).drop("whole")
+
+
 def uncovered_polygons(hosts: DataFrame, others: DataFrame, keys: Sequence[str], size: float = TILE_SIZE) -> DataFrame:
     """One row per polygon that remains of each host outside the other shapes. ``keys`` identify a host."""
     hosts, others = hosts.select(*keys, "geometry"), others.select("geometry").distinct()
@@ -76,7 +100,7 @@ def _union_area(layer: DataFrame, keys: Sequence[str], spread: bool) -> DataFram
     tiles = _tile_views(layer, TILE_SIZE, spread).groupBy(*keys, *_TILE).agg(
         geo.union_agg("geometry").alias("geometry"),
         F.every("whole").alias("whole"),
-        F.count_if("_first").alias("shapes"),
+        F.expr("sum(if(_first, _weight, 0)) AS shapes"),
     )
     area = geo.area(_within_tile(F.col("geometry"), TILE_SIZE))
     return tiles.groupBy(*keys).agg(F.sum("shapes").alias("shape_count"), F.sum(area).alias("covered_area"))
@@ -86,8 +110,8 @@ def _from_origin(layer: DataFrame) -> DataFrame:
     return layer.selectExpr("*", "0D AS _origin_x", "0D AS _origin_y")
 
 
-def _from_corner(layer: DataFrame, host: str, keys: Sequence[str]) -> DataFrame:
-    corner = (f"{host}.{axis}min - {_SEAM_OFFSET!r}D AS _origin_{axis}" for axis in "xy")
+def _from_corner(layer: DataFrame, host: str, keys: Sequence[str], margin: float = 0.0) -> DataFrame:
+    corner = (f"{host}.{axis}min - {margin + _SEAM_OFFSET!r}D AS _origin_{axis}" for axis in "xy")
     return layer.selectExpr(*keys, "geometry", *corner)
 
 

@@ -17,36 +17,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
-from plotsift.operators.grid import wide
-from plotsift.operators.joins import overlay, spatial_anti_join, spatial_join
+from plotsift.operators.grid import on_grid, wide
+from plotsift.operators.groups import without_rounded_copies
+from plotsift.operators.joins import overlay, spatial_join
 from plotsift.operators.layers import (
     distinct_features,
-    filter_non_empty,
-    filter_valid,
     filter_zoning_codes,
     flatten,
     promote_to_multi,
-    repair_layer,
     set_layer_srid,
+    with_geometry,
     with_shape_key,
 )
 from plotsift.operators.rows import join_lookup, stamp_audit, union_all
 from plotsift.plans.building_log import current_buildings
+from plotsift.plans.pieces import free_of
 from plotsift.plans.requests import resolve_callers
 from plotsift.plans.staging import admit_zones, clip_layers, stage
 from plotsift.rules import ANALYZE_MODE, MIN_AREA, OUTPUT_SRID, RESIDENTIAL_CODES, USER_PREFIX
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS
 from plotsift.sources.sinks import insert_if_absent
-from plotsift.sources.store import Table, TableStore
-from plotsift.workspace import checkpoint
+from plotsift.sources.store import Table, TableStore, Write
+from plotsift.workspace import checkpoint, map_together
 
 log = logging.getLogger(__name__)
 
 GROUNDS, ZONES = "building_grounds", "residential_zones"
 
-# A row is skipped if a stored row equals it in these columns, none being null.
-GROUND_KEY = ("capakey", "voorschriften", "shape_key")
+# A row is skipped if a stored row has its shape and equals it in these columns, none being null.
+GROUND_LABELS = ("capakey", "voorschriften")
 ZONE_KEY = ("naam", "hoofdcode", "shape_key")
 
 _SHAPE_AND_STAMP = {
@@ -81,26 +81,34 @@ SECOND_RUN = Run("user-2", datetime(2024, 2, 1), "second")
 def cut_pieces(
     parcels: DataFrame, zoning: DataFrame, codes: Sequence[str] = RESIDENTIAL_CODES, above: float | None = None
 ) -> DataFrame:
-    """Cut the valid parcel clips by the residential zoning clips, also by those of another project."""
-    return overlay(filter_valid(filter_non_empty(parcels)), wide(filter_zoning_codes(zoning, codes)), above)
+    """Cut the parcel clips by the residential zoning clips, also by those of another project.
+
+    Staging keeps only valid, non-empty clips, so they are not tested again.
+    """
+    return overlay(parcels, wide(filter_zoning_codes(zoning, codes)), above)
 
 
 def _in_stored_form(pieces: DataFrame) -> DataFrame:
-    return promote_to_multi(repair_layer(pieces))
+    return with_geometry(pieces, geo.valid_multi("geometry"))
 
 
 def find_building_grounds(
-    staging: TableStore, codes: Sequence[str] = RESIDENTIAL_CODES, min_area: float = MIN_AREA
+    staging: TableStore,
+    codes: Sequence[str] = RESIDENTIAL_CODES,
+    min_area: float = MIN_AREA,
+    known: DataFrame | None = None,
 ) -> DataFrame:
-    """The distinct pieces above ``min_area`` that no building meets, not even at their edge."""
+    """The distinct pieces above ``min_area`` that no building meets, not even at their edge, less ``known`` ones."""
     # Land under n zones is staged n times and would be cut n² times, so equal clips merge first.
-    parcels = staging.read("parcels").groupBy("capakey", "geometry").agg(F.min("id").alias("parcel_row"))
-    equal_zoning = staging.read("zoning").groupBy("hoofdcode", "voorschriften", "geometry")
-    zoning = equal_zoning.agg(F.min("id").alias("zoning_row"))
-    buildings = staging.read("buildings").select("geometry").distinct()
-    vacant = spatial_anti_join(cut_pieces(parcels, zoning, codes, min_area), buildings, ["parcel_row", "zoning_row"])
-    labels = ["capakey", "voorschriften"]
-    return _in_stored_form(distinct_features(vacant.select(*labels, "geometry"), labels))
+    parcels = staging.read("parcels").where(geo.area() > min_area)
+    parcels = parcels.groupBy("capakey", "geometry").agg(F.min("id").alias("parcel_row"))
+    zoning = staging.read("zoning").where(geo.area() > min_area)
+    zoning = zoning.groupBy("hoofdcode", "voorschriften", "geometry").agg(F.min("id").alias("zoning_row"))
+    buildings = on_grid(staging.read("buildings").select("geometry").distinct())
+    steps = [lambda: cut_pieces(parcels, zoning, codes, min_area), buildings.stored]
+    vacant = free_of(*map_together(staging.spark, lambda step: step(), steps), ["parcel_row", "zoning_row"])
+    found = checkpoint(distinct_features(vacant.select(*GROUND_LABELS, "geometry"), GROUND_LABELS))
+    return _in_stored_form(without_rounded_copies(found, GROUND_LABELS, found.limit(0) if known is None else known))
 
 
 def attach_project_name(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -116,18 +124,29 @@ def find_residential_zones(
 
 
 def store_building_grounds(staging: TableStore, results: TableStore, run: Run) -> None:
-    _store(results, GROUNDS, find_building_grounds(staging, run.codes, run.min_area), GROUND_KEY, run)
+    if batch_id := _batch_to_store(results, GROUNDS, run):
+        known = results.read(GROUNDS).dropna(subset=list(GROUND_LABELS))
+        grounds = find_building_grounds(staging, run.codes, run.min_area, known)
+        results.commit(batch_id, Write(GROUNDS, _stamped(grounds, run)))
 
 
 def store_residential_zones(staging: TableStore, zones: DataFrame, results: TableStore, run: Run) -> None:
-    _store(results, ZONES, find_residential_zones(staging, zones, run.codes), ZONE_KEY, run)
+    if batch_id := _batch_to_store(results, ZONES, run):
+        rows = find_residential_zones(staging, zones, run.codes)
+        insert_if_absent(results, batch_id, ZONES, _stamped(rows, run), ZONE_KEY)
 
 
-def _store(results: TableStore, table: str, rows: DataFrame, key: Sequence[str], run: Run) -> None:
+def _batch_to_store(results: TableStore, table: str, run: Run) -> str | None:
+    """The id under which a run stores a table, or None if it has done so before."""
     results.ensure_tables(RESULT_TABLES)
-    stamped = stamp_audit(set_layer_srid(rows, OUTPUT_SRID), run.user_id, run.created_at)
-    if not insert_if_absent(results, f"{run.run_id}/{table}", table, stamped, key):
+    if results.has_batch(batch_id := f"{run.run_id}/{table}"):
         log.info("Run %s has stored %s before; skipping it.", run.run_id, table)
+        return None
+    return batch_id
+
+
+def _stamped(rows: DataFrame, run: Run) -> DataFrame:
+    return stamp_audit(set_layer_srid(rows, OUTPUT_SRID), run.user_id, run.created_at)
 
 
 def run_analysis(staging: TableStore, zones: DataFrame, results: TableStore, run: Run) -> None:
@@ -159,12 +178,14 @@ def analyze(
     return outcome, user_id
 
 
+def with_target(rows: DataFrame, table: str) -> DataFrame:
+    """Add ``target``, the result table's name, and ``label``, the parcel key or project name."""
+    return rows.withColumns({"target": F.lit(table), "label": F.col("capakey" if table == GROUNDS else "naam")})
+
+
 def stored_results(results: TableStore) -> DataFrame:
-    """Both result tables as one. ``target`` names the table; ``label`` is the parcel key or project name."""
-    return union_all(
-        results.read(table).withColumns({"target": F.lit(table), "label": F.col(label)})
-        for table, label in ((GROUNDS, "capakey"), (ZONES, "naam"))
-    )
+    """Both result tables as one, told apart by :func:`with_target`."""
+    return union_all(with_target(results.read(table), table) for table in RESULT_TABLES)
 
 
 def freshly_staged(inputs: Inputs, layers: Sequence[str] = FEATURE_LAYERS) -> TableStore:
@@ -229,7 +250,7 @@ def analyze_after_building_changes(
     store_building_grounds(freshly_staged(today), results, after)
 
     grounds = results.read(GROUNDS)
-    built_on = spatial_join(grounds.select("shape_key", "geometry").distinct(), today.footprints())
+    built_on = spatial_join(grounds.select("shape_key", "geometry").distinct(), today.footprints(), geo.ROUNDING)
     stale = built_on.select("shape_key", F.lit(True).alias("stale")).distinct()
     flagged = join_lookup(grounds, stale, "shape_key").fillna(False, ["stale"])
     return flatten(flagged, "capakey", "voorschriften", "area", "xmin", "ymin", "created_by", "stale")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.operators.graph import block_of, connected_components
 from plotsift.operators.grid import wide
-from plotsift.operators.groups import keyed_by_shape
+from plotsift.operators.groups import fold_copies, keyed_by_shape, outlines_of, with_outline
 from plotsift.operators.joins import aggregate_matches, distance_join, overlay
 from plotsift.operators.layers import flatten
-from plotsift.operators.rows import union_all, with_group_totals
+from plotsift.operators.rows import join_lookup, union_all, with_group_totals
 from plotsift.operators.tiles import cover
 from plotsift.rules import SLIVER_AREA
 from plotsift.sources.inputs import Inputs
@@ -21,15 +21,13 @@ from plotsift.workspace import checkpoint
 def building_host_parcel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The parcel that holds most of each building, and how many parcels the building stands on."""
     inputs = Inputs(spark, data_dir)
-    stands = overlay(inputs.buildings(), inputs.parcels("capakey"), SLIVER_AREA)
-    # Copies of a parcel share equal areas with a building, so they fold before the building's window.
-    by_area = stands.groupBy("building_id", geo.area().alias("area")).agg(
-        F.count("*").alias("parcels"), F.min(F.struct("parcel_id", "capakey")).alias("parcel")
-    )
-    leading = F.col("area") >= F.max("area").over(Window.partitionBy("building_id")) - geo.AREA_ROUNDING
-    contenders = by_area.withColumn("contender", F.when(leading, F.struct("parcel.*", "area")))
-    hosts = contenders.groupBy("building_id").agg(F.sum("parcels").alias("parcels"), F.min("contender").alias("host"))
-    return inputs.buildings().join(hosts, "building_id", "left").selectExpr(
+    parcels = fold_copies(inputs.parcels("capakey"), parcel=F.min(F.struct("parcel_id", "capakey")))
+    shared = overlay(outlines_of(inputs.buildings()), parcels, SLIVER_AREA)
+    stands = flatten(shared, "outline", "copies", "parcel", "area")
+    leading = F.col("area") >= F.max("area").over(Window.partitionBy("outline")) - geo.AREA_ROUNDING
+    contenders = stands.withColumn("contender", F.when(leading, F.struct("parcel.*", "area")))
+    hosts = contenders.groupBy("outline").agg(F.sum("copies").alias("parcels"), F.min("contender").alias("host"))
+    return join_lookup(with_outline(inputs.buildings()), hosts, "outline").selectExpr(
         "building_id",
         "coalesce(parcels, 0) AS parcel_count",
         "host.parcel_id",

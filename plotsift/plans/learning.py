@@ -51,7 +51,7 @@ def predict_parcel_development(spark: SparkSession, data_dir: str, output_dir: s
     """
     inputs = Inputs(spark, data_dir)
     unbuilt = checkpoint(spatial_anti_join(inputs.parcels(), inputs.footprints(), ["parcel_id"]))
-    cells = on_grid(unbuilt)
+    cells = on_grid(unbuilt).stored()
 
     inserts = inputs.table("building_changes").where("change_kind = 'insert'")
     new = usable_shapes(inserts.select("shape").distinct(), "shape")

@@ -16,6 +16,7 @@ from plotsift.sources.database import read_jdbc
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.map_tiles import read_tiles, write_tiles
 from plotsift.sources.schemas import ALL_LAYERS, FEATURE_LAYERS, TABLES, conform
+from plotsift.sources.sheets import SHEET_COLUMNS, filed_by_sheet
 from plotsift.sources.store import Table, TableStore, Write
 from plotsift.workspace import map_together
 
@@ -47,21 +48,27 @@ def all_features(inputs: Inputs, layers: Sequence[str]) -> DataFrame:
 
 
 def _land(store: TableStore, layers: Mapping[str, DataFrame], rejected: str) -> None:
-    """Store checked layers in one pass each. Rejected rows go to the quarantine with their original bytes."""
-    store.ensure_tables({"quarantine": QUARANTINE})
+    """File checked layers by sheet, in one pass each. Rejected rows go to the quarantine with their own bytes."""
     columns = {
         "srid": F.when(F.col("geometry").isNotNull(), WORKING_SRID),
         "original": F.when(F.expr(rejected), F.col("original")),
     }
     routing = {"overwrite": True, "divert": ("quarantine", F.expr(rejected))}
-    writes = [Write(name, as_features(rows, name).withColumns(columns), **routing) for name, rows in layers.items()]
-    store.commit(None, *writes)
+    filed = {name: filed_by_sheet(as_features(rows, name).withColumns(columns)) for name, rows in layers.items()}
+    tables = {name: Table(dict(rows.dtypes), partition_by=SHEET_COLUMNS) for name, rows in filed.items()}
+    store.ensure_tables(tables | {"quarantine": QUARANTINE})
+    store.commit(None, *(Write(name, rows, **routing) for name, rows in filed.items()))
+
+
+def store_layers(inputs: Inputs, store: TableStore, layers: Sequence[str] = ALL_LAYERS) -> TableStore:
+    """Store the usable rows of some layers, decoded and filed by sheet. The store's root can then be their source."""
+    _land(store, {name: inputs.checked(name, repeats=True) for name in layers}, rejected="status != 'valid'")
+    return store
 
 
 def load_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Validate every shape, store usable and rejected rows apart, and list all rows with their status."""
-    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "layers")
-    _land(store, {name: inputs.checked(name, repeats=True) for name in ALL_LAYERS}, rejected="status != 'valid'")
+    store = store_layers(Inputs(spark, data_dir), TableStore.at(spark, output_dir, "layers"))
     columns = ["layer", "feature_id", "status", "geometry_type", "source_srid", "srid", *geo.BOUNDS]
     return union_all(flatten(store.read(name), *columns) for name in (*ALL_LAYERS, "quarantine"))
 
@@ -94,6 +101,13 @@ def repair_invalid(checked: DataFrame) -> DataFrame:
     return with_geometry(marked, F.when(F.col("repaired"), geo.make_valid("geometry")).otherwise(F.col("geometry")))
 
 
+def repaired_areas(checked: DataFrame) -> DataFrame:
+    """:func:`repair_invalid` without the lines that a repair leaves. A shape that has no area becomes null."""
+    shapes = repair_invalid(checked)
+    areas = with_geometry(shapes, F.when(F.col("repaired"), geo.polygonal("geometry")).otherwise(F.col("geometry")))
+    return areas.withColumn("geometry", F.expr(f"if({REPAIRABLE} AND geometry.area > 0, geometry, NULL)"))
+
+
 def repair_layers(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store all layers with invalid polygons repaired. Shapes beyond repair go to the quarantine."""
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "repaired-layers")

@@ -15,7 +15,7 @@ from plotsift.plans.pieces import PROJECT_PIECE_KEY, vacant_project_pieces
 from plotsift.plans.staging import admit_zones
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
-from plotsift.workspace import checkpoint
+from plotsift.workspace import checkpoint, task_count
 
 _PLOT = (*PROJECT_PIECE_KEY, "plot_no")
 
@@ -23,7 +23,7 @@ _PLOT = (*PROJECT_PIECE_KEY, "plot_no")
 def without_overlaps(grounds: DataFrame) -> DataFrame:
     """Give land that lies in several grounds of a project to the largest of them, so that it counts once."""
     grounds = checkpoint(distinct_features(grounds.select(*PROJECT_PIECE_KEY, "geometry"), ["project_id"]))
-    cells = on_grid(grounds.select("project_id", "shape_key", "geometry"))
+    cells = on_grid(grounds.select("project_id", "shape_key", "geometry")).stored()
     yields = f"project_id = other_project_id AND ({LEFT}.area, shape_key) < ({RIGHT}.area, other_shape_key)"
     overlaps = overlay_pairs(cells, cells.prefixed("other_"), above=0).where(yields)
     taken = overlaps.groupBy("project_id", "shape_key").agg(geo.union_agg("geometry").alias("taken"))
@@ -43,13 +43,14 @@ def _framed(plots: DataFrame) -> DataFrame:
 
 
 def _slots(framed: DataFrame, min_area: float, depth: float) -> DataFrame:
-    """One row per ``layout`` worth trying and per slot ``row_no``, ``lot_no`` in it."""
+    """One row per ``layout`` worth trying and per slot ``row_no``, ``lot_no`` in it. Tasks share a plot by rows."""
     row_counts = [f"greatest(1, {rounding}(across.length / {depth}))" for rounding in ("floor", "ceil")]
     sizes = [("1L", "1L"), *((n, f"greatest(1, ceil(geometry.area / {n} / {min_area}) - 1)") for n in row_counts)]
     layouts = ", ".join(f"struct({rows} AS row_count, {lots} AS per_row)" for rows, lots in sizes)
     return (
         framed.withColumn("layout", F.expr(f"explode(array_distinct(array({layouts})))"))
         .withColumn("row_no", F.expr("explode(sequence(1, layout.row_count))"))
+        .repartition(task_count(framed.sparkSession), *_PLOT, "layout", "row_no")
         .withColumn("lot_no", F.expr("explode(sequence(1, layout.per_row))"))
     )
 

@@ -8,7 +8,14 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.operators.graph import block_of, fewest_steps
 from plotsift.operators.grid import on_grid, wide
-from plotsift.operators.groups import distinct_shapes, keyed_by_shape, pairs_of_features
+from plotsift.operators.groups import (
+    distinct_shapes,
+    fold_copies,
+    keyed_by_shape,
+    outlines_of,
+    pairs_of_features,
+    with_outline,
+)
 from plotsift.operators.joins import (
     LEFT,
     aggregate_matches,
@@ -20,7 +27,7 @@ from plotsift.operators.joins import (
     spatial_left_join,
 )
 from plotsift.operators.layers import flatten, measure_area, with_shape_key
-from plotsift.operators.rows import union_all
+from plotsift.operators.rows import join_lookup, union_all
 from plotsift.operators.tiles import cover
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
@@ -62,7 +69,7 @@ def parcel_screening_reasons(spark: SparkSession, data_dir: str, min_area: float
     inputs = Inputs(spark, data_dir)
     clips = checkpoint(overlay(inputs.parcels(), wide(inputs.zones().select("geometry").distinct())).distinct())
     pieces = overlay(with_shape_key(clips), wide(inputs.residential_zoning()), above=0)
-    tested = flag_matches(pieces, inputs.footprints(), ["parcel_id", "shape_key", "zoning_id"], "built")
+    tested = flag_matches(pieces, inputs.footprints(), ["parcel_id", "shape_key", "zoning_id"], "built", geo.ROUNDING)
     findings = [
         every_parcel(inputs, "capakey").selectExpr("parcel_id", "capakey", "geometry IS NOT NULL AS usable"),
         clips.selectExpr("parcel_id", "true AS in_project"),
@@ -96,9 +103,9 @@ def parcel_dominant_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_building_cover(parcels: DataFrame, buildings: DataFrame) -> DataFrame:
     """Add ``building_count``, ``built_area`` and ``built_share``. Overlapping footprints cover land once."""
-    covers = cover(parcels.select("parcel_id", "geometry"), buildings.select("geometry"), ["parcel_id"])
+    covers = cover(outlines_of(parcels), fold_copies(buildings), ["outline"], weight="copies")
     built_area = "least(coalesce(covered_area, 0D), geometry.area)"
-    return parcels.join(covers, "parcel_id", "left").selectExpr(
+    return join_lookup(with_outline(parcels), covers, "outline").selectExpr(
         *parcels.columns,
         "coalesce(shape_count, 0) AS building_count",
         f"{built_area} AS built_area",
@@ -115,7 +122,7 @@ def parcel_building_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def parcel_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of parcels that share a stretch of boundary but no land, with the length of that boundary."""
     parcels = keyed_by_shape(Inputs(spark, data_dir).parcels("municipality"))
-    cells = on_grid(distinct_shapes(parcels))
+    cells = on_grid(distinct_shapes(parcels)).stored()
     borders = overlay(cells, cells.prefixed("other_")).where("shape_key < other_shape_key AND geometry.dimension = 1")
     lengths = borders.select("shape_key", "other_shape_key", geo.measure("geometry").perimeter.alias("shared_length"))
     return pairs_of_features(lengths, parcels, "parcel_id").selectExpr(

@@ -7,10 +7,14 @@ edge. Footprints are not subtracted, and neighbouring pieces are not merged.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from plotsift.functions.geometry import ROUNDING
 from plotsift.operators.grid import GridLayer, coarse, wide
-from plotsift.operators.joins import overlay, spatial_anti_join
+from plotsift.operators.joins import Layer, overlay, spatial_anti_join
+from plotsift.operators.rows import join_lookup
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import TABLES
@@ -29,8 +33,18 @@ def residential_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA
     return overlay(inputs.parcels(*_of("parcels", attributes)), zoning, above)
 
 
+def free_of(pieces: DataFrame, buildings: Layer, keys: Sequence[str]) -> DataFrame:
+    """The pieces that no building meets. A wall on an edge counts even if cutting has tilted that edge by a hair."""
+    return spatial_anti_join(pieces, buildings, keys, gap=ROUNDING)
+
+
 def vacant_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> DataFrame:
-    return spatial_anti_join(residential_pieces(inputs, *attributes, above=above), inputs.footprints(), PIECE_KEY)
+    """The vacant pieces. Rule texts can be long, so they stay out of the spatial joins and are attached last."""
+    carried = (name for name in attributes if name != "voorschriften")
+    vacant = free_of(residential_pieces(inputs, *carried, above=above), inputs.footprints(), PIECE_KEY)
+    if "voorschriften" not in attributes:
+        return vacant
+    return join_lookup(vacant, inputs.rows("zoning", "zoning_id", "voorschriften"), "zoning_id")
 
 
 def project_zoning(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> GridLayer:
@@ -44,4 +58,4 @@ def project_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) ->
 
 
 def vacant_project_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> DataFrame:
-    return spatial_anti_join(project_pieces(inputs, *attributes, above=above), inputs.footprints(), PROJECT_PIECE_KEY)
+    return free_of(project_pieces(inputs, *attributes, above=above), inputs.footprints(), PROJECT_PIECE_KEY)

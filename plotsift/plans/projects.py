@@ -29,10 +29,11 @@ def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every feature with the zones that it lies ``inside``, ``crosses`` or only ``touches``."""
     inputs = Inputs(spark, data_dir)
     zones = inputs.zones("naam")
-    meeting = [
-        relate_join(all_features(inputs, ["parcels", "buildings"]), wide(zones).stored()),
-        relate_join(coarse(all_features(inputs, ["zoning"])), coarse(zones)),
+    sides = [
+        (all_features(inputs, ["parcels", "buildings"]), wide(zones)),
+        (coarse(all_features(inputs, ["zoning"])), coarse(zones)),
     ]
+    meeting = map_together(spark, lambda layers: relate_join(*layers), sides)
     relation = "CASE WHEN left_inside THEN 'inside' WHEN interiors_meet THEN 'crosses' ELSE 'touches' END AS relation"
     return union_all(meeting).selectExpr("layer", "feature_id", "project_id", "naam", relation)
 
@@ -46,9 +47,8 @@ def project_screening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     figures = [
         residential.selectExpr("project_id", "covered_area AS residential_area"),
         features.groupBy("project_id").agg(
-            F.expr("count_if(layer = 'parcels') AS parcel_count"), F.expr(
-                "count_if(layer = 'buildings') AS building_count"
-            )
+            F.expr("count_if(layer = 'parcels') AS parcel_count"),
+            F.expr("count_if(layer = 'buildings') AS building_count"),
         ),
         vacant.selectExpr("project_id", "shape_count AS vacant_pieces", "covered_area AS vacant_area"),
     ]
@@ -122,7 +122,7 @@ def project_zone_overlaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Zones that overlap or touch, with the number of parcels that are staged for both."""
     inputs = Inputs(spark, data_dir)
     zones = keyed_by_shape(inputs.zones())
-    outlines = coarse(distinct_shapes(zones))
+    outlines = coarse(distinct_shapes(zones)).stored()
     meeting = relate_join(outlines, outlines.prefixed("other_")).where("shape_key <= other_shape_key")
     sizes = {
         "overlap_area": geo.area(geo.intersection(LEFT, RIGHT)),

@@ -84,7 +84,7 @@ def distinct_parcels(spark: SparkSession, data_dir: str) -> DataFrame:
 def overlapping_features(layer: DataFrame, grid: Callable[[DataFrame], GridLayer] = on_grid) -> DataFrame:
     """The pairs of a layer of ``feature_id``, ``label`` and ``geometry`` that share more than a sliver."""
     keyed = keyed_by_shape(layer.where(geo.area() > SLIVER_AREA))
-    cells = grid(distinct_shapes(keyed))
+    cells = grid(distinct_shapes(keyed)).stored()
     crossing = overlay(cells, cells.prefixed("other_"), SLIVER_AREA).where("shape_key < other_shape_key")
     copied = keyed.groupBy("shape_key").agg(F.count("*").alias("copies"), F.min(geo.area()).alias("area"))
     shape_pairs = union_all(

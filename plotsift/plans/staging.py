@@ -6,6 +6,7 @@ table is *refused* and stages nothing in any layer; the other zones are not affe
 
 from __future__ import annotations
 
+import dataclasses
 import uuid
 from collections.abc import Sequence
 
@@ -15,9 +16,10 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import fixed_char, is_too_long
 from plotsift.operators.grid import coarse, wide
-from plotsift.operators.joins import Layer, overlay, spatial_join
-from plotsift.operators.layers import filter_valid, flatten, read_shapes, set_layer_srid, usable_shapes
+from plotsift.operators.joins import Layer, overlay_keeping_nulls, spatial_join
+from plotsift.operators.layers import flatten, read_shapes, set_layer_srid, usable_shapes
 from plotsift.operators.rows import assign_row_ids, last_match, newer_than, union_all
+from plotsift.plans.loading import store_layers
 from plotsift.plans.requests import project_id_by_name
 from plotsift.rules import WORKING_SRID
 from plotsift.sources.inputs import Inputs
@@ -31,13 +33,17 @@ STAGED_ATTRIBUTES = {"buildings": (), "zoning": ("hoofdcode", "voorschriften"),
 
 EDIT_ORDER = ("edited_at", "edit_id")
 
+_REPORTS = {
+    "refused_zones": Table({"project_id": "bigint", "batch_id": "string"}),
+    "unusable_shapes": Table({"layer": "string", "feature_id": "bigint", "status": "string"}),
+}
+
 
 def ensure_staging_tables(store: TableStore) -> None:
-    """Create the three staging tables, named after their layers, unless they exist."""
+    """Create the three staging tables, named after their layers, and the two reports, unless they exist."""
     keys, shape = {"id": "bigint", "project_id": "bigint"}, {"srid": "int", "geometry": geo.SHAPE_TYPE}
-    store.ensure_tables(
-        {layer: Table(keys | dict.fromkeys(names, "string") | shape) for layer, names in STAGED_ATTRIBUTES.items()}
-    )
+    clips = {layer: Table(keys | dict.fromkeys(names, "string") | shape) for layer, names in STAGED_ATTRIBUTES.items()}
+    store.ensure_tables(clips | _REPORTS)
 
 
 def select_zones(zones: DataFrame, project_ids: Sequence[int] | DataFrame | None = None) -> DataFrame:
@@ -48,35 +54,56 @@ def select_zones(zones: DataFrame, project_ids: Sequence[int] | DataFrame | None
 
 
 def clip_buildings(buildings: DataFrame, zones: Layer) -> DataFrame:
-    return _clip(buildings.select("geometry"), zones)
+    return _clip(buildings, zones)
 
 
 def clip_zoning(zoning: DataFrame, zones: DataFrame) -> DataFrame:
     """Zoning of every code, padded to the stored width. A longer code in a zone fails the job."""
-    clips = _clip(coarse(zoning.select("hoofdcode", "voorschriften", "geometry")), coarse(zones))
-    return clips.withColumn("hoofdcode", geo.once(fixed_char("hoofdcode")))
+    clips = _clip(coarse(zoning), coarse(zones))
+    return clips.withColumn("hoofdcode", geo.once(F.when(F.col("geometry").isNotNull(), fixed_char("hoofdcode"))))
 
 
 def clip_parcels(parcels: DataFrame, zones: Layer) -> DataFrame:
-    return _clip(parcels.select("capakey", "geometry"), zones)
+    return _clip(parcels, zones)
 
 
 def _clip(features: Layer, zones: Layer) -> DataFrame:
-    """One valid clip per feature and zone that meet. A mere touch gives a line or a point."""
-    return filter_valid(overlay(features, zones))
+    """One valid clip per feature and zone that meet; a mere touch gives a line or a point.
 
+    A feature without a shape comes through once as it is, so that it can be reported in the same pass.
+    """
+    return overlay_keeping_nulls(features, zones).where(~geo.is_valid("geometry").eqNullSafe(False))
 
-def clip_layers(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
-    """The clips of some input layers, by layer. Repeated input rows give repeated clips."""
-    cells = wide(zones).stored() if set(layers) != {"zoning"} else None
 
-    def clips(layer: str) -> DataFrame:
-        features = inputs.layer(layer, *STAGED_ATTRIBUTES[layer], repeats=True)
-        if layer == "zoning":
-            return clip_zoning(features, zones)
-        return clip_buildings(features, cells) if layer == "buildings" else clip_parcels(features, cells)
+def clips_and_rejects(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
+    """By layer: the clips, whose ``status`` is ``valid``, and the ``feature_id`` of each unusable shape.
+
+    Each layer is read and decoded once. Repeated input rows give repeated rows.
+    """
+
+    def features(layer: str) -> DataFrame:
+        return inputs.with_status(layer, *STAGED_ATTRIBUTES[layer]).selectExpr(
+            f"{TABLES[layer].id} AS feature_id",
+            *STAGED_ATTRIBUTES[layer],
+            "status",
+            "if(status = 'valid', geometry, NULL) AS geometry",
+        )
 
-    return dict(zip(layers, map_together(inputs.spark, clips, layers)))
+    def clip_all(names: Sequence[str]) -> dict[str, DataFrame]:
+        if names == ["zoning"]:
+            return {"zoning": clip_zoning(features("zoning"), zones)}
+        cells = wide(zones).stored()
+        return {n: (clip_buildings if n == "buildings" else clip_parcels)(features(n), cells) for n in names}
+
+    by_grid = [[name for name in layers if (name == "zoning") == is_coarse] for is_coarse in (False, True)]
+    clips = map_together(inputs.spark, clip_all, filter(None, by_grid))
+    return {name: rows for part in clips for name, rows in part.items()}
+
+
+def clip_layers(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
+    """The clips of some input layers, by layer. Repeated input rows give repeated clips."""
+    mixed = clips_and_rejects(inputs, layers, zones)
+    return {name: rows.where("project_id IS NOT NULL").drop("feature_id", "status") for name, rows in mixed.items()}
 
 
 def admit_zones(inputs: Inputs, zones: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
@@ -107,14 +134,23 @@ def stage(
     Repeating a finished ``batch_id`` does nothing and returns False. A new one appends the zones again, or
     with ``replace`` takes the place of their earlier rows. The tables ``refused_zones`` and
     ``unusable_shapes`` report what was left out. ``also`` are further writes for the same batch.
+    Of layers that are filed by sheet, only the land around the zones is read.
     """
     batch_id = batch_id or uuid.uuid4().hex
     if store.has_batch(batch_id):
         return False
+    inputs.require("project_zones", "zoning", *layers)
     ensure_staging_tables(store)
+    inputs = inputs.around(inputs.zones() if zones is None else zones, {"zoning", *layers})
     admitted, refused = admit_zones(inputs, zones)
     replaced = (inputs.zones() if zones is None else zones).select("project_id") if replace else None
-    clips = clip_layers(inputs, layers, admitted)
+    clips = clips_and_rejects(inputs, layers, admitted)
+    unusable_zones = inputs.with_status("project_zones").where("status != 'valid'")
+    unusable_zones = unusable_zones.selectExpr("'project_zones' AS layer", "id AS feature_id", "status")
+
+    def write(layer: str) -> Write:
+        appended = append_staged(store, layer, clips[layer].withColumn("layer", F.lit(layer)), replaced)
+        return dataclasses.replace(appended, divert=("unusable_shapes", F.col("status") != "valid"))
 
     def require_known_projects(written: dict[str, DataFrame]) -> None:
         staged = union_all(written[layer].select("project_id") for layer in layers)
@@ -122,33 +158,25 @@ def stage(
 
     return store.commit(
         batch_id,
-        *(append_staged(store, layer, clips[layer], replaced) for layer in layers),
+        *map(write, layers),
         Write("refused_zones", refused.withColumn("batch_id", F.lit(batch_id))),
-        Write("unusable_shapes", unusable_shapes(inputs, ["project_zones", *layers]), overwrite=True),
+        Write("unusable_shapes", unusable_zones, overwrite=True),
         *also,
         check=require_known_projects,
     )
 
 
-def unusable_shapes(inputs: Inputs, layers: Sequence[str]) -> DataFrame:
-    """``layer``, ``feature_id`` and ``status`` of the rows that no job can use as they are."""
-    return union_all(
-        read_shapes(inputs.table(layer), TABLES[layer].shape)
-        .where("status != 'valid'")
-        .select(F.lit(layer).alias("layer"), F.col(TABLES[layer].id).alias("feature_id"), "status")
-        for layer in layers
-    )
-
-
 def staged_rows(store: TableStore) -> DataFrame:
     """The three staging tables as one, with the column ``layer``."""
     return union_all(store.read(layer).withColumn("layer", F.lit(layer)) for layer in FEATURE_LAYERS)
 
 
-def stage_projects(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Stage every project zone and return the stored clips."""
-    store = TableStore.at(spark, output_dir, "staging")
-    stage(Inputs(spark, data_dir), store)
+def stage_projects(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, project_ids: Sequence[int] | None = None
+) -> DataFrame:
+    """Stage every project zone, or those with the given ids, and return the stored clips."""
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "staging")
+    stage(inputs, store, zones=select_zones(inputs.zones(), project_ids))
     labels = ["layer", "id", "project_id", "capakey", "hoofdcode", "voorschriften"]
     return flatten(staged_rows(store), *labels, *geo.MEASURES, "geometry")
 
@@ -158,25 +186,65 @@ def name_list(spark: SparkSession, names: Sequence[str]) -> DataFrame:
     return spark.range(1).select(F.explode(F.lit(list(names)).cast("array<string>")).alias("project_name"))
 
 
+def id_list(spark: SparkSession, project_ids: Sequence[int]) -> DataFrame:
+    """Project ids in the form that :func:`stage_by_id` takes."""
+    return spark.range(1).select(F.explode(F.lit(list(project_ids)).cast("array<bigint>")).alias("project_id"))
+
+
 def stage_by_name(inputs: Inputs, store: TableStore, names: DataFrame, batch_id: str | None = None) -> DataFrame:
     """Stage the projects in the column ``project_name``, and report each as unknown, refused or staged."""
-    batch_id = batch_id or uuid.uuid4().hex
-    wanted = names.select("project_name").dropna().distinct()
-    projects = checkpoint(project_id_by_name(inputs.table("project_zones"), wanted))
-    stage(inputs, store, batch_id, select_zones(inputs.zones(), projects))
+    projects = project_id_by_name(inputs.table("project_zones"), names.select("project_name").dropna().distinct())
+    asked = projects.selectExpr("project_name", "project_id", "project_id IS NOT NULL AS known")
+    return _stage_and_report(inputs, store, asked, batch_id).drop("parcel_area")
 
-    counted = {"building_rows": "buildings", "zoning_rows": "zoning", "parcel_rows": "parcels"}
-    counts = staged_rows(store).groupBy("project_id").agg(
-        *(F.count_if(F.col("layer") == layer).alias(name) for name, layer in counted.items())
-    )
+
+def stage_by_id(inputs: Inputs, store: TableStore, ids: DataFrame, batch_id: str | None = None) -> DataFrame:
+    """Stage the projects in the column ``project_id``, and report each as unknown, refused or staged.
+
+    This also reaches zones without a name, or with that of an earlier zone. No ids stage nothing.
+    """
+    zones = inputs.table("project_zones").selectExpr("id AS project_id", "true AS known")
+    asked = ids.select("project_id").dropna().distinct().join(zones, "project_id", "left")
+    return _stage_and_report(inputs, store, asked, batch_id)
+
+
+def _stage_and_report(inputs: Inputs, store: TableStore, asked: DataFrame, batch_id: str | None) -> DataFrame:
+    """What was asked for, with its ``status`` and the totals of all that is now staged for its project."""
+    batch_id, asked = batch_id or uuid.uuid4().hex, checkpoint(asked)
+    stage(inputs, store, batch_id, select_zones(inputs.zones(), asked))
+
+    figures = {
+        "building_rows": "count_if(layer = 'buildings')",
+        "zoning_rows": "count_if(layer = 'zoning')",
+        "parcel_rows": "count_if(layer = 'parcels')",
+        "parcel_area": "sum(if(layer = 'parcels', geometry.area, 0))",
+    }
+    totals = staged_rows(store).groupBy("project_id").agg(*(F.expr(f"{sql} AS {n}") for n, sql in figures.items()))
     refused = store.read("refused_zones").where(F.col("batch_id") == batch_id)
-    status = (
-        F.when(F.col("project_id").isNull(), "unknown")
-        .when(F.col("batch_id").isNotNull(), "refused")
-        .otherwise("staged")
-    )
-    outcomes = projects.join(refused, "project_id", "left").join(counts, "project_id", "left")
-    return outcomes.select("project_name", "project_id", status.alias("status"), *counted).fillna(0, list(counted))
+    status = "CASE WHEN known IS NOT TRUE THEN 'unknown' WHEN batch_id IS NULL THEN 'staged' ELSE 'refused' END"
+    outcomes = asked.join(refused, "project_id", "left").join(totals, "project_id", "left").fillna(0, list(figures))
+    return outcomes.selectExpr(*asked.drop("known").columns, f"{status} AS status", *figures)
+
+
+def stage_projects_by_id(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, calls: Sequence[Sequence[int]] | None = None
+) -> DataFrame:
+    """File the layers by sheet once, stage each list of ids in ``calls`` from there, and report after each call.
+
+    By default the calls are for the newest zone, for the zones that no name reaches, and for the edited projects.
+    """
+    raw, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "staging")
+    filed = store_layers(raw, TableStore.at(spark, None, "layers"), FEATURE_LAYERS)
+    inputs = Inputs(spark, data_dir, dict.fromkeys(FEATURE_LAYERS, filed.root))
+    if calls is None:
+        zones = raw.table("project_zones").withColumnRenamed("id", "project_id")
+        named = zones.where("naam IS NOT NULL").groupBy("naam").agg(F.min("project_id").alias("project_id"))
+        newest = zones.agg(F.max("project_id").alias("project_id"))
+        wanted = [newest, zones.join(named, "project_id", "left_anti"), raw.table("zone_edits")]
+    else:
+        wanted = [id_list(spark, ids) for ids in calls]
+    reports = (stage_by_id(inputs, store, ids) for ids in wanted)
+    return union_all(report.select(F.lit(number).alias("call_no"), "*") for number, report in enumerate(reports, 1))
 
 
 def stage_named_projects(

@@ -207,7 +207,8 @@ def parcels_meeting_zoning(spark: SparkSession, data_dir: str) -> DataFrame:
 def pieces_with_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each residential piece with the buildings that disqualify it, or once without any."""
     inputs = Inputs(spark, data_dir)
-    matched = joins.spatial_left_join(checkpoint(residential_pieces(inputs, above=0)), inputs.buildings(), PIECE_KEY)
+    pieces = checkpoint(residential_pieces(inputs, above=0))
+    matched = joins.spatial_left_join(pieces, inputs.buildings(), PIECE_KEY, geo.ROUNDING)
     return flatten(matched, *PIECE_KEY, "area", "building_id")
 
 
@@ -289,8 +290,9 @@ def first_requested_analysis(spark: SparkSession, data_dir: str, output_dir: str
     calls = requests.resolve_callers(inputs.table("run_requests"), inputs.table("user_accounts"))
     call = calls.where(F.col("outcome") == ANALYZE_MODE).orderBy("requested_at", "request_id").first()
     if call:
-        run = analysis.Run(call.user_id, call.requested_at, f"request-{call.request_id}")
-        analysis.run_analysis(analysis.freshly_staged(inputs), inputs.table("project_zones"), results, run)
-    return analysis.stored_results(results).groupBy("target", "created_by", "created_at").agg(
+        folders = analysis.freshly_staged(inputs).root, results.root
+        stamp = {"created_at": call.requested_at, "run_id": f"request-{call.request_id}"}
+        analysis.analyze(inputs, *folders, call.run_mode, call.first_name, call.last_name, **stamp)
+    return analysis.stored_results(TableStore(spark, results.root)).groupBy("target", "created_by", "created_at").agg(
         F.count("*").alias("stored_rows"), F.sum(geo.area()).alias("area")
     )

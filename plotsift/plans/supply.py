@@ -10,13 +10,13 @@ from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.operators.grid import wide
-from plotsift.operators.joins import aggregate_matches, overlay, spatial_anti_join
+from plotsift.operators.joins import aggregate_matches, overlay
 from plotsift.operators.layers import flatten, usable_shapes
 from plotsift.operators.rows import last_match, union_all
 from plotsift.operators.sampling import sample_one_in
 from plotsift.operators.tiles import cut_to_tiles
 from plotsift.plans.building_log import CHANGE_ORDER, all_states
-from plotsift.plans.pieces import PIECE_KEY, residential_pieces, vacant_pieces
+from plotsift.plans.pieces import PIECE_KEY, free_of, residential_pieces, vacant_pieces
 from plotsift.rules import MIN_AREA, RESIDENTIAL_CODES
 from plotsift.sources.inputs import Inputs
 from plotsift.workspace import checkpoint
@@ -25,6 +25,7 @@ from plotsift.workspace import checkpoint
 _SECTION = "^[0-9]{6}[A-Za-z]"
 
 _TOTALS = ("piece_count", "parcel_count", "area")
+_MONTHS_PER_MASK = 60
 
 
 def _piece_totals() -> list[Column]:
@@ -73,10 +74,15 @@ def vacant_land_grid(spark: SparkSession, data_dir: str, size: float = 250.0) ->
     return around.where("piece_count > 0")
 
 
+def _month_masks(months: int) -> dict[str, int]:
+    """Names of the columns that have a bit for each month from 0 to ``months``, each with its first month."""
+    return {f"months_from_{first}": first for first in range(0, months + 1, _MONTHS_PER_MASK)}
+
+
 def footprints_by_month(buildings: DataFrame, changes: DataFrame, first_month: date, months: int) -> DataFrame:
-    """Each footprint that stood at the end of some month, with those months as the bits of ``standing``.
+    """Each footprint that stood at the end of some month, with those months as the bits of some masks.
 
-    Bit 0 is the month before ``first_month``. Only a building's last change per month matters, which bounds
+    Month 0 is the month before ``first_month``. Only a building's last change per month matters, which bounds
     its window however often it changes.
     """
     month = f"(year(changed_at) - {first_month.year}) * 12 + month(changed_at) - {first_month.month} + 1"
@@ -85,8 +91,15 @@ def footprints_by_month(buildings: DataFrame, changes: DataFrame, first_month: d
     )
     month_ends = last_match(states.where(F.col("since") <= months), ["building_id", "since"], CHANGE_ORDER)
     until = F.lead("since", default=months + 1).over(Window.partitionBy("building_id").orderBy("since"))
-    periods = month_ends.withColumn("until", until).selectExpr("shape", "(1L << until) - (1L << since) AS standing")
-    return usable_shapes(periods.groupBy("shape").agg(F.bit_or("standing").alias("standing")), "shape")
+
+    def before(month: str, first: int) -> str:
+        return f"(1L << least(greatest({month} - {first}, 0), {_MONTHS_PER_MASK}))"
+
+    masks = (
+        F.expr(f"bit_or({before('until', first)} - {before('since', first)}) AS {name}")
+        for name, first in _month_masks(months).items()
+    )
+    return usable_shapes(month_ends.withColumn("until", until).groupBy("shape").agg(*masks), "shape")
 
 
 def vacant_supply_by_month(
@@ -96,18 +109,21 @@ def vacant_supply_by_month(
 
     One spatial join serves all months.
     """
-    if not 1 <= months <= 60:
-        raise ValueError("One run covers 1 to 60 months.")
+    if months < 1:
+        raise ValueError("A run covers at least one month.")
     inputs = Inputs(spark, data_dir)
     footprints = footprints_by_month(inputs.table("buildings"), inputs.table("building_changes"), first_month, months)
-    built = F.coalesce(F.bit_or("standing"), F.lit(0))
-    pieces = aggregate_matches(residential_pieces(inputs, "municipality"), footprints, PIECE_KEY, built=built)
-    histories = pieces.groupBy("municipality", "built").agg(
+    masks = {name: F.coalesce(F.bit_or(name), F.lit(0)) for name in _month_masks(months)}
+    pieces = aggregate_matches(residential_pieces(inputs, "municipality"), footprints, PIECE_KEY, geo.ROUNDING, **masks)
+    histories = pieces.groupBy("municipality", F.array(*masks).alias("built")).agg(
         F.count("*").alias("pieces"), F.sum(geo.area()).alias("area")
     )
-    monthly = histories.selectExpr("*", f"explode(sequence(1, {months})) AS month").selectExpr(
-        "*", "getbit(built, month) = 0 AS vacant", "getbit(built, month - 1) = 0 AS was_vacant"
-    )
+
+    def vacant_in(month: str) -> Column:
+        return F.expr(f"getbit(built[int(({month}) div {_MONTHS_PER_MASK})], ({month}) % {_MONTHS_PER_MASK}) = 0")
+
+    monthly = histories.selectExpr("*", f"explode(sequence(1, {months})) AS month")
+    monthly = monthly.withColumns({"vacant": vacant_in("month"), "was_vacant": vacant_in("month - 1")})
     month_start = F.add_months(F.lit(first_month.replace(day=1).isoformat()), F.col("month") - 1).alias("month_start")
     return monthly.groupBy(month_start, "municipality").agg(
         F.expr("sum(if(vacant, pieces, 0)) AS vacant_pieces"),
@@ -124,9 +140,8 @@ def approx_piece_area_quantiles(
     pieces = vacant_pieces(Inputs(spark, data_dir), "municipality", above=0)
     quantiles = F.percentile_approx(geo.area(), [percent / 100 for percent in percents], accuracy=1000)
     return pieces.groupBy("municipality").agg(
-        F.count("*").alias("piece_count"), *(
-            quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)
-        )
+        F.count("*").alias("piece_count"),
+        *(quantiles[index].alias(f"p{percent}") for index, percent in enumerate(percents)),
     )
 
 
@@ -135,7 +150,7 @@ def estimate_vacant_share(spark: SparkSession, data_dir: str, one_in: int = 10,
     inputs = Inputs(spark, data_dir)
     sample = checkpoint(sample_one_in(inputs.parcels("municipality"), "municipality", "parcel_id", one_in, seed))
     pieces = overlay(sample.drop("group_size"), wide(inputs.residential_zoning()), MIN_AREA)
-    vacant = spatial_anti_join(pieces, inputs.footprints(), PIECE_KEY).select("municipality", "parcel_id")
+    vacant = free_of(pieces, inputs.footprints(), PIECE_KEY).select("municipality", "parcel_id")
     drawn = sample.select("municipality", "group_size")
     return union_all([drawn, vacant]).groupBy("municipality").agg(
         F.max("group_size").alias("parcel_count"),

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import is_residential
 from plotsift.operators.grid import wide
-from plotsift.operators.groups import group_touching
-from plotsift.operators.joins import aggregate_matches, overlay
+from plotsift.operators.groups import fold_copies, group_touching, outlines_of, with_outline
+from plotsift.operators.joins import LEFT, aggregate_matches, intersect_pairs, overlay, spatial_join
 from plotsift.operators.layers import flatten, with_geometry
 from plotsift.operators.nearest import nearest_join
+from plotsift.operators.rows import join_lookup
 from plotsift.operators.tiles import union_area
-from plotsift.plans.loading import REPAIRABLE, repair_invalid
+from plotsift.plans.loading import repaired_areas
 from plotsift.plans.pieces import PIECE_KEY, residential_pieces, vacant_pieces
 from plotsift.rules import MIN_AREA
 from plotsift.sources.geojson import read_features, write_features
@@ -51,34 +52,39 @@ def vacancy_after_repair(spark: SparkSession, data_dir: str, min_area: float = M
     inputs = Inputs(spark, data_dir)
 
     def mended(name: str) -> DataFrame:
-        shapes = repair_invalid(inputs.checked(name).where(REPAIRABLE))
-        areas = with_geometry(shapes, F.when(F.col("repaired"), geo.polygonal("geometry")).otherwise(F.col("geometry")))
-        return areas.where("geometry.area > 0")
+        return repaired_areas(inputs.checked(name)).where("geometry IS NOT NULL")
 
     parcels = mended("parcels").selectExpr("parcel_id", "repaired AS repaired_parcel", "geometry")
     zoning = mended("zoning").where(is_residential()).selectExpr("zoning_id", "repaired AS repaired_zoning", "geometry")
     buildings = mended("buildings").select("repaired", "geometry").distinct()
     large = overlay(parcels, wide(zoning), min_area)
-    pieces = aggregate_matches(large, buildings, PIECE_KEY, only_repaired=F.every("repaired"))
+    pieces = aggregate_matches(large, buildings, PIECE_KEY, geo.ROUNDING, only_repaired=F.every("repaired"))
     vacant_after = F.col("only_repaired").isNull()
     vacant_before = F.expr("NOT repaired_parcel AND NOT repaired_zoning AND only_repaired IS NOT FALSE")
     effect = F.when(~vacant_before, "gained").when(~vacant_after, "lost").otherwise("kept").alias("effect")
     return flatten(pieces.where(vacant_before | vacant_after), *PIECE_KEY, effect, "area")
 
 
+def _contacts(pieces: DataFrame, buildings: DataFrame) -> DataFrame:
+    """What each piece ``outline`` of some ``area`` shares with each ``footprint`` of some ``copies`` that meets it."""
+    footprints = fold_copies(buildings).withColumn("footprint", geo.copy_key())
+    shared = intersect_pairs(spatial_join(outlines_of(pieces), footprints, geo.ROUNDING))
+    return shared.select("outline", geo.area(LEFT).alias("area"), "footprint", "copies", "geometry")
+
+
 def _covered() -> Column:
     """Aggregate over a piece's contacts with buildings: the land under them, or null if they only touch."""
-    return geo.union_agg(F.when(geo.area() > 0, F.col("geometry"))).alias("covered")
+    return geo.union_agg(F.when(geo.area() > geo.AREA_ROUNDING, F.col("geometry"))).alias("covered")
 
 
 def residual_building_land(spark: SparkSession, data_dir: str, min_area: float = MIN_AREA) -> DataFrame:
     """Infill land: built-on pieces that keep more than ``min_area`` once the footprints are taken out."""
     inputs = Inputs(spark, data_dir)
     pieces = checkpoint(residential_pieces(inputs, above=min_area))
-    contacts = overlay(pieces, inputs.buildings())
-    built = contacts.groupBy(*PIECE_KEY).agg(F.count("*").alias("building_count"), _covered())
+    built = _contacts(pieces, inputs.buildings()).groupBy("outline")
+    built = join_lookup(with_outline(pieces), built.agg(F.sum("copies").alias("building_count"), _covered()), "outline")
     free_area = F.expr("geometry.area - coalesce(covered.area, 0D)")
-    roomy = pieces.join(built, list(PIECE_KEY)).withColumn("free_area", free_area).where(F.col("free_area") > min_area)
+    roomy = built.withColumn("free_area", free_area).where(f"building_count > 0 AND free_area > {min_area}")
     free_land = geo.wkb(F.coalesce(geo.difference("geometry", "covered"), geo.polygonal("geometry")))
     piece_area = geo.area().alias("piece_area")
     return roomy.select(*PIECE_KEY, "building_count", piece_area, "free_area", free_land.alias("geometry"))
@@ -89,15 +95,17 @@ def near_miss_pieces(
 ) -> DataFrame:
     """Pieces that fail only through a wall on their boundary or a slight encroachment, to be checked by hand."""
     inputs = Inputs(spark, data_dir)
-    pieces = residential_pieces(inputs, above=min_area).withColumn("area", geo.area())
-    contacts = checkpoint(overlay(pieces, inputs.buildings()))
+    pieces = checkpoint(residential_pieces(inputs, above=min_area))
+    contacts = checkpoint(_contacts(pieces, inputs.buildings()))
     covered_area = F.coalesce(geo.area(_covered()), F.lit(0.0)).alias("covered_area")
-    covers = contacts.groupBy(*PIECE_KEY, "area").agg(covered_area)
+    covers = contacts.groupBy("outline", "area").agg(covered_area)
     slight = covers.where(F.col("covered_area") * 100 <= F.col("area") * max_percent)
     cause = F.when(F.col("covered_area") == 0, "touch").otherwise("encroachment").alias("cause")
-    culprits = contacts.select(*PIECE_KEY, "building_id").join(slight, list(PIECE_KEY))
+    buildings = inputs.buildings().select("building_id", geo.copy_key().alias("footprint"))
+    culprits = contacts.select("outline", "footprint").join(slight, "outline").join(buildings, "footprint")
     building_ids = F.sort_array(F.collect_list("building_id")).alias("building_ids")
-    return culprits.groupBy(*PIECE_KEY, "area", "covered_area", cause).agg(building_ids)
+    findings = culprits.groupBy("outline", "area", "covered_area", cause).agg(building_ids)
+    return join_lookup(with_outline(pieces).select(*PIECE_KEY, "outline"), findings, "outline", "inner").drop("outline")
 
 
 def nearest_buildings(spark: SparkSession, data_dir: str, count: int = 3) -> DataFrame:

@@ -11,7 +11,7 @@ from plotsift.operators.groups import group_touching, merge_components
 from plotsift.operators.joins import LEFT, overlay_pairs
 from plotsift.operators.layers import flatten, split_polygons, with_geometry
 from plotsift.operators.rows import union_all
-from plotsift.operators.tiles import uncovered_polygons
+from plotsift.operators.tiles import TILE_SIZE, amend, uncovered_polygons
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import TableStore
 from plotsift.workspace import checkpoint
@@ -56,28 +56,24 @@ def find_slivers(zoning: DataFrame, parcels: DataFrame, tolerance: float) -> Dat
     return measured.where(F.col("width") <= tolerance).select("zoning_id", "parcel_id", "missing", "geometry")
 
 
-def snap_zoning(zoning: DataFrame, parcels: DataFrame, tolerance: float) -> DataFrame:
+def snap_zoning(zoning: DataFrame, parcels: DataFrame, tolerance: float, tile_size: float = TILE_SIZE) -> DataFrame:
     """Move zoning edges onto the parcel boundaries that they narrowly miss, by adding and removing the slivers.
 
     Unlike moving vertices, this cannot fold a ring, and a strip that one shape gives up is the very strip
     that its neighbour gains. A shape that would vanish stays as it is.
     """
-    slivers = find_slivers(zoning, parcels, tolerance)
-    spilt = F.col("missing").eqNullSafe(False)
-    moves = union_all([slivers, zoning.select("zoning_id", "geometry")]).groupBy("zoning_id").agg(
-        geo.union_agg(F.when(~spilt, F.col("geometry"))).alias("grown"),
-        geo.union_agg(F.when(spilt, F.col("geometry"))).alias("spilt"),
-        F.count_if("missing").alias("slivers_added"),
-        F.count_if(spilt).alias("slivers_removed"),
+    slivers = checkpoint(find_slivers(zoning, parcels, tolerance).withColumnRenamed("missing", "added"))
+    moves = F.expr("count_if(added) AS added"), F.expr("count_if(NOT added) AS spilt")
+    counts = slivers.groupBy("zoning_id").agg(*moves)
+    touched = zoning.select("zoning_id", "geometry").join(counts, "zoning_id", "left_semi")
+    snapped = amend(touched, slivers, ["zoning_id"], tile_size).where("geometry.area > 0").toDF("zoning_id", "snapped")
+    return zoning.join(snapped.join(counts, "zoning_id"), "zoning_id", "left").selectExpr(
+        *zoning.drop("geometry").columns,
+        "geometry.area AS area_before",
+        "coalesce(added, 0) AS slivers_added",
+        "coalesce(spilt, 0) AS slivers_removed",
+        "coalesce(snapped, geometry) AS geometry",
     )
-    trimmed = moves.withColumn("trimmed", geo.once(geo.difference("grown", "spilt")))
-    snapped = trimmed.selectExpr(
-        "zoning_id",
-        "slivers_added",
-        "if(trimmed.area > 0, slivers_removed, 0) AS slivers_removed",
-        "if(trimmed.area > 0, trimmed, grown) AS geometry",
-    )
-    return zoning.withColumn("area_before", geo.area()).drop("geometry").join(snapped, "zoning_id")
 
 
 def snap_zoning_to_parcels(

@@ -16,9 +16,10 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._files.exists(self._child(name))
 
-    def size(self, name: str) -> int:
-        """Bytes in a file, or in all files below a folder."""
-        return self._files.getContentSummary(self._child(name)).getLength()
+    def names(self) -> list[str]:
+        """What lies directly in the folder. Nothing if it does not exist."""
+        entries = self._files.listStatus(self._child("")) if self.exists("") else []
+        return [entry.getPath().getName() for entry in entries]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -29,13 +30,17 @@ class Folder:
 
     def publish_text(self, name: str, text: str) -> None:
         """Make a new file appear whole, by writing a draft and renaming it. An existing file is an error."""
-        draft = self._child(f"{name}.{uuid.uuid4().hex}.draft")
-        stream = self._files.create(draft, False)
+        draft = f"{name}.{uuid.uuid4().hex}.draft"
+        stream = self._files.create(self._child(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self.exists(name) or not self._files.rename(draft, self._child(name)):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file or folder its name, which must not be taken."""
+        if self.exists(name) or not self._files.rename(self._child(draft), self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
     def _child(self, name: str):

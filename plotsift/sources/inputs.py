@@ -1,15 +1,19 @@
-"""Reads the input tables, each ``<name>.parquet`` in one folder, as rows or as layers."""
+"""Reads the input tables, from one folder or each from a place of its own, as rows or as layers."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from plotsift.functions import geometry as geo
 from plotsift.jvm.loader import install
-from plotsift.operators.layers import filter_zoning_codes, read_shapes, usable_shapes
+from plotsift.operators.layers import filter_zoning_codes, read_shapes, usable_lines, usable_shapes, with_geometry
 from plotsift.sources.folders import Folder
 from plotsift.sources.schemas import TABLES, conform
+from plotsift.sources.sheets import SHEET_COLUMNS, sheets_around
+from plotsift.sources.store import MANIFESTS, TableStore
 
 # Spark gives a task at least 4 MB of a file. Decoding shapes costs enough to be worth a task per 128 kB.
 _SPLIT_BYTES = 4 << 20
@@ -23,26 +27,50 @@ def scan_layer(spark: SparkSession, source: str, geometry_col: str = "geometry")
 
 
 class Inputs:
-    """The input tables of a job. ``tables`` supplies some of them as DataFrames instead of files."""
+    """The input tables of a job: ``<name>.parquet`` in ``folder``, unless ``tables`` has another source for them.
 
-    def __init__(self, spark: SparkSession, folder: str, tables: Mapping[str, DataFrame] | None = None):
+    A source is a DataFrame, the name of a catalog table or view, a Parquet path, or the root of a store that has a
+    table of that name; a path must contain a slash. A layer may be raw, or as a job that loads or repairs layers
+    has stored it.
+    """
+
+    def __init__(
+        self, spark: SparkSession, folder: str | None = None, tables: Mapping[str, DataFrame | str] | None = None
+    ):
         install(spark)
         self.spark = spark
-        self.folder = str(folder).rstrip("/")
-        self._tables = {name: conform(rows, name) for name, rows in (tables or {}).items()}
+        self.folder = folder and str(folder).rstrip("/")
+        if unknown := set(tables or ()) - set(TABLES):
+            raise LookupError(f"No input table is called {min(unknown)}.")
+        self._sources = dict(tables or {})
+        self._tables: dict[str, DataFrame] = {}
         self._sizes: dict[str, int] = {}
 
     def with_table(self, name: str, rows: DataFrame) -> Inputs:
         """These inputs with one table exchanged."""
-        changed = Inputs(self.spark, self.folder, {**self._tables, name: rows})
+        changed = Inputs(self.spark, self.folder, {**self._sources, name: rows})
         changed._sizes = {table: size for table, size in self._sizes.items() if table != name}
         return changed
 
+    def around(self, shapes: DataFrame, layers: Iterable[str]) -> Inputs:
+        """These inputs, with those of the layers that are filed by sheet cut down to the land around the shapes."""
+        filed = [name for name in layers if set(SHEET_COLUMNS) <= set(self._open(name).columns)]
+        narrowed, nearby = self, sheets_around(shapes) if filed else None
+        for name in filed:
+            narrowed = narrowed.with_table(name, self._open(name).where(nearby))
+        return narrowed
+
+    def require(self, *names: str) -> None:
+        """Fail now if one of the tables, or one of its declared columns, is missing."""
+        for name in names:
+            self.table(name)
+
     def table(self, name: str) -> DataFrame:
-        """A table as it is, after checking it against its declared schema."""
+        """A table in its declared schema, after checking it against that."""
         if name not in self._tables:
-            self._tables[name] = conform(self.spark.read.parquet(f"{self.folder}/{name}.parquet"), name)
-            self._sizes[name] = Folder(self.spark, self.folder).size(f"{name}.parquet")
+            loaded = self._loaded(name)
+            rows = self._open(name) if loaded is None else loaded.withColumn(TABLES[name].shape, geo.wkb("geometry"))
+            self._tables[name] = conform(rows, name)
         return self._tables[name]
 
     def rows(self, name: str, *columns: str, repeats: bool = False) -> DataFrame:
@@ -58,6 +86,18 @@ class Inputs:
         """Every row of a table with shapes as a layer, with the ``status`` of its shape."""
         return read_shapes(self.rows(name, repeats=repeats), TABLES[name].shape)
 
+    def with_status(self, name: str, *attributes: str) -> DataFrame:
+        """The id, ``attributes``, ``status`` and shape of every row. A stored layer is not decoded again."""
+        table, shapes = TABLES[name], self._loaded(name)
+        if shapes is None:
+            shapes = read_shapes(self.rows(name, table.id, *attributes, table.shape, repeats=True), table.shape)
+        return shapes.select(table.id, *attributes, "status", "geometry")
+
+    def lines(self, name: str) -> DataFrame:
+        """The id and shape of the rows with a valid, non-empty line string."""
+        table = TABLES[name]
+        return usable_lines(self.rows(name, table.id, table.shape), table.shape)
+
     def layer(self, name: str, *attributes: str, repeats: bool = False) -> DataFrame:
         """The id, ``attributes`` and shape of the rows with a valid, non-empty polygon or multipolygon."""
         table = TABLES[name]
@@ -82,3 +122,29 @@ class Inputs:
     def footprints(self) -> DataFrame:
         """The building shapes alone, copies merged, for tests that only ask whether land is built on."""
         return usable_shapes(self.rows("buildings", "shape"), "shape")
+
+    def _open(self, name: str) -> DataFrame:
+        if name not in self._sources and not self.folder:
+            raise LookupError(f"No source was given for the table {name}.")
+        source = self._sources.get(name, f"{self.folder}/{name}.parquet")
+        if isinstance(source, DataFrame):
+            return source
+        if "/" not in source:
+            rows = self.spark.table(source)
+        elif name in self._sources and Folder(self.spark, source).exists(MANIFESTS):
+            rows = TableStore(self.spark, source).read(name)
+        else:
+            rows = self.spark.read.parquet(source)
+            self._sizes[name] = int(str(rows._jdf.queryExecution().analyzed().stats().sizeInBytes()))
+        self._sources[name] = rows
+        return rows
+
+    def _loaded(self, name: str) -> DataFrame | None:
+        """A layer that was stored with checked shapes, or None for a raw table. Of a repair only the area counts."""
+        rows = self._open(name)
+        if dict(rows.dtypes).get("geometry") != geo.SHAPE_TYPE:
+            return None
+        if "repaired" in rows.columns:
+            areas = F.when(F.col("repaired"), geo.polygonal("geometry")).otherwise(F.col("geometry"))
+            rows = with_geometry(rows, areas)
+        return rows.withColumn("status", F.expr("if(geometry.area > 0, 'valid', 'invalid')"))

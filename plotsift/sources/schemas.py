@@ -95,6 +95,20 @@ TABLES = {
         },
         repeats=True,
     ),
+    "roads": InputTable(
+        {"road_id": "bigint", "municipality": "bigint", "geometry": "binary"}, shape="geometry", repeats=True
+    ),
+    "sewers": InputTable(
+        {
+            "sewer_id": "bigint",
+            "downstream_id": "bigint",
+            "municipality": "bigint",
+            "capacity": "bigint",
+            "geometry": "binary",
+        },
+        shape="geometry",
+        repeats=True,
+    ),
 }
 
 # The layers that cover the territory, and those with the project zones.

@@ -27,6 +27,9 @@ from plotsift.sources.folders import Folder
 from plotsift.sources.schemas import require_columns
 from plotsift.workspace import map_together, new_folder
 
+MANIFESTS = "_manifests"
+DRAWERS = 256
+
 
 class ConcurrentWriteError(RuntimeError):
     """Another writer published a batch after this store was opened. Open it again and repeat the job."""
@@ -34,11 +37,20 @@ class ConcurrentWriteError(RuntimeError):
 
 @dataclass(frozen=True)
 class Table:
-    """A stored table's definition. ``columns`` maps names to types."""
+    """A stored table's definition. ``columns`` maps names to types.
+
+    ``filed_by`` is SQL for a number that rows with nearby keys share, and may only use columns of every key by
+    which rows are replaced. It deals the rows into at most ``DRAWERS`` folders, so that a lookup can skip most.
+    """
 
     columns: dict[str, str]
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
+    filed_by: str | None = None
+
+    @property
+    def drawer(self) -> Column:
+        return F.expr(f"int(pmod(coalesce({self.filed_by}, 0), {DRAWERS}))")
 
 
 @dataclass(frozen=True)
@@ -47,7 +59,8 @@ class Write:
 
     ``replaces`` hides earlier rows: given column names, those with the key of a new row; given a DataFrame,
     those that match one of its rows. ``overwrite`` hides all earlier rows. ``divert`` names another table
-    and a condition for the rows that go there instead, in the same pass.
+    and a condition for the rows that go there instead, in the same pass. ``merges_from`` is the first of the
+    latest batches whose rows this write only repeats.
     """
 
     table: str
@@ -55,6 +68,7 @@ class Write:
     replaces: Sequence[str] | DataFrame = ()
     overwrite: bool = False
     divert: tuple[str, Column] | None = None
+    merges_from: int | None = None
 
 
 @dataclass(frozen=True)
@@ -67,6 +81,7 @@ class _Part:
     overwrite: bool = False
     replaced_keys: Sequence[str] = ()
     replaced_folder: str | None = None
+    merges_from: int | None = None
 
 
 class TableStore:
@@ -118,11 +133,17 @@ class TableStore:
         self._publish(batch_id, {name: table for name, table in tables.items() if name not in self._tables}, parts)
         return True
 
-    def read(self, name: str) -> DataFrame:
-        """A table's present rows. The DataFrame is not affected by later commits."""
+    def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
+        """A table's present rows. The DataFrame is not affected by later commits.
+
+        Of a filed table, only the drawers are read in which the rows ``like`` would be filed.
+        """
         if name not in self._tables:
             raise LookupError(f"There is no table {name} under {self.root}.")
-        return self._rows(self._tables[name], name, self._parts)
+        table, drawers = self._tables[name], None
+        if like is not None and table.filed_by and self.folders(name):
+            drawers = [row[0] for row in like.select(table.drawer).distinct().collect()]
+        return self._rows(table, name, self._parts, drawers)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` a table's whole content, and return them as read back."""
@@ -133,10 +154,22 @@ class TableStore:
         """Where a table's present files lie, for tools that read them directly."""
         return [f"{self.root}/{part.folder}" for part in _live(name, self._parts) if part.folder]
 
-    def compact(self, *names: str) -> None:
-        """Rewrite tables that many small batches have built up."""
-        writes = [Write(name, self.read(name).hint("rebalance"), overwrite=True) for name in names]
-        self.commit(None, *writes)
+    def compact(self, *names: str, last: int | None = None) -> None:
+        """Rewrite as one what many small batches have added to tables: all of them, or only the ``last`` few."""
+        self.commit(None, *(self._merged(name, last) for name in names))
+
+    def _merged(self, name: str, last: int | None) -> Write:
+        table, parts = self._tables[name], _live(name, self._parts)
+        first = parts[-last].batch if last and last < len(parts) else 0
+        recent = [part for part in parts if part.batch >= first]
+        key_sets = {tuple(part.replaced_keys) for part in recent if part.replaced_folder}
+        if recent == parts or len(key_sets) > 1:
+            return Write(name, self.read(name).hint("rebalance"), overwrite=True)
+        replaces = ()
+        for keys in key_sets:
+            folders = [part.replaced_folder for part in recent if part.replaced_folder]
+            replaces = self._load(table, keys, folders).select(*keys).distinct()
+        return Write(name, self._rows(table, name, recent).hint("rebalance"), replaces, merges_from=first)
 
     def _write(self, write: Write, table: Table) -> list[_Part]:
         batch = len(self._batches) + 1
@@ -146,46 +179,53 @@ class TableStore:
         if write.divert:
             other, condition = write.divert
             routed = write.rows.withColumn("table", F.when(condition, other).otherwise(write.table))
-            self._save(routed, base, table.file_format, ["table", *table.partition_by])
+            self._save(routed, base, table, ["table", *table.partition_by])
             diverted.append(_Part(batch, other, self._if_written(f"{base}/table={other}"), write.overwrite))
             folder = self._if_written(folder)
         else:
-            self._save(write.rows.select(*table.columns), folder, table.file_format, table.partition_by)
+            self._save(write.rows.select(*table.columns), folder, table, table.partition_by)
         keys, key_folder = write.replaces, folder
         if isinstance(keys, DataFrame):
             keys, key_folder = keys.columns, f"{base}/table={write.table}.replaced"
-            self._save(write.replaces, key_folder, table.file_format, ())
-        return [_Part(batch, write.table, folder, write.overwrite, keys, key_folder if keys else None), *diverted]
-
-    def _save(self, rows: DataFrame, folder: str, file_format: str, partition_by: Sequence[str]) -> None:
-        writer = rows.write.format(file_format).option("ignoreNullFields", False).partitionBy(list(partition_by))
+            self._save(write.replaces, key_folder, table, ())
+        own = _Part(batch, write.table, folder, write.overwrite, keys, key_folder if keys else None, write.merges_from)
+        return [own, *diverted]
+
+    def _save(self, rows: DataFrame, folder: str, table: Table, partition_by: Sequence[str]) -> None:
+        if table.filed_by:
+            rows, partition_by = rows.withColumn("drawer", table.drawer), [*partition_by, "drawer"]
+        writer = rows.write.format(table.file_format).option("ignoreNullFields", False).partitionBy(list(partition_by))
         writer.save(f"{self.root}/{folder}")
 
     def _if_written(self, folder: str) -> str | None:
         return folder if self._folder.exists(folder) else None
 
-    def _rows(self, table: Table, name: str, parts: Sequence[_Part]) -> DataFrame:
+    def _rows(self, table: Table, name: str, parts: Sequence[_Part], drawers: list[int] | None = None) -> DataFrame:
         parts = _live(name, parts)
-        rows = self._load(table, table.columns, [part.folder for part in parts if part.folder])
+        rows = self._load(table, table.columns, [part.folder for part in parts if part.folder], drawers)
         replacing = [part for part in parts[1:] if part.replaced_folder]
         for keys in sorted({tuple(part.replaced_keys) for part in replacing}):
             folders = [part.replaced_folder for part in replacing if tuple(part.replaced_keys) == keys]
-            replaced = self._load(table, keys, folders).groupBy(*keys).agg(F.max("batch").alias("batch"))
+            replaced = self._load(table, keys, folders, drawers).groupBy(*keys).agg(F.max("batch").alias("batch"))
             hidden = " AND ".join([*(f"old.`{key}` <=> new.`{key}`" for key in keys), "old.batch < new.batch"])
             rows = join_lookup(rows.alias("old"), replaced.alias("new"), F.expr(hidden), "left_anti")
         return rows.select(*table.columns)
 
-    def _load(self, table: Table, columns: Sequence[str], folders: Sequence[str]) -> DataFrame:
+    def _load(
+        self, table: Table, columns: Sequence[str], folders: Sequence[str], drawers: list[int] | None = None
+    ) -> DataFrame:
         types = {**{name: table.columns[name] for name in columns}, "batch": "int", "write": "string"}
+        types |= {"drawer": "int"} if table.filed_by else {}
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.format(table.file_format).option("basePath", self.root).option("mode", "FAILFAST")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
-        return reader.schema(schema).load([f"{self.root}/{folder}" for folder in folders])
+        rows = reader.schema(schema).load([f"{self.root}/{folder}" for folder in folders])
+        return rows if drawers is None else rows.where(F.col("drawer").isin(drawers))
 
     def _next_manifest(self) -> str:
-        return f"_manifests/{len(self._batches) + 1:08d}.json"
+        return f"{MANIFESTS}/{len(self._batches) + 1:08d}.json"
 
     def _publish(self, batch_id: str | None, tables: Mapping[str, Table], parts: Sequence[_Part]) -> None:
         manifest = {
@@ -206,7 +246,10 @@ class TableStore:
 
 
 def _live(name: str, parts: Sequence[_Part]) -> list[_Part]:
-    """A table's parts from its last overwrite on."""
-    own = [part for part in parts if part.table == name]
-    start = max((part.batch for part in own if part.overwrite), default=0)
-    return [part for part in own if part.batch >= start]
+    """A table's parts from its last overwrite on, without those that a later one has merged."""
+    live: list[_Part] = []
+    for part in (part for part in parts if part.table == name):
+        if first_hidden := 1 if part.overwrite else part.merges_from:
+            live = [earlier for earlier in live if not first_hidden <= earlier.batch < part.batch]
+        live.append(part)
+    return live

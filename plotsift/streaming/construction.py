@@ -14,9 +14,11 @@ from plotsift.operators.joins import overlay
 from plotsift.operators.layers import filter_valid, flatten, read_shapes, usable_shapes
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import Table, Write
-from plotsift.streaming.feeds import FeedJob
+from plotsift.streaming.feeds import FeedJob, id_range
 from plotsift.workspace import Snapshot, snapshot
 
+_SEEN = Table({"change_id": "bigint"}, filed_by=id_range("change_id"))
+
 
 class _ChangesInZones(FeedJob):
     feed, arrival = "building_changes", "received_at"
@@ -34,7 +36,7 @@ class StageBuildings(_ChangesInZones):
     """Clips each reported footprint to the zones. Staging only appends: deletes remove nothing."""
 
     tables = {
-        "seen": Table({"change_id": "bigint"}),
+        "seen": _SEEN,
         "clips": Table(
             {
                 "change_id": "bigint",
@@ -64,8 +66,8 @@ class ConstructionByProject(_ChangesInZones):
     key = ("project_id", "month_start")
     figures = {"new_buildings": "bigint", "new_area": "double", "late_reports": "bigint"}
     tables = {
-        "seen": Table({"change_id": "bigint"}),
-        "totals": Table({"project_id": "bigint", "month_start": "date"} | figures),
+        "seen": _SEEN,
+        "totals": Table({"project_id": "bigint", "month_start": "date"} | figures, filed_by=id_range("project_id")),
     }
 
     def writes(self, batch: Snapshot) -> Sequence[Write]:

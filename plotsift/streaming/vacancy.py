@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from plotsift.functions.geometry import ROUNDING
 from plotsift.operators.grid import on_grid
 from plotsift.operators.joins import spatial_join
 from plotsift.operators.layers import flatten, usable_shapes
@@ -16,7 +17,7 @@ from plotsift.plans.pieces import PIECE_KEY, residential_pieces
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import Table, Write
-from plotsift.streaming.feeds import FeedJob
+from plotsift.streaming.feeds import FeedJob, id_range
 from plotsift.streaming.static_layers import StaticLayers
 from plotsift.workspace import Snapshot, checkpoint, snapshot
 
@@ -35,10 +36,14 @@ class PieceVacancy(FeedJob):
     feed, arrival = "building_changes", "received_at"
     tables = {
         "pieces": Table(
-            _PIECE | {"area": "double", "buildings_before": "bigint", "buildings_now": "bigint", "status": "string"}
+            _PIECE | {"area": "double", "buildings_before": "bigint", "buildings_now": "bigint", "status": "string"},
+            filed_by=id_range("parcel_id"),
+        ),
+        "contacts": Table({"building_id": "bigint"} | _PIECE, filed_by=id_range("building_id")),
+        "applied_changes": Table(
+            {"building_id": "bigint", "changed_at": "timestamp_ntz", "change_id": "bigint"},
+            filed_by=id_range("building_id"),
         ),
-        "contacts": Table({"building_id": "bigint"} | _PIECE),
-        "applied_changes": Table({"building_id": "bigint", "changed_at": "timestamp_ntz", "change_id": "bigint"}),
         "alerts": Table(_PIECE | {"event": "string", "changed_at": "timestamp_ntz"}),
     }
 
@@ -51,7 +56,7 @@ class PieceVacancy(FeedJob):
             self._count_initial_buildings(pieces)
 
     def _count_initial_buildings(self, pieces: DataFrame) -> None:
-        contacts = spatial_join(self.inputs.buildings(), self.static.whole["pieces"])
+        contacts = spatial_join(self.inputs.buildings(), pieces, ROUNDING)
         contacts = checkpoint(contacts.select("building_id", *PIECE_KEY))
         counts = contacts.groupBy(*PIECE_KEY).count()
         counted = flatten(pieces, *PIECE_KEY, "area").join(counts, list(PIECE_KEY), "left").fillna(0, ["count"])
@@ -63,14 +68,16 @@ class PieceVacancy(FeedJob):
         applied = self.stored_for("applied_changes", batch, ["building_id"])
         changed = snapshot(newer_than(latest, applied, "building_id", CHANGE_ORDER))
         standing = changed.rows.where("NOT deleted").select("building_id", "changed_at", "shape")
-        footprints = on_grid(usable_shapes(standing, "shape")).stored()
-        meeting = spatial_join(footprints, self.static.around(footprints)["pieces"])
+        footprints = on_grid(usable_shapes(standing, "shape"), reach=ROUNDING).stored()
+        meeting = spatial_join(footprints, self.static.around(footprints)["pieces"], ROUNDING)
         gained = checkpoint(meeting.select("building_id", "changed_at", *PIECE_KEY))
-        lost = self.store.read("contacts").join(changed.lookup.select("building_id", "changed_at"), "building_id")
+        earlier = self.store.read("contacts", like=changed.rows)
+        lost = earlier.join(changed.lookup.select("building_id", "changed_at"), "building_id")
 
         moves = union_all([gained.withColumn("move", F.lit(1)), lost.withColumn("move", F.lit(-1))])
         net = moves.groupBy(*PIECE_KEY).agg(F.sum("move").alias("move"), F.max("changed_at").alias("changed_at"))
-        moved = self.store.read("pieces").join(snapshot(net.where("move != 0")).lookup, list(PIECE_KEY))
+        net = snapshot(net.where("move != 0"))
+        moved = self.store.read("pieces", like=net.rows).join(net.lookup, list(PIECE_KEY))
         updated = moved.withColumn("buildings_now", F.expr("buildings_now + move"))
         event = F.expr("CASE WHEN buildings_now = 0 THEN 'freed' WHEN buildings_now = move THEN 'taken' END")
         return [

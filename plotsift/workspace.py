@@ -78,6 +78,11 @@ def _byte_size(value: str, kind: DataType) -> str:
     return "8D" if isinstance(kind, AtomicType) else "double('inf')"
 
 
+def task_count(spark: SparkSession) -> int:
+    """How many tasks to give rows that are small but costly, which adaptive execution would gather in a few."""
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def map_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run a Spark action for each item, side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor() as pool:

@@ -46,6 +46,23 @@ def settings(spark):
         spark.conf.unset(name)
 
 
+@pytest.fixture
+def plans(spark, monkeypatch):
+    """The physical plans of all that a test checkpoints or writes."""
+    seen, frame = [], type(spark.range(0))
+
+    def recording(original):
+        def record(rows):
+            seen.append(rows._jdf.queryExecution().executedPlan().toString())
+            return original(rows)
+
+        return record
+
+    monkeypatch.setattr(frame, "checkpoint", recording(frame.checkpoint))
+    monkeypatch.setattr(frame, "write", property(recording(frame.write.fget)))
+    return seen
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables. Set TEST_SCALE to compare with brute force on a larger folder."""

@@ -5,18 +5,24 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from plotsift import workspace
 from plotsift.functions import geometry as geo
 from plotsift.operators import joins
 from plotsift.operators.groups import group_touching
 from plotsift.operators.tiles import union_area
+from plotsift.plans import buildings, parcels, vacant_land
+from plotsift.plans.lots import lay_out_lots
 from plotsift.plans.requests import project_id_by_name
+from tests.support.shapes import box
+from tests.support.tables import assert_rows, layer, write_tables
 
 ROWS = 30_000
 
 
 @pytest.fixture
-def as_if_large(settings):
+def as_if_large(settings, monkeypatch):
     """Many partitions and tiny size limits, so that a few megabytes are treated as terabytes would be."""
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
     settings(
         {
             "spark.sql.autoBroadcastJoinThreshold": -1,
@@ -48,6 +54,50 @@ def test_a_crowded_cell_is_split_among_tasks(spark, as_if_large):
     assert sum(tasks) == ROWS and max(tasks) < ROWS / 10
 
 
+def test_a_pile_on_both_sides_is_split_with_default_skew_settings(spark):
+    left, right = (
+        squares(spark.range(0, 2100, 1, 1).selectExpr(f"id AS {name}", "greatest(0, id - 1999) AS place"))
+        for name in "ab"
+    )
+    tasks = joins.spatial_join(left, right).groupBy(F.spark_partition_id()).count().toArrow()["count"].to_pylist()
+    assert sum(tasks) == 2000 * 2000 + 100 and max(tasks) < sum(tasks) / 10
+
+
+def test_outer_and_anti_joins_keep_their_answers_in_a_crowded_cell(spark):
+    left = layer(spark, "a", [box(0, 0, 9, 9)] * 500 + [box(20, 20, 29, 29)] * 500 + [box(900, 0, 909, 9)])
+    right = layer(spark, "b", [box(9, 9, 12, 12)] * 500)
+    assert_rows(joins.spatial_anti_join(left, right, ["a"]).select("a"), zip(range(500, 1001)))
+    counted = joins.aggregate_matches(left, right, ["a"], met=F.count("b"))
+    assert_rows(counted.select("a", "met"), [(a, 500 * (a < 500)) for a in range(1001)])
+
+
+def test_reports_fold_copies_that_would_make_a_billion_pairs(spark, tmp_path):
+    piles = {
+        "parcels": [(n, "key", 1, box(0, 0, 40, 40)) for n in range(ROWS)],
+        "buildings": [(n, 1, "main", box(0, 0, 10, 10)) for n in range(ROWS)],
+        "zoning": [(1, "0100", "rules", box(0, 0, 40, 40))],
+    }
+    data = write_tables(tmp_path, piles)
+
+    def kinds(rows, *columns):
+        return rows.groupBy(*columns).count()
+
+    hosts = buildings.building_host_parcel(spark, data)
+    assert_rows(kinds(hosts, "parcel_count", "parcel_id", "share"), [(ROWS, 0, 1.0, ROWS)])
+    covers = parcels.parcel_building_coverage(spark, data)
+    assert_rows(kinds(covers, "building_count", "built_area"), [(ROWS, 100.0, ROWS)])
+    rest = vacant_land.residual_building_land(spark, data)
+    assert_rows(kinds(rest, "building_count", "free_area"), [(ROWS, 1500.0, ROWS)])
+    assert_rows(vacant_land.near_miss_pieces(spark, data), [])
+
+
+def test_the_lots_of_a_huge_plot_are_cut_by_several_tasks(spark):
+    plot = layer(spark, "parcel_id", [box(0, 0, 900, 600)]).selectExpr("*", "1L AS project_id", "1L AS zoning_id")
+    lots = lay_out_lots(plot, min_area=300, min_width=8, depth=30)
+    cut = lots._jdf.queryExecution().analyzed().collectLeaves().head().rdd()
+    assert lots.count() == 20 * 89 and sum(len(part) > 0 for part in cut.glom().collect()) > 3
+
+
 def test_a_popular_project_name_is_split_among_tasks(spark, as_if_large):
     zones = spark.range(ROWS).selectExpr("id", "string(id) AS naam")
     requests = places(spark).selectExpr("xxhash64(id) AS request_id", "string(place) AS project_name")

@@ -112,3 +112,25 @@ def test_a_cluster_session_must_name_a_shared_folder():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_compacting_the_latest_batches_leaves_older_files_and_keeps_their_rows_hidden(spark, store):
+    store.commit(None, Write("t", pairs(spark, (1, "old"), (2, "old"), (3, "old"))))
+    store.commit(None, Write("t", pairs(spark, (1, "newer"), (4, "newer")), replaces=["key"]))
+    store.commit(None, Write("t", pairs(spark, (4, "newest")), replaces=pairs(spark, (2, ""), (4, "")).select("key")))
+    oldest = store.folders("t")[0]
+    store.compact("t", last=2)
+    reopened = TableStore(spark, store.root)
+    assert len(reopened.folders("t")) == 2 and reopened.folders("t")[0] == oldest
+    assert_rows(reopened.read("t"), [(1, "newer"), (3, "old"), (4, "newest")])
+
+
+def test_a_lookup_in_a_filed_table_opens_only_the_drawers_of_its_keys(spark, store, tmp_path):
+    store.ensure_tables({"t": Table({"key": "bigint", "value": "string"}, filed_by="key div 10")})
+    store.commit(None, Write("t", pairs(spark, (1, "a"), (2, "b"), (55, "c"))))
+    store.commit(None, Write("t", pairs(spark, (2, "B"), (55, "C")), replaces=["key"]))
+    assert_rows(store.read("t"), [(1, "a"), (2, "B"), (55, "C")])
+    # The other drawer is spoilt on purpose, so that opening it would fail.
+    for path in tmp_path.glob("**/drawer=5/*.parquet"):
+        path.write_bytes(b"spoilt")
+    assert_rows(store.read("t", like=pairs(spark, (2, None))), [(1, "a"), (2, "B")])

@@ -7,7 +7,7 @@ from plotsift.plans import supply
 from tests.support.brute import RESIDENTIAL, feature, group, pairs, total_area, union_of
 from tests.support.geometry import Shape
 from tests.support.shapes import box
-from tests.support.tables import assert_rows
+from tests.support.tables import assert_rows, write_tables
 
 
 def totals(pieces):
@@ -88,3 +88,18 @@ def test_the_sampled_share_is_near_the_true_one_and_exact_for_a_full_sample(spar
     rows = supply.estimate_vacant_share(spark, data).collect()
     assert_rows([row[:3] for row in rows], [(place, count, math.ceil(count / 10)) for place, count, _, _ in full])
     assert all(abs(row.share_estimate - shares[row.municipality]) <= 2 / math.sqrt(row.sample_size) for row in rows)
+
+
+def test_supply_is_followed_over_any_number_of_months(spark, tmp_path):
+    built, razed = datetime(2027, 11, 5), datetime(2028, 2, 5)
+    tables = {
+        "parcels": [(1, "key", 7, box(0, 0, 20, 20))],
+        "zoning": [(1, "0100", "rules", box(0, 0, 20, 20))],
+        "building_changes": [
+            (1, 1, "insert", built, built, 7, "main", box(1, 1, 5, 5)),
+            (2, 1, "delete", razed, razed, 7, None, None),
+        ],
+    }
+    months = supply.vacant_supply_by_month(spark, write_tables(tmp_path, tables), months=130).collect()
+    found = [(row.vacant_pieces, row.taken, row.freed) for row in sorted(months)]
+    assert found == [(1, 0, 0)] * 58 + [(0, 1, 0), (0, 0, 0), (0, 0, 0), (1, 0, 1)] + [(1, 0, 0)] * 68

@@ -1,3 +1,6 @@
+import pytest
+
+from plotsift.operators.joins import overlay
 from plotsift.operators.layers import usable_shapes
 from plotsift.plans import zoning
 from plotsift.sources.inputs import Inputs
@@ -25,14 +28,15 @@ def test_gaps_match_one_difference_per_zone(spark, data, world):
     assert_rows(zoning.zoning_gaps(spark, data), expected)
 
 
-def test_near_edges_snap_and_real_cuts_stay(spark):
+@pytest.mark.parametrize("tile_size", [7, 1024])
+def test_near_edges_snap_and_real_cuts_stay(spark, tile_size):
     parcels = layer(spark, "parcel_id", [box(0, 0, 20, 30), box(20, 0, 40, 30), box(40, 0, 60, 30)])
     drawn = [
         polygon([(0, 0), (19, 0), (21, 30), (0, 30)]),
         polygon([(19, 0), (50, 0), (50, 30), (21, 30)]),
         box(58, 0, 59, 30),
     ]
-    snapped = zoning.snap_zoning(layer(spark, "zoning_id", drawn), parcels, tolerance=2)
+    snapped = zoning.snap_zoning(layer(spark, "zoning_id", drawn), parcels, tolerance=2, tile_size=tile_size)
     expected = [(0, 1, 1, box(0, 0, 20, 30)), (1, 1, 1, box(20, 0, 50, 30)), (2, 0, 0, drawn[2])]
     assert_rows(
         snapped.select("zoning_id", "slivers_added", "slivers_removed", "geometry.wkb"),
@@ -44,5 +48,8 @@ def test_snapping_keeps_every_shape_valid_and_removes_most_slivers(spark, data,
     inputs = Inputs(spark, data)
     snapped = usable_shapes(zoning.snap_zoning_to_parcels(spark, data).drop("area"))
     assert_rows(snapped.select("zoning_id", "area_before"), [(row.zoning_id, row.shape.area) for row in world.zoning])
-    before, after = (zoning.find_slivers(shapes, inputs.parcels(), 2).count() for shapes in (inputs.zoning(), snapped))
+    before, after = (
+        overlay(inputs.parcels(), shapes, above=1e-6).where("geometry.area < 5").count()
+        for shapes in (inputs.zoning(), snapped)
+    )
     assert after <= before / 10 and before > 0
