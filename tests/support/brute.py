@@ -87,6 +87,14 @@ def chains(records, links):
     return list({id(members): members for members in groups.values()}.values())
 
 
+def downstream_of(node, following):
+    """A node and all that its flow reaches, in order and each once."""
+    path = {}
+    while node in following and node not in path:
+        path[node] = node = following[node]
+    return list(path)
+
+
 def union_of(records):
     return Shape.union(polygon for record in records for polygon in record.shape.polygons)
 

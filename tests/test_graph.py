@@ -3,8 +3,9 @@ from types import SimpleNamespace
 
 import pytest
 
+from plotsift.operators.flow import accumulate_downstream
 from plotsift.operators.graph import connected_components, fewest_steps
-from tests.support.brute import chains
+from tests.support.brute import chains, downstream_of
 from tests.support.tables import assert_rows, frame
 
 
@@ -27,7 +28,8 @@ def test_no_links_give_no_components(spark):
     assert_rows(connected_components(frame(spark, "a binary, b binary, block bigint", [])), [])
 
 
-def test_a_shorter_way_through_another_block_replaces_a_longer_one(spark):
+@pytest.mark.parametrize("max_task_links", [2, 1_000_000])
+def test_a_shorter_way_through_another_block_replaces_a_longer_one(spark, max_task_links):
     blocks = {**dict.fromkeys(range(7), 0), 7: 1, 8: 2, 9: 3}
     links = [*zip(range(6), range(1, 7)), (0, 7), (7, 5), (8, 7), (9, 0)]
     steps = fewest_steps(
@@ -35,5 +37,30 @@ def test_a_shorter_way_through_another_block_replaces_a_longer_one(spark):
             spark, "block bigint, a bigint, b bigint, b_block bigint", [(blocks[a], a, b, blocks[b]) for a, b in links]
         ),
         frame(spark, "block bigint, node bigint, source bigint", [(0, 0, 20), (2, 8, 10)]),
+        max_task_links,
     )
     assert_rows(steps, [*((node, node, 20) for node in range(5)), (5, 2, 10), (6, 3, 10), (7, 1, 10), (8, 0, 10)])
+
+
+def test_a_chain_through_many_blocks_is_followed_to_its_end(spark):
+    links = [(a, a, b, b) for node in range(11) for a, b in ((node, node + 1), (node + 1, node))]
+    steps = fewest_steps(
+        frame(spark, "block bigint, a bigint, b bigint, b_block bigint", links),
+        frame(spark, "block bigint, node bigint, source bigint", [(0, 0, 7)]),
+    )
+    assert_rows(steps, [(node, node, 7) for node in range(12)])
+
+
+def test_loads_flow_down_chains_and_hubs_and_count_once_in_loops(spark):
+    rng = random.Random(2)
+    following = {node: node + 1 for node in range(100)} | {node: 50 for node in range(200, 300)}
+    following |= {node: 400 + (node - 399) % 37 for node in range(400, 437)} | {500: 500, 501: 500, 502: None}
+    following |= {node: rng.choice([410, 502, *range(600, 700)]) for node in range(600, 700)}
+    loads = {node: rng.randrange(5) for node in following}
+    paths = {node: downstream_of(node, following) for node in following}
+    expected = [
+        (node, None if following[path[-1]] in following else path[-1], sum(loads[n] for n in paths if node in paths[n]))
+        for node, path in paths.items()
+    ]
+    nodes = frame(spark, "node bigint, next bigint, load bigint", [(n, following[n], loads[n]) for n in following])
+    assert_rows(accumulate_downstream(nodes, ["load"]), expected)
