@@ -1,4 +1,4 @@
-"""Command line: stage project zones, analyse them as a named user, or run any other job."""
+"""Command line: stage project zones, analyse them as a named user, export the results, or run any other job."""
 
 from __future__ import annotations
 
@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotsift import plans, streaming
 from plotsift.plans.analysis import analyze
-from plotsift.plans.staging import name_list, stage, stage_by_name
+from plotsift.plans.publishing import export_results
+from plotsift.plans.staging import id_list, name_list, stage, stage_by_id, stage_by_name
 from plotsift.rules import ANALYZE_MODE, INPUT_MODE, MIN_AREA, RESIDENTIAL_CODES, USER_PREFIX
 from plotsift.sources.inputs import Inputs
+from plotsift.sources.schemas import TABLES
 from plotsift.sources.store import TableStore
 
 
@@ -37,16 +39,19 @@ def _parser() -> argparse.ArgumentParser:
 
     def command(name: str, action: Callable[[argparse.Namespace], int], purpose: str) -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
-        options.add_argument("--data", required=True, help="folder of the input tables")
         options.set_defaults(action=action)
         return options
 
     options = command("stage", _stage, "cut the layers to the project zones")
+    _add_sources(options)
     options.add_argument("--staging", required=True, help="folder of the staging tables")
-    options.add_argument("--project", action="append", help="a project's exact name; may be repeated (default: all)")
+    chosen = options.add_mutually_exclusive_group()
+    chosen.add_argument("--project", action="append", help="a project's exact name; may be repeated (default: all)")
+    chosen.add_argument("--project-id", action="append", type=int, help="a project's id; may be repeated")
     options.add_argument("--batch-id", help="repeat an id to resume its batch without doubling rows")
 
     options = command("analyze", _analyze, "store the building grounds and residential zones of what is staged")
+    _add_sources(options)
     options.add_argument("--staging", required=True, help="folder of the staging tables")
     options.add_argument("--results", required=True, help="folder of the result tables")
     options.add_argument("--first-name", required=True)
@@ -57,13 +62,34 @@ def _parser() -> argparse.ArgumentParser:
     options.add_argument("--min-area", type=float, default=MIN_AREA, help="square metres that a ground must exceed")
     options.add_argument("--run-id", help="repeat an id to resume its run without doubling rows")
 
+    options = command("export", _export, "write the stored results as plain Parquet and GeoJSON files")
+    options.add_argument("--results", required=True, help="folder of the result tables")
+    options.add_argument("--to", required=True, help="folder in which each export becomes a new edition")
+
     options = command("run", _run, "run one job")
+    options.add_argument("--data", required=True, help="folder of the input tables")
     options.add_argument("job", choices=sorted(jobs()), metavar="job")
     options.add_argument("--tables", help="folder for the tables that the job keeps, if it keeps any")
     options.add_argument("--report", help="new folder for the result as Parquet (default: show its first rows)")
     return parser
 
 
+def _add_sources(options: argparse.ArgumentParser) -> None:
+    def source(text: str) -> tuple[str, str]:
+        table, _, place = text.partition("=")
+        if table not in TABLES or not place:
+            raise argparse.ArgumentTypeError(f"expected one of {', '.join(TABLES)}, then = and its source")
+        return table, place
+
+    options.add_argument("--data", help="folder of the input tables that have no --table")
+    purpose = "where one input lies: a catalog name, a Parquet path or a folder of loaded layers; may be repeated"
+    options.add_argument("--table", action="append", type=source, default=[], metavar="INPUT=SOURCE", help=purpose)
+
+
+def _inputs(args: argparse.Namespace) -> Inputs:
+    return Inputs(_session(), args.data, dict(args.table))
+
+
 def _session() -> SparkSession:
     return SparkSession.builder.appName("plotsift").config("spark.ui.enabled", False).getOrCreate()
 
@@ -76,10 +102,12 @@ def _list_jobs(_: argparse.Namespace) -> int:
 
 def _stage(args: argparse.Namespace) -> int:
     spark = _session()
-    inputs, store = Inputs(spark, args.data), TableStore(spark, args.staging)
+    inputs, store = _inputs(args), TableStore(spark, args.staging)
     if args.project:
         outcomes = stage_by_name(inputs, store, name_list(spark, args.project), args.batch_id)
         outcomes.show(len(args.project), truncate=False)
+    elif args.project_id:
+        stage_by_id(inputs, store, id_list(spark, args.project_id), args.batch_id).show(len(args.project_id))
     else:
         print("Staged all project zones." if stage(inputs, store, args.batch_id) else "That batch is already staged.")
     return 0
@@ -88,7 +116,7 @@ def _stage(args: argparse.Namespace) -> int:
 def _analyze(args: argparse.Namespace) -> int:
     settings = {"codes": args.codes, "min_area": args.min_area} | ({"run_id": args.run_id} if args.run_id else {})
     caller = (args.mode, args.first_name, args.last_name, args.prefix)
-    outcome, user_id = analyze(Inputs(_session(), args.data), args.staging, args.results, *caller, **settings)
+    outcome, user_id = analyze(_inputs(args), args.staging, args.results, *caller, **settings)
     if outcome not in (ANALYZE_MODE, INPUT_MODE):
         print(f"Nothing was stored: {outcome.replace('_', ' ')}.", file=sys.stderr)
         return 1
@@ -96,6 +124,11 @@ def _analyze(args: argparse.Namespace) -> int:
     return 0
 
 
+def _export(args: argparse.Namespace) -> int:
+    print(f"Exported both tables to {export_results(TableStore(_session(), args.results), args.to)}.")
+    return 0
+
+
 def _run(args: argparse.Namespace) -> int:
     job = jobs()[args.job]
     if args.tables and "output_dir" not in inspect.signature(job).parameters:
