@@ -1,9 +1,11 @@
-"""Short codes of unit vectors that give unbiased estimates of inner products (Gao and Long, SIGMOD 2024).
+"""Short codes of unit vectors that give unbiased estimates of inner products (after Gao and Long, SIGMOD 2024).
 
-A vector is rotated at random, and its *code* is the signs of the result. The inner product between a vector and
-its own code is stored as a correction *factor*. A code's inner product with any other vector, divided by that
-factor, estimates the true inner product without bias, and the factor also tells how large the error can be.
-The other vector is given as a *sketch* of one byte per component, rounded at random to keep the estimate unbiased.
+A vector is rotated at random, and its *code* is the signs of the result. The inner product between the vector and
+its own code is stored as a correction *factor*. Rotated back and divided by that factor, the code is the vector
+plus an error that averages to zero, and the factor also tells how large that error is.
+
+Each vector gets two codes, from independent rotations. A pair is estimated from the first code of one vector and
+the second of the other: their errors are independent, so the product is unbiased too, and no full vector is needed.
 """
 
 from __future__ import annotations
@@ -16,51 +18,54 @@ import pyarrow as pa
 
 from plotsift.llm.arrays import raw_bytes, to_binary
 
-CODE_COLUMNS = "code binary, factor float, sketch binary, step float"
-
 
 @dataclass(frozen=True)
 class Coder:
-    """``rotation`` has orthonormal rows: it pads a vector to the length of the code and rotates it."""
+    """Each of the two ``rotations`` has orthonormal rows: it pads a vector to the length of a code and rotates it."""
 
-    rotation: np.ndarray
-    dither: np.ndarray
+    rotations: np.ndarray
 
     @classmethod
     def draw(cls, dimensions: int, min_bits: int, random: np.random.Generator) -> Coder:
         bits = 8 * math.ceil(max(dimensions, min_bits) / 8)
-        basis, triangle = np.linalg.qr(random.normal(size=(bits, dimensions)))
-        return cls((basis * np.sign(np.diag(triangle))).T.astype(np.float32), random.random(dimensions))
+        bases, triangles = np.linalg.qr(random.normal(size=(2, bits, dimensions)))
+        signs = np.sign(np.diagonal(triangles, axis1=1, axis2=2))
+        return cls((bases.transpose(0, 2, 1) * signs[:, :, None]).astype(np.float32))
 
     @property
     def bits(self) -> int:
-        return self.rotation.shape[1]
-
-    def encode(self, units: np.ndarray) -> dict[str, pa.Array]:
-        """The ``CODE_COLUMNS`` of some unit vectors."""
-        rotated = units @ self.rotation
-        step = (np.abs(units).max(axis=1) / 126).astype(np.float32)
-        return {
-            "code": _rows_as_bytes(np.packbits(rotated > 0, axis=1)),
-            "factor": pa.array((np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)).astype(np.float32)),
-            "sketch": _rows_as_bytes(np.floor(units / step[:, None] + self.dither).astype(np.int8)),
-            "step": pa.array(step),
-        }
-
-    def estimates(self, coded: pa.Table, sketched: pa.Table) -> np.ndarray:
-        """The estimated cosine between each row of the first table and each of the second."""
-        signs = np.unpackbits(raw_bytes(coded["code"])[0]).reshape(-1, self.bits).astype(np.float32) * 2 - 1
-        corrected = signs @ self.rotation.T / (coded["factor"].to_numpy()[:, None] * math.sqrt(self.bits))
-        sketches = raw_bytes(sketched["sketch"])[0].view(np.int8).reshape(-1, len(self.rotation))
-        return corrected @ (sketches * sketched["step"].to_numpy()[:, None]).T
-
-    def standard_errors(self, coded: pa.Table, sketched: pa.Table, cosine: float) -> np.ndarray:
-        """For each coded row, a bound on the standard error of its estimates where the truth is ``cosine``."""
-        factor = coded["factor"].to_numpy().astype(float)
-        of_code = np.maximum(1 - factor**2, 0) * (1 - cosine**2) / (self.bits - 1)
-        of_sketch = (sketched["step"].to_numpy().max(initial=0) / 2) ** 2
-        return np.sqrt(of_code + of_sketch) / factor
-
-
-def _rows_as_bytes(matrix: np.ndarray) -> pa.Array:
-    return to_binary(matrix.ravel(), np.arange(len(matrix) + 1) * matrix.shape[1])
+        return self.rotations.shape[2]
+
+    @property
+    def layout(self) -> np.dtype:
+        return np.dtype([("signs", np.uint8, (self.bits // 8,)), ("factor", "<f4")])
+
+    def encode(self, units: np.ndarray) -> pa.Array:
+        """Both codes and factors of each unit vector, as bytes."""
+        codes = np.zeros((len(units), 2), self.layout)
+        for side, rotation in enumerate(self.rotations):
+            rotated = units @ rotation
+            codes["signs"][:, side] = np.packbits(rotated > 0, axis=1)
+            codes["factor"][:, side] = np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
+        return to_binary(codes.view(np.uint8).ravel(), np.arange(len(units) + 1) * 2 * self.layout.itemsize)
+
+    def estimates(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """The estimated cosine between each of the left vectors and each of the right."""
+        return self._corrected(left, 0) @ self._corrected(right, 1).T
+
+    def standard_errors(self, left: pa.Array, right: pa.Array, cosine: float) -> np.ndarray:
+        """For each left vector, a bound on the standard error of its estimates where the truth is ``cosine``."""
+        own, other = self._error_variances(left, 0), self._error_variances(right, 1).max(initial=0)
+        return np.sqrt((own + other) * (1 - cosine**2) + own * other * (self.rotations.shape[1] - 1))
+
+    def _codes(self, encoded: pa.Array, side: int) -> np.ndarray:
+        return raw_bytes(encoded)[0].view(self.layout)[side::2]
+
+    def _corrected(self, encoded: pa.Array, side: int) -> np.ndarray:
+        codes = self._codes(encoded, side)
+        signs = np.unpackbits(codes["signs"], axis=1).astype(np.float32) * 2 - 1
+        return signs @ self.rotations[side].T / (codes["factor"][:, None] * math.sqrt(self.bits))
+
+    def _error_variances(self, encoded: pa.Array, side: int) -> np.ndarray:
+        """The variance of a corrected code in any direction at right angles to its vector. Along it there is none."""
+        return np.maximum(self._codes(encoded, side)["factor"].astype(float) ** -2 - 1, 0) / (self.bits - 1)

@@ -1,12 +1,17 @@
 """Groups embeddings that point in nearly the same direction.
 
-1. Exact copies are folded into one weighted vector, which gets a binary code (:mod:`plotsift.llm.binary_codes`).
-2. Bands of random hyperplanes deal the codes into small buckets. A crowded bucket is cut into tiles.
+1. Exact copies are folded into one weighted vector, which gets binary codes (:mod:`plotsift.llm.binary_codes`).
+2. In each of several bands, the nearest of some random directions deals the codes into small buckets. A crowded
+   bucket is cut into tiles.
 3. In each tile the codes give an upper confidence bound for every cosine, which rules out nearly all pairs.
 4. Full vectors are fetched only for the pairs that remain, and decide them in double precision.
 
 A pair counts in the first band that brings it together. Pairs never become rows: a tile passes on each vector's
 number of links and a spanning forest.
+
+A large crowd of near copies would still cost the square of its size. So a sample locates the centres of such
+crowds, and the vectors within half the threshold's angle of a centre form a *clique*. By the triangle inequality
+they are all linked, and they are only compared with vectors outside it.
 """
 
 from __future__ import annotations
@@ -16,21 +21,23 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotsift.llm.arrays import to_lists, to_matrix
-from plotsift.llm.binary_codes import CODE_COLUMNS, Coder
+from plotsift.llm.binary_codes import Coder
 from plotsift.llm.components import shared_components
-from plotsift.llm.spread import crowded_keys, look_up, salted
+from plotsift.llm.spread import look_up
 from plotsift.llm.vectors import is_finite
 from plotsift.operators.graph_tasks import local_roots
-from plotsift.workspace import checkpoint
+from plotsift.workspace import checkpoint, snapshot
 
 THRESHOLD = 0.95
 
 _TILE = ("band", "bucket", "low", "high")
 _COMPONENTS_AT_ONCE = 1 << 20
+_BITS_PER_CHOICE = 8
+_TRIALS = 10_000
 
 
 @dataclass(frozen=True)
@@ -38,7 +45,8 @@ class Search:
     """``recall`` is the chance that a pair right at the threshold shares a bucket; closer pairs fare better.
 
     A pair is ruled out if its estimate lies more than ``confidence`` standard errors below the threshold. Buckets
-    hold about ``bucket_rows`` vectors, and no side of a tile much more than ``tile_rows``.
+    hold about ``bucket_rows`` vectors, and no side of a tile much more than ``tile_rows``. A crowd is found
+    if it has ``crowd_rows`` among the ``sample_rows``; that only saves work.
     """
 
     recall: float = 0.999
@@ -46,6 +54,8 @@ class Search:
     code_bits: int = 256
     bucket_rows: int = 512
     tile_rows: int = 1024
+    sample_rows: int = 4096
+    crowd_rows: int = 8
     seed: int = 0
 
 
@@ -75,7 +85,10 @@ def near_duplicate_vectors(
     )
 
     count, dimensions = classes.selectExpr("count(*)", "max(size(vector))").first()
-    found = checkpoint(_links(classes.drop("first"), _Index.draw(count, dimensions or 1, threshold, search)))
+    # The digests are as good as random, and the first test keeps all but a few rows out of the sort.
+    drawn = classes.where(F.xxhash64("node") / 2.0**64 + 0.5 <= 2 * search.sample_rows / max(count, 1))
+    sample = drawn.orderBy("node").limit(search.sample_rows).select("vector").toArrow()
+    found = checkpoint(_links(classes.drop("first"), _Index.draw(sample, count, dimensions or 1, threshold, search)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     shared = shared_components(classes, found).join(degrees, "node", "left")
     return look_up(members.drop("vector"), shared, "node", spread_by="id").select(
@@ -87,63 +100,118 @@ def near_duplicate_vectors(
 
 
 def _links(classes: DataFrame, index: _Index) -> DataFrame:
-    """For each tile and linked ``node``: a ``root`` that it is connected to, and its number of ``links``."""
-    columns = f"{classes.schema.toNullable().toDDL()}, {CODE_COLUMNS}, buckets array<long>"
+    """Rows of a linked ``node``, a ``root`` that it is connected to, and some of its ``links``."""
+    columns = f"{classes.schema.toNullable().toDDL()}, codes binary, buckets array<long>, clique int"
     coded = checkpoint(classes.mapInArrow(lambda batches: map(index.encode, batches), columns))
-    entries = coded.drop("vector", "copies").selectExpr("*", "posexplode(buckets) AS (band, bucket)")
-    entries = salted(entries, crowded_keys(entries, ["band", "bucket"], index.search.tile_rows), "node")
-    partners = entries.withColumn("partner", F.expr("explode(sequence(0, salts - 1))"))
-    tiles = partners.selectExpr("*", "least(salt, partner) AS low", "greatest(salt, partner) AS high")
+    entries = coded.selectExpr("node", "codes", "buckets", "clique", "posexplode(buckets) AS (band, bucket)")
+    tiles = _in_tiles(entries.withColumn("buckets", F.expr("slice(buckets, 1, band)")), index.search.tile_rows)
 
     places = tiles.select(*_TILE, "salt", "node").schema.toNullable()
-    by_tile = tiles.drop("salts", "partner").groupBy(*_TILE)
-    suspects = by_tile.applyInArrow(lambda tile: index.suspects(tile).select(places.names), places)
+    suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: index.suspects(tile).select(places.names), places)
     with_vectors = suspects.join(coded, "node").groupBy(*_TILE)
-    return with_vectors.applyInArrow(lambda tile: index.verify(tile), "node binary, root binary, links long")
+    verified = with_vectors.applyInArrow(lambda tile: index.verify(tile), "node binary, root binary, links long")
+
+    members = coded.where("clique > 0")
+    cliques = snapshot(members.groupBy("clique").agg(F.min("node").alias("root"), F.sum("copies").alias("rows")))
+    return verified.union(members.join(cliques.lookup, "clique").selectExpr("node", "root", "rows - copies"))
+
+
+def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
+    """Give each entry a ``salt`` in its bucket, and repeat it for each tile of salts ``low``, ``high`` that needs it.
+
+    In a crowded bucket each clique has salts of its own, which do not meet each other.
+    """
+    bucket = Window.partitionBy("band", "bucket")
+    groups = entries.groupBy("band", "bucket", "clique").count().withColumn("salts", F.ceil(F.col("count") / tile_rows))
+    groups = groups.withColumns(
+        {
+            "start": F.sum("salts").over(bucket.orderBy("clique")) - F.col("salts"),
+            "all_salts": F.sum("salts").over(bucket),
+            "skipped": F.expr("if(clique > 0, salts, 0)"),
+            "count": F.sum("count").over(bucket),
+        }
+    )
+    crowded = snapshot(groups.where(F.col("count") > tile_rows))
+    uncrowded = {"start": 0, "salts": 1, "all_salts": 1, "skipped": 0}
+    salted = entries.join(crowded.lookup, ["band", "bucket", "clique"], "left").fillna(uncrowded)
+    paired = salted.where("all_salts > skipped").selectExpr(
+        "*", "start + pmod(xxhash64(node), salts) AS salt", "explode(sequence(0, all_salts - skipped - 1)) AS turn"
+    )
+    both = "salt, if(turn < start, turn, turn + skipped)"
+    return paired.selectExpr(*entries.columns, "salt", f"least({both}) AS low", f"greatest({both}) AS high")
+
+
+def _scaled(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
+    """The vectors and their norms, scaled by powers of two so that squares neither overflow nor vanish."""
+    vectors = to_matrix(rows["vector"], dimensions).astype(float)
+    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
+    return vectors, np.linalg.norm(vectors, axis=1)
+
+
+def _crowd_centres(units: np.ndarray, threshold: float, crowd_rows: int) -> np.ndarray:
+    """The mean directions of the densest neighbourhoods among some unit vectors."""
+    close = units.astype(np.float32) @ units.astype(np.float32).T >= threshold
+    centres, neighbours, free = [], close.sum(axis=1), np.ones(len(units), bool)
+    while neighbours.max(initial=0) >= crowd_rows:
+        crowd = close[neighbours.argmax()] & free
+        centres.append(units[crowd].sum(axis=0))
+        neighbours, free = neighbours - close[:, crowd].sum(axis=1), free & ~crowd
+    centres = np.reshape(centres, (-1, units.shape[1]))
+    return centres / np.linalg.norm(centres, axis=1, keepdims=True)
 
 
 @dataclass(frozen=True)
 class _Index:
-    """The work inside tasks. ``planes[band]`` holds the normals whose signs number a vector's bucket there."""
+    """The work inside tasks. In a band, a vector's bucket is its nearest in each of a few sets of ``directions``."""
 
     coder: Coder
-    planes: np.ndarray
+    directions: np.ndarray
+    centres: np.ndarray
     threshold: float
     search: Search
 
     @classmethod
-    def draw(cls, count: int, dimensions: int, threshold: float, search: Search) -> _Index:
-        bits = math.ceil(math.log2(max(4, count / search.bucket_rows)))
-        parted = 1 - (1 - math.acos(threshold) / math.pi) ** bits
-        bands = math.ceil(math.log(1 - search.recall) / math.log(parted)) if parted else 1
+    def draw(cls, sample: pa.Table, count: int, dimensions: int, threshold: float, search: Search) -> _Index:
+        bits = math.log2(max(4, count / search.bucket_rows))
+        choices = math.ceil(bits / _BITS_PER_CHOICE)
+        options = math.ceil(2 ** (bits / choices))
+        # The directions are Gaussian, so how often two vectors choose alike depends on their cosine alone.
         random = np.random.default_rng(search.seed)
-        coder = Coder.draw(dimensions, search.code_bits, random)
-        return cls(coder, random.normal(size=(bands, dimensions, bits)), threshold, search)
+        one, noise = random.normal(size=(2, _TRIALS, options))
+        alike = np.mean(one.argmax(axis=1) == (threshold * one + math.sqrt(1 - threshold**2) * noise).argmax(axis=1))
+        bands = math.ceil(math.log(1 - search.recall) / math.log(1 - alike**choices)) if alike < 1 else 1
 
-    def _vectors(self, rows: pa.Table | pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The vectors and their norms, scaled by powers of two so that squares neither overflow nor vanish."""
-        vectors = to_matrix(rows["vector"], self.planes.shape[1]).astype(float)
-        vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-        return vectors, np.linalg.norm(vectors, axis=1)
+        directions = random.normal(size=(bands, choices, dimensions, options)).astype(np.float32)
+        vectors, norms = _scaled(sample, dimensions)
+        centres = _crowd_centres(vectors / norms[:, None], threshold, search.crowd_rows)
+        return cls(Coder.draw(dimensions, search.code_bits, random), directions, centres, threshold, search)
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        vectors, norms = self._vectors(batch)
-        buckets = np.column_stack([(vectors @ band > 0) @ (1 << np.arange(band.shape[1])) for band in self.planes])
-        codes = self.coder.encode(vectors / norms[:, None]) | {"buckets": to_lists(buckets)}
-        return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | codes)
+        """Add each vector's ``codes``, its ``buckets`` by band, and its ``clique`` from 1, or 0 for none."""
+        bands, _, dimensions, options = self.directions.shape
+        vectors, norms = _scaled(batch, dimensions)
+        units = vectors / norms[:, None]
+        buckets, single = np.zeros((len(units), bands), np.int64), units.astype(np.float32)
+        for band, choices in enumerate(self.directions):
+            for directions in choices:
+                buckets[:, band] = buckets[:, band] * options + (single @ directions).argmax(axis=1)
+        rim = np.full(len(units), math.cos(math.acos(self.threshold) / 2) + 1e-9)
+        clique = np.column_stack([rim, units @ self.centres.T]).argmax(axis=1).astype(np.int32)
+        added = {"codes": self.coder.encode(units), "buckets": to_lists(buckets), "clique": clique}
+        return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
         """The pairs of a tile's rows that count in this band, and that their codes cannot rule out."""
         band, _, low, high = (tile[name][0].as_py() for name in _TILE)
         left, right = (np.flatnonzero(tile["salt"].to_numpy() == salt) for salt in (low, high))
-        coded, sketched = tile.select(["code", "factor"]).take(left), tile.select(["sketch", "step"]).take(right)
-        margin = self.search.confidence * self.coder.standard_errors(coded, sketched, self.threshold)
-        possible = self.coder.estimates(coded, sketched) >= (self.threshold - margin).astype(np.float32)[:, None]
+        sides = tile["codes"].take(left), tile["codes"].take(right)
+        margin = self.search.confidence * self.coder.standard_errors(*sides, self.threshold)
+        possible = self.coder.estimates(*sides) >= (self.threshold - margin).astype(np.float32)[:, None]
         a, b = np.divmod(np.flatnonzero(possible), max(len(right), 1))
-        a, b = left[a], right[b]
-        if low == high:
-            a, b = a[a < b], b[a < b]
-        for earlier in to_matrix(tile["buckets"], len(self.planes)).T[:band]:
+        a, b, clique = left[a], right[b], tile["clique"].to_numpy()
+        own = ((a < b) | (low != high)) & ((clique[a] == 0) | (clique[a] != clique[b]))
+        a, b = a[own], b[own]
+        for earlier in to_matrix(tile["buckets"], len(self.directions)).T[:band]:
             parted = earlier[a] != earlier[b]
             a, b = a[parted], b[parted]
         return a, b
@@ -157,7 +225,7 @@ class _Index:
         """Recompute the undecided pairs among a tile's suspects, and sum up those that are links."""
         tile = tile.sort_by("node")
         a, b = self._undecided(tile)
-        vectors, norms = self._vectors(tile)
+        vectors, norms = _scaled(tile, self.directions.shape[2])
         parts = np.array_split(np.stack([a, b]), 1 + len(a) * vectors.shape[1] // _COMPONENTS_AT_ONCE, axis=1)
         products = np.concatenate([np.einsum("ij,ij->i", vectors[i], vectors[j]) for i, j in parts])
         linked = products / (norms[a] * norms[b]) >= self.threshold

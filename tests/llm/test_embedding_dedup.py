@@ -1,7 +1,6 @@
 import math
 
 import numpy as np
-import pyarrow as pa
 import pytest
 
 from plotsift.llm.binary_codes import Coder
@@ -41,9 +40,9 @@ def test_estimates_are_unbiased_and_their_error_is_as_stated():
     errors, stated = [], []
     for _ in range(1500):
         coder = Coder.draw(24, 64, random)
-        coded, sketched = pa.table(coder.encode(first)), pa.table(coder.encode(second))
-        errors.append(coder.estimates(coded, sketched).item() - 0.9)
-        stated.append(coder.standard_errors(coded, sketched, 0.9).item())
+        codes = coder.encode(first), coder.encode(second)
+        errors.append(coder.estimates(*codes).item() - 0.9)
+        stated.append(coder.standard_errors(*codes, 0.9).item())
     assert abs(np.mean(errors)) < 3 * np.std(errors) / math.sqrt(1500)
     assert np.std(errors) == pytest.approx(np.mean(stated), rel=0.1)
     assert np.max(np.abs(errors) / stated) < Search.confidence
@@ -52,7 +51,7 @@ def test_estimates_are_unbiased_and_their_error_is_as_stated():
 def test_the_bounds_spare_nearly_all_unrelated_pairs_from_recomputation():
     random = np.random.default_rng(1)
     coder = Coder.draw(64, Search.code_bits, random)
-    left, right = (pa.table(coder.encode(unit(random.normal(size=(500, 64))))) for _ in range(2))
+    left, right = (coder.encode(unit(random.normal(size=(500, 64)))) for _ in range(2))
     upper = coder.estimates(left, right) + Search.confidence * coder.standard_errors(left, right, 0.95)[:, None]
     assert (upper >= 0.95).mean() < 1e-4
 
@@ -78,6 +77,26 @@ def test_a_crowd_of_near_and_exact_copies_is_tiled_and_each_link_counted_once(sp
     same_rows(near_duplicate_vectors(frame(spark, VECTORS, zip(ids, vectors.tolist())), search=search), expected)
 
 
+@pytest.mark.parametrize("tile_rows", [40, 1024])
+def test_cliques_that_overlap_and_their_fringes_give_the_links_of_brute_force(spark, tile_rows):
+    random = np.random.default_rng(4)
+    centre = unit(random.normal(size=(1, 16)))
+    centres = np.vstack([centre, at_cosine(centre, 0.94, random), unit(random.normal(size=(1, 16)))])
+    vectors = np.vstack([at_cosine(centres[[0, 1, 2] * 30], cosine, random) for cosine in (0.9999, 0.999, 0.988, 0.96)])
+    vectors = np.vstack([vectors, vectors[:20]])
+    linked = vectors @ vectors.T >= 0.95
+    groups = smallest_reachable(range(len(vectors)), lambda a, b: linked[a, b])
+    expected = [(key, int(row.sum()) - 1, groups[key], key == groups[key]) for key, row in enumerate(linked)]
+    search = Search(recall=0.999999, tile_rows=tile_rows)
+    same_rows(near_duplicate_vectors(frame(spark, VECTORS, enumerate(vectors.tolist())), search=search), expected)
+
+
+def test_a_crowd_with_five_billion_links_is_counted_without_pairing_it(spark):
+    vector = "transform(sequence(1, 8), i -> i + sin(id * i) / 10) AS embedding"
+    found = near_duplicate_vectors(spark.range(100_000).selectExpr("id AS vec_id", vector))
+    same_rows(found.groupBy("n_links", "component_id").count(), [(99_999, 0, 100_000)])
+
+
 def test_odd_vectors_repeated_rows_and_a_tie_with_the_threshold(spark):
     alone = [None, [], [0, 0], [0, 0], [1, None], [1, None], [1, math.nan], [math.inf, 0], [-1], [0] * 600 + [1]]
     linked = [(20, [1]), (21, [19, 5, 3, 2, 1]), (30, [0, 1e300]), (30, [0, 1e300]), (None, [0, 1e-300])]
