@@ -76,7 +76,8 @@ class Sentences:
         """Each distinct pair of a position among the sorted hashes ``known`` and a sentence with that feature."""
         positions = _positions(self.features, known)
         places = np.flatnonzero((positions < len(known)).any(axis=0)[self.words.index])
-        feature, sentence = positions[:, self.words.index[places]], np.searchsorted(self.word_bounds, places, "right") - 1
+        feature = positions[:, self.words.index[places]]
+        sentence = np.searchsorted(self.word_bounds, places, "right") - 1
         pairs = np.unique((feature * len(self.word_bounds) + sentence)[feature < len(known)])
         return np.divmod(pairs, len(self.word_bounds))
 

@@ -36,7 +36,8 @@ def largest_deviation(order, weights):
 
 
 @pytest.mark.parametrize(
-    "weights", [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 10} | dict.fromkeys("bcdefghijk", 1), {"a": 97, "b": 31, "c": 3}]
+    "weights",
+    [{"a": 1}, {"a": 5, "b": 3, "c": 2}, {"a": 10} | dict.fromkeys("bcdefghijk", 1), {"a": 97, "b": 31, "c": 3}],
 )
 def test_the_order_is_earliest_deadline_first_and_within_one_block(spark, weights):
     sizes = dict.fromkeys(weights, 300)

@@ -59,7 +59,8 @@ def test_odd_long_and_repeated_documents_come_back_out_of_the_sequences(spark):
     packed = pack(with_clashes(pieces, "offset", "shard", "rank", "bin"), 64).checkpoint()
     count_gapless_sequences(packed, 64)
     sequences = {sequence: ids for sequence, ids, _ in tuples(assemble_sequences(packed))}
-    places = tuples(packed.where("shard = 'mine'").select("doc_id", "piece", "start", "length", "sequence_id", "offset"))
+    assert tuples(packed.select("shard", "rank", "bin").distinct()) == [("mine",) * 3]
+    places = tuples(packed.select("doc_id", "piece", "start", "length", "sequence_id", "offset"))
     found = [(*piece, size, sequences[at][4 * offset : 4 * (offset + size)]) for *piece, size, at, offset in places]
     assert sorted(found, key=repr) == sorted(expected_pieces(documents, 64), key=repr)
 

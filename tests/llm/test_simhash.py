@@ -65,7 +65,8 @@ def test_no_link_is_lost_or_invented_in_chains_and_crowded_segments(spark, max_d
 
 def test_one_row_of_each_group_stays_also_under_repeated_and_null_ids(spark):
     a, b, c, d, e = (prose(seed) for seed in range(5))
-    rows = [(3, a), (1, a), (1, a), (2, b), (2, a), (7, None), (6, ""), (None, b), (None, c), (None, c), (None, d), (9, e)]
+    rows = [(3, a), (1, a), (1, a), (2, b), (2, a), (7, None), (6, ""), (9, e)]
+    rows += [(None, text) for text in (b, c, c, d)]
     docs = with_clashes(frame(spark, "doc_id long, text string", rows), "print", "of", "wins")
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

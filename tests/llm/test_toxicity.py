@@ -15,10 +15,8 @@ LABELS = "doc_id long, toxic int"
 @pytest.fixture(scope="module")
 def model(spark):
     rng = random.Random(0)
-    texts = [
-        f"{prose(n)} Kalo {rng.choice(INSULTS)}{rng.choice(['', 's', 'ed'])} mi. {prose(-n)}" if n % 4 == 0 else prose(n)
-        for n in range(240)
-    ]
+    insults = [rng.choice(INSULTS) + rng.choice(["", "s", "ed"]) for _ in range(60)]
+    texts = [prose(n) if n % 4 else f"{prose(n)} Kalo {insults[n // 4]} mi. {prose(-n)}" for n in range(240)]
     labels = [*((n, int(n % 4 == 0)) for n in range(240)), (0, 1), (None, 1), (240, 0), (241, None)]
     docs = with_clashes(texts_frame(spark, [*texts, None, "grobnak"]), "toxic")
     return fit_toxicity(docs, with_clashes(frame(spark, LABELS, labels), "text"))

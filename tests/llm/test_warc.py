@@ -39,7 +39,8 @@ def test_the_whole_table_matches_sql(spark, corpus, in_duckdb):
 def test_odd_long_and_repeated_pages_survive_the_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, LONG_TEXT, NESTED]
     pages = [(n, f"http://a.example/é{n}", text) for n, text in enumerate(texts)]
-    more = [(50, None, NESTED), (51, "http://b.example/\r\nX: y", NESTED), (52, "u", "x"), pages[-1], (None, "u", NESTED)]
+    more = [(50, None, NESTED), (51, "http://b.example/\r\nX: y", NESTED)]
+    more += [(52, "u", "x"), pages[-1], (None, "u", NESTED)]
     rows = with_clashes(frame(spark, PAGES, pages + more), "payload", "digest", "first")
     archive_pages(rows.repartition(3), str(tmp_path), min_revisit_bytes=2)
 
@@ -79,7 +80,9 @@ def test_one_archive_is_split_and_filters_are_pushed_down(spark, tmp_path, compr
 
 
 @pytest.mark.parametrize(
-    "content", [b"".join(FOREIGN), b"".join(map(gzip.compress, FOREIGN)), gzip.compress(b"".join(FOREIGN))], ids=range(3)
+    "content",
+    [b"".join(FOREIGN), b"".join(map(gzip.compress, FOREIGN)), gzip.compress(b"".join(FOREIGN))],
+    ids=["plain", "gzip per record", "gzip as a whole"],
 )
 def test_archives_of_other_writers_are_read(spark, tmp_path, content):
     (tmp_path / "crawl.warc").write_bytes(content)
