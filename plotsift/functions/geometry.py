@@ -166,7 +166,7 @@ def distance(a: Shape, b: Shape) -> Column:
 
 
 def deviation(a: Shape, b: Shape) -> Column:
-    """How far any corner or edge midpoint of either shape lies from the other's outline."""
+    """How far vertices must move, at least, to turn one shape into the other."""
     return F.call_function("geo_deviation", wkb(a), wkb(b))
 
 

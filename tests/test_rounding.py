@@ -9,7 +9,7 @@ from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import TableStore
 from plotsift.streaming.screening import ScreenDeliveries, ScreenZoneEdits
 from plotsift.streaming.vacancy import PieceVacancy
-from tests.support.shapes import box, polygon, ring
+from tests.support.shapes import box, multi, polygon, ring
 from tests.support.tables import assert_rows, write_tables
 
 DAY = datetime(2024, 1, 1)
@@ -89,3 +89,13 @@ def test_a_ground_under_several_zones_is_stored_once(spark, tmp_path):
         analysis.store_building_grounds(store, store, run)
         assert_rows(store.read(analysis.GROUNDS).select("geometry.area"), expected)
     assert_rows(processed(ScreenDeliveries, inputs).read("grounds").select("geometry.area"), expected)
+
+
+def test_grounds_that_differ_only_by_a_gap_in_a_loose_line_are_both_stored(spark, tmp_path):
+    beside = [[box(30, -5, 90, 0)], [box(30, -5, 40, 0), box(41, -5, 90, 0)]]
+    tables = {
+        "project_zones": [(1, None, box(-10, -10, 200, 200))],
+        "zoning": [(n, "0100", "rules", multi(box(0, 0, 20, 20), *parts)) for n, parts in enumerate(beside)],
+        "parcels": [(1, "key", 1, box(0, 0, 100, 20))],
+    }
+    assert_rows(analysis.building_grounds(spark, write_tables(tmp_path, tables)).select("area"), [(400.0,)] * 2)
