@@ -20,6 +20,7 @@ import math
 import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -71,34 +72,42 @@ class GridLayer:
 
     Beside the layer's attributes, a row has ``_cell`` (the join key), ``_flags``, ``_wkb`` (the shape or its
     view), the whole shape's measures as ``_area`` and so on, and ``_cells``: how many rows the shape has,
-    unless the layer was ``spread``. Until they are :meth:`stored` the rows can be made anew from their
-    ``source``; from then on they have a ``census``, and ``bytes`` bounds their size.
+    unless the layer was ``spread``. The rows are made from the ``source`` as late as possible, when the other
+    side of the join is known. Once :meth:`stored` they have a ``census``, and ``bytes`` bounds their size.
     """
 
-    rows: DataFrame
     attributes: tuple[str, ...]
     cell_size: float
     reach: float
     spread: bool
     source: DataFrame | None = None
+    cells: DataFrame | None = None
     bytes: float = math.inf
     census: Census | None = None
 
+    @cached_property
+    def rows(self) -> DataFrame:
+        return self.cells if self.source is None else _cells(self, Census(), ())
+
     @property
     def is_small(self) -> bool:
         return self.bytes <= workspace.MAX_BROADCAST_BYTES
 
     def select(self, *attributes: str) -> GridLayer:
         dropped = [name for name in self.attributes if name not in attributes]
-        return replace(self, rows=self.rows.drop(*dropped), attributes=attributes, source=None)
+        return replace(self, cells=self.rows.drop(*dropped), attributes=attributes, source=None)
 
     def prefixed(self, prefix: str) -> GridLayer:
         """The same cells with renamed attributes, to join a layer to itself."""
         names = {name: prefix + name for name in self.attributes}
-        return replace(self, rows=self.rows.withColumnsRenamed(names), attributes=tuple(names.values()), source=None)
+        return replace(self, cells=self.rows.withColumnsRenamed(names), attributes=tuple(names.values()), source=None)
 
     def with_rows(self, rows: DataFrame) -> GridLayer:
-        return replace(self, rows=rows, source=None, bytes=math.inf, census=None)
+        return replace(self, cells=rows, source=None, bytes=math.inf, census=None)
+
+    def without(self, unwanted: DataFrame) -> GridLayer:
+        """Drop the shapes whose attributes match an unwanted row. What was measured still bounds the rest."""
+        return replace(self, cells=self.rows.join(unwanted, unwanted.columns, "left_anti"), source=None)
 
     def near(self, other: GridLayer) -> GridLayer:
         """Drop the cells that ``other`` cannot use, if it is small enough to tell without a shuffle."""
@@ -142,40 +151,37 @@ class GridLayer:
         return Census(tuple(boxes), fullest, any(box[0] >= VAST_LEVEL for box in boxes))
 
     def following(self, other: Census, park_by: Sequence[str] = ()) -> GridLayer:
-        """These cells, with views of the vast shapes wherever the other layer has shapes."""
+        """These cells, with views of the vast shapes wherever the other layer has shapes.
+
+        Null and empty shapes get no cell, unless ``park_by`` names columns by which to scatter them over a level
+        of their own, where they meet nothing.
+        """
         if self.source is not None:
-            return on_grid(self.source, self.cell_size, self.reach, self.spread, park_by, other)
+            return self.with_rows(_cells(self, other, park_by))
         layer = self.stored()
         if not layer.census.has_vast:
             return layer
         vast = layer.rows.where(f"{_IS_VAST} AND _flags = {ALL_FLAGS}")
         shapes = vast.selectExpr(*(f"`{name}`" for name in self.attributes), f"{shape_of_cell()} AS geometry")
-        views = on_grid(shapes, self.cell_size, self.reach, spread=True, other=other).rows
+        views = wide(shapes, self.cell_size, self.reach).following(other).rows
         rows = layer.rows.where(f"NOT {_IS_VAST}").select(*(f"`{name}`" for name in views.columns)).union(views)
         return replace(layer.with_rows(rows), spread=True).stored()
 
 
-def on_grid(
-    layer: DataFrame,
-    cell_size: float = CELL_SIZE,
-    reach: float = 0.0,
-    spread: bool = False,
-    park_by: Sequence[str] = (),
-    other: Census = Census(),
-) -> GridLayer:
-    """Put each shape in the cells within ``reach`` of it.
+def on_grid(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0, spread: bool = False) -> GridLayer:
+    """Put each shape in the cells within ``reach`` of it."""
+    return GridLayer(tuple(name for name in layer.columns if name != "geometry"), cell_size, reach, spread, layer)
 
-    Null and empty shapes get no cell, unless ``park_by`` names columns by which to scatter them over a
-    level of their own, where they meet nothing. Vast shapes get views only in the boxes of ``other``.
-    """
-    attributes = tuple(name for name in layer.columns if name != "geometry")
+
+def _cells(grid: GridLayer, other: Census, park_by: Sequence[str]) -> DataFrame:
+    layer, attributes, cell_size, reach, spread = grid.source, grid.attributes, grid.cell_size, grid.reach, grid.spread
     kept = [*(f"`{name}`" for name in attributes), *(f"_{name}" for name in MEASURES)]
     size, pad = f"{float(cell_size)!r}D", f"{float(reach)!r}D"
 
     widths = f"(greatest(geometry.xmax - geometry.xmin, geometry.ymax - geometry.ymin) + 2 * {pad}) / {size}"
     occupied = b"".join(struct.pack(">5d", *box) for box in other.boxes)
     most_cells = sum((x1 - x0) * (y1 - y0) / cell_size**2 for level, x0, x1, y0, y1 in other.boxes if not level)
-    shapes = with_shares(layer, cell_size, spread, most_cells).selectExpr(
+    shapes = with_shares(layer, size, spread, most_cells).selectExpr(
         *(f"`{name}`" for name in attributes),
         "_share",
         *(f"geometry.{name} AS _{name}" for name in ("wkb", *MEASURES)),
@@ -196,7 +202,7 @@ def on_grid(
     )
 
     level_size, mask = f"({size} * pow({GROWTH}, _level))", (1 << _INDEX_BITS) - 1
-    rows = expand_patches(patches).selectExpr(
+    return expand_patches(patches).selectExpr(
         *kept,
         "_view AS _wkb",
         "_cells",
@@ -205,7 +211,6 @@ def on_grid(
             + if(_y = floor((_ymin - {pad}) / {level_size}), {FIRST_ROW}, 0)
             + if(_level < _top, 0, {TOP_LEVEL}) AS _flags""",
     )
-    return GridLayer(rows, attributes, cell_size, reach, spread, layer)
 
 
 def wide(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0) -> GridLayer:
@@ -233,22 +238,23 @@ def _square(bits: int) -> str:
     return f"_cell & {~(low << _INDEX_BITS | low)}L"
 
 
-def with_shares(layer: DataFrame, cell_size: float, spread: bool, most_cells: float = math.inf) -> DataFrame:
+def with_shares(layer: DataFrame, cell_size: str, spread: bool, most_cells: float = math.inf) -> DataFrame:
     """Add ``_share``, which tells a task which part of a shape's cells to work out: 1 for all of them.
 
     With ``spread``, a shape with a vast extent or a long outline is repeated as 2, 4, 8 ... shares, and
     all rows are dealt out over the cluster. No shape has more than about ``most_cells`` to work out.
+    ``cell_size`` is SQL.
     """
     if not spread:
         return layer.selectExpr("*", "1L AS _share")
-    width, height = (f"(geometry.{axis}max - geometry.{axis}min) / {float(cell_size)!r}D" for axis in "xy")
+    width, height = (f"(geometry.{axis}max - geometry.{axis}min) / {cell_size}" for axis in "xy")
     size = "length(geometry.wkb)"
     for_outline = f"least({size} / {_SHARE_BYTES}, greatest({width}, {height}))"
     for_extent = f"least({width} * {height} / {_SHARE_CELLS}, double('{most_cells / _SHARE_CELLS:.0f}'))"
     wanted = f"greatest({for_extent}, {for_outline})"
     shares = f"shiftleft(1L, int(log2(greatest(1, least({wanted}, {_MAX_REPEATED_BYTES} / {size})))))"
     dealt = layer.selectExpr("*", f"explode(sequence({shares}, 2 * {shares} - 1)) AS _share")
-    return dealt.hint("rebalance")
+    return workspace.deal_out(dealt)
 
 
 def expand_patches(patches: DataFrame) -> DataFrame:

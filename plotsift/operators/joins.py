@@ -170,7 +170,7 @@ def _on_same_grid(
     ready = [side for side in (left, right) if isinstance(side, GridLayer)]
     cell_size = ready[0].cell_size if ready else CELL_SIZE
     if isinstance(left, DataFrame):
-        left = on_grid(left, cell_size, max(0.0, reach - sum(side.reach for side in ready)), park_by=park_by)
+        left = on_grid(left, cell_size, max(0.0, reach - sum(side.reach for side in ready)))
     if isinstance(right, DataFrame):
         right = on_grid(right, cell_size, max(0.0, reach - left.reach))
     if left.cell_size != right.cell_size or min(left.reach, right.reach) > 0 or left.reach + right.reach < reach:

@@ -111,6 +111,7 @@ def _pairs_within(many: DataFrame, few: DataFrame, reach: float) -> DataFrame:
 
 def _closest(pairs: DataFrame, keys: Sequence[str], right_id: str, wanted: int, tie: float) -> DataFrame:
     """The pairs within the distance ``needed`` to find ``wanted`` partners and their ties. None if too few."""
-    own = Window.partitionBy(*keys).orderBy("distance").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    by_distance = Window.partitionBy(*keys).orderBy("distance")
+    own = by_distance.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     needed = (F.nth_value("distance", wanted).over(own) + tie).alias("needed")
     return pairs.select(*keys, right_id, "distance", needed).where("distance <= needed")

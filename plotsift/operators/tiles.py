@@ -1,4 +1,7 @@
-"""Area and shape of unions, worked out tile by tile so that no task holds all shapes of a large group."""
+"""Area and shape of unions, worked out tile by tile so that no task holds all shapes of a large group.
+
+Where one shape of a group is vast, that group gets larger tiles, so that the work does not follow its area.
+"""
 
 from __future__ import annotations
 
@@ -13,15 +16,16 @@ from plotsift.operators.grid import coarse, expand_patches, with_shares
 from plotsift.operators.groups import dissolve
 from plotsift.operators.joins import LEFT, Layer, overlay_pairs
 from plotsift.operators.layers import split_polygons, with_geometry
-from plotsift.operators.rows import union_all
+from plotsift.operators.rows import union_all, with_group_totals
 from plotsift.workspace import checkpoint
 
 TILE_SIZE = 1024.0
+_TILES_ACROSS = 128
 
 # Seams are shifted by an irrational distance, so that they run through no drawn vertex.
 _SEAM_OFFSET = 1 / math.pi
 
-_TILE = ("_origin_x", "_origin_y", "tile_x", "tile_y")
+_TILE = ("_origin_x", "_origin_y", "_size", "tile_x", "tile_y")
 
 
 def cut_to_tiles(layer: DataFrame, size: float, spread: bool = False) -> DataFrame:
@@ -29,8 +33,8 @@ def cut_to_tiles(layer: DataFrame, size: float, spread: bool = False) -> DataFra
 
     ``whole`` says that the shape has no point outside its tile. Use ``spread`` for layers with vast shapes.
     """
-    views = _tile_views(_from_origin(layer), size, spread)
-    fragments = with_geometry(views, _within_tile(F.col("geometry"), size)).where("geometry.area > 0")
+    views = _tile_views(_from_origin(layer).withColumn("_size", F.lit(float(size))), spread)
+    fragments = with_geometry(views, _within_tile()).where("geometry.area > 0")
     return fragments.select(*layer.columns, "tile_x", "tile_y", "whole")
 
 
@@ -56,16 +60,16 @@ def amend(hosts: DataFrame, changes: DataFrame, keys: Sequence[str], size: float
     The changes are applied tile by tile, and only the tiles' outlines are merged.
     """
     # Tiles start well outside the host, so that a small one stays in one tile with what is added to it.
-    corners = _from_corner(hosts, "geometry", keys, margin=size / 8)
-    outlines = _tile_views(corners, size, spread=True).withColumn("added", F.lit(True))
+    corners = _from_corner(hosts, "geometry", [*keys, _size_for(_extent("geometry"), size)], margin=size / 8)
+    outlines = _tile_views(corners, spread=True).withColumn("added", F.lit(True))
     moves = changes.select(*keys, "added", "geometry").join(corners.drop("geometry"), list(keys))
-    tiles = union_all([outlines, _tile_views(moves, size, spread=False)]).groupBy(*keys, *_TILE).agg(
+    tiles = union_all([outlines, _tile_views(moves, spread=False)]).groupBy(*keys, *_TILE).agg(
         geo.union_agg(F.expr("if(added, geometry, NULL)")).alias("geometry"),
         geo.union_agg(F.expr("if(added, NULL, geometry)")).alias("removed"),
         F.every("whole").alias("whole"),
     )
     amended = with_geometry(tiles, F.coalesce(geo.difference("geometry", "removed"), "geometry"))
-    parts = with_geometry(amended, _within_tile(F.col("geometry"), size))
+    parts = with_geometry(amended, _within_tile())
     for block in (["tile_x >> 3", "tile_y >> 3"], []):
         merged = geo.union_agg("geometry").alias("geometry"), F.every("whole").alias("whole")
         parts = parts.groupBy(*keys, *map(F.expr, block)).agg(*merged)
@@ -77,17 +81,19 @@ def uncovered_polygons(hosts: DataFrame, others: DataFrame, keys: Sequence[str],
     """One row per polygon that remains of each host outside the other shapes. ``keys`` identify a host."""
     hosts, others = hosts.select(*keys, "geometry"), others.select("geometry").distinct()
     clips = overlay_pairs(coarse(hosts), coarse(others), above=0)
-    outlines = _tile_views(_from_corner(hosts, "geometry", keys), size, spread=True)
-    covers = _tile_views(_from_corner(clips, LEFT, keys), size, spread=True).withColumnRenamed("geometry", "cover")
-    tiles = union_all([outlines, covers]).groupBy(*keys, *_TILE).agg(
+    outlines, covers = (
+        _tile_views(_from_corner(rows, host, [*keys, _size_for(_extent(host), size)]), spread=True)
+        for rows, host in ((hosts, "geometry"), (clips, LEFT))
+    )
+    tiles = union_all([outlines, covers.withColumnRenamed("geometry", "cover")]).groupBy(*keys, *_TILE).agg(
         geo.union_agg("geometry").alias("geometry"),
         geo.union_agg("cover").alias("cover"),
         F.every("whole").alias("whole"),
     )
     rest = with_geometry(tiles, F.coalesce(geo.difference("geometry", "cover"), "geometry"))
-    parts = split_polygons(with_geometry(rest, _within_tile(F.col("geometry"), size)))
+    parts = split_polygons(with_geometry(rest, _within_tile()))
 
-    xmin, ymin, xmax, ymax = _tile_bounds(size)
+    xmin, ymin, xmax, ymax = _tile_bounds()
     shape = F.col("geometry")
     on_seam = (shape.xmin <= xmin) | (shape.ymin <= ymin) | (shape.xmax >= xmax) | (shape.ymax >= ymax)
     parts = checkpoint(parts.select(*keys, "geometry", on_seam.alias("on_seam")))
@@ -97,15 +103,26 @@ def uncovered_polygons(hosts: DataFrame, others: DataFrame, keys: Sequence[str],
 
 
 def _union_area(layer: DataFrame, keys: Sequence[str], spread: bool) -> DataFrame:
-    tiles = _tile_views(layer, TILE_SIZE, spread).groupBy(*keys, *_TILE).agg(
+    if spread:
+        layer = with_group_totals(checkpoint(layer), keys, "geometry", _extent=("max", _extent("geometry")))
+    sized = layer.selectExpr("*", _size_for("_extent" if spread else "0", TILE_SIZE))
+    tiles = _tile_views(sized, spread).groupBy(*keys, *_TILE).agg(
         geo.union_agg("geometry").alias("geometry"),
         F.every("whole").alias("whole"),
         F.expr("sum(if(_first, _weight, 0)) AS shapes"),
     )
-    area = geo.area(_within_tile(F.col("geometry"), TILE_SIZE))
+    area = geo.area(_within_tile())
     return tiles.groupBy(*keys).agg(F.sum("shapes").alias("shape_count"), F.sum(area).alias("covered_area"))
 
 
+def _extent(shape: str) -> str:
+    return f"greatest({shape}.xmax - {shape}.xmin, {shape}.ymax - {shape}.ymin)"
+
+
+def _size_for(extent: str, smallest: float) -> str:
+    return f"greatest({float(smallest)!r}D, {extent} / {_TILES_ACROSS}) AS _size"
+
+
 def _from_origin(layer: DataFrame) -> DataFrame:
     return layer.selectExpr("*", "0D AS _origin_x", "0D AS _origin_y")
 
@@ -115,16 +132,15 @@ def _from_corner(layer: DataFrame, host: str, keys: Sequence[str], margin: float
     return layer.selectExpr(*keys, "geometry", *corner)
 
 
-def _tile_views(layer: DataFrame, size: float, spread: bool) -> DataFrame:
+def _tile_views(layer: DataFrame, spread: bool) -> DataFrame:
     """One row per shape and tile, the shape thinned to a view of that tile.
 
     ``_first`` marks one row per shape. So that it always exists, a share without tiles gives a null view.
     """
-    width = f"{float(size)!r}D"
-    first = {axis: f"floor((geometry.{axis}min - _origin_{axis}) / {width})" for axis in "xy"}
-    whole = " AND ".join(f"geometry.{axis}max <= _origin_{axis} + ({first[axis]} + 1) * {width}" for axis in "xy")
-    cut = f"geo_tile_patches(geometry.wkb, _share, _origin_x, _origin_y, {width})"
-    shares = with_shares(layer, size, spread).selectExpr("*", f"{whole} AS whole")
+    first = {axis: f"floor((geometry.{axis}min - _origin_{axis}) / _size)" for axis in "xy"}
+    whole = " AND ".join(f"geometry.{axis}max <= _origin_{axis} + ({first[axis]} + 1) * _size" for axis in "xy")
+    cut = "geo_tile_patches(geometry.wkb, _share, _origin_x, _origin_y, _size)"
+    shares = with_shares(layer, "_size", spread).selectExpr("*", f"{whole} AS whole")
     patches = shares.selectExpr("*", f"posexplode_outer(if(NOT whole, {cut}, NULL)) AS (_index, _patch)")
 
     kept = [*(f"`{name}`" for name in layer.columns if name != "geometry"), "whole"]
@@ -140,9 +156,10 @@ def _tile_views(layer: DataFrame, size: float, spread: bool) -> DataFrame:
     )
 
 
-def _tile_bounds(size: float) -> list[Column]:
-    return [F.expr(f"_origin_{axis} + (tile_{axis} + {end}) * {float(size)!r}D") for end in (0, 1) for axis in "xy"]
+def _tile_bounds() -> list[Column]:
+    return [F.expr(f"_origin_{axis} + (tile_{axis} + {end}) * _size") for end in (0, 1) for axis in "xy"]
 
 
-def _within_tile(shape: Column, size: float) -> Column:
-    return F.when(F.col("whole"), shape).otherwise(geo.polygonal(geo.intersection(shape, geo.box(*_tile_bounds(size)))))
+def _within_tile() -> Column:
+    part = geo.polygonal(geo.intersection("geometry", geo.box(*_tile_bounds())))
+    return F.when(F.col("whole"), F.col("geometry")).otherwise(part)

@@ -33,13 +33,13 @@ from plotsift.operators.rows import join_lookup, stamp_audit, union_all
 from plotsift.plans.building_log import current_buildings
 from plotsift.plans.pieces import free_of
 from plotsift.plans.requests import resolve_callers
-from plotsift.plans.staging import admit_zones, clip_layers, stage
+from plotsift.plans.staging import clip_layers, stage
 from plotsift.rules import ANALYZE_MODE, MIN_AREA, OUTPUT_SRID, RESIDENTIAL_CODES, USER_PREFIX
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS
 from plotsift.sources.sinks import insert_if_absent
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import checkpoint, map_together
+from plotsift.workspace import checkpoint, together
 
 log = logging.getLogger(__name__)
 
@@ -105,8 +105,8 @@ def find_building_grounds(
     zoning = staging.read("zoning").where(geo.area() > min_area)
     zoning = zoning.groupBy("hoofdcode", "voorschriften", "geometry").agg(F.min("id").alias("zoning_row"))
     buildings = on_grid(staging.read("buildings").select("geometry").distinct())
-    steps = [lambda: cut_pieces(parcels, zoning, codes, min_area), buildings.stored]
-    vacant = free_of(*map_together(staging.spark, lambda step: step(), steps), ["parcel_row", "zoning_row"])
+    pieces, cells = together(staging.spark, lambda: cut_pieces(parcels, zoning, codes, min_area), buildings.stored)
+    vacant = free_of(pieces, cells, ["parcel_row", "zoning_row"])
     found = checkpoint(distinct_features(vacant.select(*GROUND_LABELS, "geometry"), GROUND_LABELS))
     return _in_stored_form(without_rounded_copies(found, GROUND_LABELS, found.limit(0) if known is None else known))
 
@@ -197,9 +197,7 @@ def freshly_staged(inputs: Inputs, layers: Sequence[str] = FEATURE_LAYERS) -> Ta
 
 def residential_overlay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece that a parcel clip shares with a residential zoning clip, before any test or merging."""
-    inputs = Inputs(spark, data_dir)
-    zones, _ = admit_zones(inputs)
-    clips = clip_layers(inputs, ["parcels", "zoning"], zones)
+    clips = clip_layers(Inputs(spark, data_dir), ["parcels", "zoning"])
     parcels = clips["parcels"].withColumnRenamed("project_id", "parcel_project_id")
     zoning = clips["zoning"].withColumnRenamed("project_id", "zoning_project_id")
     labels = ["parcel_project_id", "zoning_project_id", "capakey", "voorschriften"]

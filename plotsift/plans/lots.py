@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.functions.formats import coordinates_to_wkb
-from plotsift.operators.grid import on_grid
+from plotsift.operators.grid import coarse, on_grid
 from plotsift.operators.joins import LEFT, RIGHT, overlay_pairs
 from plotsift.operators.layers import distinct_features, filter_min_area, flatten, split_polygons, with_geometry
 from plotsift.operators.rows import last_match, with_group_totals
 from plotsift.plans.pieces import PROJECT_PIECE_KEY, vacant_project_pieces
-from plotsift.plans.staging import admit_zones
+from plotsift.plans.staging import refused_zones
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.workspace import checkpoint, task_count
@@ -96,7 +96,7 @@ def subdivide_grounds(
     out, so the total is an upper estimate.
     """
     inputs = Inputs(spark, data_dir)
-    _, refused = admit_zones(inputs)
+    refused = refused_zones(inputs, coarse(inputs.zones()))
     admitted = inputs.table("project_zones").join(refused.toDF("id"), "id", "left_anti")
     grounds = without_overlaps(vacant_project_pieces(inputs.with_table("project_zones", admitted), above=min_area))
     lots = checkpoint(lay_out_lots(grounds, min_area, min_width, depth))

@@ -7,17 +7,18 @@ edge. Footprints are not subtracted, and neighbouring pieces are not merged.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
 from plotsift.functions.geometry import ROUNDING
-from plotsift.operators.grid import GridLayer, coarse, wide
+from plotsift.operators.grid import GridLayer, coarse, on_grid, wide
 from plotsift.operators.joins import Layer, overlay, spatial_anti_join
 from plotsift.operators.rows import join_lookup
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import TABLES
+from plotsift.workspace import together
 
 PIECE_KEY = ("parcel_id", "zoning_id")
 PROJECT_PIECE_KEY = ("project_id", *PIECE_KEY)
@@ -38,10 +39,14 @@ def free_of(pieces: DataFrame, buildings: Layer, keys: Sequence[str]) -> DataFra
     return spatial_anti_join(pieces, buildings, keys, gap=ROUNDING)
 
 
+def _vacant(inputs: Inputs, cut: Callable[[], DataFrame], keys: Sequence[str]) -> DataFrame:
+    return free_of(*together(inputs.spark, cut, lambda: on_grid(inputs.footprints()).stored()), keys)
+
+
 def vacant_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> DataFrame:
     """The vacant pieces. Rule texts can be long, so they stay out of the spatial joins and are attached last."""
     carried = (name for name in attributes if name != "voorschriften")
-    vacant = free_of(residential_pieces(inputs, *carried, above=above), inputs.footprints(), PIECE_KEY)
+    vacant = _vacant(inputs, lambda: residential_pieces(inputs, *carried, above=above), PIECE_KEY)
     if "voorschriften" not in attributes:
         return vacant
     return join_lookup(vacant, inputs.rows("zoning", "zoning_id", "voorschriften"), "zoning_id")
@@ -58,4 +63,4 @@ def project_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) ->
 
 
 def vacant_project_pieces(inputs: Inputs, *attributes: str, above: float = MIN_AREA) -> DataFrame:
-    return free_of(project_pieces(inputs, *attributes, above=above), inputs.footprints(), PROJECT_PIECE_KEY)
+    return _vacant(inputs, lambda: project_pieces(inputs, *attributes, above=above), PROJECT_PIECE_KEY)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import fixed_char, is_too_long
-from plotsift.operators.grid import coarse, wide
+from plotsift.operators.grid import GridLayer, coarse, wide
 from plotsift.operators.joins import Layer, overlay_keeping_nulls, spatial_join
 from plotsift.operators.layers import flatten, read_shapes, set_layer_srid, usable_shapes
 from plotsift.operators.rows import assign_row_ids, last_match, newer_than, union_all
@@ -26,7 +26,7 @@ from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS, TABLES
 from plotsift.sources.sinks import require_foreign_key
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import checkpoint, map_together, snapshot
+from plotsift.workspace import Snapshot, checkpoint, map_together, snapshot, together
 
 # The text columns that each layer's clips carry.
 STAGED_ATTRIBUTES = {"buildings": (), "zoning": ("hoofdcode", "voorschriften"), "parcels": ("capakey",)}
@@ -57,9 +57,9 @@ def clip_buildings(buildings: DataFrame, zones: Layer) -> DataFrame:
     return _clip(buildings, zones)
 
 
-def clip_zoning(zoning: DataFrame, zones: DataFrame) -> DataFrame:
+def clip_zoning(zoning: DataFrame, zones: Layer) -> DataFrame:
     """Zoning of every code, padded to the stored width. A longer code in a zone fails the job."""
-    clips = _clip(coarse(zoning), coarse(zones))
+    clips = _clip(coarse(zoning), zones)
     return clips.withColumn("hoofdcode", geo.once(F.when(F.col("geometry").isNotNull(), fixed_char("hoofdcode"))))
 
 
@@ -78,7 +78,7 @@ def _clip(features: Layer, zones: Layer) -> DataFrame:
 def clips_and_rejects(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
     """By layer: the clips, whose ``status`` is ``valid``, and the ``feature_id`` of each unusable shape.
 
-    Each layer is read and decoded once. Repeated input rows give repeated rows.
+    Each layer is read and decoded once, and repeated rows stay repeated. ``refused_zones`` is a further entry.
     """
 
     def features(layer: str) -> DataFrame:
@@ -89,29 +89,32 @@ def clips_and_rejects(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -
             "if(status = 'valid', geometry, NULL) AS geometry",
         )
 
-    def clip_all(names: Sequence[str]) -> dict[str, DataFrame]:
-        if names == ["zoning"]:
-            return {"zoning": clip_zoning(features("zoning"), zones)}
-        cells = wide(zones).stored()
-        return {n: (clip_buildings if n == "buildings" else clip_parcels)(features(n), cells) for n in names}
+    def admission() -> tuple[GridLayer, Snapshot]:
+        cells = coarse(outlines).stored()
+        return cells, snapshot(refused_zones(inputs, cells))
 
-    by_grid = [[name for name in layers if (name == "zoning") == is_coarse] for is_coarse in (False, True)]
-    clips = map_together(inputs.spark, clip_all, filter(None, by_grid))
-    return {name: rows for part in clips for name, rows in part.items()}
+    def clips(layer: str) -> DataFrame:
+        clip = {"buildings": clip_buildings, "zoning": clip_zoning, "parcels": clip_parcels}[layer]
+        return clip(features(layer), (coarse_cells if layer == "zoning" else fine_cells).without(refused.lookup))
+
+    outlines = zones.select("project_id", "geometry")
+    (coarse_cells, refused), fine_cells = together(
+        inputs.spark, admission, lambda: None if set(layers) == {"zoning"} else wide(outlines).stored()
+    )
+    return dict(zip(layers, map_together(inputs.spark, clips, layers)), refused_zones=refused.rows)
 
 
-def clip_layers(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
-    """The clips of some input layers, by layer. Repeated input rows give repeated clips."""
-    mixed = clips_and_rejects(inputs, layers, zones)
-    return {name: rows.where("project_id IS NOT NULL").drop("feature_id", "status") for name, rows in mixed.items()}
+def clip_layers(inputs: Inputs, layers: Sequence[str]) -> dict[str, DataFrame]:
+    """The clips of some input layers in all zones that are not refused, by layer."""
+    inputs.require("project_zones", "zoning", *layers)
+    mixed = clips_and_rejects(inputs, layers, inputs.zones())
+    return {name: mixed[name].where("project_id IS NOT NULL").drop("feature_id", "status") for name in layers}
 
 
-def admit_zones(inputs: Inputs, zones: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-    """Split zones (by default all) into those that may be staged and the ids of the refused ones."""
-    zones = inputs.zones() if zones is None else zones.select("project_id", "geometry")
+def refused_zones(inputs: Inputs, zones: GridLayer) -> DataFrame:
+    """The ids of the zones, given on the coarse grid, that meet a zoning code too long to be staged."""
     unstorable = usable_shapes(inputs.table("zoning").where(is_too_long("hoofdcode")).select("geometry"))
-    refused = snapshot(spatial_join(coarse(unstorable), coarse(zones)).select("project_id").distinct())
-    return zones.join(refused.lookup, "project_id", "left_anti"), refused.rows
+    return spatial_join(unstorable, zones).select("project_id").distinct()
 
 
 def append_staged(store: TableStore, layer: str, clips: DataFrame, replaces: DataFrame | None = None) -> Write:
@@ -141,10 +144,9 @@ def stage(
         return False
     inputs.require("project_zones", "zoning", *layers)
     ensure_staging_tables(store)
-    inputs = inputs.around(inputs.zones() if zones is None else zones, {"zoning", *layers})
-    admitted, refused = admit_zones(inputs, zones)
-    replaced = (inputs.zones() if zones is None else zones).select("project_id") if replace else None
-    clips = clips_and_rejects(inputs, layers, admitted)
+    zones = inputs.zones() if zones is None else zones
+    replaced = zones.select("project_id") if replace else None
+    clips = clips_and_rejects(inputs.around(zones, {"zoning", *layers}), layers, zones)
     unusable_zones = inputs.with_status("project_zones").where("status != 'valid'")
     unusable_zones = unusable_zones.selectExpr("'project_zones' AS layer", "id AS feature_id", "status")
 
@@ -159,7 +161,7 @@ def stage(
     return store.commit(
         batch_id,
         *map(write, layers),
-        Write("refused_zones", refused.withColumn("batch_id", F.lit(batch_id))),
+        Write("refused_zones", clips["refused_zones"].withColumn("batch_id", F.lit(batch_id))),
         Write("unusable_shapes", unusable_zones, overwrite=True),
         *also,
         check=require_known_projects,

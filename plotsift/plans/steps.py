@@ -221,8 +221,7 @@ def pieces_without_buildings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _clips(inputs: Inputs, layer: str) -> DataFrame:
-    admitted, _ = staging.admit_zones(inputs)
-    return staging.clip_layers(inputs, [layer], admitted)[layer]
+    return staging.clip_layers(inputs, [layer])[layer]
 
 
 def building_clips(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from plotsift.sources.folders import Folder
 from plotsift.sources.schemas import TABLES, conform
 from plotsift.sources.sheets import SHEET_COLUMNS, sheets_around
 from plotsift.sources.store import MANIFESTS, TableStore
+from plotsift.workspace import map_together
 
 # Spark gives a task at least 4 MB of a file. Decoding shapes costs enough to be worth a task per 128 kB.
 _SPLIT_BYTES = 4 << 20
@@ -62,8 +63,7 @@ class Inputs:
 
     def require(self, *names: str) -> None:
         """Fail now if one of the tables, or one of its declared columns, is missing."""
-        for name in names:
-            self.table(name)
+        map_together(self.spark, self.table, dict.fromkeys(names))
 
     def table(self, name: str) -> DataFrame:
         """A table in its declared schema, after checking it against that."""

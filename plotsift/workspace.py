@@ -19,6 +19,7 @@ R = TypeVar("R")
 
 FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
+_SMALL_TASK_BYTES = 32 << 20
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -83,8 +84,21 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows into tasks of equal size. Input too small to fill the cluster by its bytes gets a task per core."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    scans = rows._jdf.queryExecution().analyzed().collectLeaves()
+    size = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
+    return rows.repartition(cores) if size <= cores * _SMALL_TASK_BYTES else rows.hint("rebalance")
+
+
 def map_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
     """Run a Spark action for each item, side by side. All have ended when this returns or raises."""
     with ThreadPoolExecutor() as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action), item) for item in items]
     return [result.result() for result in running]
+
+
+def together(spark: SparkSession, *actions: Callable[[], R]) -> list[R]:
+    """:func:`map_together` for different actions."""
+    return map_together(spark, lambda action: action(), actions)

@@ -14,7 +14,7 @@ HAMLET = {
     "zoning": [(1, "0100", "rules", box(-100, -100, 9000, 9000))],
     "parcels": [(n, "key", 1, box(x, y, x + 20, y + 20)) for n, (x, y) in enumerate([(0, 12), (100, 50), (290, 500)])]
     + [(3, "key", 1, box(5000, 0, 5020, 20))],
-    "buildings": [(n, 1, kind, box(60, 40, 70, 50)) for n, kind in [(1, "main"), (1, "main"), (2, "main"), (3, "annex")]],
+    "buildings": [(n, 1, "annex" if n == 3 else "main", box(60, 40, 70, 50)) for n in (1, 1, 2, 3)],
     "roads": [
         (7, 1, line((105, 0), (200, 0), (300, 0))),
         (8, 1, line((300, 100), (300, 0))),

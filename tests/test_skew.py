@@ -10,7 +10,7 @@ from plotsift.functions import geometry as geo
 from plotsift.operators import joins
 from plotsift.operators.groups import group_touching
 from plotsift.operators.tiles import union_area
-from plotsift.plans import buildings, parcels, vacant_land
+from plotsift.plans import buildings, parcels, projects, staging, vacant_land, zoning
 from plotsift.plans.lots import lay_out_lots
 from plotsift.plans.requests import project_id_by_name
 from tests.support.shapes import box
@@ -91,6 +91,20 @@ def test_reports_fold_copies_that_would_make_a_billion_pairs(spark, tmp_path):
     assert_rows(vacant_land.near_miss_pieces(spark, data), [])
 
 
+def test_a_zone_far_larger_than_the_earth_costs_no_more_than_the_land_in_it(spark, tmp_path):
+    world = {
+        "project_zones": [(1, "all", box(0, 0, 2e8, 2e8))],
+        "parcels": [(1, "key", 1, box(-10, 500, 30, 540))],
+        "zoning": [(2, "0100", "rules", box(5e6, 5e6, 2e8, 2e8))],
+    }
+    data = write_tables(tmp_path, world)
+    assert_rows(projects.zone_join(spark, data).select("feature_id", "relation"), [(1, "crosses"), (2, "inside")])
+    assert_rows(staging.stage_projects(spark, data).select("area"), [(1200.0,), (1.95e8**2,)])
+    assert_rows(projects.project_zone_groups(spark, data), [(1, 1, 1, 4e16)])
+    assert_rows(projects.zoning_balance_by_project(spark, data).select("area"), [(1.95e8**2,)])
+    assert_rows(zoning.zoning_gaps(spark, data).select("area"), [(4e16 - 1.95e8**2,)])
+
+
 def test_the_lots_of_a_huge_plot_are_cut_by_several_tasks(spark):
     plot = layer(spark, "parcel_id", [box(0, 0, 900, 600)]).selectExpr("*", "1L AS project_id", "1L AS zoning_id")
     lots = lay_out_lots(plot, min_area=300, min_width=8, depth=30)

@@ -1,14 +1,42 @@
 from collections import Counter
+from datetime import datetime
 
 import pytest
 
 from plotsift.plans import requests, steps
 from plotsift.sources.store import TableStore
 from tests.support.brute import group_equal_shapes, pairs, partners, total_area
-from tests.support.tables import assert_rows, sql_rows
+from tests.support.tables import assert_rows, sql_rows, write_tables
 
 WITH_SQL = [name.removesuffix("_SQL") for name in vars(steps) if name.endswith("_SQL")]
 
+# A local time that does not exist in the session's time zone.
+SKIPPED_HOUR = datetime(2024, 3, 31, 2, 30, 0, 500)
+OFFICE = {
+    "project_zones": [(4, "North", None), (2, "North", None), (3, None, None)],
+    "user_accounts": [("u2", "ORG_ann.van dam"), ("u1", "ORG_ann.van dam"), ("u3", "ORG_Bo.Li")],
+    "run_requests": [
+        (1, SKIPPED_HOUR, " ANALYZE\t", "\u00a0Ann", "Van Dam\r", "North"),
+        (2, datetime(2023, 1, 2), None, "Bo", "Li", "north"),
+    ],
+    "zone_edits": [(number, project, None, SKIPPED_HOUR, None) for number, project in enumerate([4, 3, 9, None])],
+    "zoning": [(number, code, None, None) for number, code in enumerate(["0100  ", "0106", "01", "01000", None])],
+}
+BY_HAND = {
+    "cleaned_entries": [(1, "analyze", "ann", "van dam"), (2, None, "bo", "li")],
+    "account_names": [(1, "ORG_ann.van dam"), (2, "ORG_bo.li")],
+    "caller_ids": [(1, "ORG_ann.van dam", "u1"), (2, "ORG_bo.li", None)],
+    "request_stamps": [(1, "2024-03-31 02:30:00.000500"), (2, "2023-01-02 00:00:00.000000")],
+    "project_ids": [(2,), (3,), (4,)],
+    "first_project_per_name": [("North", 2), (None, 3)],
+    "requested_project_ids": [(1, 2), (2, None)],
+    "edits_with_project_name": [(0, 4, "North"), (1, 3, None)],
+    "edits_of_unknown_projects": [(2, 9)],
+    "stored_zoning_codes": [(0, "0100"), (1, "0106"), (2, "01  "), (4, None)],
+    "residential_rows": [(0, "0100  ")],
+    "stamped_residential_rows": [(0, "0100  ", "user-1", datetime(2024, 1, 1, 0, 0, 0, 123456))],
+}
+
 
 def stored_code(clip):
     return None if clip.code is None else clip.code.ljust(4)
@@ -19,6 +47,11 @@ def test_a_step_matches_its_sql(spark, data, name):
     assert_rows(getattr(steps, name.lower())(spark, data), sql_rows(data, getattr(steps, f"{name}_SQL")))
 
 
+@pytest.mark.parametrize("name", BY_HAND)
+def test_a_step_gives_the_rows_worked_out_by_hand(spark, tmp_path, name):
+    assert_rows(getattr(steps, name)(spark, write_tables(tmp_path, OFFICE)), BY_HAND[name])
+
+
 def test_requested_zones(spark, data, world):
     wanted = {project for _, project in sql_rows(data, steps.REQUESTED_PROJECT_IDS_SQL)}
     assert_rows(
