@@ -202,7 +202,7 @@ class Draft(datasource.WriterCommitMessage):
 
 
 class WarcWriter(datasource.DataSourceArrowWriter):
-    """Each attempt of a task writes a hidden file of its own, so a lost or repeated one leaves no trace."""
+    """Each attempt of a task writes a hidden file of its own, so what a lost or repeated one wrote is never read."""
 
     def __init__(self, path: str, compressed: bool, split_bytes: int):
         self.path, self.compressed, self.split_bytes = _absolute(path), compressed, split_bytes
