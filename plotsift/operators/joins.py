@@ -217,7 +217,7 @@ def _join_tiles(left: DataFrame, right: DataFrame, how: str, condition: Column)
             "_cell", "double(l) * r AS _pairs", *(f"greatest(1, ceil({n})) AS _{s}_runs" for s, n in zip("lr", runs))
         )
     )
-    pairs = crowded.rows.agg(F.sum("_pairs")).first()[0]
+    pairs = crowded.rows.agg(F.sum("_pairs")).first()[0] or 0
     tasks = max(task_count(left.sparkSession), min(int(pairs / _PAIRS_PER_TASK), _MAX_TASKS))
 
     def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:

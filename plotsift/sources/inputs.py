@@ -129,6 +129,7 @@ class Inputs:
         source = self._sources.get(name, f"{self.folder}/{name}.parquet")
         if isinstance(source, DataFrame):
             return source
+        source = str(source)
         if "/" not in source:
             rows = self.spark.table(source)
         elif name in self._sources and Folder(self.spark, source).exists(MANIFESTS):
