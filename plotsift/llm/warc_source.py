@@ -61,6 +61,8 @@ _COMPARISONS = {
 def register(spark: SparkSession) -> None:
     """Make ``format("warc")`` available in a session, and let Spark push filters into Python sources."""
     spark.conf.set("spark.sql.python.filterPushdown.enabled", True)
+    # Spark looks a Python source up in the calling thread's active session, and a new thread has none.
+    spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(WarcSource.name()):
         spark.dataSource.register(WarcSource)
 

@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql.datasource import EqualTo, GreaterThan, In, IsNull, Not, StringStartsWith
@@ -36,6 +37,17 @@ def test_the_whole_table_matches_sql(spark, corpus, in_duckdb):
     same_rows(page_archive(spark, corpus), in_duckdb(ARCHIVED_PAGES_SQL, corpus, "pages"))
 
 
+def test_archives_are_written_and_read_from_any_thread(spark, tmp_path):
+    def on_new_thread(action):
+        with ThreadPoolExecutor(1) as pool:
+            return pool.submit(action).result()
+
+    pages = frame(spark, PAGES, [(1, "u", "same"), (2, "v", "same")])
+    on_new_thread(lambda: archive_pages(pages, str(tmp_path)))
+    found = on_new_thread(lambda: archived_pages(spark, str(tmp_path)))
+    same_rows(found.select("page_id", "refers_to"), [(1, None), (2, 1)])
+
+
 def test_odd_long_and_repeated_pages_survive_the_round_trip(spark, tmp_path):
     texts = [*ODD_TEXTS, LONG_TEXT, NESTED]
     pages = [(n, f"http://a.example/é{n}", text) for n, text in enumerate(texts)]
