@@ -27,6 +27,8 @@ _STEM_LENGTHS = range(3, 9)
 # Weights in a sentence must add up to about this for an even chance.
 _EVEN_ODDS = 6.0
 _NEGLIGIBLE_HAZARD = 0.05
+# Fitting starts by allowing this hazard for wrong labels, so that no chance word has to take the blame for them.
+_FIRST_LEAK = 0.02
 _TRAINING_BATCH_BYTES = 2 << 20
 _RESULT = "struct<score: double, sentences: array<struct<start: long, length: long, score: double>>>"
 
@@ -36,13 +38,15 @@ class Training:
     """The sample holds at most ``max_documents`` whole texts of ``max_bytes`` together, both labels alike.
 
     A word or stem can get a weight if it leans towards the toxic texts so much that the chance of that is below
-    about ``significance``. ``sparsity`` is the L1 penalty on the weights.
+    about ``significance``. ``sparsity`` is the L1 penalty on the weights and ``shrinkage`` the L2 penalty, which
+    keeps a rare word from learning the labels of its few texts by heart.
     """
 
     max_documents: int = 8000
     max_bytes: int = 24 << 20
     significance: float = 0.2
     sparsity: float = 0.3
+    shrinkage: float = 0.05
     steps: int = 400
     learning_rate: float = 0.3
 
@@ -210,9 +214,9 @@ def _occurrences(texts: pa.Array, features: np.ndarray) -> tuple[np.ndarray, ...
 def _fit_noisy_or(
     feature: np.ndarray, sentence: np.ndarray, document: np.ndarray, toxic: np.ndarray, training: Training
 ) -> tuple[np.ndarray, float]:
-    """Minimise the documents' log loss plus the L1 penalty with Adam. The last parameter is the leak's logarithm."""
+    """Minimise the documents' log loss plus both penalties with Adam. The last parameter is the leak's logarithm."""
     size = int(feature.max(initial=-1)) + 1
-    parameters = np.append(np.zeros(size), -_EVEN_ODDS)
+    parameters = np.append(np.zeros(size), np.log(_FIRST_LEAK))
     momentum, variance = np.zeros(size + 1), np.zeros(size + 1)
     for step in range(training.steps):
         evidence = np.bincount(sentence, parameters[feature], len(document))
@@ -220,7 +224,8 @@ def _fit_noisy_or(
         hazard = leak + np.bincount(document, _hazard(evidence), len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_evidence = by_hazard[document] / (1 + np.exp(_EVEN_ODDS - evidence))
-        by_weight = np.bincount(feature, by_evidence[sentence], size) + training.sparsity
+        penalty = training.sparsity + training.shrinkage * parameters[:-1]
+        by_weight = np.bincount(feature, by_evidence[sentence], size) + penalty
         # The leak is held low at first, or it would explain every label before any word could.
         gradient = np.append(by_weight, by_hazard.sum() * leak * (2 * step >= training.steps))
 
