@@ -2,7 +2,8 @@
 
 If two fingerprints differ in at most k bits, then in one of ``k // 2 + 1`` segments they differ in at most one.
 Two such segment values become equal once that bit is made a wildcard, so an equality join on one-wildcard
-variants finds them (Zhang et al., SSDBM 2013). Every candidate is verified and none is missed.
+variants finds them (Zhang et al., SSDBM 2013). For an even k the last segment needs no wildcard: if all others
+differ in two bits, it differs in none (Qin et al., ICDE 2018). Every candidate is verified and none is missed.
 
 The join works on distinct segment values, of which a variant matches two at most: it has no hot key, and stops
 growing once all values are taken. The fingerprints behind a value are compared in blocks of bounded size, and a
@@ -20,7 +21,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotsift.llm.arrays import bounds_of, flat, owners, ranges, raw_bytes
+from plotsift.llm.arrays import bounds_of, flat, owners, ranges, raw_bytes, runs
 from plotsift.llm.components import shared_components
 from plotsift.llm.spread import look_up, salted
 from plotsift.llm.text import per_text
@@ -36,6 +37,9 @@ _SEED = 42
 _BLANK = 0x20
 _ALL_SPACE_AS_BLANK = bytes.maketrans(b"\t\n\v\f\r", b"     ")
 _SHINGLES_AT_ONCE = 1 << 16
+_COMPARISONS_AT_ONCE = 1 << 18
+# Up to this many comparisons, a pair of blocks is not worth array operations of its own.
+_FEW_COMPARISONS = 1 << 10
 
 
 def fingerprint(text: str | Column = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -123,6 +127,21 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
     return grouped.selectExpr("id", "node AS fingerprint", "coalesce(component_id, id) AS component_id")
 
 
+def segment_masks(max_distance: int) -> np.ndarray:
+    """The bits of each segment. The first ``(max_distance + 1) // 2`` get wildcards.
+
+    A wildcard lets more values match by chance, so those segments are as much wider as keeps such matches fewest.
+    """
+    loose = (max_distance + 1) // 2
+
+    def chance_matches(bits: int) -> float:
+        return (bits + loose) / 2 ** (bits / max(loose, 1)) + 2 ** (bits - 64)
+
+    loose_bits = 64 if max_distance % 2 else min(range(loose, 64), key=chance_matches)
+    edges = sorted({*np.linspace(0, loose_bits, loose + 1).astype(int).tolist(), 64})
+    return np.array([(1 << high) - (1 << low) for low, high in pairwise(edges)], np.uint64).view(np.int64)
+
+
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """All words joined by single blanks, each shingle's start and end in that, and the texts' bounds among them."""
     data, bounds = raw_bytes(texts)
@@ -143,8 +162,7 @@ def _shingles(texts: pa.Array, shingle_words: int) -> tuple[bytes, np.ndarray, n
 
 def _candidate_blocks(nodes: DataFrame, max_distance: int, block_size: int) -> DataFrame:
     """Pairs of blocks of fingerprints, ``left`` and ``right``, that between them hold every close pair."""
-    edges = np.linspace(0, 64, max_distance // 2 + 2).astype(int).tolist()
-    masks = np.array([(1 << high) - (1 << low) for low, high in pairwise(edges)], np.uint64).view(np.int64)
+    masks = segment_masks(max_distance)
     segments = nodes.select("node", F.explode(F.lit(masks)).alias("mask")).selectExpr("*", "node & mask AS value")
     values = checkpoint(
         segments.groupBy("value", "mask").agg(
@@ -168,38 +186,49 @@ def _candidate_blocks(nodes: DataFrame, max_distance: int, block_size: int) -> D
 
 
 def _close_values(values: DataFrame, max_distance: int) -> DataFrame:
-    """Each pair of segment values that differ in one bit at most, unless their fingerprints cannot be close.
+    """Each pair of segment values that match but for a wildcard, unless their fingerprints cannot be close.
 
     Two values that share a variant have a one and a zero under its wildcard, so each side of the join needs only
-    half of the variants. Both have that of the lowest bit, where a value meets itself.
+    half of the variants. A value with several fingerprints is also paired with itself.
     """
+    loose = values.where(F.col("mask").isin(segment_masks(max_distance)[: (max_distance + 1) // 2].tolist()))
+    lowest = "bit_count(~mask & (mask - 1))"
+    wildcards = loose.selectExpr("*", f"explode(sequence({lowest}, {lowest} + bit_count(mask) - 1)) AS wildcard")
 
     def variants(bit: int) -> DataFrame:
-        lowest = "bit_count(~mask & (mask - 1))"
-        wildcards = values.selectExpr("*", f"explode(sequence({lowest}, {lowest} + bit_count(mask) - 1)) AS wildcard")
-        own_half = wildcards.where(f"getbit(value, wildcard) = {bit} OR wildcard = {lowest}")
+        own_half = wildcards.where(f"getbit(value, wildcard) = {bit}")
         return own_half.withColumn("variant", F.expr("value & ~shiftleft(1L, wildcard)")).drop("value")
 
     joined = variants(1).alias("l").join(variants(0).alias("r").hint("merge"), ["variant", "wildcard"])
-    promising = joined.where(
-        f"""getbit(l.ones, wildcard) >= getbit(r.ones, wildcard) AND (l.ones != r.ones OR l.mixed != 0)
-        AND bit_count((l.ones ^ r.ones) & ~(l.mixed | r.mixed)) <= {max_distance}"""
-    )
-    return promising.selectExpr(
-        "l.mask", "l.ones & l.mask AS value", "l.salts", "r.ones & l.mask AS other", "r.salts AS other_salts"
+    neighbours = joined.where(f"bit_count((l.ones ^ r.ones) & ~(l.mixed | r.mixed)) <= {max_distance}").selectExpr(
+        "l.mask", "l.ones & l.mask AS value", "l.salts", "variant AS other", "r.salts AS other_salts"
     )
+    return neighbours.union(values.where("mixed != 0").select("mask", "value", "salts", "value", "salts"))
 
 
 def _verified(candidates: DataFrame, max_distance: int) -> DataFrame:
     def close_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        sides = (np.split(values, bounds[1:-1]) for values, bounds in map(flat, batch.columns))
-        for left, right in zip(*sides):
-            a, b = np.nonzero(np.bitwise_count((left[:, None] ^ right).view(np.uint64)) <= max_distance)
-            if len(a):
-                yield pa.record_batch({"a": left[a], "b": right[b]})
+        for a, b in _comparisons(batch):
+            close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+            if close.any():
+                yield pa.record_batch({"a": a[close], "b": b[close]})
 
     def spanning_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield from local_roots(close_pairs(batch), MAX_TASK_LINKS)
 
     return candidates.mapInArrow(spanning_forest, "node long, root long")
+
+
+def _comparisons(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Arrays of equal shape that set each fingerprint of a left block beside each one of its right block."""
+    (left, left_bounds), (right, right_bounds) = map(flat, blocks.columns)
+    small = np.diff(left_bounds) * np.diff(right_bounds) <= _FEW_COMPARISONS
+    sizes = np.diff(left_bounds)[small]
+    few = left[ranges(left_bounds[:-1][small], sizes)]
+    starts, partners = (np.repeat(values[small], sizes) for values in (right_bounds[:-1], np.diff(right_bounds)))
+    for run in runs(bounds_of(partners), _COMPARISONS_AT_ONCE):
+        yield np.repeat(few[run], partners[run]), right[ranges(starts[run], partners[run])]
+    for row in np.flatnonzero(~small):
+        own, other = (slice(*bounds[row : row + 2]) for bounds in (left_bounds, right_bounds))
+        yield np.broadcast_arrays(left[own, None], right[other])

@@ -1,11 +1,12 @@
 import random
 import re
+from itertools import combinations_with_replacement
 
 import pytest
 import xxhash
 
 from plotsift.llm.queries import document_groups
-from plotsift.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_texts
+from plotsift.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_texts, segment_masks
 from tests.llm.support import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -63,6 +64,25 @@ def test_no_link_is_lost_or_invented_in_chains_and_crowded_segments(spark, max_d
     same_rows(group_fingerprints(rows, max_distance, block_size), expected)
 
 
+@pytest.mark.parametrize("max_distance", range(64))
+def test_the_segments_share_out_all_bits(max_distance):
+    masks = [mask % 2**64 for mask in segment_masks(max_distance).tolist()]
+    assert len(masks) == max_distance // 2 + 1 and all(masks)
+    assert sum(masks) == 2**64 - 1 and sum(mask.bit_count() for mask in masks) == 64
+
+
+@pytest.mark.parametrize("max_distance", [2, 4])
+def test_a_pair_is_found_however_its_differences_fall_into_the_segments(spark, max_distance):
+    rng, prints = random.Random(0), []
+    segments = [[bit for bit in range(64) if mask >> bit & 1] for mask in segment_masks(max_distance).tolist()]
+    for chosen in list(combinations_with_replacement(segments, max_distance)) * 20:
+        flips = sum(1 << bit for bits in segments for bit in rng.sample(bits, chosen.count(bits)))
+        prints += [original := rng.getrandbits(64), original ^ flips]
+    rows = frame(spark, "id long, fingerprint long", enumerate(map(signed, prints)))
+    groups = group_fingerprints(rows, max_distance).select("id", "component_id")
+    same_rows(groups, [(n, n - n % 2) for n in range(len(prints))])
+
+
 def test_one_row_of_each_group_stays_also_under_repeated_and_null_ids(spark):
     a, b, c, d, e = (prose(seed) for seed in range(5))
     rows = [(3, a), (1, a), (1, a), (2, b), (2, a), (7, None), (6, ""), (9, e)]
