@@ -46,12 +46,13 @@ class Search:
 
     A pair is ruled out if its estimate lies more than ``confidence`` standard errors below the threshold. Buckets
     hold about ``bucket_rows`` vectors, and no side of a tile much more than ``tile_rows``. A crowd is found
-    if it has ``crowd_rows`` among the ``sample_rows``; that only saves work.
+    if it has ``crowd_rows`` among the ``sample_rows``; that only saves work. A code has at least ``code_bits``,
+    and one per dimension. Shorter codes have wider bounds: they leave more pairs to recompute, but lose no more.
     """
 
     recall: float = 0.999
     confidence: float = 5.0
-    code_bits: int = 256
+    code_bits: int = 128
     bucket_rows: int = 512
     tile_rows: int = 1024
     sample_rows: int = 4096
@@ -102,13 +103,15 @@ def near_duplicate_vectors(
 def _links(classes: DataFrame, index: _Index) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     columns = f"{classes.schema.toNullable().toDDL()}, codes binary, buckets array<long>, clique int"
-    coded = checkpoint(classes.mapInArrow(lambda batches: map(index.encode, batches), columns))
-    entries = coded.selectExpr("node", "codes", "buckets", "clique", "posexplode(buckets) AS (band, bucket)")
+    encoded = classes.mapInArrow(lambda batches: map(index.encode, batches), columns)
+    # An entry is shuffled once per band, so it goes by a row number, which is far shorter than the digest.
+    coded = checkpoint(encoded.withColumn("number", F.monotonically_increasing_id()))
+    entries = coded.selectExpr("number", "codes", "buckets", "clique", "posexplode(buckets) AS (band, bucket)")
     tiles = _in_tiles(entries.withColumn("buckets", F.expr("slice(buckets, 1, band)")), index.search.tile_rows)
 
-    places = tiles.select(*_TILE, "salt", "node").schema.toNullable()
-    suspects = tiles.groupBy(*_TILE).applyInArrow(lambda tile: index.suspects(tile).select(places.names), places)
-    with_vectors = suspects.join(coded, "node").groupBy(*_TILE)
+    places = tiles.select(*_TILE, "salt", "number").schema.toNullable()
+    screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: index.suspects(tile).select(places.names), places)
+    with_vectors = coded.join(snapshot(screened).lookup, "number").groupBy(*_TILE)
     verified = with_vectors.applyInArrow(lambda tile: index.verify(tile), "node binary, root binary, links long")
 
     members = coded.where("clique > 0")
@@ -135,7 +138,7 @@ def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     uncrowded = {"start": 0, "salts": 1, "all_salts": 1, "skipped": 0}
     salted = entries.join(crowded.lookup, ["band", "bucket", "clique"], "left").fillna(uncrowded)
     paired = salted.where("all_salts > skipped").selectExpr(
-        "*", "start + pmod(xxhash64(node), salts) AS salt", "explode(sequence(0, all_salts - skipped - 1)) AS turn"
+        "*", "start + pmod(xxhash64(number), salts) AS salt", "explode(sequence(0, all_salts - skipped - 1)) AS turn"
     )
     both = "salt, if(turn < start, turn, turn + skipped)"
     return paired.selectExpr(*entries.columns, "salt", f"least({both}) AS low", f"greatest({both}) AS high")
@@ -218,12 +221,12 @@ class _Index:
 
     def suspects(self, tile: pa.Table) -> pa.Table:
         """The rows of a tile whose full vectors are needed."""
-        tile = tile.sort_by("node")
+        tile = tile.sort_by("number")
         return tile.filter(np.bincount(np.concatenate(self._undecided(tile)), minlength=tile.num_rows) > 0)
 
     def verify(self, tile: pa.Table) -> pa.Table:
         """Recompute the undecided pairs among a tile's suspects, and sum up those that are links."""
-        tile = tile.sort_by("node")
+        tile = tile.sort_by("number")
         a, b = self._undecided(tile)
         vectors, norms = _scaled(tile, self.directions.shape[2])
         parts = np.array_split(np.stack([a, b]), 1 + len(a) * vectors.shape[1] // _COMPONENTS_AT_ONCE, axis=1)
