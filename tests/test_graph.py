@@ -3,6 +3,7 @@ from types import SimpleNamespace
 
 import pytest
 
+from plotsift.operators import graph_tasks
 from plotsift.operators.flow import accumulate_downstream
 from plotsift.operators.graph import connected_components, fewest_steps
 from tests.support.brute import chains, downstream_of
@@ -42,6 +43,20 @@ def test_a_shorter_way_through_another_block_replaces_a_longer_one(spark, max_ta
     assert_rows(steps, [*((node, node, 20) for node in range(5)), (5, 2, 10), (6, 3, 10), (7, 1, 10), (8, 0, 10)])
 
 
+def test_no_task_gets_all_links_of_a_dense_block(spark, monkeypatch):
+    relax_block = graph_tasks.relax_block
+
+    def within_limit(links, labels):
+        if links.num_rows > 600:
+            raise MemoryError(f"One task got {links.num_rows} links.")
+        return relax_block(links, labels)
+
+    monkeypatch.setattr(graph_tasks, "relax_block", within_limit)
+    tree = spark.range(1, 3661).selectExpr("0L AS block", "(id - 1) div 60 AS a", "id AS b", "0L AS b_block")
+    steps = fewest_steps(tree, frame(spark, "block bigint, node bigint, source bigint", [(0, 0, 7)]), 200)
+    assert_rows(steps.groupBy("steps").count(), [(0, 1), (1, 60), (2, 3600)])
+
+
 def test_a_chain_through_many_blocks_is_followed_to_its_end(spark):
     links = [(a, a, b, b) for node in range(11) for a, b in ((node, node + 1), (node + 1, node))]
     steps = fewest_steps(
