@@ -69,12 +69,12 @@ def overlay_pairs(left: Layer, right: Layer, above: float | None = None) -> Data
 
 
 def overlay_keeping_nulls(left: Layer, right: Layer) -> DataFrame:
-    """Like :func:`overlay`, but a left row with a null shape comes through once, with null right attributes."""
+    """Like :func:`overlay_pairs`, but a left row with a null shape comes through once, with null right attributes."""
     attributes = left.attributes if isinstance(left, GridLayer) else left.drop("geometry").columns
     left, right = _on_same_grid(left, right, park_by=["_share", *attributes])
     cells = _join_cells(left, right, "left").where("r._cell IS NOT NULL OR l._wkb IS NULL")
     shared = intersect_pairs(_as_pairs(cells, left, right))
-    return shared.where("geometry IS NULL OR geometry.xmin IS NOT NULL").drop(LEFT, RIGHT)
+    return shared.where("geometry IS NULL OR geometry.xmin IS NOT NULL")
 
 
 def relate_join(left: Layer, right: Layer, gap: float = 0.0) -> DataFrame:

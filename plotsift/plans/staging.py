@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import fixed_char, is_too_long
 from plotsift.operators.grid import GridLayer, coarse, wide
-from plotsift.operators.joins import Layer, overlay_keeping_nulls, spatial_join
+from plotsift.operators.joins import LEFT, RIGHT, Layer, overlay_keeping_nulls, spatial_join
 from plotsift.operators.layers import flatten, read_shapes, set_layer_srid, usable_shapes
 from plotsift.operators.rows import assign_row_ids, last_match, newer_than, union_all
 from plotsift.plans.loading import store_layers
@@ -68,11 +68,13 @@ def clip_parcels(parcels: DataFrame, zones: Layer) -> DataFrame:
 
 
 def _clip(features: Layer, zones: Layer) -> DataFrame:
-    """One valid clip per feature and zone that meet; a mere touch gives a line or a point.
+    """One valid clip per valid feature and zone that meet; a mere touch gives a line or a point.
 
-    A feature without a shape comes through once as it is, so that it can be reported in the same pass.
+    Most features lie wholly inside their zone, and those are not tested again. A feature without a shape comes
+    through once as it is, so that it can be reported in the same pass.
     """
-    return overlay_keeping_nulls(features, zones).where(~geo.is_valid("geometry").eqNullSafe(False))
+    sound = F.expr(f"geometry IS NULL OR geometry = {LEFT}") | geo.is_valid("geometry")
+    return overlay_keeping_nulls(features, zones).where(sound).drop(LEFT, RIGHT)
 
 
 def clips_and_rejects(inputs: Inputs, layers: Sequence[str], zones: DataFrame) -> dict[str, DataFrame]:
