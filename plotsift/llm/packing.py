@@ -71,10 +71,10 @@ def pack(
 ) -> DataFrame:
     """Every piece with its ``sequence_id`` and its ``offset`` there. Sequences have no gaps.
 
-    No shard needs more sequences than best fit by decreasing length would. A hash of ``keys`` breaks ties, so the
-    result does not depend on the partitioning. Repeated rows are each packed, a null ``length`` counts as zero,
-    and no rows give no rows. A length outside 0 to ``capacity`` is an error. Other columns are kept, except that
-    columns named like the two results are replaced.
+    No shard needs more sequences than best fit by decreasing length would. A hash of ``keys`` breaks ties, so with
+    distinct keys the result does not depend on the partitioning. Repeated rows are each packed, a null ``length``
+    counts as zero, and no rows give no rows. A length outside 0 to ``capacity`` is an error. Other columns are
+    kept, except that columns named like the two results are replaced.
     """
     length = F.coalesce("length", F.lit(0))
     checked = F.when(length.between(0, capacity), length).otherwise(F.raise_error("A piece does not fit a sequence."))

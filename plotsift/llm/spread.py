@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotsift import workspace
-from plotsift.workspace import Snapshot, snapshot
+from plotsift.workspace import Snapshot, checkpoint, snapshot
 
 HOT_KEY_ROWS = 250_000
 
@@ -45,11 +45,12 @@ def look_up(
     return spread.join(copies.drop("salts"), [key, "salt"], "left").drop("salt", "salts")
 
 
-def shuffled_totals(rows: DataFrame) -> DataFrame:
+def shuffled_totals(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``before``: the total ``size`` of the rows that precede each row in its ``group``.
 
     A group is ordered by the 64-bit hash ``draw``. One of n rows is cut into √n ranges of draws, so neither
-    the running total over its ranges nor that inside a range puts more than about √n rows in one task.
+    the running total over its ranges nor that inside a range puts more than about √n rows in one task. A range
+    that equal draws overfill by more than ``hot_key_rows`` is cut up likewise, and its rows come in any order.
     """
     ranges = snapshot(rows.groupBy("group").agg(F.expr("ceil(sqrt(count(*))) AS ranges")))
     ranged = rows.join(ranges.lookup, "group").withColumn("range", F.expr("((draw >> 32) * ranges) >> 32"))
@@ -58,8 +59,22 @@ def shuffled_totals(rows: DataFrame) -> DataFrame:
         window = Window.partitionBy(*keys).orderBy(order).rowsBetween(Window.unboundedPreceding, 0)
         return F.sum("size").over(window) - F.col("size")
 
-    totals = ranged.groupBy("group", "range").agg(F.sum("size").alias("size"))
-    starts = snapshot(totals.select("group", "range", earlier("group", order="range").alias("before")))
+    overfilled = (F.count("*") > F.max("ranges") + hot_key_rows).alias("overfilled")
+    totals = ranged.groupBy("group", "range").agg(F.sum("size").alias("size"), overfilled)
+    starts = snapshot(totals.withColumn("before", earlier("group", order="range")).drop("size"), count_if="overfilled")
     placed = ranged.join(starts.lookup, ["group", "range"])
     before = F.col("before") + earlier("group", "range", order="draw")
-    return placed.withColumn("before", before).drop("range", "ranges")
+    numbered = placed.where("NOT overfilled").select(*rows.columns, before.alias("before"))
+    if not starts.count:
+        return numbered
+
+    # Only their places tell equal rows apart. The new draws are stored, so that a retried task meets the same ones.
+    redrawn = placed.where("overfilled").select(
+        F.struct(*rows.columns).alias("row"),
+        F.col("before").alias("start"),
+        F.struct("group", "range").alias("group"),
+        F.xxhash64(F.monotonically_increasing_id()).alias("draw"),
+        "size",
+    )
+    piles = shuffled_totals(checkpoint(redrawn), hot_key_rows)
+    return numbered.union(piles.selectExpr("row.*", "start + before"))
