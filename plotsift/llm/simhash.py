@@ -6,8 +6,8 @@ variants finds them (Zhang et al., SSDBM 2013). For an even k the last segment n
 differ in two bits, it differs in none (Qin et al., ICDE 2018). Every candidate is verified and none is missed.
 
 The join works on distinct segment values, of which a variant matches two at most: it has no hot key, and stops
-growing once all values are taken. The fingerprints behind a value are compared in blocks of bounded size, and a
-task passes on a spanning forest of its matches, not the pairs.
+growing once all values are taken. The fingerprints behind a value are verified in blocks of bounded size, large
+blocks by matching parts of their other bits first. A task passes on a spanning forest of its matches, not the pairs.
 """
 
 from __future__ import annotations
@@ -32,6 +32,10 @@ from plotsift.workspace import checkpoint, snapshot
 SHINGLE_WORDS = 4
 MAX_DISTANCE = 4
 BLOCK_SIZE = 512
+LARGEST_BLOCK = 32_768
+
+# Two arrays of fingerprints with the same shape, to be compared place by place.
+Comparison = tuple[np.ndarray, np.ndarray]
 
 _SEED = 42
 _BLANK = 0x20
@@ -40,6 +44,8 @@ _SHINGLES_AT_ONCE = 1 << 16
 _COMPARISONS_AT_ONCE = 1 << 18
 # Up to this many comparisons, a pair of blocks is not worth array operations of its own.
 _FEW_COMPARISONS = 1 << 10
+# A comparison of fingerprints that were looked up costs about as much as this many in a row.
+_LOOKUP_COST = 8
 
 
 def fingerprint(text: str | Column = "text", shingle_words: int = SHINGLE_WORDS) -> Column:
@@ -116,14 +122,16 @@ def group_fingerprints(prints: DataFrame, max_distance: int = MAX_DISTANCE, bloc
     """Add ``component_id`` to rows of ``id`` and ``fingerprint``: the smallest id that a chain of links reaches.
 
     Fingerprints are linked if at most ``max_distance`` bits differ. Repeated rows all stay. A null id links others
-    like any row, but names no component. The rows are read several times, so they should be stored.
+    like any row, but names no component. The rows are read several times, so they should be stored. Crowds are
+    cut into blocks of ``block_size``, or of :func:`chance_block_size` if that is more; the result is the same.
     """
     if not 0 <= max_distance < 64:
         raise ValueError("The distance must be between 0 and 63 bits.")
     members = prints.selectExpr("id", "fingerprint AS node")
-    classes = checkpoint(members.groupBy("node").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
-    forest = _verified(_candidate_blocks(classes.select("node"), max_distance, block_size), max_distance)
-    grouped = look_up(members, shared_components(classes, forest).drop("copies"), "node", spread_by="id")
+    classes = snapshot(members.groupBy("node").agg(F.count("*").alias("copies"), F.min("id").alias("first")))
+    block_size = max(block_size, chance_block_size(classes.count, max_distance))
+    forest = _verified(_candidate_blocks(classes.rows.select("node"), max_distance, block_size), max_distance)
+    grouped = look_up(members, shared_components(classes.rows, forest).drop("copies"), "node", spread_by="id")
     return grouped.selectExpr("id", "node AS fingerprint", "coalesce(component_id, id) AS component_id")
 
 
@@ -142,6 +150,32 @@ def segment_masks(max_distance: int) -> np.ndarray:
     return np.array([(1 << high) - (1 << low) for low, high in pairwise(edges)], np.uint64).view(np.int64)
 
 
+def chance_block_size(fingerprints: int, max_distance: int) -> int:
+    """A block size with ample room for the unrelated fingerprints that share a segment value by chance.
+
+    The blocks of a value are shuffled in all their pairs, so only true crowds should be cut into several.
+    """
+    narrowest = int(np.bitwise_count(segment_masks(max_distance).view(np.uint64)).min())
+    return min(2 * (fingerprints >> narrowest), LARGEST_BLOCK)
+
+
+def block_comparisons(left: np.ndarray, right: np.ndarray, max_distance: int) -> Iterator[Comparison]:
+    """Set each fingerprint of one block beside all those of another that may be close to it.
+
+    If the blocks leave k differences to the bits that vary within them, a close pair is equal in one of k + 1 parts
+    of those bits. Where such matches are too many to save work, as among near copies, all pairs are compared.
+    """
+    pairs = len(left) * len(right)
+    if pairs > _COMPARISONS_AT_ONCE:
+        matches = [_equal_in(part, left, right) for part in _parts(left, right, max_distance)]
+        if _LOOKUP_COST * sum(partners.sum() for *_, partners in matches) < pairs:
+            for match in matches:
+                yield from _beside_partners(*match)
+            return
+    for some in np.array_split(left, -(-pairs // _COMPARISONS_AT_ONCE)):
+        yield np.broadcast_arrays(some[:, None], right)
+
+
 def _shingles(texts: pa.Array, shingle_words: int) -> tuple[bytes, np.ndarray, np.ndarray, np.ndarray]:
     """All words joined by single blanks, each shingle's start and end in that, and the texts' bounds among them."""
     data, bounds = raw_bytes(texts)
@@ -208,7 +242,7 @@ def _close_values(values: DataFrame, max_distance: int) -> DataFrame:
 
 def _verified(candidates: DataFrame, max_distance: int) -> DataFrame:
     def close_pairs(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-        for a, b in _comparisons(batch):
+        for a, b in _comparisons(batch, max_distance):
             close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
             if close.any():
                 yield pa.record_batch({"a": a[close], "b": b[close]})
@@ -220,15 +254,35 @@ def _verified(candidates: DataFrame, max_distance: int) -> DataFrame:
     return candidates.mapInArrow(spanning_forest, "node long, root long")
 
 
-def _comparisons(blocks: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """Arrays of equal shape that set each fingerprint of a left block beside each one of its right block."""
+def _comparisons(blocks: pa.RecordBatch, max_distance: int) -> Iterator[Comparison]:
+    """What must be compared in some pairs of a left and a right block."""
     (left, left_bounds), (right, right_bounds) = map(flat, blocks.columns)
     small = np.diff(left_bounds) * np.diff(right_bounds) <= _FEW_COMPARISONS
     sizes = np.diff(left_bounds)[small]
-    few = left[ranges(left_bounds[:-1][small], sizes)]
     starts, partners = (np.repeat(values[small], sizes) for values in (right_bounds[:-1], np.diff(right_bounds)))
-    for run in runs(bounds_of(partners), _COMPARISONS_AT_ONCE):
-        yield np.repeat(few[run], partners[run]), right[ranges(starts[run], partners[run])]
+    yield from _beside_partners(left[ranges(left_bounds[:-1][small], sizes)], right, starts, partners)
     for row in np.flatnonzero(~small):
         own, other = (slice(*bounds[row : row + 2]) for bounds in (left_bounds, right_bounds))
-        yield np.broadcast_arrays(left[own, None], right[other])
+        yield from block_comparisons(left[own], right[other], max_distance)
+
+
+def _parts(left: np.ndarray, right: np.ndarray, max_distance: int) -> list[np.int64]:
+    """Masks of bits, under at least one of which any close pair from two blocks is equal."""
+    varying = np.bitwise_or.reduce(left ^ left[0]) | np.bitwise_or.reduce(right ^ right[0])
+    count = max_distance + 1 - int(np.bitwise_count(((left[0] ^ right[0]) & ~varying).view(np.uint64)))
+    bits = np.int64(1) << np.arange(64)
+    return [np.bitwise_or.reduce(bits[bits & varying != 0][part::count]) for part in range(count)]
+
+
+def _equal_in(part: np.int64, left: np.ndarray, right: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Both blocks sorted by a part of their bits, and the start and number of each left one's equals on the right."""
+    left, right = (block[np.argsort(block & part)] for block in (left, right))
+    starts, ends = (np.searchsorted(right & part, left & part, side) for side in ("left", "right"))
+    return left, right, starts, ends - starts
+
+
+def _beside_partners(
+    left: np.ndarray, right: np.ndarray, starts: np.ndarray, partners: np.ndarray
+) -> Iterator[Comparison]:
+    for run in runs(bounds_of(partners), _COMPARISONS_AT_ONCE):
+        yield np.repeat(left[run], partners[run]), right[ranges(starts[run], partners[run])]

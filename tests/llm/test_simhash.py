@@ -2,11 +2,20 @@ import random
 import re
 from itertools import combinations_with_replacement
 
+import numpy as np
 import pytest
 import xxhash
 
 from plotsift.llm.queries import document_groups
-from plotsift.llm.simhash import drop_near_duplicates, group_fingerprints, near_duplicate_texts, segment_masks
+from plotsift.llm.simhash import (
+    LARGEST_BLOCK,
+    block_comparisons,
+    chance_block_size,
+    drop_near_duplicates,
+    group_fingerprints,
+    near_duplicate_texts,
+    segment_masks,
+)
 from tests.llm.support import (
     LONG_TEXT,
     ODD_TEXTS,
@@ -83,6 +92,45 @@ def test_a_pair_is_found_however_its_differences_fall_into_the_segments(spark, m
     same_rows(groups, [(n, n - n % 2) for n in range(len(prints))])
 
 
+def close_pairs(comparisons, max_distance):
+    found = set()
+    for a, b in comparisons:
+        close = np.bitwise_count((a ^ b).view(np.uint64)) <= max_distance
+        found.update(zip(a[close].tolist(), b[close].tolist()))
+    return found
+
+
+@pytest.mark.parametrize("max_distance, spent", [(0, 0), (1, 1), (1, 2), (4, 0), (4, 1), (7, 1)])
+@pytest.mark.parametrize("varying", [range(23, 64), range(41), range(48, 64)], ids=["high", "low", "few"])
+def test_matching_parts_of_large_blocks_loses_no_pair(max_distance, spent, varying):
+    rng, fixed = random.Random(0), [bit for bit in range(63, -1, -1) if bit not in varying]
+    left = [rng.getrandbits(len(varying)) << varying.start for _ in range(700)]
+    flips = (fixed[:spent] + rng.sample(varying, rng.randint(0, max_distance + 1)) for _ in left)
+    right = [value ^ sum(1 << bit for bit in bits) for value, bits in zip(left, flips)]
+    left, right = np.array([left, right], np.uint64).view(np.int64)
+    expected = close_pairs([np.broadcast_arrays(left[:, None], right)], max_distance)
+    assert close_pairs(block_comparisons(left, right, max_distance), max_distance) == expected
+    assert bool(expected) == (spent <= max_distance)
+
+
+def test_few_pairs_of_unrelated_fingerprints_in_a_large_block_are_compared():
+    block = np.random.default_rng(0).integers(2**46, size=LARGEST_BLOCK)
+    assert sum(a.size for a, _ in block_comparisons(block, block, 4)) < LARGEST_BLOCK**2 / 100
+
+
+def test_blocks_grow_with_the_corpus_up_to_a_bound():
+    assert [chance_block_size(count, 4) for count in (0, 2**20, 2**30, 2**40)] == [0, 8, 8192, LARGEST_BLOCK]
+
+
+def test_pairs_are_found_among_many_fingerprints_that_share_a_segment(spark):
+    rng, prints = random.Random(1), []
+    for _ in range(1000):
+        flips = sum(1 << bit for bit in rng.sample(range(23), 2) + rng.sample(range(23, 46), 2))
+        prints += [original := rng.getrandbits(46), original ^ flips]
+    groups = group_fingerprints(frame(spark, "id long, fingerprint long", enumerate(prints)), block_size=1024)
+    same_rows(groups.select("id", "component_id"), [(n, n - n % 2) for n in range(len(prints))])
+
+
 def test_one_row_of_each_group_stays_also_under_repeated_and_null_ids(spark):
     a, b, c, d, e = (prose(seed) for seed in range(5))
     rows = [(3, a), (1, a), (1, a), (2, b), (2, a), (7, None), (6, ""), (9, e)]
