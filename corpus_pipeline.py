@@ -35,7 +35,7 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by the square root of their size until one runs out; what is left of the others goes.
 
-    Null and very small sources are mixed as one. Texts play no part, and repeated rows each take a turn.
+    Every source has its own weight, and null counts as one. Texts play no part, and repeated rows each take a turn.
     """
     return mixed_rows(docs, tempered_weights(docs))
 

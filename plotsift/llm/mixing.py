@@ -2,8 +2,8 @@
 
 This is proportionate-fair scheduling (Baruah et al., Algorithmica 1996). Block j of a source with weight w is
 released at slot ``floor(j / w)`` and is due before slot ``ceil((j + 1) / w)``. Each slot goes to the released block
-with the earliest deadline, which meets all deadlines. With whole-number shares the schedule repeats, so one
-period is worked out and every block finds its slot by a join. Only built-in functions are used.
+with the earliest deadline, which meets all deadlines. Sources, their weights and their blocks stay in tables, and
+every row finds its slot by a join. Only built-in functions are used.
 """
 
 from __future__ import annotations
@@ -12,34 +12,39 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from plotsift.llm.spread import shuffled_totals
-from plotsift.workspace import snapshot
+from plotsift.llm.deadlines import earliest_deadline_first
+from plotsift.llm.spread import look_up, shuffled_totals
+from plotsift.workspace import checkpoint, task_count
 
-# Weights that need a longer period than this many slots are rounded to it.
+# Weights in a mapping that need a longer period than this many slots are rounded to it.
 MAX_PERIOD = 2000
 
-Weights = Mapping[str | None, float]
+Weights = Mapping[str | None, float] | DataFrame
 RESULTS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
+_WHOLE = "decimal(38, 0)"
+# A source's blocks are listed in runs of this many, so that a large source is spread over many tasks.
+_RUN_BLOCKS = 4096
+
 
 def tempered_weights(
-    docs: DataFrame, source: str = "source", exponent: float = 0.5, max_boost: float = 1.5, min_share: float = 0.005
-) -> dict[str | None, int]:
-    """Weights that flatten the corpus: each source's number of rows to the power ``exponent``.
+    docs: DataFrame, source: str = "source", exponent: float = 0.5, max_boost: float = 1.5
+) -> DataFrame:
+    """Each ``source`` with a ``weight`` that flattens the corpus: its number of rows to the power ``exponent``.
 
     No source gets more than ``max_boost`` times its present share, so a scarce one cannot end the mix early.
-    Sources below ``min_share`` and rows without a source are weighed together under ``None``; that bounds the
-    result to ``1 / min_share + 1`` entries. They get no weight if even together they do not fill one slot a period.
+    Every source has a weight of its own, however small it is. Rows without a source count as one more source.
     """
-    sizes = snapshot(docs.groupBy(F.col(source).cast("string").alias("name")).count()).rows
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    pooled = dict(sizes.groupBy(F.when(F.col("count") >= min_share * total, F.col("name"))).sum("count").collect())
-    scale = math.fsum(size**exponent for size in pooled.values())
-    shares = {name: min(size**exponent / scale, max_boost * size / total) for name, size in pooled.items()}
-    return {name: slots for name, share in shares.items() if (slots := int(share * MAX_PERIOD))}
+    sizes = checkpoint(docs.groupBy(F.col(source).cast("string").alias("source")).count())
+    tempered = F.pow("count", F.lit(exponent))
+    # Summed by distinct size, of which n rows have under √(2n), so that partitioning cannot change the last digit.
+    by_size = sizes.groupBy(F.col("count").alias("size")).count().collect()
+    total = sum(size * sources for size, sources in by_size)
+    scale = math.fsum(size**exponent * sources for size, sources in by_size)
+    return sizes.select("source", F.least(tempered / scale, F.col("count") * max_boost / total).alias("weight"))
 
 
 def mix_sources(
@@ -51,39 +56,38 @@ def mix_sources(
     id_col: str = "doc_id",
     seed: int = 0,
 ) -> DataFrame:
-    """Every row with its place in the mix.
+    """Every row with its place in the mix. ``weights`` is a mapping, or a table of ``source`` and ``weight``.
 
     Each source is shuffled by a hash of the id and cut into blocks of ``block_size`` rows, or of that many units
     of the column ``size``, such as tokens; a row belongs to the block in which it starts. The results are the
     source's ``weight`` as scheduled, the row's ``block`` with its ``release``, ``deadline`` and ``slot``, a
-    ``position`` to sort by, and ``selected``: whether the slot comes before any source has run out.
+    ``position`` to sort by, and ``selected``: whether the slot comes before any source has run out. Later blocks
+    keep their releases and deadlines, so there are empty slots between them.
 
     The weight under ``None`` is shared by null sources and all that ``weights`` does not name. Rows without a
     positive weight are not selected and have null results. Sources without rows are left out of the weights.
     Equal deadlines go to the first source by name. Repeated rows each get a place, a null or smaller size counts
     as 1, and no rows give no rows. Texts play no part. Other columns are kept unless named like a result.
+    Weights so far apart that positions would overflow are an error.
     """
-    if block_size < 1 or any(not 0 <= weight < math.inf for weight in weights.values()):
-        raise ValueError("The block size must be positive, and weights finite and not negative.")
-    names = sorted(name for name in weights if name is not None)
-    named = F.array_position(F.lit(names).cast("array<string>"), F.col(source).cast("string"))
+    if block_size < 1:
+        raise ValueError("The block size must be positive.")
+    # Groups sort like the names but are never null, so they can be joined.
+    shares = _shares(docs.sparkSession, weights).withColumn("group", F.expr("coalesce(concat('+', name), '')"))
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.coalesce(named, F.lit(0)).cast("int").alias("group"),
+        F.col(source).cast("string").alias("name"),
         F.xxhash64(F.lit(seed), id_col).alias("draw"),
         (F.greatest(size, F.lit(1)) if size else F.lit(1)).cast("long").alias("size"),
     )
-    weight_of = [weights.get(name, 0) for name in (None, *names)]
-    totals = {group: total for group, total in sorted(rows.groupBy("group").sum("size").collect()) if weight_of[group]}
-    shares = dict(zip(totals, whole_shares([weight_of[group] for group in totals])))
-    schedule = _Schedule(docs.sparkSession, shares)
-
-    first_missing = {group: -(-total // block_size) for group, total in totals.items()}
-    missing = docs.sparkSession.range(1).select(F.explode(_literal_map(first_missing)).alias("group", "block"))
-    end = schedule.place(missing).agg(F.min("slot")).first()[0] or 0
+    rows = look_up(rows, shares.select("name", "group"), "name", "draw").drop("name").fillna({"group": ""})
+    totals = rows.groupBy("group").agg(F.expr(f"(sum(size) + {block_size - 1}) div {block_size} AS blocks"))
+    schedule = _schedule(checkpoint(totals.join(shares.where("share IS DISTINCT FROM 0"), "group")), block_size)
+    end = schedule.where("missing").agg(F.min("slot")).first()[0] or 0
 
     blocks = shuffled_totals(rows).withColumn("block", F.expr(f"before div {block_size}"))
-    placed = schedule.place(blocks).withColumns(
+    # Spark estimates the schedule's size from the few sources that it grew from, and would broadcast it.
+    placed = blocks.join(schedule.hint("merge"), ["group", "block"], "left").withColumns(
         {
             "block": F.expr("if(slot IS NULL, NULL, block)"),
             "position": F.expr(f"slot * {block_size} + before % {block_size}"),
@@ -107,49 +111,54 @@ def whole_shares(weights: Sequence[float]) -> list[int]:
     return [max(1, round(part * period)) for part in parts]
 
 
-def _literal_map(values: Mapping[int, int]) -> Column:
-    return F.map_from_arrays(F.lit(list(values)).cast("array<int>"), F.lit(list(values.values())).cast("array<long>"))
-
-
-class _Schedule:
-    """The slots of groups that get ``shares`` of each period."""
-
-    def __init__(self, spark: SparkSession, shares: Mapping[int, int]):
-        self.shares, self.period = _literal_map(shares), sum(shares.values())
-        self.first_period = snapshot(self._earliest_deadline_first(spark))
-
-    def release(self, block: str, share: str) -> str:
-        return f"({block} * {self.period}) div {share}"
-
-    def deadline(self, block: str, share: str) -> str:
-        return f"(({block} + 1) * {self.period} + {share} - 1) div {share}"
-
-    def place(self, blocks: DataFrame) -> DataFrame:
-        """Add ``weight``, ``release``, ``deadline`` and ``slot`` to rows with a ``group`` and ``block``."""
-        shared = blocks.withColumn("share", F.try_element_at(self.shares, "group"))
-        turns = shared.withColumn("turn", F.expr("block % share"))
-        return turns.join(self.first_period.lookup, ["group", "turn"], "left").withColumns(
-            {
-                "weight": F.expr(f"try_divide(share, {self.period})"),
-                "release": F.expr(self.release("block", "share")),
-                "deadline": F.expr(self.deadline("block", "share")),
-                "slot": F.expr(f"(block div share) * {self.period} + slot"),
-            }
-        )
-
-    def _earliest_deadline_first(self, spark: SparkSession) -> DataFrame:
-        """The ``slot`` of each ``group`` and ``turn`` in the first period, by a fold over its slots."""
-        released = f"filter(state.waiting, next -> {self.release('next.turn', 'next.share')} <= slot)"
-        by_deadline = f"next -> struct({self.deadline('next.turn', 'next.share')} AS due, next.group, next.turn)"
-        served = f"""aggregate(
-            slice(sequence(0, {self.period}), 1, {self.period}),
-            named_struct(
-                'waiting', transform(map_entries(shares), e -> struct(e.key AS group, e.value AS share, 0L AS turn)),
-                'served', CAST(array() AS array<struct<due: long, group: int, turn: long>>)),
-            (state, slot) -> transform(array(array_min(transform({released}, {by_deadline}))), chosen -> named_struct(
-                'waiting', transform(state.waiting, next ->
-                    struct(next.group, next.share, next.turn + int(next.group = chosen.group) AS turn)),
-                'served', concat(state.served, array(chosen))))[0],
-            state -> state.served)"""
-        period = spark.range(1, numPartitions=1).select(self.shares.alias("shares"))
-        return period.selectExpr(f"posexplode({served}) AS (slot, block)").select("block.group", "block.turn", "slot")
+def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
+    """Each ``name`` with a whole ``share`` in the proportion of the weights, or null if that has too many digits."""
+    refusal = "Each source may have one weight, which must be finite and not negative."
+    if isinstance(weights, Mapping):
+        if any(not 0 <= weight < math.inf for weight in weights.values()):
+            raise ValueError(refusal)
+        positive = {name: weight for name, weight in weights.items() if weight}
+        whole = dict(zip(positive, whole_shares(list(positive.values()))))
+        named = spark.createDataFrame([(name, str(whole.get(name, 0))) for name in weights], "name string, n string")
+        return checkpoint(named.selectExpr("name", f"try_cast(n AS {_WHOLE}) AS share"))
+
+    named = checkpoint(weights.selectExpr("string(source) AS name", "double(weight) AS weight"))
+    invalid, repeated, least = named.selectExpr(
+        "count_if((weight >= 0 AND weight < double('inf')) IS NOT TRUE)",
+        "count(*) - count(DISTINCT struct(name))",
+        "min(nullif(weight, 0))",
+    ).first()
+    if invalid or repeated:
+        raise ValueError(refusal)
+    # So many decimals keep all 17 digits of the smallest weight.
+    decimals = max(0, 16 - math.floor(math.log10(least or 1)))
+    digits = f"replace(format_string('%.{decimals}f', weight), '.', '')"
+    return named.selectExpr("name", f"try_cast({digits} AS {_WHOLE}) AS share")
+
+
+def _schedule(groups: DataFrame, block_size: int) -> DataFrame:
+    """The slots of each group's ``blocks`` at its ``share``, and of the first block that it is ``missing``."""
+    count, fitting, period, reach, most = groups.selectExpr(
+        "count(*)", "count(share)", "try_sum(share)", "max((blocks + 1) / double(share))", "max(blocks)"
+    ).first()
+    period = int(period or 0)
+    # The margin covers the floating-point error of the reach.
+    horizon = math.ceil((reach or 0) * period * (1 + 1e-9))
+    if count and (fitting < count or not 0 < (most + 2) * period < 10**38 or horizon * block_size >= 2**62):
+        raise ValueError("The weights are too far apart: positions would overflow.")
+
+    runs = groups.withColumn("first", F.expr(f"explode(sequence(0L, blocks, {_RUN_BLOCKS}L))"))
+    blocks = runs.repartition(task_count(groups.sparkSession), "group", "first").selectExpr(
+        "*",
+        f"CAST('{period}' AS {_WHOLE}) AS period",
+        f"explode(sequence(first, least(first + {_RUN_BLOCKS - 1}, blocks))) AS block",
+    )
+    due = blocks.selectExpr(
+        "((block + 1) * period + share - 1) div share AS deadline",
+        "group",
+        "block",
+        "(block * period) div share AS release",
+        "double(share) / double(period) AS weight",
+        "block = blocks AS missing",
+    )
+    return checkpoint(earliest_deadline_first(due, horizon, overlap=count))

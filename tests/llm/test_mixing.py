@@ -1,3 +1,4 @@
+import heapq
 import math
 import re
 from collections import Counter
@@ -27,6 +28,24 @@ def slot_by_slot(weights, sizes):
         order.append(name)
 
 
+def one_queue(weights, sizes):
+    """Each block's source, number, release, deadline and slot. A source that runs out misses one turn and leaves."""
+    total = sum(weights.values())
+    blocks = [(name, block) for name, size in sizes.items() for block in range(size + 1)]
+    coming = [(n * total // weights[name], -(-(n + 1) * total // weights[name]), name, n) for name, n in blocks]
+    coming.sort(reverse=True)
+    waiting, slot = [], 0
+    while coming or waiting:
+        slot = slot if waiting else max(slot, coming[-1][0])
+        while coming and coming[-1][0] <= slot:
+            release, *block = coming.pop()
+            heapq.heappush(waiting, (*block, release))
+        deadline, name, number, release = heapq.heappop(waiting)
+        if number < sizes[name]:
+            yield name, number, release, deadline, slot
+        slot += 1
+
+
 def largest_deviation(order, weights):
     served, worst = Counter(), 0
     for length, name in enumerate(order, 1):
@@ -79,13 +98,40 @@ def test_odd_texts_repeated_rows_and_clashing_columns_pass_through(spark):
 
 
 def test_no_rows_give_no_weights_and_no_mix(spark):
-    assert tempered_weights(sources_frame(spark, {})) == {}
+    same_rows(tempered_weights(sources_frame(spark, {})), [])
     same_rows(mix_sources(sources_frame(spark, {}), {"a": 1}), [])
 
 
-def test_tempering_curbs_a_hot_source_and_pools_tiny_ones(spark):
+def test_tempering_curbs_a_hot_source_and_weighs_each_tiny_one(spark):
     weights = tempered_weights(sources_frame(spark, {"hot": 900, "b": 400, "c": 400, "tiny": 3, None: 1}))
-    assert weights == {"hot": 833, "b": 555, "c": 555, None: 7}
+    roots = 30 + 20 + 20 + math.sqrt(3) + 1
+    expected = {"hot": 30 / roots, "b": 20 / roots, "c": 20 / roots, "tiny": 1.5 * 3 / 1704, None: 1.5 / 1704}
+    assert dict(tuples(weights)) == pytest.approx(expected, rel=1e-12)
+
+
+def test_hundreds_of_small_sources_beside_a_hot_one_each_keep_their_weight(spark):
+    sizes = {"hot": 1500} | {f"small{n}": 10 for n in range(300)}
+    docs = sources_frame(spark, sizes)
+    order = mixed_rows(docs, tempered_weights(docs)).toArrow()["source"].to_pylist()
+    roots = sum(map(math.sqrt, sizes.values()))
+    assert len(order) - order.count("hot") == 3000
+    assert order.count("hot") / len(order) == pytest.approx(0.039, abs=0.001)
+    assert largest_deviation(order, {name: math.sqrt(size) / roots for name, size in sizes.items()}) < 1
+
+
+@pytest.mark.parametrize("sources, parts", [(40, 5), (2500, 128)])
+def test_all_slots_equal_those_of_one_queue_however_the_ranges_are_cut(spark, monkeypatch, sources, parts):
+    monkeypatch.setattr("plotsift.llm.deadlines._RANGE_PARTS", parts)
+    sizes = {f"s{n}": 1 + n % 3 + 2000 // n**2 for n in range(1, sources + 1)}
+    weights = {name: 10 * size + n % 17 for n, (name, size) in enumerate(sizes.items())}
+    mixed = mix_sources(sources_frame(spark, sizes), frame(spark, "source string, weight long", weights.items()))
+    same_rows(mixed.select("source", "block", "release", "deadline", "slot"), one_queue(weights, sizes))
+
+
+@pytest.mark.parametrize("weights", [[("a", -1.0)], [("a", math.nan)], [("a", None)], [(None, 1.0), (None, 2.0)]])
+def test_a_table_with_an_unusable_or_repeated_weight_is_refused(spark, weights):
+    with pytest.raises(ValueError, match="one weight"):
+        mix_sources(sources_frame(spark, {"a": 1}), frame(spark, "source string, weight double", weights))
 
 
 def test_weights_become_the_smallest_whole_shares():
