@@ -119,6 +119,13 @@ def test_hundreds_of_small_sources_beside_a_hot_one_each_keep_their_weight(spark
     assert largest_deviation(order, {name: math.sqrt(size) / roots for name, size in sizes.items()}) < 1
 
 
+def test_ten_rows_of_a_rare_or_null_source_among_100_000_are_all_mixed_in(spark):
+    source = "CASE WHEN id < 10 THEN 'rare' WHEN id >= 20 THEN concat('big', id % 2) END AS source"
+    docs = spark.range(100_000).selectExpr("id AS doc_id", source)
+    scarce = mix_sources(docs, tempered_weights(docs)).where("doc_id < 20 AND release <= slot AND slot < deadline")
+    same_rows(scarce.groupBy("source", "selected").count(), [("rare", True, 10), (None, True, 10)])
+
+
 @pytest.mark.parametrize("sources, parts", [(40, 5), (2500, 128)])
 def test_all_slots_equal_those_of_one_queue_however_the_ranges_are_cut(spark, monkeypatch, sources, parts):
     monkeypatch.setattr("plotsift.llm.deadlines._RANGE_PARTS", parts)
