@@ -19,9 +19,6 @@ from plotsift.llm.deadlines import earliest_deadline_first
 from plotsift.llm.spread import look_up, shuffled_totals
 from plotsift.workspace import checkpoint, task_count
 
-# Weights in a mapping that need a longer period than this many slots are rounded to it.
-MAX_PERIOD = 2000
-
 Weights = Mapping[str | None, float] | DataFrame
 RESULTS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
 
@@ -104,11 +101,11 @@ def mixed_rows(docs: DataFrame, weights: Weights, source: str = "source", id_col
 
 
 def whole_shares(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportion of the weights, or near it if they exceed ``MAX_PERIOD``."""
-    total = math.fsum(weights)
-    parts = [Fraction(weight / total).limit_denominator(1000 * MAX_PERIOD) for weight in weights]
-    period = min(MAX_PERIOD, math.lcm(*(part.denominator for part in parts))) if all(parts) else MAX_PERIOD
-    return [max(1, round(part * period)) for part in parts]
+    """The smallest whole numbers in exactly the proportion of the weights, each read as the number it prints as."""
+    exact = [Fraction(str(weight)) for weight in weights]
+    total = sum(exact) or 1
+    period = math.lcm(*((weight / total).denominator for weight in exact))
+    return [int(weight / total * period) for weight in exact]
 
 
 def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
@@ -117,9 +114,8 @@ def _shares(spark: SparkSession, weights: Weights) -> DataFrame:
     if isinstance(weights, Mapping):
         if any(not 0 <= weight < math.inf for weight in weights.values()):
             raise ValueError(refusal)
-        positive = {name: weight for name, weight in weights.items() if weight}
-        whole = dict(zip(positive, whole_shares(list(positive.values()))))
-        named = spark.createDataFrame([(name, str(whole.get(name, 0))) for name in weights], "name string, n string")
+        whole = map(str, whole_shares(list(weights.values())))
+        named = spark.createDataFrame(list(zip(weights, whole)), "name string, n string")
         return checkpoint(named.selectExpr("name", f"try_cast(n AS {_WHOLE}) AS share"))
 
     named = checkpoint(weights.selectExpr("string(source) AS name", "double(weight) AS weight"))

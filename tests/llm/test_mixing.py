@@ -143,4 +143,18 @@ def test_a_table_with_an_unusable_or_repeated_weight_is_refused(spark, weights):
 
 def test_weights_become_the_smallest_whole_shares():
     assert whole_shares([0.5, 0.3, 0.2]) == [5, 3, 2] and whole_shares([2 / 3, 1 / 3]) == [2, 1]
-    assert whole_shares([1, 1e-9]) == [2000, 1]
+    assert whole_shares([1, 1e-9]) == [10**9, 1]
+
+
+def test_a_long_mix_does_not_drift_from_the_weights_asked_for(spark):
+    weights = {"a": 0.50024, "b": 0.49976}
+    order = mixed_rows(sources_frame(spark, {"a": 10_000, "b": 10_000}), weights).toArrow()["source"].to_pylist()
+    assert order.count("a") == 10_000 and largest_deviation(order, weights) < 1
+
+
+def test_a_minute_weight_is_kept_exactly_or_refused_but_never_rounded(spark):
+    sizes = {"a": 50, "b": 3}
+    mixed = mix_sources(sources_frame(spark, sizes), {"a": 1, "b": 1e-9})
+    same_rows(mixed.select("source", "block", "release", "deadline", "slot"), one_queue({"a": 10**9, "b": 1}, sizes))
+    with pytest.raises(ValueError, match="too far apart"):
+        mix_sources(sources_frame(spark, sizes), {"a": 1, "b": 1e-30})
