@@ -20,6 +20,7 @@ R = TypeVar("R")
 FOLDER_SETTING = "spark.checkpoint.dir"
 MAX_BROADCAST_BYTES = 32 << 20
 _SMALL_TASK_BYTES = 32 << 20
+_UNKNOWN_SIZE = 1 << 60
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -84,12 +85,17 @@ def task_count(spark: SparkSession) -> int:
     return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
 
-def deal_out(rows: DataFrame) -> DataFrame:
-    """Shuffle rows into tasks of equal size. Input too small to fill the cluster by its bytes gets a task per core."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
+def scanned_bytes(rows: DataFrame) -> int | None:
+    """The size of all that the rows are read from, or None if Spark does not know it."""
     scans = rows._jdf.queryExecution().analyzed().collectLeaves()
     size = sum(int(str(scans.apply(index).stats().sizeInBytes())) for index in range(scans.size()))
-    return rows.repartition(cores) if size <= cores * _SMALL_TASK_BYTES else rows.hint("rebalance")
+    return size if size < _UNKNOWN_SIZE else None
+
+
+def deal_out(rows: DataFrame) -> DataFrame:
+    """Shuffle rows into tasks of equal size. Input too small to fill the cluster by its bytes gets a task per core."""
+    cores, size = rows.sparkSession.sparkContext.defaultParallelism, scanned_bytes(rows)
+    return rows.hint("rebalance") if size is None or size > cores * _SMALL_TASK_BYTES else rows.repartition(cores)
 
 
 def map_together(spark: SparkSession, action: Callable[[T], R], items: Iterable[T]) -> list[R]:
