@@ -10,12 +10,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.llm import quality, toxicity
+from plotsift.llm.divergence import profile_sources
 from plotsift.llm.embedding_dedup import near_duplicate_vectors
 from plotsift.llm.language import fit_languages, identify_languages
 from plotsift.llm.mixing import mix_sources, tempered_weights
 from plotsift.llm.packing import cut_pieces, pack
 from plotsift.llm.simhash import near_duplicate_texts
 from plotsift.llm.token_counts import count_tokens
+from plotsift.llm.token_files import read_token_files, write_token_files
 from plotsift.llm.tokenizer import tokenizer_file
 from plotsift.llm.top_k import top_k
 from plotsift.llm.vectors import quantized
@@ -27,6 +29,8 @@ SEQUENCE_TOKENS = 1024
 END_OF_DOCUMENT = 2
 COUNTING_VOCABULARY = "piece_bpe_32k.model"
 CONTEXT_TOKENS = 4096
+STREAM_VOCABULARY = "byte_bpe_50k.json"
+STREAM_SEPARATOR = 0
 
 EMBEDDING_GROUPS_SQL = """
 WITH RECURSIVE usable AS (
@@ -72,6 +76,37 @@ SELECT query_id, (row_number() OVER (PARTITION BY query_id ORDER BY score DESC,
 FROM scored QUALIFY rank <= 20
 """
 
+SOURCE_DIVERGENCE_SQL = r"""
+WITH docs AS (
+    SELECT row_number() OVER () AS doc, coalesce(lang, '') AS lang, coalesce(source, '') AS source,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+), words AS (
+    SELECT doc, lang, source, unnest(regexp_extract_all(text, '[^\x00-\x40\x5B-\x60\x7B-\x7F]+')) AS term FROM docs
+), kept AS (
+    SELECT lang, term, (1 + 1000000000::HUGEINT * (count(*) + 1) // sum(count(*) + 1) OVER (PARTITION BY lang)) AS q
+    FROM words GROUP BY lang, term HAVING count(DISTINCT doc) >= 3
+), sources AS (
+    SELECT DISTINCT lang, source FROM docs
+), shares AS (
+    SELECT lang, source, term, q, coalesce(uses, 0) AS n,
+        1 + 1000000000::HUGEINT * (n + 1) // sum(n + 1) OVER (PARTITION BY lang, source) AS p
+    FROM sources JOIN kept USING (lang)
+    LEFT JOIN (SELECT lang, source, term, count(*) AS uses FROM words GROUP BY ALL) USING (lang, source, term)
+), pairs AS (
+    SELECT lang, a.source, b.source AS item, sum((a.p - b.p) * (a.p - b.p) // b.p) AS value
+    FROM shares a JOIN shares b USING (lang, term) GROUP BY ALL
+), items AS (
+    SELECT lang, source, 'pair' AS part, item, coalesce(value, 0) AS value
+    FROM sources JOIN (SELECT lang, source AS item FROM sources) USING (lang)
+    LEFT JOIN pairs USING (lang, source, item) WHERE source != item
+    UNION ALL SELECT lang, source, 'term', term, (p - q) * (p - q) // q FROM shares WHERE n > 0 AND p > q
+)
+SELECT lang, source, part, item, value::BIGINT AS value,
+    (row_number() OVER (PARTITION BY lang, source, part ORDER BY value DESC, item))::INT AS rank
+FROM items QUALIFY part = 'pair' OR rank <= 200
+"""
+
 
 def table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{str(data_dir).rstrip('/')}/{name}.parquet")
@@ -155,3 +190,21 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     scored = toxicity.score_toxicity(docs, toxicity.fit_toxicity(docs, training_labels(spark, data_dir)))
     predicted = (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted")
     return scored.select("doc_id", held_out(4, 2), "score", predicted, "sentences")
+
+
+def source_divergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source, rank the other sources by divergence, and its 200 most overused terms."""
+    profiles = profile_sources(table(spark, data_dir, "documents"))
+    pairs = profiles.pair_divergences().selectExpr(
+        "lang", "source", "'pair' AS part", "other AS item", "divergence AS value", "rank"
+    )
+    return pairs.union(profiles.distinctive_terms(200).selectExpr("lang", "source", "'term'", "term", "excess", "rank"))
+
+
+def token_stream(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, tokenizer_dir: str | None = None
+) -> DataFrame:
+    """Write all documents as flat files of token ids, and list each one's place and checksum as read back."""
+    folder, vocabulary = output_dir or new_folder(spark, "tokens"), tokenizer_file(STREAM_VOCABULARY, tokenizer_dir)
+    write_token_files(table(spark, data_dir, "documents"), folder, vocabulary, STREAM_SEPARATOR)
+    return read_token_files(spark, folder).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))

@@ -75,6 +75,7 @@ class JsonTokenizer:
         self._library = tokenizers.Tokenizer.from_buffer(model)
         self._library.no_truncation()
         self._library.no_padding()
+        self.largest_id = max(self._library.get_vocab().values())
         spec = json.loads(model)
         splitter, added = spec["pre_tokenizer"] or {}, spec["added_tokens"]
         in_added = set("".join(token["content"] for token in added))
@@ -109,6 +110,7 @@ class PieceTokenizer:
     def __init__(self, model: bytes):
         self._library = sentencepiece.SentencePieceProcessor(model_proto=model)
         pieces = self._library.id_to_piece(list(range(self._library.vocab_size())))
+        self.largest_id = len(pieces) - 1
         probe = " A  ﬁ\t\n "
         leaves_text_alone = self._library.normalize(probe) == f" {probe}".replace(" ", "▁")
         self._can_cut = leaves_text_alone and not any("▁" in piece.lstrip("▁") for piece in pieces)
@@ -130,6 +132,7 @@ class Encoder:
 
     def __init__(self, tokenizer: JsonTokenizer | PieceTokenizer, memory_bytes: int = MEMORY_BYTES):
         self._tokenizer, self._memory_bytes = tokenizer, memory_bytes
+        self.largest_id = tokenizer.largest_id
         self._forget()
 
     def lengths(self, texts: pa.Array) -> np.ndarray:
