@@ -1,5 +1,8 @@
 import os
+import uuid
+from contextlib import contextmanager
 from pathlib import Path
+from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import SparkSession
@@ -63,6 +66,30 @@ def plans(spark, monkeypatch):
     return seen
 
 
+@pytest.fixture
+def work(spark):
+    """Measures the jobs of a ``with`` block: ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes``."""
+    context = spark.sparkContext
+
+    @contextmanager
+    def measured():
+        done, group = SimpleNamespace(), uuid.uuid4().hex
+        context.setJobGroup(group, "measured by a test")
+        try:
+            yield done
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker = context.statusTracker()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
+        done.read_rows = sum(stage.inputRecords() for stage in stages)
+        done.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
+        done.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+
+    return measured
+
+
 @pytest.fixture(scope="session")
 def sample_dir():
     """The supplied tables. Set TEST_SCALE to compare with brute force on a larger folder."""
