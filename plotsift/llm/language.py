@@ -32,7 +32,7 @@ _CALIBRATION_RUNS = 4000
 
 @dataclass(frozen=True)
 class Training:
-    """The sample holds at most ``max_documents`` whole texts of ``max_bytes`` together, all languages alike."""
+    """The sample holds at most ``max_documents`` whole texts of about ``max_bytes`` together, all languages alike."""
 
     max_documents: int = 4000
     max_bytes: int = 8 << 20
@@ -135,7 +135,8 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn the languages in column ``label`` from a sample that ``training`` bounds.
 
-    Rows with a null id, a null or ``und`` label or no letter are passed over, and repeated texts count once.
+    Rows with a null id, a null or ``und`` label or no letter are passed over, and repeated texts count once. A language
+    that only very long texts have is learnt from those (see :func:`plotsift.llm.training.labelled_sample`).
     """
     rows = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"), F.col(label).alias("label"))
     labels = rows.select("id", "label").where(F.col("label") != UNDETERMINED)

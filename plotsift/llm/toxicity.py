@@ -27,6 +27,8 @@ _STEM_LENGTHS = range(3, 9)
 # Weights in a sentence must add up to about this for an even chance.
 _EVEN_ODDS = 6.0
 _NEGLIGIBLE_HAZARD = 0.05
+# Scoring ignores negligible sentences, so in the fit thousands of them must not explain a very long text's label.
+_MOST_FAINT_HAZARD = 1.0
 # Fitting starts by allowing this hazard for wrong labels, so that no chance word has to take the blame for them.
 _FIRST_LEAK = 0.02
 _TRAINING_BATCH_BYTES = 2 << 20
@@ -35,7 +37,7 @@ _RESULT = "struct<score: double, sentences: array<struct<start: long, length: lo
 
 @dataclass(frozen=True)
 class Training:
-    """The sample holds at most ``max_documents`` whole texts of ``max_bytes`` together, both labels alike.
+    """The sample holds at most ``max_documents`` whole texts of about ``max_bytes`` together, both labels alike.
 
     A word or stem can get a weight if it leans towards the toxic texts so much that the chance of that is below
     about ``significance``. ``sparsity`` is the L1 penalty on the weights and ``shrinkage`` the L2 penalty, which
@@ -136,7 +138,8 @@ def fit_toxicity(
     """Learn from a bounded sample of the documents that ``labels`` marks 1 (toxic) or 0.
 
     Null ids and other labels are passed over, and repeated texts count once. Without examples of both labels the
-    model scores 0 for every text.
+    model scores 0 for every text. A label that only very long texts have is learnt from those (see
+    :func:`plotsift.llm.training.labelled_sample`).
     """
     texts = docs.select(F.col(id_col).alias("id"), F.col(text).alias("text"))
     known = labels.select(F.col(id_col).alias("id"), F.col(label).cast("double").alias("label"))
@@ -221,9 +224,13 @@ def _fit_noisy_or(
     for step in range(training.steps):
         evidence = np.bincount(sentence, parameters[feature], len(document))
         leak = np.exp(parameters[-1])
-        hazard = leak + np.bincount(document, _hazard(evidence), len(toxic))
+        hazards = _hazard(evidence)
+        is_faint = (hazards < _NEGLIGIBLE_HAZARD) & toxic[document]
+        faint = np.bincount(document, hazards * is_faint, len(toxic))
+        credit = np.where(is_faint, _MOST_FAINT_HAZARD / np.maximum(faint, _MOST_FAINT_HAZARD)[document], 1.0)
+        hazard = leak + np.bincount(document, hazards * credit, len(toxic))
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
-        by_evidence = by_hazard[document] / (1 + np.exp(_EVEN_ODDS - evidence))
+        by_evidence = credit * by_hazard[document] / (1 + np.exp(_EVEN_ODDS - evidence))
         penalty = training.sparsity + training.shrinkage * parameters[:-1]
         by_weight = np.bincount(feature, by_evidence[sentence], size) + penalty
         # The leak is held low at first, or it would explain every label before any word could.

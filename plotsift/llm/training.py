@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,16 +10,17 @@ from pyspark.sql import functions as F
 from plotsift.llm.text import readable
 from plotsift.workspace import checkpoint, snapshot
 
-# No text may take more than this part of the sample's bytes.
-_LARGEST_TEXT = 1 / 16
-
 
 def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> pa.Table:
-    """At most ``max_rows`` distinct pairs of a whole ``text`` and its ``label``, of at most ``max_bytes`` in all.
+    """At most ``max_rows`` distinct pairs of a whole ``text`` and its ``label``, of about ``max_bytes`` in all.
+
+    Both inputs have an ``id``; rows with a null id or label are passed over. Each label gets an equal part of the
+    rows and of the bytes, and what one does not need goes to the others. The text that fills a label's part is taken
+    whole, so every label keeps an example however long its texts are. A text that alone exceeds ``max_bytes`` serves
+    only if its label drew nothing shorter but empty ones.
 
-    Both inputs have an ``id``; rows with a null id or label are passed over. Each label gets an equal part of
-    the sample, or all its rows if it has fewer. The draw depends on the ids alone, not on how rows are
-    partitioned, and it is made before any text is read, so no text outside the sample is shuffled.
+    The draw depends on the ids alone, not on how rows are partitioned, and it is made before any text is read, so no
+    text outside the sample is shuffled.
     """
     known = labels.dropna().join(texts.select("id"), "id", "left_semi")
     known = checkpoint(known.distinct())
@@ -30,9 +32,27 @@ def labelled_sample(texts: DataFrame, labels: DataFrame, max_rows: int, max_byte
     chosen = placed.where(F.col("place") <= max_rows).orderBy("place").limit(max_rows)
     drawn = texts.join(F.broadcast(chosen), "id").select("label", readable("text").alias("text"), "place")
     sample = checkpoint(drawn.groupBy("label", "text").agg(F.min("place").alias("place")))
-    sample = sample.withColumn("bytes", F.octet_length("text")).where(F.col("bytes") <= max_bytes * _LARGEST_TEXT)
-
-    order = sample.select("place", "bytes").toArrow().sort_by("place")
-    within_budget = order["bytes"].to_numpy().cumsum() <= max_bytes
-    last_place = float(order["place"].to_numpy()[within_budget].max(initial=-1))
-    return sample.where(F.col("place") <= last_place).toArrow().sort_by("place").select(["text", "label"])
+    sample = sample.withColumn("key", F.xxhash64("label", "text"))
+
+    sized = sample.select("place", "key", "label", F.octet_length("text").alias("bytes"))
+    order = sized.orderBy("place", "key").limit(max_rows).toArrow()
+    taken = _within_budget(order["label"].to_numpy(), order["bytes"].to_numpy().astype(np.int64), max_bytes)
+    keys = texts.sparkSession.createDataFrame(order.filter(taken).select(["key"]))
+    kept = sample.join(F.broadcast(keys), "key", "left_semi").toArrow()
+    return kept.sort_by([("place", "ascending"), ("key", "ascending")]).select(["text", "label"])
+
+
+def _within_budget(labels: np.ndarray, sizes: np.ndarray, max_bytes: int) -> np.ndarray:
+    """Which of the drawn texts to take. The labels that need least choose first."""
+    by_label = [np.flatnonzero(labels == label) for label in np.unique(labels)]
+    taken, left = np.zeros(len(sizes), bool), max_bytes
+    for done, own in enumerate(sorted(by_label, key=lambda own: sizes[own].sum())):
+        part = left / (len(by_label) - done)
+        if ((sizes[own] > 0) & (sizes[own] <= max_bytes)).any():
+            own = own[sizes[own] <= max_bytes]
+        # A text that would fill the part alone waits until the shorter ones have had their turn.
+        own = own[np.argsort(np.maximum(sizes[own], part), kind="stable")]
+        own = own[np.cumsum(sizes[own]) - sizes[own] < part]
+        taken[own] = True
+        left -= min(part, sizes[own].sum())
+    return taken

@@ -1,4 +1,5 @@
 import random
+import re
 
 import numpy as np
 import pytest
@@ -77,3 +78,36 @@ def test_one_language_no_labels_and_no_rows(spark, model):
     untrained = fit_languages(frame(spark, LABELLED, []))
     assert results(spark, untrained, ["kalo", "1"]) == [("und", 0, True), ("und", 0, False)]
     assert results(spark, model, []) == []
+
+
+@pytest.mark.parametrize("max_bytes", [8 << 20, 300_000])
+def test_a_language_that_only_very_long_texts_have_is_learnt(spark, max_bytes):
+    rows = [(n, prose(n, language=language), language) for n, language in enumerate(["aa", "bb"] * 40)]
+    rows += [(100 + n, prose(n, 7000, "cc"), "cc") for n in range(5)]
+    learnt = fit_languages(frame(spark, LABELLED, rows), training=Training(max_bytes=max_bytes))
+    assert [row[::2] for row in results(spark, learnt, [row[1] for row in rows])] == [(row[2], True) for row in rows]
+
+
+def test_scores_equal_a_plain_loop_over_words_and_ngrams(spark, model):
+    def bucket(ngram):
+        value = 1
+        for code in ngram:
+            value = ((value ^ value >> 15) + code) * 0x9E3779B1 % 2**32
+        return max(1, value >> 32 - model.bucket_bits)
+
+    def plainly(text):
+        buckets = []
+        for spelling in re.findall(r"[^\W\d_]+", text.lower()):
+            codes = [0, *map(ord, spelling), 0]
+            ngrams = (codes[start : start + size] for size in range(1, 5) for start in range(len(codes) - size + 1))
+            buckets += [bucket(ngram) for ngram in ngrams if any(ngram)]
+        logits = model.embeddings[buckets].astype(float).mean(axis=0) @ model.output
+        logits *= model.sharpness * min(len(buckets), model.most_ngrams) ** model.growth
+        familiar = np.mean([ord(letter) in model.alphabet for letter in text.lower() if letter.isalpha()])
+        return model.languages[logits.argmax()], pytest.approx(familiar / np.exp(logits - logits.max()).sum(), abs=1e-4)
+
+    rng = random.Random(7)
+    mixed = ([word(rng, name) for name in rng.choices([*SYLLABLES], k=n % 4 + 1)] for n in range(200))
+    texts = [rng.choice([" ", "-", ", 7\n"]).join(words) for words in mixed]
+    texts += ["lo", "LO lo", "kalo ξένο", prose(3, 300)]
+    assert [row[:2] for row in results(spark, model, texts)] == list(map(plainly, texts))

@@ -1,10 +1,14 @@
+import math
 import random
+import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from plotsift.llm.queries import document_toxicity
-from plotsift.llm.toxicity import fit_toxicity, score_toxicity
+from plotsift.llm.text import Characters
+from plotsift.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, frame, prose, read_table, texts_frame, tuples, with_clashes
 
 # Nonsense words, made up for the test, that stand in for abuse.
@@ -64,3 +68,34 @@ def test_labels_that_no_word_explains_and_no_rows(spark):
     unexplained = fit_toxicity(texts_frame(spark, ["", "kalo"]), frame(spark, LABELS, [(0, 1), (1, 0)]))
     [(score, sentences)] = results(spark, unexplained, ["kalo"])
     assert 0 < score < 0.6 and not sentences and results(spark, unexplained, []) == []
+
+
+def test_abuse_that_only_very_long_texts_have_is_learnt(spark):
+    texts = [*(prose(n, 60) for n in range(60)), *(f"{prose(n)} Sa grobnak mi. " * 2700 for n in range(3))]
+    labels = frame(spark, LABELS, [(n, int(n >= 60)) for n in range(len(texts))])
+    assert min(map(len, texts[60:])) > 1_600_000
+    clean, spoilt = results(spark, fit_toxicity(texts_frame(spark, texts), labels), [prose(99), texts[-1]])
+    assert clean[0] < 0.3 < spoilt[0]
+
+
+def test_scores_and_sentences_equal_a_plain_loop(spark):
+    weights = {"grobnak": 7.0, "zurvil": 4.0, "plugwort": 3.5, "kalo": 0.5}
+    hashes = Characters.of(pa.array(list(weights))).spellings()[0]
+    model = ToxicityModel(np.sort(hashes), np.array(list(weights.values()))[np.argsort(hashes)], leak=0.01)
+
+    def plainly(text):
+        harmless, risks = math.exp(-model.leak), {}
+        for found in re.finditer(r"[^.\n]+(?:[.\n]\s*|$)", text):
+            evidence = sum(weights.get(spelling, 0) for spelling in set(re.findall(r"\w+", found[0].lower())))
+            safe = (1 + math.exp(-6)) / (1 + math.exp(evidence - 6))
+            if safe <= math.exp(-0.05):
+                harmless, risks[found.span()] = harmless * safe, 1 - safe
+        least = min(0.3, max(risks.values(), default=1)) if harmless <= 0.7 else 2
+        return pytest.approx(1 - harmless), [span for span, risk in risks.items() if risk >= least]
+
+    rng = random.Random(1)
+    words, gaps = [*weights, "Zurvil", *["mita", "sa"] * 6], [" ", " ", ", ", ". ", "\n"]
+    texts = ["".join(rng.choice(words) + rng.choice(gaps) for _ in range(n % 25)) for n in range(300)]
+    found = results(spark, model, texts)
+    spans = [(score, [(s["start"], s["start"] + s["length"]) for s in sentences]) for score, sentences in found]
+    assert spans == list(map(plainly, texts))
