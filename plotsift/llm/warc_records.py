@@ -18,7 +18,8 @@ _GZIP_WITH_EXTRA = b"\x1f\x8b\x08\x04"
 _SIZE_FIELD = b"\x0c\x00sl\x08\x00"
 _GZIP_WINDOW = 31
 _INFLATE_STEP = 512
-_LONGEST_LINE = 1 << 24
+# A file that is no archive may have no line break at all, so its first line is not read further than this.
+_VERSION_BYTES = 256
 _CONTROL_CHARACTER = re.compile(r"[\x00-\x1f\x7f]")
 
 
@@ -93,15 +94,15 @@ def _in_sequence(stream: BinaryIO, end: float) -> Iterator[Record]:
 
 
 def _next_record(stream: BinaryIO, within: float = float("inf")) -> Record | None:
-    """The next record, if it starts ``within`` that many bytes."""
-    while (line := stream.readline(_LONGEST_LINE)).isspace():
+    """The next record, if it starts ``within`` that many bytes. Headers may have any length."""
+    while (line := stream.readline(_VERSION_BYTES)).isspace():
         within -= len(line)
     if not line or within <= 0:
         return None
-    if not line.startswith(b"WARC/"):
+    if not (line.startswith(b"WARC/") and line.endswith(b"\n")):
         raise ValueError(f"expected the start of a record, not {line[:20]!r}")
     headers, name = {}, ""
-    while line := stream.readline(_LONGEST_LINE).rstrip(b"\r\n").decode(errors="replace"):
+    while line := stream.readline().rstrip(b"\r\n").decode(errors="replace"):
         if line[0] in " \t" and name:
             headers[name] += " " + line.strip(" \t")
         else:

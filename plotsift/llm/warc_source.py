@@ -2,22 +2,26 @@
 
 Each column but ``http_head``, ``payload`` and ``file`` stands for a record header: those in ``HEADERS``, and any
 other string or integer column for the header of its name, with dashes for underscores. Predicates on those
-columns are pushed down and tested on the headers alone. The block of a record that fails them is stepped over,
-and so is every block if the schema asks for neither ``http_head`` nor ``payload``.
+columns that are given to :func:`read_warc` are pushed down and tested on the headers alone. The block of a record
+that fails them is stepped over, and so is every block if the schema asks for neither ``http_head`` nor ``payload``.
 
-Paths are local or any URI that Arrow's file systems open (``hdfs://``, ``s3://``, ``gs://``).
+Spark 4.1 keeps one reader per load, with the filters of the query planned last, so a DataFrame that is used twice
+would mix up its filters. A plain ``spark.read.format("warc")`` therefore leaves all filtering to Spark.
+
+A path means what it means to Spark, on any file system that Arrow opens too (local, ``hdfs``, ``s3``, ``gs``).
 """
 
 from __future__ import annotations
 
 import io
 import operator
-import os
+import posixpath
 import uuid
 import zlib
 from collections.abc import Iterator
 from dataclasses import dataclass
 from itertools import chain, pairwise
+from urllib.parse import quote, urlsplit
 
 import pyarrow as pa
 from pyarrow import fs
@@ -26,6 +30,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import IntegralType, StructType
 
+from plotsift.llm.files import locate, qualified
 from plotsift.llm.warc_records import Record, format_record, gzip_member, scan, split_http
 
 # Columns that stand for the standard's headers.
@@ -43,6 +48,7 @@ SCHEMA = ", ".join(f"{name} string" for name in HEADERS) + ", content_length lon
 PARTITION_BYTES = 32 << 20
 
 _BLOCK_COLUMNS = ("http_head", "payload")
+_UNFINISHED = ".unfinished"
 _SPLIT_BYTES = 4 << 20
 _BATCH_BYTES = 4 << 20
 _BUFFER_BYTES = 64 << 10
@@ -64,7 +70,7 @@ def register(spark: SparkSession) -> None:
     # Spark looks a Python source up in the calling thread's active session, and a new thread has none.
     spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
     if not spark._jsparkSession.sessionState().dataSourceManager().dataSourceExists(WarcSource.name()):
-        spark.dataSource.register(WarcSource)
+        spark.dataSource.register(type("WarcSource", (WarcSource,), {"working_folder": qualified(spark, ".")}))
 
 
 def read_warc(
@@ -77,25 +83,30 @@ def read_warc(
     """The records that satisfy ``where``, from one archive or all ``.warc`` and ``.warc.gz`` files below a folder.
 
     A missing header is null, and so is one that is no number where the schema wants one. A folder without archives
-    gives no rows. A malformed archive is an error that names the file.
+    gives no rows. A malformed archive is an error that names the file. Only ``where`` is pushed down; Spark applies
+    any later filter to the rows that were read.
     """
     register(spark)
-    records = spark.read.format("warc").schema(schema).option("partitionBytes", partition_bytes).load(path)
-    # Spark 4.1 keeps one reader per load, with the filters of the query planned last. No later filter is pushed
-    # through this one, so all queries on the result agree on that reader.
-    return records.where(where).where(F.spark_partition_id() >= 0)
+    reader = spark.read.format("warc").schema(schema).options(partitionBytes=partition_bytes, filtersAreFixed=True)
+    # No later filter is pushed through the last one, so all queries on the result agree on their reader.
+    return reader.load(qualified(spark, path)).where(where).where(F.spark_partition_id() >= 0)
 
 
 def write_warc(records: DataFrame, path: str, compression: str = "gzip", split_bytes: int = _SPLIT_BYTES) -> None:
-    """Add one archive per partition to a folder. They appear when all tasks have succeeded; nothing is replaced.
+    """Add one archive per partition to a folder. They appear together or not at all; nothing is replaced.
 
     Beside an archive lies a list of record offsets about ``split_bytes`` apart, at which readers can split it.
     """
     register(records.sparkSession)
-    records.write.format("warc").options(compression=compression, splitBytes=split_bytes).mode("append").save(path)
+    writer = records.write.format("warc").options(compression=compression, splitBytes=split_bytes)
+    writer.mode("append").save(qualified(records.sparkSession, path))
 
 
 class WarcSource(datasource.DataSource):
+    """Runs in a process without a session, so it is told the ``working_folder`` from which Spark resolves paths."""
+
+    working_folder = "file:/"
+
     @classmethod
     def name(cls) -> str:
         return "warc"
@@ -104,7 +115,8 @@ class WarcSource(datasource.DataSource):
         return SCHEMA
 
     def reader(self, schema: StructType) -> WarcReader:
-        return WarcReader(self.options["path"], schema, int(self.options.get("partitionBytes", PARTITION_BYTES)))
+        partition_bytes = int(self.options.get("partitionBytes", PARTITION_BYTES))
+        return WarcReader(self._uri(), schema, partition_bytes, self.options.get("filtersAreFixed") == "true")
 
     def writer(self, schema: StructType, overwrite: bool) -> WarcWriter:
         compression = self.options.get("compression", "gzip")
@@ -113,7 +125,11 @@ class WarcSource(datasource.DataSource):
         if missing := {"record_type", "record_id", "date"} - set(schema.names):
             raise ValueError(f"Every record needs the columns {sorted(missing)}.")
         split_bytes = int(self.options.get("splitBytes", _SPLIT_BYTES))
-        return WarcWriter(self.options["path"], compression == "gzip", split_bytes)
+        return WarcWriter(self._uri(), compression == "gzip", split_bytes)
+
+    def _uri(self) -> str:
+        path, base = self.options["path"], urlsplit(self.working_folder)
+        return path if urlsplit(path).scheme else base._replace(path=posixpath.join(base.path, quote(path))).geturl()
 
 
 @dataclass
@@ -124,25 +140,27 @@ class FileRanges(datasource.InputPartition):
 
 
 class WarcReader(datasource.DataSourceReader):
-    def __init__(self, path: str, schema: StructType, partition_bytes: int = PARTITION_BYTES):
-        self.path, self.partition_bytes = _absolute(path), partition_bytes
+    def __init__(self, path: str, schema: StructType, partition_bytes: int = PARTITION_BYTES, pushdown: bool = True):
+        self.path, self.partition_bytes, self.pushdown = path, partition_bytes, pushdown
         self.schema = to_arrow_schema(schema)
         self.headers = {name: _header(name).lower() for name in schema.names if name not in (*_BLOCK_COLUMNS, "file")}
         self.numbers = {field.name for field in schema if isinstance(field.dataType, IntegralType)}
         self.filters: list[datasource.Filter] = []
 
     def pushFilters(self, filters: list[datasource.Filter]) -> list[datasource.Filter]:
+        if not self.pushdown:
+            return filters
         self.filters = [test for test in filters if self._is_on_header(test)]
         return [test for test in filters if not self._is_on_header(test)]
 
     def partitions(self) -> list[FileRanges]:
         """Cut large archives at their listed offsets, and bundle the parts and small archives by size."""
-        files, root = fs.FileSystem.from_uri(self.path)
+        files, root = locate(self.path)
         found = files.get_file_info(root)
         listing = [found] if found.is_file else files.get_file_info(fs.FileSelector(root, recursive=True))
-        partitions, size = [FileRanges([])], 0
+        partitions, size, unfinished = [FileRanges([])], 0, _unfinished(files, listing)
         for info in sorted(listing, key=lambda info: info.path):
-            hidden = "/." in info.path[len(root) :] or "/_" in info.path[len(root) :]
+            hidden = "/." in info.path[len(root) :] or "/_" in info.path[len(root) :] or info.path in unfinished
             if hidden or not info.is_file or not (found.is_file or info.path.endswith((".warc", ".warc.gz"))):
                 continue
             for start, end in pairwise([0, *self._split_points(files, info), info.size]):
@@ -154,7 +172,7 @@ class WarcReader(datasource.DataSourceReader):
         return partitions
 
     def read(self, partition: FileRanges) -> Iterator[pa.RecordBatch]:
-        files, _ = fs.FileSystem.from_uri(self.path)
+        files, _ = locate(self.path)
         rows, size = [], 0
         for row in chain.from_iterable(self._rows(files, *part) for part in partition.ranges):
             rows.append(row)
@@ -207,7 +225,7 @@ class WarcWriter(datasource.DataSourceArrowWriter):
     """Each attempt of a task writes a hidden file of its own, so what a lost or repeated one wrote is never read."""
 
     def __init__(self, path: str, compressed: bool, split_bytes: int):
-        self.path, self.compressed, self.split_bytes = _absolute(path), compressed, split_bytes
+        self.path, self.compressed, self.split_bytes = path, compressed, split_bytes
 
     def write(self, iterator: Iterator[pa.RecordBatch]) -> Draft:
         records = chain.from_iterable(map(_formatted, iterator))
@@ -227,18 +245,28 @@ class WarcWriter(datasource.DataSourceArrowWriter):
         return Draft(name)
 
     def commit(self, messages: list[Draft]) -> None:
+        """Readers pass over the archives for as long as a note lists them, so a stop halfway shows none."""
         files, folder = self._folder()
-        for name in (draft.name for draft in messages if draft.name):
+        names, note = [draft.name for draft in messages if draft.name], f"{folder}/_{uuid.uuid4().hex}{_UNFINISHED}"
+        with files.open_output_stream(note) as listed:
+            listed.write("\n".join(names).encode())
+        for name in names:
             files.move(f"{folder}/.{name}", f"{folder}/{name}")
+        files.delete_file(note)
 
     def _folder(self) -> tuple[fs.FileSystem, str]:
-        files, folder = fs.FileSystem.from_uri(self.path)
+        files, folder = locate(self.path)
         files.create_dir(folder)
         return files, folder
 
 
-def _absolute(path: str) -> str:
-    return path if ":/" in path else os.path.abspath(path)
+def _unfinished(files: fs.FileSystem, listing: list[fs.FileInfo]) -> set[str]:
+    """The archives of writes that have not committed."""
+    archives = set()
+    for note in (info.path for info in listing if info.path.endswith(_UNFINISHED)):
+        with files.open_input_file(note) as listed:
+            archives.update(f"{posixpath.dirname(note)}/{name}" for name in listed.read().decode().split())
+    return archives
 
 
 def _splits_of(archive: str) -> str:

@@ -40,7 +40,7 @@ def archive_pages(
 
     A null ``html`` is an empty payload, and a null ``url`` is stored as ``urn:page:<id>``. A null id is always a
     response. Repeated rows each get a record, and those of a response's id are all responses. No rows give an
-    empty folder, and other columns are ignored.
+    empty folder, and other columns are ignored. Addresses and payloads of any length come back whole.
     """
     contents = pages.selectExpr("page_id", "url", "CAST(coalesce(html, '') AS binary) AS payload")
     described = contents.withColumns({"digest": base32_sha1("payload"), "bytes": F.length("payload").cast("long")})

@@ -6,13 +6,15 @@ import hashlib
 import re
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 from pyspark.sql.datasource import EqualTo, GreaterThan, In, IsNull, Not, StringStartsWith
 from pyspark.sql.types import StructType
 
+from plotsift.llm.files import qualified
 from plotsift.llm.queries import ARCHIVED_PAGES_SQL, page_archive
 from plotsift.llm.warc_records import format_record, gzip_member
-from plotsift.llm.warc_source import WarcReader, read_warc, write_warc
+from plotsift.llm.warc_source import Draft, WarcReader, WarcSource, WarcWriter, read_warc, write_warc
 from plotsift.llm.web_archive import archive_pages, archived_pages
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, frame, plan_of, same_rows, with_clashes
 
@@ -132,3 +134,37 @@ def test_a_malformed_archive_is_an_error(spark, tmp_path, content):
     (tmp_path / "crawl.warc").write_bytes(content)
     with pytest.raises(ValueError, match="malformed"):
         read_directly(tmp_path, "payload binary")
+
+
+def test_a_header_of_many_megabytes_comes_back_whole(spark, tmp_path):
+    url = "http://a.example/" + "x" * 17_000_000
+    archive_pages(frame(spark, PAGES, [(1, url, "page")]), str(tmp_path))
+    same_rows(archived_pages(spark, str(tmp_path)).selectExpr("length(url)", "payload"), [(len(url), b"page")])
+
+
+def test_a_plainly_loaded_archive_can_be_filtered_in_several_ways(spark, tmp_path):
+    folder = str(tmp_path / "a folder")
+    archive_pages(frame(spark, PAGES, [(n, "u", str(n % 4)) for n in range(10)]), folder)
+    records = spark.read.format("warc").load(folder)
+    responses, revisits = (records.where(f"record_type = '{kind}'") for kind in ("response", "revisit"))
+    assert (responses.count(), records.count()) == (4, 10)
+    same_rows(responses.union(revisits).groupBy("record_type").count(), [("response", 4), ("revisit", 6)])
+
+
+def test_a_path_without_a_scheme_lies_on_the_default_file_system(spark, settings, tmp_path):
+    mounted = {"fs.defaultFS": "viewfs://cluster/", "fs.viewfs.mounttable.cluster.link./user": tmp_path.as_uri()}
+    settings(mounted)
+    assert qualified(spark, "/user/x y") == "viewfs://cluster/user/x%20y"
+    source = WarcSource({"path": "/user/x y"})
+    source.working_folder = qualified(spark, ".")
+    assert source.reader(StructType()).path == "viewfs://cluster/user/x%20y"
+
+
+def test_a_commit_that_stops_halfway_shows_no_archive(spark, tmp_path):
+    writer = WarcWriter(str(tmp_path), compressed=True, split_bytes=1000)
+    records = pa.record_batch({"record_type": ["resource"], "record_id": ["<1>"], "date": ["2024-01-01T00:00:00Z"]})
+    with pytest.raises(OSError):
+        writer.commit([writer.write(iter([records])), Draft("lost.warc.gz")])
+    assert len(list(tmp_path.glob("*.warc.gz"))) == 1 and read_directly(tmp_path, "record_id string") == []
+    writer.commit([writer.write(iter([records]))])
+    assert read_directly(tmp_path, "record_id string") == [("<1>",)]
