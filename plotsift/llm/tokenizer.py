@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import os
 import string
+import unicodedata
 from collections.abc import Callable
-from itertools import chain
+from itertools import chain, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -26,6 +27,8 @@ from plotsift.llm.text import Segments, is_space
 
 CALL_BYTES = 32 << 10
 MEMORY_BYTES = 48 << 20
+# A stretch without blanks that is longer than this is searched for other cuts, character by character.
+LONG_SEGMENT_BYTES = 1 << 10
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -63,6 +66,30 @@ def _byte_table(characters: set[str] | str) -> np.ndarray:
     return np.isin(np.arange(256), [ord(character) for character in characters])
 
 
+def _segments(
+    data: np.ndarray, bounds: np.ndarray, cut_before: np.ndarray, separable: Callable[[np.ndarray], np.ndarray] | None
+) -> Segments:
+    """Cut at the flagged bytes, and cut what stays long between code points that are ``separable`` from the next."""
+    segments = Segments.cut(data, bounds, cut_before)
+    sizes = np.asarray(pc.binary_length(segments.distinct))
+    if not separable or sizes.max(initial=0) <= LONG_SEGMENT_BYTES:
+        return segments
+    edges = bounds_of(sizes[segments.index])
+    for long in np.flatnonzero(np.diff(edges) > LONG_SEGMENT_BYTES):
+        stretch = data[edges[long] : edges[long + 1]]
+        codes = np.frombuffer(stretch.tobytes().decode().encode("utf-32-le"), "<u4")
+        safe = np.flatnonzero((stretch & 0xC0) != 0x80)[1:][separable(codes)]
+        spaced = np.diff(2 * safe // LONG_SEGMENT_BYTES, prepend=0) > 0
+        cut_before[edges[long] + safe[spaced]] = True
+    return Segments.cut(data, bounds, cut_before)
+
+
+def _settled_class(character: str) -> str:
+    """The first letter of a character's category, unless Unicode has changed it: the library has tables of its own."""
+    classes = {tables.category(character)[0] for tables in (unicodedata, unicodedata.ucd_3_2_0)}
+    return classes.pop() if len(classes) == 1 else "?"
+
+
 class JsonTokenizer:
     """A vocabulary of the ``tokenizers`` library.
 
@@ -87,6 +114,7 @@ class JsonTokenizer:
             and not any(token["lstrip"] or token["rstrip"] or token["single_word"] for token in added)
             and not any(character.isspace() for character in in_added)
         )
+        self._in_added = in_added
         self._letters = _byte_table(string.ascii_letters)
         self._punctuation = _byte_table(set(string.punctuation) - in_added)
 
@@ -94,7 +122,15 @@ class JsonTokenizer:
         data, bounds = raw_bytes(texts)
         before_space = is_space(data) & _follows_non_space(data)
         before_punctuation = self._punctuation[data] & np.roll(self._letters[data], 1)
-        return Segments.cut(data, bounds, (before_space | before_punctuation) & self._can_cut)
+        cut_before = (before_space | before_punctuation) & self._can_cut
+        return _segments(data, bounds, cut_before, self._separable if self._can_cut else None)
+
+    def _separable(self, codes: np.ndarray) -> np.ndarray:
+        distinct, number = np.unique(codes, return_inverse=True)
+        characters = map(chr, distinct.tolist())
+        classes = np.array(["?" if found in self._in_added else _settled_class(found) for found in characters])
+        visible, letter, mark = (np.isin(classes, list(wanted))[number] for wanted in ("LMNPS", "L", "P"))
+        return (visible[:-1] & is_space(codes[1:])) | (letter[:-1] & mark[1:])
 
     def encode(self, segments: list[str]) -> list[list[int]]:
         return [encoded.ids for encoded in self._library.encode_batch_fast(segments, add_special_tokens=False)]
@@ -105,6 +141,9 @@ class PieceTokenizer:
 
     If it leaves text as it is and no piece has a blank after anything else, words are encoded independently.
     The library puts a blank before each input, so every segment is cut with one and handed over without.
+
+    If it also spells unknown characters in bytes, text can be cut between any two characters that no piece has side
+    by side. What follows such a cut is handed over behind a line break, which parts it from the added blank.
     """
 
     def __init__(self, model: bytes):
@@ -114,6 +153,10 @@ class PieceTokenizer:
         probe = " A  ﬁ\t\n "
         leaves_text_alone = self._library.normalize(probe) == f" {probe}".replace(" ", "▁")
         self._can_cut = leaves_text_alone and not any("▁" in piece.lstrip("▁") for piece in pieces)
+        self._shield = self._library.encode("\n")
+        shields = self._shield and self._library.is_byte(self._shield[-1]) and "\n" not in "".join(pieces)
+        self._can_cut_words = self._can_cut and bool(shields)
+        self._neighbours = np.unique([ord(a) << 32 | ord(b) for piece in pieces for a, b in pairwise(piece)])
 
     def cut(self, texts: pa.Array) -> Segments:
         data, bounds = raw_bytes(texts)
@@ -121,10 +164,16 @@ class PieceTokenizer:
         cut_before = (data == 0x20) & _follows_non_space(data) & self._can_cut
         # A last blank alone would be handed over as an empty input, which has no tokens.
         cut_before[bounds[1:] - 1] = False
-        return Segments.cut(data, bounds, cut_before)
+        return _segments(data, bounds, cut_before, self._separable if self._can_cut_words else None)
 
     def encode(self, segments: list[str]) -> list[list[int]]:
-        return self._library.encode([segment[1:] for segment in segments], num_threads=1)
+        given = [segment[1:] if segment[0] == " " else f"\n{segment}" for segment in segments]
+        encoded = self._library.encode(given, num_threads=1)
+        return [ids if segment[0] == " " else ids[len(self._shield) :] for segment, ids in zip(segments, encoded)]
+
+    def _separable(self, codes: np.ndarray) -> np.ndarray:
+        in_a_piece = np.isin(codes[:-1].astype(np.int64) << 32 | codes[1:], self._neighbours)
+        return ~in_a_piece & (codes[:-1] != 0x20) & (codes[1:] != 0x20)
 
 
 class Encoder:

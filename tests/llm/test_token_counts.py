@@ -1,5 +1,7 @@
+import random
 from functools import cache
 from pathlib import Path
+from unittest import mock
 
 import numpy as np
 import pyarrow as pa
@@ -73,3 +75,21 @@ def test_the_whole_table_is_counted_without_a_shuffle(spark, corpus):
     counted = document_lengths(spark, corpus)
     same_rows(counted, [(key, len(texts[key].encode()), size, size > 4096) for key, size in sizes.items()])
     assert "Exchange" not in plan_of(counted) and plan_of(counted).count("token_count(") == 1
+
+
+@pytest.mark.parametrize("name", VOCABULARIES[:2])
+@settings(max_examples=400, deadline=None, database=None)
+@given(strategies.lists(strategies.lists(strategies.sampled_from([*FRAGMENTS, *"の。—"])).map("".join), min_size=1))
+def test_cutting_inside_words_never_changes_a_token(name, texts):
+    with mock.patch("plotsift.llm.tokenizer.LONG_SEGMENT_BYTES", 2):
+        ids, bounds = forgetful_encoder(name).ids(pa.array(texts))
+    assert [part.tolist() for part in np.split(ids, bounds[1:-1])] == list(map(whole_text_encoder(name), texts))
+
+
+@pytest.mark.parametrize("name, lines", [(VOCABULARIES[0], 200_000), (VOCABULARIES[1], 20_000)])
+@pytest.mark.parametrize("line_end", ["。\n", "。"])
+def test_megabytes_without_a_blank_are_counted_exactly_in_bounded_segments(name, lines, line_end):
+    rng = random.Random(0)
+    text = "".join("".join(rng.choices("日本語の文章はひらがなとカタカナで書く", k=7)) + line_end for _ in range(lines))
+    assert max(len(part.encode()) for part in cutting_tokenizer(name).cut(pa.array([text])).distinct.to_pylist()) < 1024
+    assert Encoder(cutting_tokenizer(name)).lengths(pa.array([text])).tolist() == [len(whole_text_encoder(name)(text))]
