@@ -6,6 +6,9 @@ plus an error that averages to zero, and the factor also tells how large that er
 
 Each vector gets two codes, from independent rotations. A pair is estimated from the first code of one vector and
 the second of the other: their errors are independent, so the product is unbiased too, and no full vector is needed.
+
+What is coded is the *residual* from a common centre, whose norm is stored as well. Two unit vectors with residuals x
+and y have the cosine 1 + x·y - (|x|² + |y|²) / 2, so the errors shrink as the vectors crowd around the centre.
 """
 
 from __future__ import annotations
@@ -21,16 +24,19 @@ from plotsift.llm.arrays import raw_bytes, to_binary
 
 @dataclass(frozen=True)
 class Coder:
-    """Each of the two ``rotations`` has orthonormal rows: it pads a vector to the length of a code and rotates it."""
+    """Each of the two ``rotations`` has orthonormal rows: it pads a residual to the length of a code and rotates it."""
 
     rotations: np.ndarray
+    centre: np.ndarray | float = 0.0
 
     @classmethod
-    def draw(cls, dimensions: int, min_bits: int, random: np.random.Generator) -> Coder:
+    def draw(
+        cls, dimensions: int, min_bits: int, random: np.random.Generator, centre: np.ndarray | float = 0.0
+    ) -> Coder:
         bits = 8 * math.ceil(max(dimensions, min_bits) / 8)
         bases, triangles = np.linalg.qr(random.normal(size=(2, bits, dimensions)))
         signs = np.sign(np.diagonal(triangles, axis1=1, axis2=2))
-        return cls((bases.transpose(0, 2, 1) * signs[:, :, None]).astype(np.float32))
+        return cls((bases.transpose(0, 2, 1) * signs[:, :, None]).astype(np.float32), centre)
 
     @property
     def bits(self) -> int:
@@ -38,34 +44,50 @@ class Coder:
 
     @property
     def layout(self) -> np.dtype:
-        return np.dtype([("signs", np.uint8, (self.bits // 8,)), ("factor", "<f4")])
+        return np.dtype([("signs", np.uint8, (2, self.bits // 8)), ("factor", "<f4", (2,)), ("norm", "<f4")])
 
     def encode(self, units: np.ndarray) -> pa.Array:
-        """Both codes and factors of each unit vector, as bytes."""
-        codes = np.zeros((len(units), 2), self.layout)
+        """Both codes and factors of each unit vector's residual, and that residual's norm, as bytes."""
+        codes, residuals = np.zeros(len(units), self.layout), units - self.centre
+        codes["norm"] = norms = np.linalg.norm(residuals, axis=1)
         for side, rotation in enumerate(self.rotations):
-            rotated = units @ rotation
+            rotated = residuals @ rotation
             codes["signs"][:, side] = np.packbits(rotated > 0, axis=1)
-            codes["factor"][:, side] = np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
-        return to_binary(codes.view(np.uint8).ravel(), np.arange(len(units) + 1) * 2 * self.layout.itemsize)
+            products = np.abs(rotated).sum(axis=1) / math.sqrt(self.bits)
+            codes["factor"][:, side] = np.divide(products, norms, out=np.ones(len(units)), where=norms > 0)
+        return to_binary(codes.view(np.uint8), np.arange(len(units) + 1) * self.layout.itemsize)
 
     def estimates(self, left: pa.Array, right: pa.Array) -> np.ndarray:
         """The estimated cosine between each of the left vectors and each of the right."""
-        return self._corrected(left, 0) @ self._corrected(right, 1).T
+        own, other = self._codes(left), self._codes(right)
+        cosines = self._corrected(own, 0) @ self._corrected(other, 1).T
+        cosines += 1 - own["norm"][:, None] ** 2 / 2
+        cosines -= other["norm"] ** 2 / 2
+        return cosines
 
     def standard_errors(self, left: pa.Array, right: pa.Array, cosine: float) -> np.ndarray:
         """For each left vector, a bound on the standard error of its estimates where the truth is ``cosine``."""
-        own, other = self._error_variances(left, 0), self._error_variances(right, 1).max(initial=0)
-        return np.sqrt((own + other) * (1 - cosine**2) + own * other * (self.rotations.shape[1] - 1))
-
-    def _codes(self, encoded: pa.Array, side: int) -> np.ndarray:
-        return raw_bytes(encoded)[0].view(self.layout)[side::2]
-
-    def _corrected(self, encoded: pa.Array, side: int) -> np.ndarray:
-        codes = self._codes(encoded, side)
-        signs = np.unpackbits(codes["signs"], axis=1).astype(np.float32) * 2 - 1
-        return signs @ self.rotations[side].T / (codes["factor"][:, None] * math.sqrt(self.bits))
-
-    def _error_variances(self, encoded: pa.Array, side: int) -> np.ndarray:
-        """The variance of a corrected code in any direction at right angles to its vector. Along it there is none."""
-        return np.maximum(self._codes(encoded, side)["factor"].astype(float) ** -2 - 1, 0) / (self.bits - 1)
+        own, other = self._error_variances(self._codes(left), 0), self._error_variances(self._codes(right), 1)
+        # What one residual has at right angles to another is no longer than the distance between them.
+        apart, other = 2 - 2 * cosine, other.max(initial=0)
+        return np.sqrt((own + other) * apart + own * other * (self.rotations.shape[1] - 1))
+
+    def pair_errors(self, left: pa.Array, right: pa.Array, a: np.ndarray, b: np.ndarray, cosine: float) -> np.ndarray:
+        """The standard error itself, for the pairs of the left vectors ``a`` with the right vectors ``b``."""
+        sides = self._codes(left), self._codes(right)
+        own, other = self._error_variances(sides[0], 0)[a], self._error_variances(sides[1], 1)[b]
+        x, y = (np.maximum(codes["norm"][rows].astype(float) ** 2, 1e-30) for codes, rows in zip(sides, (a, b)))
+        squared_sine = np.clip(1 - (cosine - 1 + (x + y) / 2) ** 2 / (x * y), 0, 1)
+        return np.sqrt((own * y + other * x) * squared_sine + own * other * (self.rotations.shape[1] - 1))
+
+    def _codes(self, encoded: pa.Array) -> np.ndarray:
+        return raw_bytes(encoded)[0].view(self.layout)
+
+    def _corrected(self, codes: np.ndarray, side: int) -> np.ndarray:
+        signs = np.unpackbits(codes["signs"][:, side], axis=1).astype(np.float32) * 2 - 1
+        scale = codes["norm"] / (codes["factor"][:, side] * math.sqrt(self.bits))
+        return signs @ self.rotations[side].T * scale[:, None]
+
+    def _error_variances(self, codes: np.ndarray, side: int) -> np.ndarray:
+        """The variance of a corrected code in any direction at right angles to its residual. Along it there is none."""
+        return codes["norm"] ** 2 * np.maximum(codes["factor"][:, side].astype(float) ** -2 - 1, 0) / (self.bits - 1)

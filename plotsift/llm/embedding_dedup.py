@@ -1,8 +1,8 @@
 """Groups embeddings that point in nearly the same direction.
 
 1. Exact copies are folded into one weighted vector, which gets binary codes (:mod:`plotsift.llm.binary_codes`).
-2. In each of several bands, the nearest of some random directions deals the codes into small buckets. A crowded
-   bucket is cut into tiles.
+2. Each of several bands deals the codes into small buckets (:mod:`plotsift.llm.bands`). A crowded bucket is cut
+   into tiles. Codes and buckets are centred on a sample, as real embeddings tend to share a direction.
 3. In each tile the codes give an upper confidence bound for every cosine, which rules out nearly all pairs.
 4. Full vectors are fetched only for the pairs that remain, and decide them in double precision.
 
@@ -25,8 +25,10 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotsift.llm.arrays import to_lists, to_matrix
+from plotsift.llm.bands import Bands, centroid
 from plotsift.llm.binary_codes import Coder
 from plotsift.llm.components import shared_components
+from plotsift.llm.directions import Vectors
 from plotsift.llm.spread import look_up
 from plotsift.llm.vectors import is_finite
 from plotsift.operators.graph_tasks import local_roots
@@ -35,19 +37,23 @@ from plotsift.workspace import checkpoint, snapshot
 THRESHOLD = 0.95
 
 _TILE = ("band", "bucket", "low", "high")
-_COMPONENTS_AT_ONCE = 1 << 20
-_BITS_PER_CHOICE = 8
-_TRIALS = 10_000
+_UNITS = "node binary, unit array<double>"
+# Vectors are never projected into fewer dimensions than this.
+_LEAST_WIDTH = 64
+# An entry carries its buckets in so many first bands, which is enough to tell that most close pairs have met before.
+_REMEMBERED_BANDS = 8
+_SINGLE_PRECISION = 1e-5
 
 
 @dataclass(frozen=True)
 class Search:
-    """``recall`` is the chance that a pair right at the threshold shares a bucket; closer pairs fare better.
+    """``recall`` is the chance that a sampled vector shares a bucket with one at the threshold. Closer fares better.
 
     A pair is ruled out if its estimate lies more than ``confidence`` standard errors below the threshold. Buckets
     hold about ``bucket_rows`` vectors, and no side of a tile much more than ``tile_rows``. A crowd is found
     if it has ``crowd_rows`` among the ``sample_rows``; that only saves work. A code has at least ``code_bits``,
     and one per dimension. Shorter codes have wider bounds: they leave more pairs to recompute, but lose no more.
+    Codes and buckets see as many dimensions as the median vector has, and at most ``max_width``.
     """
 
     recall: float = 0.999
@@ -57,6 +63,7 @@ class Search:
     tile_rows: int = 1024
     sample_rows: int = 4096
     crowd_rows: int = 8
+    max_width: int = 1024
     seed: int = 0
 
 
@@ -72,7 +79,8 @@ def near_duplicate_vectors(
     Rows are linked if their cosine is at least ``threshold``; no link is below it. A vector that is null, empty or
     zero, or has a null or non-finite component, links with nothing. A shorter vector is padded with zeros. Repeated
     rows all stay and link with each other. A null id links like any row but is not kept. No rows give no rows,
-    and other columns are ignored.
+    and other columns are ignored. A very long vector is projected down for the search alone, so it costs the others
+    nothing, and its links are decided on all its components. A cosine equal to the threshold is a link.
     """
     if not 0 < threshold <= 1:
         raise ValueError("The threshold must be above 0 and at most 1.")
@@ -85,11 +93,13 @@ def near_duplicate_vectors(
         folded.agg(F.count("*").alias("copies"), F.min("id").alias("first"), F.any_value("vector").alias("vector"))
     )
 
-    count, dimensions = classes.selectExpr("count(*)", "max(size(vector))").first()
+    count, median, longest = classes.selectExpr("count(*)", "median(size(vector))", "max(size(vector))").first()
+    width = min(longest or 1, max(_LEAST_WIDTH, min(int(median or 1), search.max_width)))
     # The digests are as good as random, and the first test keeps all but a few rows out of the sort.
     drawn = classes.where(F.xxhash64("node") / 2.0**64 + 0.5 <= 2 * search.sample_rows / max(count, 1))
-    sample = drawn.orderBy("node").limit(search.sample_rows).select("vector").toArrow()
-    found = checkpoint(_links(classes.drop("first"), _Index.draw(sample, count, dimensions or 1, threshold, search)))
+    sample = drawn.mapInArrow(lambda batches: (_as_units(batch, width) for batch in batches), _UNITS)
+    units = to_matrix(sample.orderBy("node").limit(search.sample_rows).toArrow()["unit"], width)
+    found = checkpoint(_links(classes.drop("first"), Index.draw(units, count, longest != width, threshold, search)))
     degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     shared = shared_components(classes, found).join(degrees, "node", "left")
     return look_up(members.drop("vector"), shared, "node", spread_by="id").select(
@@ -100,14 +110,15 @@ def near_duplicate_vectors(
     )
 
 
-def _links(classes: DataFrame, index: _Index) -> DataFrame:
+def _links(classes: DataFrame, index: Index) -> DataFrame:
     """Rows of a linked ``node``, a ``root`` that it is connected to, and some of its ``links``."""
     columns = f"{classes.schema.toNullable().toDDL()}, codes binary, buckets array<long>, clique int"
     encoded = classes.mapInArrow(lambda batches: map(index.encode, batches), columns)
     # An entry is shuffled once per band, so it goes by a row number, which is far shorter than the digest.
     coded = checkpoint(encoded.withColumn("number", F.monotonically_increasing_id()))
     entries = coded.selectExpr("number", "codes", "buckets", "clique", "posexplode(buckets) AS (band, bucket)")
-    tiles = _in_tiles(entries.withColumn("buckets", F.expr("slice(buckets, 1, band)")), index.search.tile_rows)
+    earlier = F.expr(f"slice(buckets, 1, least(band, {_REMEMBERED_BANDS}))")
+    tiles = _in_tiles(entries.withColumn("buckets", earlier), index.search.tile_rows)
 
     places = tiles.select(*_TILE, "salt", "number").schema.toNullable()
     screened = tiles.groupBy(*_TILE).applyInArrow(lambda tile: index.suspects(tile).select(places.names), places)
@@ -144,11 +155,14 @@ def _in_tiles(entries: DataFrame, tile_rows: int) -> DataFrame:
     return paired.selectExpr(*entries.columns, "salt", f"least({both}) AS low", f"greatest({both}) AS high")
 
 
-def _scaled(rows: pa.Table | pa.RecordBatch, dimensions: int) -> tuple[np.ndarray, np.ndarray]:
-    """The vectors and their norms, scaled by powers of two so that squares neither overflow nor vanish."""
-    vectors = to_matrix(rows["vector"], dimensions).astype(float)
-    vectors = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return vectors, np.linalg.norm(vectors, axis=1)
+def _as_units(rows: pa.RecordBatch, width: int) -> pa.RecordBatch:
+    return pa.record_batch({"node": rows["node"], "unit": to_lists(Vectors.of(rows["vector"]).units(width))})
+
+
+def _cliques(units: np.ndarray, centres: np.ndarray, threshold: float) -> np.ndarray:
+    """The number, from 1, of the nearest centre within half the threshold's angle of each vector. 0 if none is."""
+    rim = np.full(len(units), math.cos(math.acos(threshold) / 2) + 1e-9)
+    return np.column_stack([rim, units @ centres.T]).argmax(axis=1).astype(np.int32)
 
 
 def _crowd_centres(units: np.ndarray, threshold: float, crowd_rows: int) -> np.ndarray:
@@ -164,57 +178,62 @@ def _crowd_centres(units: np.ndarray, threshold: float, crowd_rows: int) -> np.n
 
 
 @dataclass(frozen=True)
-class _Index:
-    """The work inside tasks. In a band, a vector's bucket is its nearest in each of a few sets of ``directions``."""
+class Index:
+    """The work inside tasks. ``distortion`` is the standard error that projecting long vectors adds to a cosine."""
 
     coder: Coder
-    directions: np.ndarray
+    bands: Bands
     centres: np.ndarray
+    distortion: float
     threshold: float
     search: Search
 
     @classmethod
-    def draw(cls, sample: pa.Table, count: int, dimensions: int, threshold: float, search: Search) -> _Index:
-        bits = math.log2(max(4, count / search.bucket_rows))
-        choices = math.ceil(bits / _BITS_PER_CHOICE)
-        options = math.ceil(2 ** (bits / choices))
-        # The directions are Gaussian, so how often two vectors choose alike depends on their cosine alone.
-        random = np.random.default_rng(search.seed)
-        one, noise = random.normal(size=(2, _TRIALS, options))
-        alike = np.mean(one.argmax(axis=1) == (threshold * one + math.sqrt(1 - threshold**2) * noise).argmax(axis=1))
-        bands = math.ceil(math.log(1 - search.recall) / math.log(1 - alike**choices)) if alike < 1 else 1
-
-        directions = random.normal(size=(bands, choices, dimensions, options)).astype(np.float32)
-        vectors, norms = _scaled(sample, dimensions)
-        centres = _crowd_centres(vectors / norms[:, None], threshold, search.crowd_rows)
-        return cls(Coder.draw(dimensions, search.code_bits, random), directions, centres, threshold, search)
+    def draw(cls, sample: np.ndarray, count: int, projected: bool, threshold: float, search: Search) -> Index:
+        """The index for ``count`` vectors that are like a sample of unit vectors."""
+        random, width = np.random.default_rng(search.seed), sample.shape[1]
+        centres = _crowd_centres(sample, threshold, search.crowd_rows)
+        scattered = sample[_cliques(sample, centres, threshold) == 0]
+        bands = Bands.plan(sample, scattered, count, search.bucket_rows, threshold, search.recall, random)
+        coder = Coder.draw(width, search.code_bits, random, centroid(scattered))
+        return cls(coder, bands, centres, projected * (1 - threshold**2) * math.sqrt(2 / width), threshold, search)
+
+    @property
+    def width(self) -> int:
+        return self.centres.shape[1]
 
     def encode(self, batch: pa.RecordBatch) -> pa.RecordBatch:
-        """Add each vector's ``codes``, its ``buckets`` by band, and its ``clique`` from 1, or 0 for none."""
-        bands, _, dimensions, options = self.directions.shape
-        vectors, norms = _scaled(batch, dimensions)
-        units = vectors / norms[:, None]
-        buckets, single = np.zeros((len(units), bands), np.int64), units.astype(np.float32)
-        for band, choices in enumerate(self.directions):
-            for directions in choices:
-                buckets[:, band] = buckets[:, band] * options + (single @ directions).argmax(axis=1)
-        rim = np.full(len(units), math.cos(math.acos(self.threshold) / 2) + 1e-9)
-        clique = np.column_stack([rim, units @ self.centres.T]).argmax(axis=1).astype(np.int32)
-        added = {"codes": self.coder.encode(units), "buckets": to_lists(buckets), "clique": clique}
+        """Add each vector's ``codes``, its ``buckets`` by band, and its ``clique``, which no projected one has."""
+        vectors = Vectors.of(batch["vector"])
+        units = vectors.units(self.width)
+        clique = _cliques(units, self.centres, self.threshold) * (np.diff(vectors.bounds) <= self.width)
+        added = {"codes": self.coder.encode(units), "buckets": to_lists(self.bands.buckets(units)), "clique": clique}
         return pa.record_batch(dict(zip(batch.schema.names, batch.columns)) | added)
 
+    def possible(self, left: pa.Array, right: pa.Array) -> np.ndarray:
+        """For each left code and each right one, whether the upper confidence bound reaches the threshold."""
+
+        def least(errors: np.ndarray) -> np.ndarray:
+            margin = self.search.confidence * np.hypot(errors, self.distortion) + _SINGLE_PRECISION
+            return (self.threshold - margin).astype(np.float32)
+
+        # One bound per row rules out nearly all pairs, and the rest get a bound of their own.
+        estimates = self.coder.estimates(left, right)
+        possible = estimates >= least(self.coder.standard_errors(left, right, self.threshold))[:, None]
+        a, b = np.nonzero(possible)
+        possible[a, b] = estimates[a, b] >= least(self.coder.pair_errors(left, right, a, b, self.threshold))
+        return possible
+
     def _undecided(self, tile: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-        """The pairs of a tile's rows that count in this band, and that their codes cannot rule out."""
+        """The pairs of a tile's rows that are not known to count in an earlier band, and that codes cannot rule out."""
         band, _, low, high = (tile[name][0].as_py() for name in _TILE)
         left, right = (np.flatnonzero(tile["salt"].to_numpy() == salt) for salt in (low, high))
-        sides = tile["codes"].take(left), tile["codes"].take(right)
-        margin = self.search.confidence * self.coder.standard_errors(*sides, self.threshold)
-        possible = self.coder.estimates(*sides) >= (self.threshold - margin).astype(np.float32)[:, None]
+        possible = self.possible(tile["codes"].take(left), tile["codes"].take(right))
         a, b = np.divmod(np.flatnonzero(possible), max(len(right), 1))
         a, b, clique = left[a], right[b], tile["clique"].to_numpy()
         own = ((a < b) | (low != high)) & ((clique[a] == 0) | (clique[a] != clique[b]))
         a, b = a[own], b[own]
-        for earlier in to_matrix(tile["buckets"], len(self.directions)).T[:band]:
+        for earlier in to_matrix(tile["buckets"], len(tile["buckets"][0])).T[:band]:
             parted = earlier[a] != earlier[b]
             a, b = a[parted], b[parted]
         return a, b
@@ -228,10 +247,7 @@ class _Index:
         """Recompute the undecided pairs among a tile's suspects, and sum up those that are links."""
         tile = tile.sort_by("number")
         a, b = self._undecided(tile)
-        vectors, norms = _scaled(tile, self.directions.shape[2])
-        parts = np.array_split(np.stack([a, b]), 1 + len(a) * vectors.shape[1] // _COMPONENTS_AT_ONCE, axis=1)
-        products = np.concatenate([np.einsum("ij,ij->i", vectors[i], vectors[j]) for i, j in parts])
-        linked = products / (norms[a] * norms[b]) >= self.threshold
+        linked = Vectors.of(tile["vector"]).cosines(a, b, self.width) >= self.threshold
         a, b, copies = a[linked], b[linked], tile["copies"].to_numpy()
 
         links = np.bincount(a, copies[b], tile.num_rows) + np.bincount(b, copies[a], tile.num_rows)

@@ -4,7 +4,7 @@ import numpy as np
 import pytest
 
 from plotsift.llm.binary_codes import Coder
-from plotsift.llm.embedding_dedup import Search, near_duplicate_vectors
+from plotsift.llm.embedding_dedup import Index, Search, near_duplicate_vectors
 from plotsift.llm.queries import EMBEDDING_GROUPS_SQL, embedding_groups
 from tests.llm.support import frame, read_table, same_rows, smallest_reachable, tuples, with_clashes
 
@@ -107,3 +107,45 @@ def test_odd_vectors_repeated_rows_and_a_tie_with_the_threshold(spark):
 
 def test_no_rows_give_no_groups(spark):
     same_rows(near_duplicate_vectors(frame(spark, VECTORS, [])), [])
+
+
+def around_one_direction(count, cosine, random):
+    """Unit vectors of which any two have about that cosine."""
+    return unit(math.sqrt(cosine) * np.eye(64)[0] + math.sqrt((1 - cosine) / 64) * random.normal(size=(count, 64)))
+
+
+@pytest.mark.parametrize("count", [3000, 77_000_000])
+def test_few_pairs_are_recomputed_when_all_vectors_share_a_direction(count):
+    random = np.random.default_rng(5)
+    index = Index.draw(around_one_direction(4096, 0.75, random), count, False, 0.95, Search())
+    vectors = around_one_direction(1500, 0.75, random)
+    together = np.zeros((1500, 1500), bool)
+    for band in index.bands.buckets(vectors).T:
+        together |= band[:, None] == band
+    codes = index.coder.encode(vectors)
+    assert np.triu(together & index.possible(codes, codes), 1).sum() < 0.01 * 1500 * 1499 / 2
+    assert index.bands.crowding(vectors) * count < 20 * Search.bucket_rows
+
+
+def test_recall_holds_when_all_vectors_share_a_direction(spark):
+    random = np.random.default_rng(6)
+    originals = around_one_direction(2000, 0.75, random)
+    # Partners that lean just as far towards the common direction are the hardest to tell from strangers.
+    lean, rest = originals[:1000, :1], originals[:1000, 1:]
+    turned = [at_cosine(unit(row[None]), (0.950001 - a**2) / (1 - a**2), random) for (a,), row in zip(lean, rest)]
+    level = np.hstack([lean, np.sqrt(1 - lean**2) * np.vstack(turned)])
+    vectors = np.vstack([originals, level, at_cosine(originals[1000:], 0.950001, random)])
+    rows = frame(spark, VECTORS, enumerate(vectors.tolist()))
+    found = dict(tuples(near_duplicate_vectors(rows).select("vec_id", "n_links")))
+    missed = (vectors @ vectors.T >= 0.95).sum(axis=1) - 1 - [found[n] for n in range(len(vectors))]
+    assert missed.min() == 0 and missed.mean() <= 0.005
+
+
+def test_very_long_vectors_link_on_all_their_components_without_widening_the_others(spark):
+    random = np.random.default_rng(7)
+    short, long = unit(random.normal(size=(300, 64))), unit(random.normal(size=(2, 20_000)))
+    tailed = np.append(0.96 * short[0], 0.28 * unit(random.normal(size=(1, 19_936))))
+    others = [*long, *at_cosine(long[:1], 0.951, random), *at_cosine(long[1:], 0.949, random), tailed]
+    rows = frame(spark, VECTORS, enumerate(vector.tolist() for vector in [*short, *others]))
+    linked = near_duplicate_vectors(rows).where("n_links > 0 OR vec_id >= 300").select("vec_id", "component_id")
+    same_rows(linked, [(0, 0), (300, 300), (301, 301), (302, 300), (303, 303), (304, 0)])
