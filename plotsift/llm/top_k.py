@@ -1,9 +1,9 @@
 """Exact search for the highest inner products, with the threshold algorithm (Fagin, Lotem and Naor, PODS 2001).
 
-Candidates and queries are dealt into blocks of bounded size, and each pair of blocks is one unit of work. There
-the candidates are sorted along every dimension. Queries walk down those lists from the end that favours them and
-score each row they meet. A query stops as soon as no unseen row can beat or tie its k-th result. The blocks'
-results are then merged, with at most k rows per query leaving each task.
+The candidates are dealt into blocks of bounded size. Each block is sorted along every dimension once, and stored in
+the shared folder. A task holds some queries and streams the blocks past them, so neither side is ever copied for the
+other in a shuffle. Queries walk down a block's lists from the end that favours them and score each row they meet.
+A query leaves a block as soon as no unseen row can beat or tie its k-th result, which it carries on to the next.
 
 The walk ends early when a few dimensions carry the score. On dense vectors without structure it meets nearly
 all rows; queries share their walk in batches, so that this costs no more than one matrix product.
@@ -11,17 +11,21 @@ all rows; queries share their walk in batches, so that this costs no more than o
 
 from __future__ import annotations
 
+import io
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from plotsift.llm.arrays import to_matrix
-from plotsift.workspace import checkpoint
+from plotsift.llm.files import locate, qualified
+from plotsift.workspace import checkpoint, new_folder
 
 BLOCK_ROWS = 16_384
 
@@ -52,35 +56,55 @@ def top_k(
     sizes = [rows.selectExpr("count(*)", "max(size(vector))").first() for rows in (asking, offered)]
     width = max(size or 1 for _, size in sizes)
     block_rows = max(1, min(block_rows, _BLOCK_COMPONENTS // width))
-    query_blocks, blocks = (max(1, math.ceil(count / block_rows)) for count, _ in sizes)
-    blocks = max(blocks, math.ceil(queries.sparkSession.sparkContext.defaultParallelism / query_blocks))
-
-    def own(count: int) -> str:
-        return f"int(pmod(xxhash64(id), {count}))"
-
-    def every(count: int) -> str:
-        return f"explode(sequence(0, {count - 1}))"
-
-    def search_block(rows: pa.Table) -> pa.Table:
-        asked, found = rows.filter(rows["asks"]), rows.filter(pc.invert(rows["asks"])).sort_by("id")
-        lists = SortedLists(found["id"].to_numpy(), to_matrix(found["vector"], width))
-        query_ids = asked["id"].to_numpy()
-        ids, scores, _ = lists.search(to_matrix(asked["vector"], width), k, query_ids if skip_own_id else None)
+    (asked, _), (stored, _) = sizes
+    blocks = max(1, math.ceil(stored / block_rows))
+    folder = _store_blocks(offered, blocks, width)
+
+    # Queries that are too few to keep all cores busy are repeated, and each copy meets a stripe of the blocks.
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    parties = max(1, math.ceil(asked / block_rows), min(cores, asked // _QUERIES_PER_WALK))
+    stripes = max(1, min(blocks, cores // parties))
+
+    def search_blocks(party: pa.Table) -> pa.Table:
+        query_ids, vectors = party["id"].to_numpy(), to_matrix(party["vector"], width)
+        ids, scores = _nothing_found(len(vectors), k)
+        for lists in _stored_blocks(folder, slice(party["task"][0].as_py() % stripes, None, stripes)):
+            ids, scores, _ = lists.search(vectors, k, query_ids if skip_own_id else None, (ids, scores))
         query, place = np.nonzero(scores != _NO_SCORE)
         return pa.table({"query_id": query_ids[query], "id": ids[query, place], "score": scores[query, place]})
 
-    tiles = asking.selectExpr("*", "true AS asks", f"{own(query_blocks)} AS across", f"{every(blocks)} AS down").union(
-        offered.selectExpr("*", "false", every(query_blocks), own(blocks))
-    )
-    # The rows are small but costly, so the number of tasks is fixed here and not by their bytes.
-    tasks = min(2 * query_blocks * blocks, max(blocks, 4 * queries.sparkSession.sparkContext.defaultParallelism))
-    by_tile = tiles.repartition(tasks, "across", "down").groupBy("across", "down")
-    best = by_tile.applyInArrow(search_block, "query_id long, id long, score long")
+    first = f"int(pmod(xxhash64(id, vector), {parties})) * {stripes}"
+    tasks = asking.selectExpr("*", f"explode(sequence({first}, {first} + {stripes - 1})) AS task")
+    by_task = tasks.repartitionById(parties * stripes, "task").groupBy("task")
+    best = by_task.applyInArrow(search_blocks, "query_id long, id long, score long")
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "id"))
     ranked = best.withColumn("rank", rank).where(F.col("rank") <= k)
     return ranked.select("query_id", "rank", F.col("id").alias(id_col), "score")
 
 
+def _store_blocks(candidates: DataFrame, blocks: int, width: int) -> str:
+    """Write each block's sorted lists as a file in a new shared folder, and return its URI."""
+
+    def sort_block(rows: pa.Table) -> pa.Table:
+        rows = rows.sort_by("id")
+        return pa.table({"lists": [SortedLists(rows["id"].to_numpy(), to_matrix(rows["vector"], width)).to_bytes()]})
+
+    folder = new_folder(candidates.sparkSession, "sorted-lists")
+    dealt = candidates.selectExpr("*", f"int(pmod(xxhash64(id, vector), {blocks})) AS block")
+    lists = dealt.repartitionById(blocks, "block").groupBy("block").applyInArrow(sort_block, "lists binary")
+    lists.write.option("maxRecordsPerFile", 1).parquet(folder)
+    return qualified(candidates.sparkSession, folder)
+
+
+def _stored_blocks(folder: str, chosen: slice) -> Iterator[SortedLists]:
+    files, root = locate(folder)
+    listing = files.get_file_info(fs.FileSelector(root))
+    for path in sorted(entry.path for entry in listing if entry.base_name.startswith("part-"))[chosen]:
+        with files.open_input_file(path) as file:
+            stored = pq.ParquetFile(file).read(use_threads=False)["lists"].to_pylist()
+        yield from map(SortedLists.from_bytes, stored)
+
+
 def _usable(rows: DataFrame, id_col: str, vector: str) -> DataFrame:
     if not isinstance(rows.select(vector).schema[0].dataType.elementType, IntegralType):
         raise TypeError(f"The components of {vector} must be integers.")
@@ -91,22 +115,33 @@ def _usable(rows: DataFrame, id_col: str, vector: str) -> DataFrame:
 class SortedLists:
     """One block of candidates in order of their ids, with its rows sorted along each dimension."""
 
-    def __init__(self, ids: np.ndarray, vectors: np.ndarray):
-        self.ids, self.vectors = ids, vectors
-        self.rows = np.argsort(vectors, axis=0)
-        self.values = np.take_along_axis(vectors, self.rows, axis=0)
+    def __init__(self, ids: np.ndarray, vectors: np.ndarray, rows: np.ndarray | None = None):
+        self.ids, self.vectors = ids, vectors.astype(np.int64)
+        self.rows = np.argsort(vectors, axis=0) if rows is None else rows
+
+    def to_bytes(self) -> bytes:
+        narrow = np.min_scalar_type(min(self.vectors.min(), ~self.vectors.max()))
+        rows, stored = self.rows.astype(np.min_scalar_type(len(self.ids))), io.BytesIO()
+        np.savez(stored, ids=self.ids, vectors=self.vectors.astype(narrow), rows=rows)
+        return stored.getvalue()
 
-    def search(self, queries: np.ndarray, k: int, skip: np.ndarray | None = None) -> tuple[np.ndarray, ...]:
+    @classmethod
+    def from_bytes(cls, stored: bytes) -> SortedLists:
+        return cls(**np.load(io.BytesIO(stored)))
+
+    def search(
+        self, queries: np.ndarray, k: int, skip: np.ndarray | None = None, best: tuple[np.ndarray, ...] | None = None
+    ) -> tuple[np.ndarray, ...]:
         """Each query's best ids and scores, best first, and how many rows were scored for it.
 
-        ``skip`` has an id for each query that it may not find.
+        ``skip`` has an id for each query that it may not find. ``best`` has the ids and scores from earlier blocks.
         """
         largest = np.abs(queries.astype(float)) @ np.abs(self.vectors.astype(float)).max(axis=0, initial=0)
         if largest.max(initial=0) >= 2.0**63 * (1 - 1e-9):
             raise OverflowError("An inner product may not fit 63 bits; scale the vectors down.")
         # Doubles multiply much faster, and are exact for whole numbers below 2 ** 53.
         vectors = self.vectors.astype(float) if largest.max(initial=0) < 2.0**52 else self.vectors
-        ids, scores = np.zeros((len(queries), k), np.int64), np.full((len(queries), k), _NO_SCORE)
+        ids, scores = map(np.copy, best or _nothing_found(len(queries), k))
         scored = np.zeros(len(queries), np.int64)
 
         for first in range(0, len(queries), _QUERIES_PER_WALK):
@@ -121,7 +156,8 @@ class SortedLists:
                     fresh[skip[active, None] == self.ids[met]] = _NO_SCORE
                 ids[active], scores[active] = _merged(ids[active], scores[active], self.ids[met], fresh)
                 scored[active] += len(met)
-                bound = np.maximum(weights * self.values[-depth], weights * self.values[depth - 1]).sum(axis=1)
+                high, low = np.take_along_axis(self.vectors, self.rows[[-depth, depth - 1]], axis=0)
+                bound = np.maximum(weights * high, weights * low).sum(axis=1)
                 active = active[scores[active, -1] <= bound]
         return ids, scores, scored
 
@@ -133,6 +169,10 @@ class SortedLists:
         return met
 
 
+def _nothing_found(queries: int, k: int) -> tuple[np.ndarray, np.ndarray]:
+    return np.zeros((queries, k), np.int64), np.full((queries, k), _NO_SCORE)
+
+
 def _merged(ids: np.ndarray, scores: np.ndarray, new_ids: np.ndarray, new: np.ndarray) -> tuple[np.ndarray, ...]:
     """Each query's best results among those it has and those with ``new`` scores."""
     count, k = scores.shape

@@ -62,3 +62,22 @@ def test_quantizing_rounds_down_and_drops_what_is_not_finite(spark):
     vectors = [[0.5, -0.01], [math.nan], [1, -math.inf], [None], None]
     rows = frame(spark, "vec_id long, embedding array<float>", enumerate(vectors))
     same_rows(rows.select(quantized("embedding", 64)), [([32, -1],), *[(None,)] * 4])
+
+
+def test_results_carried_over_from_another_block_end_the_walk_early():
+    vectors, query = np.random.default_rng(2).integers(0, 100, (5000, 8)), np.ones((1, 8), np.int64)
+    best = SortedLists(np.arange(5000, 5003), np.full((3, 8), 100)).search(query, 3)[:2]
+    stored = SortedLists(np.arange(5000), vectors).to_bytes()
+    ids, _, scored = SortedLists.from_bytes(stored).search(query, 3, best=best)
+    assert ids.tolist() == [[5000, 5001, 5002]] and scored[0] <= 32
+
+
+def test_four_times_the_rows_shuffle_about_four_times_the_bytes(spark, work):
+    def shuffled(count):
+        vector = "transform(sequence(1, 16), i -> pmod(xxhash64(id, i), 99)) AS embedding"
+        rows = spark.range(count).selectExpr("id AS vec_id", vector)
+        with work() as done:
+            assert top_k(rows.where("vec_id % 4 = 0"), rows, 5, block_rows=500).count() == count // 4 * 5
+        return done.shuffled_bytes
+
+    assert shuffled(20_000) < 4.4 * shuffled(5000)
