@@ -12,12 +12,12 @@ import math
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.llm.deadlines import earliest_deadline_first
 from plotsift.llm.spread import look_up, shuffled_totals
-from plotsift.workspace import checkpoint, task_count
+from plotsift.workspace import checkpoint, snapshot, task_count
 
 Weights = Mapping[str | None, float] | DataFrame
 RESULTS = ("weight", "block", "release", "deadline", "slot", "position", "selected")
@@ -32,8 +32,9 @@ def tempered_weights(
 ) -> DataFrame:
     """Each ``source`` with a ``weight`` that flattens the corpus: its number of rows to the power ``exponent``.
 
-    No source gets more than ``max_boost`` times its present share, so a scarce one cannot end the mix early.
-    Every source has a weight of its own, however small it is. Rows without a source count as one more source.
+    No weight exceeds ``max_boost`` times the source's present share. A mix ends when its first source runs out, so
+    one source with that boost, however small, ends it after at most 1 / ``max_boost`` of all rows. Every source has
+    a weight of its own, and rows without a source count as one more.
     """
     sizes = checkpoint(docs.groupBy(F.col(source).cast("string").alias("source")).count())
     tempered = F.pow("count", F.lit(exponent))
@@ -44,6 +45,11 @@ def tempered_weights(
     return sizes.select("source", F.least(tempered / scale, F.col("count") * max_boost / total).alias("weight"))
 
 
+def present_weights(docs: DataFrame, source: str = "source") -> DataFrame:
+    """Each ``source`` with its number of rows as its ``weight``. Such a mix selects every row."""
+    return docs.groupBy(F.col(source).cast("string").alias("source")).agg(F.count("*").alias("weight"))
+
+
 def mix_sources(
     docs: DataFrame,
     weights: Weights,
@@ -74,7 +80,7 @@ def mix_sources(
     rows = docs.select(
         F.struct("*").alias("row"),
         F.col(source).cast("string").alias("name"),
-        F.xxhash64(F.lit(seed), id_col).alias("draw"),
+        _draw(id_col, seed).alias("draw"),
         (F.greatest(size, F.lit(1)) if size else F.lit(1)).cast("long").alias("size"),
     )
     rows = look_up(rows, shares.select("name", "group"), "name", "draw").drop("name").fillna({"group": ""})
@@ -100,6 +106,36 @@ def mixed_rows(docs: DataFrame, weights: Weights, source: str = "source", id_col
     return mix_sources(wrapped, weights).where("selected").orderBy("position").select("whole.*")
 
 
+def selected_rows(docs: DataFrame, weights: Weights, source: str = "source", id_col: str = "doc_id") -> DataFrame:
+    """The rows that :func:`mix_sources` selects, unchanged and left where they are.
+
+    Only ids and sources are scheduled. A source's rows take their turns in the order of their draws, so its last
+    selected draw tells which rows stay, and no text is shuffled. Of rows that share that draw, as many stay as had a
+    turn. Mixing the result by its :func:`present_weights` interleaves it again.
+    """
+    rows = docs.select(
+        F.struct("*").alias("whole"),
+        F.col(source).cast("string").alias("source"),
+        F.col(id_col).alias("doc_id"),
+        _draw(id_col).alias("draw"),
+    ).withColumn("group", F.expr("coalesce(concat('+', source), '')"))
+    turns = mix_sources(rows.drop("whole"), weights).groupBy("group", "draw")
+    counted = turns.agg(F.count_if("selected").alias("taken"), F.count("*").alias("tied")).where("taken > 0")
+    last = counted.groupBy("group").agg(F.max(F.struct("draw", "taken", "tied")).alias("last"))
+    ends = snapshot(last, count_if="last.taken < last.tied")
+
+    judged = look_up(rows, ends.rows, "group", spread_by="draw")
+    kept = judged.where("draw < last.draw OR draw = last.draw AND last.taken = last.tied").select("whole")
+    if ends.count:
+        tied = checkpoint(judged.where("draw = last.draw AND last.taken < last.tied").withColumn("size", F.lit(1)))
+        kept = kept.union(shuffled_totals(tied).where("before < last.taken").select("whole"))
+    return kept.select("whole.*")
+
+
+def _draw(id_col: str, seed: int = 0) -> Column:
+    return F.xxhash64(F.lit(seed), id_col)
+
+
 def whole_shares(weights: Sequence[float]) -> list[int]:
     """The smallest whole numbers in exactly the proportion of the weights, each read as the number it prints as."""
     exact = [Fraction(str(weight)) for weight in weights]

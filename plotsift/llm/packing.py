@@ -23,6 +23,8 @@ from plotsift.llm.text import per_text
 from plotsift.llm.tokenizer import ship_encoder
 from plotsift.workspace import checkpoint, snapshot
 
+WINDOW_DOCUMENTS = 256
+
 _PIECES = "array<struct<piece: int, start: long, length: long, ids: binary>>"
 _PACKINGS = "shard long, island int, lengths array<int>, bins array<int>, n_bins long, evenness long"
 _ISLANDS_PER_TASK = 64
@@ -99,6 +101,37 @@ def pack(
     return shared.unionByName(alone).select("row.*", "sequence_id", "offset")
 
 
+def pack_in_order(
+    pieces: DataFrame, capacity: int, window: int = WINDOW_DOCUMENTS, evolution: Evolution = Evolution()
+) -> DataFrame:
+    """Like :func:`pack`, but keeping the order of the documents, whose pieces share a ``position`` of their own.
+
+    Each run of ``window`` positions is a shard, so no piece moves further than that; the price is about half a
+    sequence per window. Sequences are numbered by their earliest piece, and the numbers have gaps. A null or negative
+    position is an error.
+    """
+    length = F.coalesce("length", F.lit(0))
+    sound = length.between(0, capacity) & (F.col("position") >= 0)
+    checked = F.when(sound, length).otherwise(F.raise_error("A piece has no position or does not fit a sequence."))
+    rows = pieces.drop("sequence_id", "offset")
+    items = checkpoint(rows.select(F.struct("*").alias("row"), checked.cast("int").alias("length")))
+    last_position, last_piece = (last or 0 for last in items.agg(F.max("row.position"), F.max("row.piece")).first())
+    items = items.withColumn("place", F.expr(f"bigint(row.position) * {last_piece + 1} + row.piece"))
+
+    short = items.where(f"length < {capacity}").withColumn("shard", F.expr(f"row.position div {window}"))
+    short = short.withColumn("item", F.row_number().over(Window.partitionBy("shard").orderBy("length", "place")) - 1)
+    placed = short.join(_evolved_bins(short, last_position // window + 1, capacity, evolution), ["shard", "item"])
+    sequence = Window.partitionBy("shard", "bin")
+    earlier = sequence.orderBy("place").rowsBetween(Window.unboundedPreceding, 0)
+    shared = placed.select(
+        "row",
+        F.min("place").over(sequence).alias("sequence_id"),
+        (F.sum("length").over(earlier) - F.col("length")).alias("offset"),
+    )
+    alone = items.where(f"length = {capacity}").selectExpr("row", "place AS sequence_id", "0L AS offset")
+    return shared.unionByName(alone).select("row.*", "sequence_id", "offset")
+
+
 def assemble_sequences(packed: DataFrame) -> DataFrame:
     """One row per ``sequence_id`` of packed pieces: its token ``ids``, and the ``offsets`` at which pieces start."""
     parts = packed.groupBy("sequence_id").agg(F.expr("array_sort(collect_list(struct(offset, ids))) AS parts"))

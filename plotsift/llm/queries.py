@@ -13,8 +13,8 @@ from plotsift.llm import quality, toxicity
 from plotsift.llm.divergence import profile_sources
 from plotsift.llm.embedding_dedup import near_duplicate_vectors
 from plotsift.llm.language import fit_languages, identify_languages
-from plotsift.llm.mixing import mix_sources, tempered_weights
-from plotsift.llm.packing import cut_pieces, pack
+from plotsift.llm.mixing import mix_sources, present_weights, tempered_weights
+from plotsift.llm.packing import WINDOW_DOCUMENTS, cut_pieces, pack, pack_in_order
 from plotsift.llm.simhash import near_duplicate_texts
 from plotsift.llm.token_counts import count_tokens
 from plotsift.llm.token_files import read_token_files, write_token_files
@@ -22,7 +22,7 @@ from plotsift.llm.tokenizer import tokenizer_file
 from plotsift.llm.top_k import top_k
 from plotsift.llm.vectors import quantized
 from plotsift.llm.web_archive import archive_pages, archived_pages
-from plotsift.workspace import new_folder
+from plotsift.workspace import checkpoint, new_folder
 
 PACKING_VOCABULARY = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 1024
@@ -128,6 +128,18 @@ def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFram
     return pack(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), SEQUENCE_TOKENS)
 
 
+def packed_mix(docs: DataFrame, tokenizer_dir: str | None = None, window: int = WINDOW_DOCUMENTS) -> DataFrame:
+    """Like :func:`packed_pieces`, but rising sequence ids interleave the sources evenly. No text is shuffled."""
+    described = F.struct("doc_id", "source", F.monotonically_increasing_id().alias("number")).alias("document")
+    vocabulary = tokenizer_file(PACKING_VOCABULARY, tokenizer_dir)
+    cut = cut_pieces(docs.select(described, "text"), vocabulary, SEQUENCE_TOKENS, END_OF_DOCUMENT, "document")
+    pieces = checkpoint(cut.select("document.*", "piece", "start", "length", F.crc32("ids").alias("ids_crc32")))
+    firsts = pieces.where("piece = 0").select("doc_id", "source", "number")
+    positions = mix_sources(firsts, present_weights(firsts)).select("number", "position")
+    placed = pieces.join(positions.hint("merge"), "number").drop("number", "source")
+    return pack_in_order(placed, SEQUENCE_TOKENS, window).drop("position")
+
+
 def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the embeddings whose cosine is at least 0.95, and keep the first of each group."""
     return near_duplicate_vectors(table(spark, data_dir, "embeddings"))

@@ -67,7 +67,7 @@ class SparseCounts:
 
 
 def divergences(a: SparseCounts, b: SparseCounts, terms: int) -> tuple[int, int]:
-    """The sums of ``(p - q)² // q`` over so many ``terms``: with p of the first group and q of the second, and reversed.
+    """The sums of ``(p - q)² // q`` over so many ``terms``, with p of ``a`` and q of ``b``, and the other way round.
 
     A term that a group lacks has the same small share there as every other, so those that both lack are priced as one.
     """

@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from plotsift.llm.mixing import mix_sources, mixed_rows, tempered_weights, whole_shares
+from plotsift.llm.mixing import mix_sources, mixed_rows, selected_rows, tempered_weights, whole_shares
 from plotsift.llm.queries import mixing_schedule
 from tests.llm.support import LONG_TEXT, ODD_TEXTS, frame, plan_of, read_table, same_rows, tuples, with_clashes
 
@@ -158,3 +158,16 @@ def test_a_minute_weight_is_kept_exactly_or_refused_but_never_rounded(spark):
     same_rows(mixed.select("source", "block", "release", "deadline", "slot"), one_queue({"a": 10**9, "b": 1}, sizes))
     with pytest.raises(ValueError, match="too far apart"):
         mix_sources(sources_frame(spark, sizes), {"a": 1, "b": 1e-30})
+
+
+def test_the_selection_filters_texts_where_they_are(spark, corpus, plans):
+    docs = spark.read.parquet(f"{corpus}/documents.parquet")
+    selected = selected_rows(docs, tempered_weights(docs))
+    assert "text#" not in "".join(plans) and "Exchange hash" not in plan_of(selected)
+    same_rows(selected, tuples(mixed_rows(docs, tempered_weights(docs))))
+
+
+def test_of_a_pile_of_rows_with_one_id_as_many_stay_as_had_a_turn(spark):
+    rows = [(None, "pile")] * 50 + [(n, None) for n in range(10)] + [(1, "off")]
+    selected = selected_rows(frame(spark, "doc_id long, source string", rows), {"pile": 2, None: 1, "off": 0})
+    same_rows(selected.groupBy("source").count(), [("pile", 21), (None, 10)])

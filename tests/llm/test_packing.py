@@ -100,3 +100,38 @@ def test_equal_null_and_full_lengths_and_no_rows(spark):
 def test_a_piece_above_the_capacity_is_refused(spark):
     with pytest.raises(Exception, match="does not fit"):
         pack(lengths_frame(spark, [11]), 10)
+
+
+def fewest_by_trying_all(lengths, capacity, loads=()):
+    if not lengths:
+        return len(loads)
+    first, *rest = lengths
+    fitting = (n for n, load in enumerate(loads) if load + first <= capacity and load not in loads[:n])
+    choices = [(*loads, first), *((*loads[:n], loads[n] + first, *loads[n + 1 :]) for n in fitting)]
+    return min(fewest_by_trying_all(rest, capacity, choice) for choice in choices)
+
+
+def test_tiny_inputs_nearly_always_reach_the_exhaustive_optimum_and_never_miss_it_by_two(spark):
+    random = np.random.default_rng(0)
+    cases = random.integers(15, 60, (100, 9))
+    fewest = np.array([fewest_by_trying_all(sorted(case, reverse=True), 100) for case in cases.tolist()])
+    greedy = np.array([Island(case, 100, random).founders(1)[0].max() + 1 for case in cases])
+    # With a window as long as a case, each case is packed on islands of its own.
+    pieces = lengths_frame(spark, cases.ravel().tolist()).selectExpr("*", "doc_id AS position")
+    sequences = packing.pack_in_order(pieces, 100, window=9).selectExpr("position div 9", "sequence_id").distinct()
+    excess = np.bincount([case for case, _ in tuples(sequences)]) - fewest
+    assert set(excess) <= {0, 1} and excess.sum() <= 3 and excess.sum() < (greedy - fewest).sum() / 2
+    assert count_gapless_sequences(pack(lengths_frame(spark, cases[0].tolist()), 100), 100) == fewest[0]
+
+
+def test_packing_in_order_moves_no_piece_out_of_its_window(spark):
+    lengths = np.random.default_rng(0).integers(0, 100, 600).tolist()
+    rows = [(n, piece, 100 if piece else first) for n, first in enumerate(lengths) for piece in range(1 + n % 3)]
+    pieces = with_clashes(frame(spark, "position long, piece int, length long", rows), "place", "shard", "offset")
+    packed = packing.pack_in_order(pieces, 100, window=50).checkpoint()
+    same_rows(packed.select("position", "piece", "length"), rows)
+    bound = sum(Island(window, 100, None).fewest_bins() for window in np.reshape(lengths, (12, 50))) + len(rows) - 600
+    assert bound <= count_gapless_sequences(packed, 100) <= bound + 6
+    windows = sorted(tuples(packed.selectExpr("sequence_id", "position div 50").distinct()))
+    assert len(windows) == len(dict(windows)) and windows == sorted(windows, key=lambda pair: pair[1])
+    same_rows(packing.pack_in_order(pieces.limit(0), 100), [])
