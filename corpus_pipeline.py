@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, with the operators of :mod:`plotsift.llm`.
 
 Each stage takes the session, the documents that the stage before kept, and the folder of the input tables. All
-but the last return some of those documents with their columns unchanged. No documents give no rows.
+but the last return some of those documents with their columns unchanged. No documents give no rows. Every stage
+judges a text whole, however long it is, and takes a row with a null id like any other.
 """
 
 from __future__ import annotations
@@ -10,39 +11,53 @@ from pyspark.sql import DataFrame, SparkSession
 
 from plotsift.llm import quality
 from plotsift.llm.language import fit_languages
-from plotsift.llm.mixing import mixed_rows, tempered_weights
-from plotsift.llm.queries import packed_pieces, table, training_labels
+from plotsift.llm.mixing import selected_rows, tempered_weights
+from plotsift.llm.queries import packed_mix, table, training_labels
 from plotsift.llm.simhash import drop_near_duplicates
 from plotsift.workspace import new_folder
 
 
 def keep_good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects, which includes null and blank texts. Copies share their fate."""
+    """Drop what the quality classifier rejects, which includes null and blank texts.
+
+    A score equal to the threshold stays. Copies share their fate, and a very long text is scored on all its words.
+    """
     model = quality.fit_quality(docs, training_labels(spark, sf_dir))
     return docs.where(model.score("text") >= quality.THRESHOLD)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts without a letter, and those whose language is uncertain. A null ``lang`` is no reason to go."""
+    """Drop null texts, those without a letter, and those whose language is uncertain, as it is in a tie.
+
+    A null ``lang`` is no reason to go, and copies share their fate. Very long texts are learnt from and judged whole.
+    """
     return docs.where(fit_languages(docs).identify("text")["accepted"])
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep one row of each group of near copies: that with the smallest id. Texts without words form one group."""
+    """Keep one row of each group of near copies: that with the smallest id, and once if it is repeated.
+
+    Null texts and others without words form one group. A very long text's fingerprint covers all its words.
+    """
     return drop_near_duplicates(docs, shingle_words=4, max_distance=4)
 
 
 def mix_to_target_weights(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Interleave the sources by the square root of their size until one runs out; what is left of the others goes.
+    """Give the sources turns by the square root of their size until one runs out; what is left of the others goes.
 
-    Every source has its own weight, and null counts as one. Texts play no part, and repeated rows each take a turn.
+    Every source has its own weight, and null counts as one. Texts play no part, so null, empty and very long ones fare
+    alike. Repeated rows each take a turn, and equal deadlines go to the first source by name. What stays has the
+    target weights, and the last stage lays it out in their order.
     """
-    return mixed_rows(docs, tempered_weights(docs))
+    return selected_rows(docs, tempered_weights(docs))
 
 
 def pack_into_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Place every piece of every row in a sequence. A null or empty text is the end token alone."""
-    return packed_pieces(docs)
+    """Place every piece of every row in a sequence, so that reading by rising ``sequence_id`` follows the mix.
+
+    A null or empty text is the end token alone, a very long one fills many sequences, and repeated rows each count.
+    """
+    return packed_mix(docs)
 
 
 STAGES = [
