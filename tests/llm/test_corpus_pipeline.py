@@ -1,8 +1,13 @@
+import zlib
+
+import numpy as np
 import pytest
 
 import corpus_pipeline
 from plotsift.llm import queries
+from plotsift.llm.packing import WINDOW_DOCUMENTS
 from tests.llm.support import DOCUMENTS, LONG_TEXT, ODD_TEXTS, frame, junk, prose, same_rows, tuples, with_clashes
+from tests.llm.test_packing import count_gapless_sequences, expected_pieces
 
 CLEAN = [
     (n, prose(n, 5 + n % 50, language), language, "hot" if n % 5 else f"small{n % 2}", 0)
@@ -62,3 +67,54 @@ def test_held_out_labels_have_no_influence_on_scores(spark, folder, tmp_path, qu
     labels = [(key, toxic, good) if key in held_out else (key, good, toxic) for key, good, toxic in LABELS]
     after = query(spark, write_corpus(spark, tmp_path, documents, labels)).toArrow().sort_by("doc_id")
     assert held_out and after["score"].to_pylist() == pytest.approx(before["score"].to_pylist())
+
+
+BLANK = [(1000, None, "aa", "hot", None), (1001, "", None, "hot", 0), (1002, " \n", "aa", "hot", 2)]
+DIGITS = (1003, "12345 !!! ---", "aa", "hot", 0)
+NAMELESS = (None, prose(1004, 20), None, "hot", None)
+VERY_LONG = (1005, LONG_TEXT[:1_000_000], "aa", "hot", 0)
+
+
+@pytest.mark.parametrize(
+    "name, gone",
+    [
+        ("quality", [*BLANK, (2000, *SPOILT[0][1:]), (2001, (SPOILT[0][1] + "!! ") * 1000, *SPOILT[0][2:])]),
+        ("language", [*BLANK, DIGITS, FOREIGN, FOREIGN]),
+        ("near_duplicates", [*BLANK[1:], CLEAN[1], (2000, *VERY_LONG[1:]), (None, *CLEAN[2][1:])]),
+    ],
+)
+def test_a_filter_gives_each_odd_row_its_stated_fate(spark, folder, name, gone):
+    staying = [*CLEAN, NAMELESS] + {
+        "quality": [CLEAN[1]],
+        "language": [CLEAN[1], VERY_LONG],
+        "near_duplicates": [BLANK[0], DIGITS, VERY_LONG],
+    }[name]
+    labelled_junk = SPOILT if name == "quality" else []
+    docs = frame(spark, DOCUMENTS, [*gone, *staying, *labelled_junk])
+    same_rows(dict(corpus_pipeline.STAGES)[name](spark, docs, folder), staying)
+
+
+def test_mixing_and_packing_keep_every_odd_row_of_evenly_sized_sources(spark, folder):
+    odd = [*BLANK, DIGITS, NAMELESS, NAMELESS, VERY_LONG]
+    rows = [(*row[:3], source, row[4]) for row in odd for source in ("hot", None)]
+    mixed = corpus_pipeline.mix_to_target_weights(spark, frame(spark, DOCUMENTS, rows), folder)
+    same_rows(mixed, rows)
+    packed = corpus_pipeline.pack_into_sequences(spark, mixed, folder).checkpoint()
+    pieces = [(*piece, zlib.crc32(ids)) for *piece, ids in expected_pieces([row[:2] for row in rows], 1024)]
+    same_rows(packed.drop("sequence_id", "offset"), pieces)
+    count_gapless_sequences(packed, 1024)
+
+
+def test_a_language_that_only_very_long_texts_have_is_kept(spark, folder):
+    rows = [row for row in CLEAN if row[2] != "cc"] + [(900 + n, prose(n, 7000, "cc"), "cc", "s", 0) for n in range(5)]
+    same_rows(corpus_pipeline.keep_known_languages(spark, frame(spark, DOCUMENTS, rows), folder), rows)
+
+
+def test_reading_by_sequence_id_keeps_every_source_near_its_weight(spark, folder):
+    source = "CASE WHEN id % 10 < 6 THEN 'hot' WHEN id % 10 < 9 THEN 'warm' END AS source"
+    docs = spark.range(20_000).selectExpr("id AS doc_id", "repeat('la ', pmod(hash(id), 1500)) AS text", source)
+    packed = corpus_pipeline.pack_into_sequences(spark, docs, folder).where("piece = 0").join(docs, "doc_id")
+    order = np.array(packed.select("sequence_id", "source").toArrow().sort_by("sequence_id")["source"].to_pylist())
+    for name, weight in {"hot": 0.6, "warm": 0.3, None: 0.1}.items():
+        deviation = np.abs(np.cumsum((order == name) - weight))
+        assert deviation[WINDOW_DOCUMENTS - 1 :: WINDOW_DOCUMENTS].max() < 1 and deviation.max() < WINDOW_DOCUMENTS / 12
