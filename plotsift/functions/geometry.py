@@ -127,6 +127,11 @@ def end_points(line: Shape) -> Column:
     return F.call_function("geo_ends", wkb(line))
 
 
+def edges(shape: Shape) -> Column:
+    """The straight edges of all rings and lines, as ``struct<ends: struct<x0, y0, x1, y1>, geometry>`` each."""
+    return F.call_function("geo_edges", wkb(shape))
+
+
 def along(line: Shape, point: Shape) -> Column:
     """How far from its start a line first comes nearest to a point."""
     return F.call_function("geo_along", wkb(line), wkb(point))

@@ -7,7 +7,7 @@ that cell, with the original edges. Two shapes meet on the top level of the smal
 covers a province is spread over many tasks, and each parcel in it is compared with a few vertices.
 
 A *vast* shape, whose top level is ``VAST_LEVEL`` or more, gets views only where the layer that it is joined
-to has shapes. Its cost follows the data, however large it is.
+to has shapes (:mod:`plotsift.operators.descent`). Its cost follows the data, however large it is.
 
 Shapes may share several cells. A pair counts only in the cell that holds the lower left corner of their
 common box, which needs no second shuffle and keeps rows that are true repeats (Dittrich and Seeger, ICDE
@@ -17,7 +17,6 @@ common box, which needs no second shuffle and keeps rows that are true repeats (
 from __future__ import annotations
 
 import math
-import struct
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import cached_property
@@ -27,43 +26,46 @@ from pyspark.sql import functions as F
 
 from plotsift import workspace
 from plotsift.functions.geometry import MEASURES
+from plotsift.operators import descent
+from plotsift.operators.cells import (
+    GROWTH,
+    HAS_SHAPE,
+    IS_VAST,
+    LEVEL,
+    NUMBER,
+    PARKING_LEVEL,
+    TOP_LEVEL,
+    VAST_LEVEL,
+    Grid,
+    square,
+)
 
 # Metres. A cell holds some dozens of town parcels or buildings, and nearly all of those fit in one.
 CELL_SIZE = 128.0
 # For joins in which both sides are zones or zoning, which are several times as wide.
 COARSE_CELL_SIZE = 512.0
-GROWTH = 8
-VAST_LEVEL = 3
-
-# A pair counts in a cell if each of these holds for at least one of its two shapes.
-FIRST_COLUMN, FIRST_ROW, TOP_LEVEL = 1, 2, 4
-ALL_FLAGS = FIRST_COLUMN | FIRST_ROW | TOP_LEVEL
 
 # What one task should get of one shape, and how much all shares of a shape may weigh together.
 _SHARE_CELLS = 1 << 13
 _SHARE_BYTES = 1 << 13
 _MAX_REPEATED_BYTES = 1 << 31
 
-_INDEX_BITS = 29
-_PARKING_LEVEL = 31
-_LEVEL = f"shiftrightunsigned(_cell, {2 * _INDEX_BITS})"
-_IS_VAST = f"({_LEVEL} >= {VAST_LEVEL} AND _xmin IS NOT NULL)"
-_MAX_BOXES = 512
 VAST_SHEET = -1
+_OWN_LEVEL = f"if({HAS_SHAPE}, {LEVEL}, 0)"
 _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,level:int,cells:bigint>>"
 
 
 @dataclass(frozen=True)
 class Census:
-    """A summary of a layer's cells whose size is bounded.
+    """What a join must know of a layer's cells to choose its plan."""
 
-    ``boxes`` (level, xmin, xmax, ymin, ymax) hold all shapes with that top level. The more land the layer covers,
-    the larger they are.
-    """
+    rows: int
+    fullest_cell: int
+    top_level: int
 
-    boxes: tuple[tuple[float, ...], ...] = ()
-    fullest_cell: int = 0
-    has_vast: bool = False
+    @property
+    def has_vast(self) -> bool:
+        return self.top_level >= VAST_LEVEL
 
 
 @dataclass(frozen=True)
@@ -87,7 +89,11 @@ class GridLayer:
 
     @cached_property
     def rows(self) -> DataFrame:
-        return self.cells if self.source is None else _cells(self, Census(), ())
+        return self.cells if self.source is None else _cells(self)
+
+    @property
+    def grid(self) -> Grid:
+        return Grid(self.cell_size, float(self.reach))
 
     @property
     def is_small(self) -> bool:
@@ -106,7 +112,7 @@ class GridLayer:
         return replace(self, cells=rows, source=None, bytes=math.inf, census=None)
 
     def without(self, unwanted: DataFrame) -> GridLayer:
-        """Drop the shapes whose attributes match an unwanted row. What was measured still bounds the rest."""
+        """Drop the rows that match an unwanted one in all its columns. What was measured still bounds the rest."""
         return replace(self, cells=self.rows.join(unwanted, unwanted.columns, "left_anti"), source=None)
 
     def near(self, other: GridLayer) -> GridLayer:
@@ -114,7 +120,7 @@ class GridLayer:
         if not other.is_small or other.census.has_vast:
             return self
         used = other.rows.selectExpr("_cell AS _used").union(self.rows.sparkSession.range(VAST_SHEET, VAST_SHEET + 1))
-        wanted = F.expr(f"if({_IS_VAST}, {VAST_SHEET}, _cell) = _used")
+        wanted = F.expr(f"if({IS_VAST}, {VAST_SHEET}, _cell) = _used")
         return self.with_rows(self.rows.join(F.broadcast(used), wanted, "left_semi"))
 
     def stored(self) -> GridLayer:
@@ -124,48 +130,42 @@ class GridLayer:
         """
         if self.census:
             return self
-        kept = workspace.snapshot(self.rows)
-        measured = replace(self.with_rows(kept.rows), bytes=kept.bytes)
-        return replace(measured, census=measured.take_census() if kept.count else Census())
-
-    def take_census(self) -> Census:
-        """Sum the cells up per square of land, in squares so large that few of them are in use."""
-        if self.census:
-            return self.census
-        sides = {f"_{axis}{end}": end for axis in "xy" for end in ("min", "max")}
-        cells = (self.rows.coalesce(1) if self.is_small else self.rows).groupBy("_cell").agg(
-            F.expr("count(*) AS shapes"),
-            *(F.expr(f"{end}(if(_flags & {TOP_LEVEL} > 0, {side}, NULL)) AS {side}") for side, end in sides.items()),
-        )
-        totals = [f"max({_LEVEL})", *(f"{end}({side})" for side, end in sides.items()), "max(shapes)"]
-        for bits in range(5, _INDEX_BITS + 1, 3):
-            squares = cells.groupBy(F.expr(_square(bits))).agg(*map(F.expr, totals)).take(_MAX_BOXES + 1)
-            if len(squares) <= _MAX_BOXES:
-                break
-        boxes = sorted(
-            (level, xmin - self.reach, xmax + self.reach, ymin - self.reach, ymax + self.reach)
-            for _, level, xmin, xmax, ymin, ymax, _ in squares
-            if xmin is not None
-        )
-        fullest = max((square[-1] for square in squares), default=0)
-        return Census(tuple(boxes), fullest, any(box[0] >= VAST_LEVEL for box in boxes))
-
-    def following(self, other: Census, park_by: Sequence[str] = ()) -> GridLayer:
+        kept = workspace.snapshot(self.rows, highest=_OWN_LEVEL)
+        layer = replace(self.with_rows(kept.rows), bytes=kept.bytes)
+        cells = (kept.rows.coalesce(1) if layer.is_small else kept.rows).where(HAS_SHAPE).groupBy("_cell").count()
+        fullest = cells.selectExpr("coalesce(max(count), 0)").first()[0] if kept.count else 0
+        return replace(layer, census=Census(kept.count, fullest, kept.highest))
+
+    def measured(self) -> GridLayer:
+        """Like :meth:`stored`, for cells that already lie in a table. They stay there, and keep its partitioning."""
+        figures = [
+            "count(*) AS rows",
+            f"count_if({HAS_SHAPE}) AS shapes",
+            f"max({_OWN_LEVEL}) AS level",
+            f"sum({workspace.row_bytes(self.rows)}) AS bytes",
+        ]
+        cells = self.rows.groupBy("_cell").agg(*map(F.expr, figures))
+        totals = cells.selectExpr("sum(rows)", "max(shapes)", "max(level)", "sum(bytes)").first()
+        *counts, size = (total or 0 for total in totals)
+        return replace(self.with_rows(self.rows), bytes=size, census=Census(*counts))
+
+    def following(self, other: GridLayer, park_by: Sequence[str] = ()) -> GridLayer:
         """These cells, with views of the vast shapes wherever the other layer has shapes.
 
+        Beside a small layer, cells that are yet to be made stay so: each task descends a copy of the occupied cells.
+        Otherwise they are stored first, to learn whether any shape is vast.
+
         Null and empty shapes get no cell, unless ``park_by`` names columns by which to scatter them over a level
         of their own, where they meet nothing.
         """
-        if self.source is not None:
+        if self.source is not None and other.is_small:
             return self.with_rows(_cells(self, other, park_by))
-        layer = self.stored()
+        layer = (self if self.source is None else self.with_rows(_cells(self, None, park_by))).stored()
         if not layer.census.has_vast:
             return layer
-        vast = layer.rows.where(f"{_IS_VAST} AND _flags = {ALL_FLAGS}")
-        shapes = vast.selectExpr(*(f"`{name}`" for name in self.attributes), f"{shape_of_cell()} AS geometry")
-        views = wide(shapes, self.cell_size, self.reach).following(other).rows
-        rows = layer.rows.where(f"NOT {_IS_VAST}").select(*(f"`{name}`" for name in views.columns)).union(views)
-        return replace(layer.with_rows(rows), spread=True).stored()
+        occupied = descent.occupied_cells(other.rows, other.grid)
+        views = descent.descend(layer.rows.where(IS_VAST), self.grid, layer.census.top_level, occupied)
+        return replace(layer.with_rows(layer.rows.unionByName(views)), spread=True).measured()
 
 
 def on_grid(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0, spread: bool = False) -> GridLayer:
@@ -173,15 +173,15 @@ def on_grid(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0,
     return GridLayer(tuple(name for name in layer.columns if name != "geometry"), cell_size, reach, spread, layer)
 
 
-def _cells(grid: GridLayer, other: Census, park_by: Sequence[str]) -> DataFrame:
+def _cells(grid: GridLayer, small: GridLayer | None = None, park_by: Sequence[str] = ()) -> DataFrame:
+    """The rows of a layer. Its vast shapes get views only in the cells of a ``small`` layer, if one is given."""
     layer, attributes, cell_size, reach, spread = grid.source, grid.attributes, grid.cell_size, grid.reach, grid.spread
     kept = [*(f"`{name}`" for name in attributes), *(f"_{name}" for name in MEASURES)]
     size, pad = f"{float(cell_size)!r}D", f"{float(reach)!r}D"
 
     widths = f"(greatest(geometry.xmax - geometry.xmin, geometry.ymax - geometry.ymin) + 2 * {pad}) / {size}"
-    occupied = b"".join(struct.pack(">5d", *box) for box in other.boxes)
-    most_cells = sum((x1 - x0) * (y1 - y0) / cell_size**2 for level, x0, x1, y0, y1 in other.boxes if not level)
-    shapes = with_shares(layer, size, spread, most_cells).selectExpr(
+    occupied = descent.packed(descent.occupied_cells(small.rows.coalesce(1), small.grid)) if small else F.lit(b"")
+    shapes = with_shares(layer, size, spread, small.census.rows if small else 0).selectExpr(
         *(f"`{name}`" for name in attributes),
         "_share",
         *(f"geometry.{name} AS _{name}" for name in ("wkb", *MEASURES)),
@@ -189,28 +189,19 @@ def _cells(grid: GridLayer, other: Census, park_by: Sequence[str]) -> DataFrame:
         *(f"floor((geometry.{axis}min - {pad}) / {size}) AS _{axis}0" for axis in "xy"),
         *(f"floor((geometry.{axis}max + {pad}) / {size}) AS _{axis}1" for axis in "xy"),
     )
-    small = "array(struct(_x0, _x1, _y0, _y1, _wkb, 0, (_x1 - _x0 + 1) * (_y1 - _y0 + 1)))"
-    boxes = f"if(_top < {VAST_LEVEL}, NULL, X'{occupied.hex()}')"
-    large = f"geo_join_patches(_wkb, _share, {size}, {GROWTH}, _top, {pad}, {boxes})"
+    shapes = shapes.withColumn("_occupied", F.when(F.col("_top") >= VAST_LEVEL, occupied))
+    whole = "array(struct(_x0, _x1, _y0, _y1, _wkb, 0, (_x1 - _x0 + 1) * (_y1 - _y0 + 1)))"
+    large = f"geo_join_patches(_wkb, _share, {size}, {GROWTH}, _top, {pad}, _occupied)"
     spot = f"hash({', '.join(park_by)})"
-    parked = f"array(struct({spot}, {spot}, 0, 0, _wkb, {_PARKING_LEVEL}, 1))" if park_by else "NULL"
+    parked = f"array(struct({spot}, {spot}, 0, 0, _wkb, {PARKING_LEVEL}, 1))" if park_by else "NULL"
     patches = shapes.selectExpr(
         *kept,
         "_top",
-        f"""inline(CASE WHEN _top = 0 THEN CAST({small} AS {_PATCHES}) WHEN _top > 0 THEN {large}
+        f"""inline(CASE WHEN _top = 0 THEN CAST({whole} AS {_PATCHES}) WHEN _top > 0 THEN {large}
             ELSE CAST({parked} AS {_PATCHES}) END) AS (_x0, _x1, _y0, _y1, _view, _level, _cells)""",
     )
-
-    level_size, mask = f"({size} * pow({GROWTH}, _level))", (1 << _INDEX_BITS) - 1
-    return expand_patches(patches).selectExpr(
-        *kept,
-        "_view AS _wkb",
-        "_cells",
-        f"(bigint(_level) << {2 * _INDEX_BITS}) | ((_x & {mask}) << {_INDEX_BITS}) | (_y & {mask}) AS _cell",
-        f"""if(_x = floor((_xmin - {pad}) / {level_size}), {FIRST_COLUMN}, 0)
-            + if(_y = floor((_ymin - {pad}) / {level_size}), {FIRST_ROW}, 0)
-            + if(_level < _top, 0, {TOP_LEVEL}) AS _flags""",
-    )
+    flags = f"{grid.grid.corner_flags} + if(_level < _top, 0, {TOP_LEVEL}) AS _flags"
+    return expand_patches(patches).selectExpr(*kept, "_view AS _wkb", "_cells", f"{NUMBER} AS _cell", flags)
 
 
 def wide(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0) -> GridLayer:
@@ -230,12 +221,7 @@ def shape_of_cell(side: str = "") -> str:
 
 def sheet_of_cell() -> Column:
     """On a grid layer's rows: a number for the square of 256 by 256 cells, or ``VAST_SHEET`` for a vast shape."""
-    return F.expr(f"if({_IS_VAST}, {VAST_SHEET}, {_square(8)}) AS sheet")
-
-
-def _square(bits: int) -> str:
-    low = (1 << bits) - 1
-    return f"_cell & {~(low << _INDEX_BITS | low)}L"
+    return F.expr(f"if({IS_VAST}, {VAST_SHEET}, {square(8)}) AS sheet")
 
 
 def with_shares(layer: DataFrame, cell_size: str, spread: bool, most_cells: float = math.inf) -> DataFrame:

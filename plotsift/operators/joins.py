@@ -4,7 +4,8 @@ A *layer* is a DataFrame whose shape is in the column ``geometry``. The other co
 layers must differ. Either side may already be on the grid (see :mod:`plotsift.operators.grid`).
 
 One side is stored and measured before the join is planned: the right one, unless only the left is on the grid.
-That tells whether it can be broadcast, where vast shapes of the other side matter, and if any cell is crowded.
+If it can be broadcast, the other side streams past it. Otherwise that is measured too. Crowded cells are set aside
+(:mod:`plotsift.operators.crowds`), and all others are joined just as if there were none.
 
 Tests between input shapes are exact. A computed shape has rounded vertices, which can tilt an edge away from
 something that touched it, so for those a join takes a ``gap`` up to which shapes count as meeting.
@@ -18,19 +19,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
-from plotsift.operators.grid import ALL_FLAGS, CELL_SIZE, TOP_LEVEL, GridLayer, on_grid, shape_of_cell
-from plotsift.workspace import snapshot, task_count
+from plotsift.operators.cells import ALL_FLAGS, TOP_LEVEL
+from plotsift.operators.crowds import crowded_cells, join_crowds, probe_crowds
+from plotsift.operators.grid import CELL_SIZE, GridLayer, on_grid, shape_of_cell
 
 Layer = DataFrame | GridLayer
 
 LEFT, RIGHT = "left_shape", "right_shape"
 
-# With no more shapes than this in any cell of one side, pairs grow only in step with the other side's rows.
-CROWDED_CELL = 400
-_TILE_ROWS = 128
-_PAIRS_PER_TASK = 50_000
-_MAX_TASKS = 20_000
-
 
 def candidate_pairs(left: Layer, right: Layer, reach: float = 0.0) -> DataFrame:
     """Each pair of rows that may lie within ``reach`` of each other, once.
@@ -109,14 +105,12 @@ def spatial_anti_join(left: Layer, right: Layer, keys: Sequence[str], gap: float
     """The left rows that meet no right shape. ``keys`` identify a left row.
 
     Each cell of a shape stops looking at its first hit, and the shape stays if none of its cells had
-    one. Both sides are read once.
+    one.
     """
     left, right = _on_same_grid(left, right, gap, park_by=keys)
-    test = _meet("l._wkb, r._wkb", gap)
     if left.spread:
-        cells = _join_cells(left, right.select(), "left", test)
-        return _regroup(cells, left, keys, _free=F.count("r._cell") == 0).where("_free").drop("_free")
-    free_cells = _join_cells(left, right.select(), "left_anti", test)
+        return _flagged(left, right, keys, "_met", gap).where("NOT _met").drop("_met")
+    free_cells = _join_cells(left, right.select(), "left_anti", gap, first_hit=True)
     return _regroup(free_cells, left, keys, _free=F.expr("count(*) = max(l._cells)")).where("_free").drop("_free")
 
 
@@ -125,15 +119,15 @@ def aggregate_matches(
 ) -> DataFrame:
     """Every left row with aggregates over the right rows that it meets. ``keys`` identify a left row.
 
-    The aggregates must ignore nulls, which stand in for the right attributes where a cell has no match.
+    The aggregates must ignore the rows in which all right attributes are null; those only keep a left row present.
     """
     left, right = _on_same_grid(left, right, gap, park_by=keys)
-    return _regroup(_join_cells(left, right, "left", _meet("l._wkb, r._wkb", gap)), left, keys, **aggregates)
+    return _regroup(_join_cells(left, right, "left", gap), left, keys, **aggregates)
 
 
 def flag_matches(left: Layer, right: Layer, keys: Sequence[str], flag: str, gap: float = 0.0) -> DataFrame:
     """Every left row with a column ``flag`` that says whether it meets any right shape."""
-    return aggregate_matches(left, right, keys, gap, **{flag: F.count("r._cell") > 0})
+    return _flagged(*_on_same_grid(left, right, gap, park_by=keys), keys, flag, gap)
 
 
 def same_point_set() -> Column:
@@ -152,6 +146,11 @@ def intersect_pairs(pairs: DataFrame, a: str = LEFT, b: str = RIGHT) -> DataFram
     return pairs.withColumn("geometry", geo.once(geo.intersection(a, b)))
 
 
+def _flagged(left: GridLayer, right: GridLayer, keys: Sequence[str], flag: str, gap: float) -> DataFrame:
+    cells = _join_cells(left, right.select(), "left", gap, first_hit=True)
+    return _regroup(cells, left, keys, **{flag: F.count("r._cell") > 0})
+
+
 def _regroup(cells: DataFrame, left: GridLayer, keys: Sequence[str], **aggregates: Column) -> DataFrame:
     """Fold a left layer's cells back into its rows. Only the top level holds the whole shape."""
     carried = [*(name for name in left.attributes if name not in keys), *(f"_{name}" for name in geo.MEASURES)]
@@ -186,14 +185,37 @@ def _on_same_grid(
 def _facing(measured: GridLayer, other: GridLayer, park_by: Sequence[str] = ()) -> tuple[GridLayer, GridLayer]:
     """Store one side, and let the vast shapes of each side follow the other's shapes."""
     measured = measured.stored()
-    other = other.following(measured.census, park_by)
-    return (measured.following(other.take_census()) if measured.census.has_vast else measured), other
+    followed = other.following(measured, park_by)
+    return measured.following(followed if followed.census else other), followed
+
+
+def _join_cells(
+    left: GridLayer, right: GridLayer, how: str, gap: float | None = None, first_hit: bool = False
+) -> DataFrame:
+    """Join the rows ``l`` and ``r`` whose boxes meet and, given a ``gap``, whose shapes do.
+
+    With ``first_hit`` it only matters whether a left row has any partner, and ``r`` may hold just its ``_cell``.
+    """
+    condition = _pair_condition(left.reach + right.reach, "true" if gap is None else _meet("l._wkb, r._wkb", gap))
+    crowded = crowded_cells(left, right)
+    if not crowded:
+        return _join_whole_cells(left, right, how, condition)
+    calm = _join_whole_cells(left.without(crowded.lookup), right.without(crowded.lookup), how, condition)
+    crowds = [side.with_rows(side.rows.join(crowded.lookup, "_cell", "left_semi")) for side in (left, right)]
+
+    if how == "left_anti":
+        cells = calm.selectExpr("struct(l.*) AS l").union(probe_crowds(*crowds, gap).where("NOT _hit").select("l"))
+    elif first_hit:
+        probed = probe_crowds(*crowds, gap).selectExpr("l", "struct(if(_hit, l._cell, NULL) AS _cell)")
+        cells = calm.selectExpr("struct(l.*) AS l", "struct(r._cell) AS r").union(probed)
+    else:
+        matched = join_crowds(*crowds, condition, outer=how == "left")
+        cells = calm.selectExpr("struct(l.*) AS l", "struct(r.*) AS r").union(matched)
+    attributes = {"l": left.attributes, "r": right.attributes}
+    return cells.select("*", *(f"{side}.`{name}`" for side, names in attributes.items() for name in names))
 
 
-def _join_cells(left: GridLayer, right: GridLayer, how: str, exact_test: str = "true") -> DataFrame:
-    condition = _pair_condition(left.reach + right.reach, exact_test)
-    if any(side.census and side.census.fullest_cell > CROWDED_CELL for side in (left, right)):
-        return _join_tiles(left.stored().rows, right.stored().rows, how, condition)
+def _join_whole_cells(left: GridLayer, right: GridLayer, how: str, condition: Column) -> DataFrame:
     # Spark cannot estimate how large exploded shapes get, so only a measured side is broadcast.
     # Otherwise a merge join: it spills, and adaptive execution splits the partitions with many rows.
     left_rows, right_rows = left.rows.alias("l"), right.rows.alias("r")
@@ -204,36 +226,6 @@ def _join_cells(left: GridLayer, right: GridLayer, how: str, exact_test: str = "
     return left_rows.join(right_rows, condition, how)
 
 
-def _join_tiles(left: DataFrame, right: DataFrame, how: str, condition: Column) -> DataFrame:
-    """Cut both sides of each crowded cell into runs of rows, and spread the pairs of runs over the tasks.
-
-    Except in an inner join a left row must see all its partners at once, so only that side is cut, but finer.
-    """
-    sides = left.selectExpr("_cell", "1L AS l", "0L AS r").union(right.selectExpr("_cell", "0L", "1L"))
-    counts = sides.groupBy("_cell").agg(F.sum("l").alias("l"), F.sum("r").alias("r"))
-    runs = (f"l / {_TILE_ROWS}", f"r / {_TILE_ROWS}") if how == "inner" else (f"l / {_TILE_ROWS // 8}", "1")
-    crowded = snapshot(
-        counts.where(f"greatest(l, r) > {CROWDED_CELL}").selectExpr(
-            "_cell", "double(l) * r AS _pairs", *(f"greatest(1, ceil({n})) AS _{s}_runs" for s, n in zip("lr", runs))
-        )
-    )
-    pairs = crowded.rows.agg(F.sum("_pairs")).first()[0] or 0
-    tasks = max(task_count(left.sparkSession), min(int(pairs / _PAIRS_PER_TASK), _MAX_TASKS))
-
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        # The rows come from a checkpoint, so a task that is repeated numbers them in the same way.
-        numbered = rows.withColumn("_row", F.monotonically_increasing_id()).join(crowded.lookup, "_cell", "left")
-        tiles = numbered.selectExpr(
-            *(f"`{name}`" for name in rows.columns),
-            f"_row % coalesce(_{own}_runs, 1) AS _{own}_run",
-            f"explode(sequence(0, coalesce(_{other}_runs, 1) - 1)) AS _{other}_run",
-        )
-        return tiles.repartition(tasks, "_cell", "_l_run", "_r_run").alias(own)
-
-    same_tile = F.expr("l._l_run = r._l_run AND l._r_run = r._r_run")
-    return in_tiles(left, "l", "r").join(in_tiles(right, "r", "l").hint("merge"), condition & same_tile, how)
-
-
 def _pair_condition(reach: float, exact_test: str) -> Column:
     pad = f" + {float(reach)!r}D" if reach else ""
     return F.expr(

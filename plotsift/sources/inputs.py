@@ -12,7 +12,7 @@ from plotsift.jvm.loader import install
 from plotsift.operators.layers import filter_zoning_codes, read_shapes, usable_lines, usable_shapes, with_geometry
 from plotsift.sources.folders import Folder
 from plotsift.sources.schemas import TABLES, conform
-from plotsift.sources.sheets import SHEET_COLUMNS, sheets_around
+from plotsift.sources.sheets import SHEET_COLUMNS, land_around
 from plotsift.sources.store import MANIFESTS, TableStore
 from plotsift.workspace import map_together
 
@@ -56,7 +56,7 @@ class Inputs:
     def around(self, shapes: DataFrame, layers: Iterable[str]) -> Inputs:
         """These inputs, with those of the layers that are filed by sheet cut down to the land around the shapes."""
         filed = [name for name in layers if set(SHEET_COLUMNS) <= set(self._open(name).columns)]
-        narrowed, nearby = self, sheets_around(shapes) if filed else None
+        narrowed, nearby = self, land_around(shapes) if filed else None
         for name in filed:
             narrowed = narrowed.with_table(name, self._open(name).where(nearby))
         return narrowed

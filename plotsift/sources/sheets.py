@@ -1,19 +1,39 @@
-"""Files whole shapes by map sheet, so that a job on one area opens only the folders around it."""
+"""Files whole shapes by map sheet, so that a job on one area reads only the land around it.
+
+A sheet is a folder, which a job opens only if its area comes near. Inside, shapes follow a Hilbert curve, so each row
+group and page covers a compact patch of land, and Parquet's statistics on the shapes' boxes rule out the others.
+"""
 
 from __future__ import annotations
 
 import math
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from plotsift.operators.grid import on_grid
+from plotsift.functions.geometry import BOUNDS
+from plotsift.operators.layers import filter_non_empty
+from plotsift.workspace import checkpoint
 
 SHEET_COLUMNS = ("sheet_x", "sheet_y")
 
 # Metres. A shape is filed under the sheet of its lower left corner, and may reach this far beyond that sheet.
 SHEET_SIZE = 8192.0
 OVERHANG = 1024.0
+# A filter lists at most this many boxes. More shapes than that share boxes with their neighbours.
+MAX_BOXES = 256
+
+_CURVE_LEVELS = 10
+_WIDE_SHAPE = 256.0
+_CURVE_STEPS = ", ".join(
+    f"int(floor(geometry.{axis}min / {SHEET_SIZE / 2**_CURVE_LEVELS}) & {2**_CURVE_LEVELS - 1})" for axis in "xy"
+)
+# SQL for the order within a sheet. Wide shapes come last, so that they do not widen the statistics of all groups.
+SHEET_ORDER = (
+    f"geo_hilbert({_CURVE_LEVELS}, {_CURVE_STEPS}) + {4**_CURVE_LEVELS} * "
+    f"int(greatest(geometry.xmax - geometry.xmin, geometry.ymax - geometry.ymin) > {_WIDE_SHAPE})"
+)
 
 
 def filed_by_sheet(layer: DataFrame) -> DataFrame:
@@ -24,13 +44,32 @@ def filed_by_sheet(layer: DataFrame) -> DataFrame:
     return layer.withColumns(columns).hint("rebalance", *SHEET_COLUMNS)
 
 
-def sheets_around(shapes: DataFrame) -> Column:
-    """A test on the ``SHEET_COLUMNS`` alone that holds for every filed shape that can meet one of ``shapes``."""
+def land_around(shapes: DataFrame) -> Column:
+    """A test that holds for every filed shape that can meet one of ``shapes``. All of it is pushed into the scan."""
 
     def span(axis: str, low: float, high: float) -> str:
         first, last = math.ceil((low - OVERHANG) / SHEET_SIZE) - 1, math.floor(high / SHEET_SIZE)
         return f"sheet_{axis} BETWEEN {first}D AND {last}D"
 
-    boxes = on_grid(shapes.select("geometry")).take_census().boxes
-    areas = {f"{span('x', xmin, xmax)} AND {span('y', ymin, ymax)}" for _, xmin, xmax, ymin, ymax in boxes}
-    return F.expr(" OR ".join(["sheet_x IS NULL", *sorted(areas)]))
+    def overlap(axis: str, low: float, high: float) -> str:
+        return f"geometry.{axis}min <= {high!r}D AND geometry.{axis}max >= {low!r}D"
+
+    boxes = bounding_boxes(shapes)
+    sheets, near = (
+        sorted({f"{test('x', xmin, xmax)} AND {test('y', ymin, ymax)}" for xmin, ymin, xmax, ymax in boxes})
+        for test in (span, overlap)
+    )
+    return F.expr(" OR ".join(["sheet_x IS NULL", *sheets])) & F.expr(" OR ".join(["geometry.xmin IS NULL", *near]))
+
+
+def bounding_boxes(shapes: DataFrame) -> list[tuple[float, ...]]:
+    """At most ``MAX_BOXES`` boxes that hold all shapes: their own, or those of the smallest squares that are so few."""
+    own = filter_non_empty(shapes).select(*(f"geometry.{side}" for side in BOUNDS))
+    if len(boxes := own.take(MAX_BOXES + 1)) <= MAX_BOXES:
+        return boxes
+    own = checkpoint(own)
+    for size in (OVERHANG * 4.0**step for step in count()):
+        squares = own.groupBy(F.floor(F.col("xmin") / size), F.floor(F.col("ymin") / size))
+        boxes = squares.agg(*(F.expr(f"{side[1:]}({side}) AS {side}") for side in BOUNDS)).select(*BOUNDS)
+        if len(boxes := boxes.take(MAX_BOXES + 1)) <= MAX_BOXES:
+            return boxes

@@ -54,6 +54,7 @@ class Snapshot:
     rows: DataFrame
     count: int
     bytes: float
+    highest: int = 0
 
     @property
     def lookup(self) -> DataFrame:
@@ -61,14 +62,19 @@ class Snapshot:
         return F.broadcast(self.rows) if self.bytes <= MAX_BROADCAST_BYTES else self.rows
 
 
-def snapshot(rows: DataFrame, count_if: str = "true") -> Snapshot:
-    """Checkpoint the rows. The same pass measures their size and counts those that satisfy ``count_if``."""
-    row_bytes = " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in rows.schema)
-    observed = rows.observe("snapshot", F.expr(f"count_if({count_if})"), F.expr(f"coalesce(sum({row_bytes}), 0D)"))
+def snapshot(rows: DataFrame, count_if: str = "true", highest: str = "0") -> Snapshot:
+    """Checkpoint the rows. The same pass finds their size, how many satisfy ``count_if``, and a ``highest`` integer."""
+    figures = [f"count_if({count_if})", f"coalesce(sum({row_bytes(rows)}), 0D)", f"coalesce(max({highest}), 0L)"]
+    observed = rows.observe("snapshot", *map(F.expr, figures))
     kept = checkpoint(observed)
     # Not an Observation: in Spark 4.1 using one makes the session unserializable, which breaks MLlib models.
     measured = observed._jdf.queryExecution().observedMetrics().apply("snapshot")
-    return Snapshot(kept, measured.getLong(0), measured.getDouble(1))
+    return Snapshot(kept, measured.getLong(0), measured.getDouble(1), measured.getLong(2))
+
+
+def row_bytes(rows: DataFrame) -> str:
+    """SQL for a row's size in memory."""
+    return " + ".join(_byte_size(f"`{field.name}`", field.dataType) for field in rows.schema)
 
 
 def _byte_size(value: str, kind: DataType) -> str:

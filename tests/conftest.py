@@ -1,5 +1,5 @@
+import json
 import os
-import uuid
 from contextlib import contextmanager
 from pathlib import Path
 from types import SimpleNamespace
@@ -67,25 +67,30 @@ def plans(spark, monkeypatch):
 
 
 @pytest.fixture
-def work(spark):
-    """Measures the jobs of a ``with`` block: ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes``."""
-    context = spark.sparkContext
+def work(spark, tmp_path_factory):
+    """Sums up the event log of a ``with`` block as ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes``."""
+    jvm, context = spark._jvm, spark._jsc.sc()
+    plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
     @contextmanager
     def measured():
-        done, group = SimpleNamespace(), uuid.uuid4().hex
-        context.setJobGroup(group, "measured by a test")
+        done, folder = SimpleNamespace(), tmp_path_factory.mktemp("events")
+        place = jvm.java.net.URI(folder.as_uri())
+        log = jvm.org.apache.spark.scheduler.EventLoggingListener("log", jvm.scala.Option.empty(), place, plain)
+        log.start()
+        context.listenerBus().waitUntilEmpty()
+        context.addSparkListener(log)
         try:
             yield done
         finally:
-            context.setLocalProperty("spark.jobGroup.id", None)
-        context._jsc.sc().listenerBus().waitUntilEmpty()
-        tracker = context.statusTracker()
-        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
-        stages = [context._jsc.sc().statusStore().lastStageAttempt(stage) for stage in ids]
-        done.read_rows = sum(stage.inputRecords() for stage in stages)
-        done.shuffled_rows = sum(stage.shuffleWriteRecords() for stage in stages)
-        done.shuffled_bytes = sum(stage.shuffleWriteBytes() for stage in stages)
+            context.listenerBus().waitUntilEmpty()
+            context.removeSparkListener(log)
+            log.stop()
+        events = map(json.loads, (folder / "log").read_text().splitlines())
+        tasks = [event["Task Metrics"] for event in events if "Task Metrics" in event]
+        done.read_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
+        done.shuffled_rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
+        done.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
 
     return measured
 

@@ -1,5 +1,6 @@
 """One place or key holds a third of all rows."""
 
+import re
 from collections import Counter
 
 import pytest
@@ -71,6 +72,38 @@ def test_outer_and_anti_joins_keep_their_answers_in_a_crowded_cell(spark):
     assert_rows(counted.select("a", "met"), [(a, 500 * (a < 500)) for a in range(1001)])
 
 
+def test_one_crowded_cell_leaves_the_other_cells_unshuffled(spark, work):
+    parcels = squares(spark.range(ROWS).selectExpr("id", "id AS place"))
+    others = squares(spark.range(ROWS + 500).selectExpr("id AS other_id", "greatest(0, id - 500) AS place"))
+    with work() as done:
+        meeting = joins.spatial_join(parcels, others)
+        assert meeting.count() == ROWS + 500
+    assert done.shuffled_rows < ROWS / 5
+    assert re.search(r"BroadcastHashJoin \[_cell.*Inner", meeting._jdf.queryExecution().executedPlan().toString())
+
+
+def specks(spark, name, shift, size):
+    """``ROWS`` distinct squares on a lattice of half a metre, all in one cell."""
+    x, y = F.expr(f"1 + id % 200 / 2 + {shift}"), F.expr("1 + (id div 200) / 2")
+    return spark.range(ROWS).select("id", geo.once(geo.box(x, y, x + size, y + size))).toDF(name, "geometry")
+
+
+def test_a_quadtree_parts_a_crowd_of_distinct_shapes_without_repeating_them(spark, work):
+    with work() as done:
+        meeting = joins.spatial_join(specks(spark, "a", 0, 0.125), specks(spark, "b", 0.125, 0.125))
+        assert_rows(meeting.selectExpr("count(*)", "count_if(a = b)"), [(ROWS, ROWS)])
+    assert done.shuffled_rows < 3 * 2 * ROWS
+
+
+@pytest.mark.parametrize("size, free", [(0.125, ROWS // 3), (25, 0)], ids=["apart", "piled up"])
+def test_an_anti_join_of_two_crowds_shuffles_only_a_few_times_their_rows(spark, work, size, free):
+    right = specks(spark, "b", "if(id % 3 = 0, 0.25, 0.125)", size)
+    with work() as done:
+        alone = joins.spatial_anti_join(specks(spark, "a", 0, size), right, ["a"])
+        assert_rows(alone.selectExpr("count(*)", "count_if(a % 3 = 0)"), [(free, free)])
+    assert done.shuffled_rows < 5 * 2 * ROWS
+
+
 def test_reports_fold_copies_that_would_make_a_billion_pairs(spark, tmp_path):
     piles = {
         "parcels": [(n, "key", 1, box(0, 0, 40, 40)) for n in range(ROWS)],
