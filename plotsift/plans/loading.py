@@ -16,7 +16,7 @@ from plotsift.sources.database import read_jdbc
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.map_tiles import read_tiles, write_tiles
 from plotsift.sources.schemas import ALL_LAYERS, FEATURE_LAYERS, TABLES, conform
-from plotsift.sources.sheets import SHEET_COLUMNS, filed_by_sheet
+from plotsift.sources.sheets import SHEET_COLUMNS, SHEET_ORDER, filed_by_sheet
 from plotsift.sources.store import Table, TableStore, Write
 from plotsift.workspace import map_together
 
@@ -55,7 +55,7 @@ def _land(store: TableStore, layers: Mapping[str, DataFrame], rejected: str) ->
     }
     routing = {"overwrite": True, "divert": ("quarantine", F.expr(rejected))}
     filed = {name: filed_by_sheet(as_features(rows, name).withColumns(columns)) for name, rows in layers.items()}
-    tables = {name: Table(dict(rows.dtypes), partition_by=SHEET_COLUMNS) for name, rows in filed.items()}
+    tables = {name: Table(dict(rows.dtypes), SHEET_COLUMNS, sorted_by=SHEET_ORDER) for name, rows in filed.items()}
     store.ensure_tables(tables | {"quarantine": QUARANTINE})
     store.commit(None, *(Write(name, rows, **routing) for name, rows in filed.items()))
 

@@ -24,11 +24,11 @@ from pyspark.sql import functions as F
 from plotsift.jvm.loader import install
 from plotsift.operators.rows import join_lookup
 from plotsift.sources.folders import Folder
+from plotsift.sources.pruning import SKIPPABLE_PARQUET, KeyFilter
 from plotsift.sources.schemas import require_columns
 from plotsift.workspace import map_together, new_folder
 
 MANIFESTS = "_manifests"
-DRAWERS = 256
 
 
 class ConcurrentWriteError(RuntimeError):
@@ -39,18 +39,14 @@ class ConcurrentWriteError(RuntimeError):
 class Table:
     """A stored table's definition. ``columns`` maps names to types.
 
-    ``filed_by`` is SQL for a number that rows with nearby keys share, and may only use columns of every key by
-    which rows are replaced. It deals the rows into at most ``DRAWERS`` folders, so that a lookup can skip most.
+    ``sorted_by`` is SQL for the order within each file, which lets filters skip most row groups. It may only use
+    columns of every key by which rows are replaced.
     """
 
     columns: dict[str, str]
     partition_by: Sequence[str] = ()
     file_format: str = "parquet"
-    filed_by: str | None = None
-
-    @property
-    def drawer(self) -> Column:
-        return F.expr(f"int(pmod(coalesce({self.filed_by}, 0), {DRAWERS}))")
+    sorted_by: str | None = None
 
 
 @dataclass(frozen=True)
@@ -136,14 +132,13 @@ class TableStore:
     def read(self, name: str, like: DataFrame | None = None) -> DataFrame:
         """A table's present rows. The DataFrame is not affected by later commits.
 
-        Of a filed table, only the drawers are read in which the rows ``like`` would be filed.
+        A table that is sorted by a column may leave out the rows whose value there no row of ``like`` has.
         """
         if name not in self._tables:
             raise LookupError(f"There is no table {name} under {self.root}.")
-        table, drawers = self._tables[name], None
-        if like is not None and table.filed_by and self.folders(name):
-            drawers = [row[0] for row in like.select(table.drawer).distinct().collect()]
-        return self._rows(table, name, self._parts, drawers)
+        table = self._tables[name]
+        narrow = KeyFilter(like, table.sorted_by) if like is not None and table.sorted_by in table.columns else None
+        return self._rows(table, name, self._parts, narrow)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Make ``rows`` a table's whole content, and return them as read back."""
@@ -192,37 +187,37 @@ class TableStore:
         return [own, *diverted]
 
     def _save(self, rows: DataFrame, folder: str, table: Table, partition_by: Sequence[str]) -> None:
-        if table.filed_by:
-            rows, partition_by = rows.withColumn("drawer", table.drawer), [*partition_by, "drawer"]
-        writer = rows.write.format(table.file_format).option("ignoreNullFields", False).partitionBy(list(partition_by))
+        options = {"ignoreNullFields": False}
+        if table.sorted_by:
+            rows, options = rows.sortWithinPartitions(*partition_by, F.expr(table.sorted_by)), SKIPPABLE_PARQUET
+        writer = rows.write.format(table.file_format).options(**options).partitionBy(list(partition_by))
         writer.save(f"{self.root}/{folder}")
 
     def _if_written(self, folder: str) -> str | None:
         return folder if self._folder.exists(folder) else None
 
-    def _rows(self, table: Table, name: str, parts: Sequence[_Part], drawers: list[int] | None = None) -> DataFrame:
+    def _rows(self, table: Table, name: str, parts: Sequence[_Part], narrow: KeyFilter | None = None) -> DataFrame:
         parts = _live(name, parts)
-        rows = self._load(table, table.columns, [part.folder for part in parts if part.folder], drawers)
+        rows = self._load(table, table.columns, [part.folder for part in parts if part.folder], narrow)
         replacing = [part for part in parts[1:] if part.replaced_folder]
         for keys in sorted({tuple(part.replaced_keys) for part in replacing}):
             folders = [part.replaced_folder for part in replacing if tuple(part.replaced_keys) == keys]
-            replaced = self._load(table, keys, folders, drawers).groupBy(*keys).agg(F.max("batch").alias("batch"))
+            replaced = self._load(table, keys, folders, narrow).groupBy(*keys).agg(F.max("batch").alias("batch"))
             hidden = " AND ".join([*(f"old.`{key}` <=> new.`{key}`" for key in keys), "old.batch < new.batch"])
             rows = join_lookup(rows.alias("old"), replaced.alias("new"), F.expr(hidden), "left_anti")
         return rows.select(*table.columns)
 
     def _load(
-        self, table: Table, columns: Sequence[str], folders: Sequence[str], drawers: list[int] | None = None
+        self, table: Table, columns: Sequence[str], folders: Sequence[str], narrow: KeyFilter | None = None
     ) -> DataFrame:
         types = {**{name: table.columns[name] for name in columns}, "batch": "int", "write": "string"}
-        types |= {"drawer": "int"} if table.filed_by else {}
         if not folders:
             nulls = (f"CAST(NULL AS {kind}) AS `{name}`" for name, kind in types.items())
             return self.spark.range(1).selectExpr(*nulls).limit(0)
         reader = self.spark.read.format(table.file_format).option("basePath", self.root).option("mode", "FAILFAST")
         schema = ", ".join(f"`{name}` {kind}" for name, kind in types.items())
         rows = reader.schema(schema).load([f"{self.root}/{folder}" for folder in folders])
-        return rows if drawers is None else rows.where(F.col("drawer").isin(drawers))
+        return narrow(rows) if narrow else rows
 
     def _next_manifest(self) -> str:
         return f"{MANIFESTS}/{len(self._batches) + 1:08d}.json"

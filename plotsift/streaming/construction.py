@@ -14,10 +14,10 @@ from plotsift.operators.joins import overlay
 from plotsift.operators.layers import filter_valid, flatten, read_shapes, usable_shapes
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import Table, Write
-from plotsift.streaming.feeds import FeedJob, id_range
+from plotsift.streaming.feeds import FeedJob
 from plotsift.workspace import Snapshot, snapshot
 
-_SEEN = Table({"change_id": "bigint"}, filed_by=id_range("change_id"))
+_SEEN = Table({"change_id": "bigint"}, sorted_by="change_id")
 
 
 class _ChangesInZones(FeedJob):
@@ -67,7 +67,7 @@ class ConstructionByProject(_ChangesInZones):
     figures = {"new_buildings": "bigint", "new_area": "double", "late_reports": "bigint"}
     tables = {
         "seen": _SEEN,
-        "totals": Table({"project_id": "bigint", "month_start": "date"} | figures, filed_by=id_range("project_id")),
+        "totals": Table({"project_id": "bigint", "month_start": "date"} | figures, sorted_by="project_id"),
     }
 
     def writes(self, batch: Snapshot) -> Sequence[Write]:

@@ -17,7 +17,7 @@ from plotsift.plans.pieces import PIECE_KEY, residential_pieces
 from plotsift.rules import MIN_AREA
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import Table, Write
-from plotsift.streaming.feeds import FeedJob, id_range
+from plotsift.streaming.feeds import FeedJob
 from plotsift.streaming.static_layers import StaticLayers
 from plotsift.workspace import Snapshot, checkpoint, snapshot
 
@@ -37,12 +37,12 @@ class PieceVacancy(FeedJob):
     tables = {
         "pieces": Table(
             _PIECE | {"area": "double", "buildings_before": "bigint", "buildings_now": "bigint", "status": "string"},
-            filed_by=id_range("parcel_id"),
+            sorted_by="parcel_id",
         ),
-        "contacts": Table({"building_id": "bigint"} | _PIECE, filed_by=id_range("building_id")),
+        "contacts": Table({"building_id": "bigint"} | _PIECE, sorted_by="building_id"),
         "applied_changes": Table(
             {"building_id": "bigint", "changed_at": "timestamp_ntz", "change_id": "bigint"},
-            filed_by=id_range("building_id"),
+            sorted_by="building_id",
         ),
         "alerts": Table(_PIECE | {"event": "string", "changed_at": "timestamp_ntz"}),
     }

@@ -10,13 +10,14 @@ from pyspark.errors import AnalysisException
 from plotsift.plans import analysis, publishing, staging
 from plotsift.plans.cadastre import load_parcel_deliveries
 from plotsift.plans.loading import store_layers
+from plotsift.sources import sheets
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS, SchemaError
 from plotsift.sources.store import TableStore
 from tests.support.brute import group, total_area
 from tests.support.geometry import signed_area
 from tests.support.shapes import box, multi, polygon, ring
-from tests.support.tables import assert_rows, write_tables
+from tests.support.tables import assert_rows, layer, write_tables
 
 STAMP = datetime(2024, 1, 1, 0, 0, 0, 123456)
 ODD_TEXT = ' two\r\nlines, "quotes", %s, \\ and ünï🏠 '
@@ -144,3 +145,32 @@ def test_staging_from_loaded_layers_opens_only_the_sheets_around_the_zone(spark,
     inputs = Inputs(spark, data, dict.fromkeys(FEATURE_LAYERS, layers.root))
     report = staging.stage_by_id(inputs, TableStore(spark, tmp_path / "staging"), staging.id_list(spark, [1, 5]))
     assert_rows(report, [(1, "staged", 0, 0, 3, 300.0), (5, "unknown", 0, 0, 0, 0.0)])
+
+
+@pytest.mark.parametrize("place", ["folder", "catalog"])
+def test_a_small_zone_reads_a_small_part_of_a_dense_sheet(spark, tmp_path, work, place):
+    corners = [(40 * (number * 7919 % 40_000 // 200), 40 * (number * 7919 % 200)) for number in range(40_000)]
+    shapes = [*(box(x, y, x + 30, y + 30) for x, y in corners), box(0, 4035, 8000, 4036)]
+    tables = {
+        "project_zones": [(1, None, box(4000, 4000, 4195, 4195))],
+        "parcels": [(number, "key", 1, shape) for number, shape in enumerate(shapes)],
+    }
+    raw = Inputs(spark, write_tables(tmp_path, tables))
+    if place == "folder":
+        source = store_layers(raw, TableStore(spark, tmp_path / "layers"), ["parcels"]).root
+    else:
+        publishing.publish_tables(raw, {name: f"dense.{name}" for name in publishing.NAMESPACES}, str(tmp_path))
+        source = "dense.parcels"
+    with work() as done:
+        staged = TableStore(spark, tmp_path / "staging")
+        staging.stage(Inputs(spark, raw.folder, {"parcels": source}), staged, layers=["parcels"])
+    assert_rows(staged.read("parcels").groupBy("geometry.area").count(), [(900.0, 25), (195.0, 1)])
+    assert done.read_rows < len(shapes) / 10
+
+
+def test_many_zones_share_a_bounded_number_of_boxes_that_hold_them_all(spark, monkeypatch):
+    monkeypatch.setattr(sheets, "MAX_BOXES", 4)
+    corners = [(1e6 * (number % 3) + 900 * number, -50.0 * number) for number in range(12)]
+    boxes = sheets.bounding_boxes(layer(spark, "id", [box(x, y, x + 10, y + 10) for x, y in corners]))
+    assert len(boxes) <= 4 and sum(xmax - xmin for xmin, _, xmax, _ in boxes) < 30_000
+    assert all(any(x0 <= x <= x1 - 10 and y0 <= y <= y1 - 10 for x0, y0, x1, y1 in boxes) for x, y in corners)
