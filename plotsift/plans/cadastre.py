@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.functions.formats import text_to_wkb
 from plotsift.functions.text import strip_space
+from plotsift.operators.bloom import possibly_among
 from plotsift.operators.grid import on_grid
 from plotsift.operators.joins import LEFT, RIGHT, overlay_pairs, same_point_set
 from plotsift.operators.layers import flatten, read_shapes, usable_area, with_shape_key
 from plotsift.operators.rows import absent_from, last_match, newer_than, union_all, with_group_totals
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import checkpoint
+from plotsift.workspace import checkpoint, snapshot
 
 DELIVERY_ORDER = ("delivered_at", "delivery_id")
 PARCEL_KEY = ("capakey", "shape_key")
@@ -108,8 +109,9 @@ def offer_parcels(store: TableStore, deliveries: DataFrame) -> DataFrame:
 
     Returns each candidate's ``outcome``: ``present``, ``inserted``, or ``repeat`` of an inserted one.
     """
-    candidates = checkpoint(_as_stored(delivered_parcels(deliveries.distinct())))
-    absent = checkpoint(absent_from(candidates, store.read("parcels"), PARCEL_KEY, nulls_distinct=False))
+    batch = snapshot(_as_stored(delivered_parcels(deliveries.distinct())))
+    candidates, rivals = batch.rows, possibly_among(store.read("parcels"), batch, PARCEL_KEY)
+    absent = checkpoint(absent_from(candidates, rivals, PARCEL_KEY, nulls_distinct=False))
     ranked = with_group_totals(absent, PARCEL_KEY, "origin_id", first_id=("min", "origin_id"))
     store.commit(None, Write("parcels", ranked.where("origin_id = first_id")))
     outcome = "CASE WHEN first_id IS NULL THEN 'present' WHEN origin_id = first_id THEN 'inserted' ELSE 'repeat' END"

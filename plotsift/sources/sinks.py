@@ -7,9 +7,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from plotsift.operators.bloom import possibly_among
 from plotsift.operators.rows import absent_from, check_foreign_key, first_match
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import checkpoint
+from plotsift.workspace import snapshot
 
 
 class ForeignKeyError(ValueError):
@@ -35,15 +36,17 @@ def insert_if_absent(
 
     Among offered rows with one key, the first by the remaining columns is taken. With ``nulls_distinct`` a
     key that holds a null conflicts with nothing, as in a unique index, so such rows are always added.
+    A Bloom filter of the offered keys thins out the table as it is scanned, so the shuffle follows the batch.
     """
     if store.has_batch(batch_id):
         return False
     store.ensure_tables({table: Table(dict(rows.dtypes))})
     others = [name for name in rows.columns if name not in keys]
+    batch, stored = snapshot(rows), store.read(table).select(*keys)
+    rows, rivals = batch.rows, possibly_among(stored, batch, keys) if store.folders(table) else stored
     if nulls_distinct:
-        rows = checkpoint(rows)
         null_key = " OR ".join(f"`{key}` IS NULL" for key in keys)
         offered = first_match(rows.where(f"NOT ({null_key})"), keys, others).unionByName(rows.where(null_key))
     else:
         offered = first_match(rows, keys, others)
-    return store.commit(batch_id, Write(table, absent_from(offered, store.read(table), keys, nulls_distinct)))
+    return store.commit(batch_id, Write(table, absent_from(offered, rivals, keys, nulls_distinct)))

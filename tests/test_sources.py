@@ -4,13 +4,15 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
+from plotsift.operators import bloom
 from plotsift.plans.loading import load_from_database
+from plotsift.sources import pruning
 from plotsift.sources.database import read_jdbc
 from plotsift.sources.inputs import Inputs, scan_layer
 from plotsift.sources.schemas import SchemaError
 from plotsift.sources.sinks import insert_if_absent
 from plotsift.sources.store import ConcurrentWriteError, Table, TableStore, Write
-from plotsift.workspace import new_folder, shared_folder
+from plotsift.workspace import new_folder, shared_folder, snapshot
 from tests.support.shapes import box
 from tests.support.tables import assert_rows, frame
 
@@ -125,12 +127,33 @@ def test_compacting_the_latest_batches_leaves_older_files_and_keeps_their_rows_h
     assert_rows(reopened.read("t"), [(1, "newer"), (3, "old"), (4, "newest")])
 
 
-def test_a_lookup_in_a_filed_table_opens_only_the_drawers_of_its_keys(spark, store, tmp_path):
-    store.ensure_tables({"t": Table({"key": "bigint", "value": "string"}, filed_by="key div 10")})
-    store.commit(None, Write("t", pairs(spark, (1, "a"), (2, "b"), (55, "c"))))
-    store.commit(None, Write("t", pairs(spark, (2, "B"), (55, "C")), replaces=["key"]))
-    assert_rows(store.read("t"), [(1, "a"), (2, "B"), (55, "C")])
-    # The other drawer is spoilt on purpose, so that opening it would fail.
-    for path in tmp_path.glob("**/drawer=5/*.parquet"):
-        path.write_bytes(b"spoilt")
-    assert_rows(store.read("t", like=pairs(spark, (2, None))), [(1, "a"), (2, "B")])
+@pytest.mark.parametrize("kind, key", [("bigint", "id * 1000"), ("string", "format_string('é%08d', id)")])
+def test_a_lookup_of_scattered_keys_reads_little_of_a_sorted_table(spark, store, work, monkeypatch, kind, key):
+    monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+    store.ensure_tables({"t": Table({"key": kind, "value": "string"}, sorted_by="key")})
+    rows = spark.range(0, 2_000_000, 1, 2).selectExpr("id", f"if(id > 0, {key}, NULL) AS key", "'old' AS value")
+    store.commit(None, Write("t", rows))
+    store.commit(None, Write("t", rows.where("id % 20000 = 0").withColumn("value", F.lit("new")), replaces=["key"]))
+    wanted = rows.where("id % 10000 < 3").select("key").checkpoint()
+    with work() as done:
+        found = store.read("t", like=wanted).join(wanted.toDF("wanted"), F.expr("key <=> wanted"))
+        assert_rows(found.groupBy("value").count(), [("old", 500), ("new", 100)])
+    assert done.read_rows < 2_000_000 / 10
+
+
+def test_a_small_batch_shuffles_little_of_the_table_that_it_is_offered_to(spark, store, work):
+    store.commit(None, Write("t", spark.range(300_000).selectExpr("id AS key", "'stored' AS value")))
+    offered = spark.range(299_500, 300_500).selectExpr("id AS key", "'offered' AS value")
+    with work() as done:
+        insert_if_absent(store, None, "t", offered, ["key"])
+    assert_rows(store.read("t").groupBy("value").count(), [("stored", 300_000), ("offered", 500)])
+    assert done.shuffled_rows < 10 * 1000
+
+
+def test_a_bloom_filter_loses_no_key_and_steps_aside_for_too_many(spark, monkeypatch):
+    rows = spark.range(50_000).selectExpr("nullif(id % 9000, 0) AS a", "nullif(string(id % 7), '0') AS b", "id")
+    wanted = snapshot(rows.where("id % 100 = 0"))
+    passed = bloom.possibly_among(rows, wanted, ["a", "b"])
+    assert passed.where("id % 100 = 0").count() == 500 and passed.count() < 500 + 50_000 / 100
+    monkeypatch.setattr(bloom, "MAX_WORDS", 10)
+    assert bloom.possibly_among(rows, wanted, ["a", "b"]) is rows
