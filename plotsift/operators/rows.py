@@ -9,7 +9,11 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from plotsift.workspace import checkpoint
+
 _SALTS = 256
+# Spark's rising ids hold a row's place in its partition in so many low bits, and the partition above them.
+_PLACE_BITS = 33
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
@@ -79,10 +83,20 @@ def check_foreign_key(child: DataFrame, column: str, parent: DataFrame, key: str
     return child.where(F.col(column).isNotNull()).join(parent.select(F.col(key).alias(column)), column, "left_anti")
 
 
-def assign_row_ids(rows: DataFrame, existing: DataFrame) -> DataFrame:
-    """Add an ``id`` above all existing ones. Ids have gaps, and are only fixed once they are written."""
+def assign_row_ids(rows: DataFrame, existing: DataFrame, settled: bool = False) -> DataFrame:
+    """Add an ``id`` that counts on from the highest existing one without a gap. No row is shuffled.
+
+    A row's id is its place in its partition plus the prefix sum of the partitions' sizes. The rows are checkpointed
+    first, so a task that is repeated gives the same ids; say ``settled`` if they come from a checkpoint already.
+    """
+    placed = (rows if settled else checkpoint(rows)).withColumn("_place", F.monotonically_increasing_id())
+    placed = placed.withColumn("_partition", F.shiftright("_place", _PLACE_BITS))
     highest = existing.agg(F.coalesce(F.max("id"), F.lit(0))).scalar()
-    return rows.select((highest + 1 + F.monotonically_increasing_id()).alias("id"), *rows.columns)
+    # There is one row per partition, which bounds both the window and the broadcast.
+    earlier = F.sum("count").over(Window.partitionBy(F.lit(0)).orderBy("_partition")) - F.col("count")
+    bases = placed.groupBy("_partition").count().coalesce(1).select("_partition", earlier.alias("_base"))
+    row_id = highest + 1 + F.col("_base") + F.col("_place") % (1 << _PLACE_BITS)
+    return placed.join(F.broadcast(bases), "_partition").select(row_id.alias("id"), *rows.columns)
 
 
 def stamp_audit(rows: DataFrame, user_id: str, created_at: datetime | None = None) -> DataFrame:

@@ -23,6 +23,7 @@ from plotsift.plans.loading import store_layers
 from plotsift.plans.requests import project_id_by_name
 from plotsift.rules import WORKING_SRID
 from plotsift.sources.inputs import Inputs
+from plotsift.sources.pruning import KeyFilter
 from plotsift.sources.schemas import FEATURE_LAYERS, TABLES
 from plotsift.sources.sinks import require_foreign_key
 from plotsift.sources.store import Table, TableStore, Write
@@ -119,9 +120,11 @@ def refused_zones(inputs: Inputs, zones: GridLayer) -> DataFrame:
     return spatial_join(unstorable, zones).select("project_id").distinct()
 
 
-def append_staged(store: TableStore, layer: str, clips: DataFrame, replaces: DataFrame | None = None) -> Write:
-    """The write that adds clips to a staging table under fresh row ids, without looking for repeats."""
-    rows = assign_row_ids(set_layer_srid(clips, WORKING_SRID), store.read(layer))
+def append_staged(
+    store: TableStore, layer: str, clips: DataFrame, replaces: DataFrame | None = None, settled: bool = False
+) -> Write:
+    """The write that adds clips to a staging table under the next row ids, without looking for repeats."""
+    rows = assign_row_ids(set_layer_srid(clips, WORKING_SRID), store.read(layer), settled)
     return Write(layer, rows, replaces=() if replaces is None else replaces)
 
 
@@ -153,8 +156,10 @@ def stage(
     unusable_zones = unusable_zones.selectExpr("'project_zones' AS layer", "id AS feature_id", "status")
 
     def write(layer: str) -> Write:
-        appended = append_staged(store, layer, clips[layer].withColumn("layer", F.lit(layer)), replaced)
-        return dataclasses.replace(appended, divert=("unusable_shapes", F.col("status") != "valid"))
+        found, unusable = checkpoint(clips[layer]).withColumn("layer", F.lit(layer)), F.col("status") != "valid"
+        appended = append_staged(store, layer, found.where(~unusable), replaced, settled=True)
+        rows = union_all([appended.rows, found.where(unusable).hint("rebalance")])
+        return dataclasses.replace(appended, rows=rows, divert=("unusable_shapes", unusable))
 
     def require_known_projects(written: dict[str, DataFrame]) -> None:
         staged = union_all(written[layer].select("project_id") for layer in layers)
@@ -162,7 +167,7 @@ def stage(
 
     return store.commit(
         batch_id,
-        *map(write, layers),
+        *map_together(inputs.spark, write, layers),
         Write("refused_zones", clips["refused_zones"].withColumn("batch_id", F.lit(batch_id))),
         Write("unusable_shapes", unusable_zones, overwrite=True),
         *also,
@@ -214,8 +219,11 @@ def stage_by_id(inputs: Inputs, store: TableStore, ids: DataFrame, batch_id: str
 
 def _stage_and_report(inputs: Inputs, store: TableStore, asked: DataFrame, batch_id: str | None) -> DataFrame:
     """What was asked for, with its ``status`` and the totals of all that is now staged for its project."""
-    batch_id, asked = batch_id or uuid.uuid4().hex, checkpoint(asked)
-    stage(inputs, store, batch_id, select_zones(inputs.zones(), asked))
+    batch_id, wanted = batch_id or uuid.uuid4().hex, snapshot(asked)
+    asked, ids = wanted.rows, wanted.lookup.select("project_id")
+    chosen = inputs.table("project_zones").join(ids.toDF("id"), "id", "left_semi")
+    stage(inputs.with_table("project_zones", checkpoint(chosen)), store, batch_id)
+    staged = KeyFilter(asked, "project_id")(staged_rows(store)).join(ids, "project_id", "left_semi")
 
     figures = {
         "building_rows": "count_if(layer = 'buildings')",
@@ -223,7 +231,7 @@ def _stage_and_report(inputs: Inputs, store: TableStore, asked: DataFrame, batch
         "parcel_rows": "count_if(layer = 'parcels')",
         "parcel_area": "sum(if(layer = 'parcels', geometry.area, 0))",
     }
-    totals = staged_rows(store).groupBy("project_id").agg(*(F.expr(f"{sql} AS {n}") for n, sql in figures.items()))
+    totals = staged.groupBy("project_id").agg(*(F.expr(f"{sql} AS {name}") for name, sql in figures.items()))
     refused = store.read("refused_zones").where(F.col("batch_id") == batch_id)
     status = "CASE WHEN known IS NOT TRUE THEN 'unknown' WHEN batch_id IS NULL THEN 'staged' ELSE 'refused' END"
     outcomes = asked.join(refused, "project_id", "left").join(totals, "project_id", "left").fillna(0, list(figures))
