@@ -2,7 +2,8 @@
 
 ``building_grounds`` holds the residential pieces of parcels that are large enough and meet no building.
 ``residential_zones`` holds the residential zoning in each project. Both only ever grow: a run adds the rows
-whose key is not stored yet, and earlier rows keep their stamps.
+whose key is not stored yet, and earlier rows keep their stamps. A run that follows another on the same staging tables
+cuts only the land that was staged in between (:mod:`plotsift.plans.staged_land`), with the same result.
 """
 
 from __future__ import annotations
@@ -17,7 +18,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
-from plotsift.operators.grid import on_grid, wide
+from plotsift.operators.bloom import possibly_among
+from plotsift.operators.grid import wide
 from plotsift.operators.groups import without_rounded_copies
 from plotsift.operators.joins import overlay, spatial_join
 from plotsift.operators.layers import (
@@ -31,15 +33,15 @@ from plotsift.operators.layers import (
 )
 from plotsift.operators.rows import join_lookup, stamp_audit, union_all
 from plotsift.plans.building_log import current_buildings
-from plotsift.plans.pieces import free_of
 from plotsift.plans.requests import resolve_callers
+from plotsift.plans.staged_land import Progress, StagedLand
 from plotsift.plans.staging import clip_layers, stage
 from plotsift.rules import ANALYZE_MODE, MIN_AREA, OUTPUT_SRID, RESIDENTIAL_CODES, USER_PREFIX
 from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS
 from plotsift.sources.sinks import insert_if_absent
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import checkpoint, together
+from plotsift.workspace import Snapshot, checkpoint, new_folder, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -61,6 +63,13 @@ RESULT_TABLES = {
     ZONES: Table({"naam": "string", "hoofdcode": "string", "voorschriften": "string"} | _SHAPE_AND_STAMP),
 }
 
+# What the next run needs of the last: its progress, and the grounds with a null label, which every run adds again.
+_PROGRESS, _UNKEYED = "screening_progress", "unkeyed_grounds"
+_MEMORY = {
+    _PROGRESS: Table({"progress": "string"}),
+    _UNKEYED: Table(dict.fromkeys(GROUND_LABELS, "string") | {"geometry": geo.SHAPE_TYPE, "shape_key": "binary"}),
+}
+
 
 @dataclass(frozen=True)
 class Run:
@@ -99,16 +108,17 @@ def find_building_grounds(
     known: DataFrame | None = None,
 ) -> DataFrame:
     """The distinct pieces above ``min_area`` that no building meets, not even at their edge, less ``known`` ones."""
-    # Land under n zones is staged n times and would be cut n² times, so equal clips merge first.
-    parcels = staging.read("parcels").where(geo.area() > min_area)
-    parcels = parcels.groupBy("capakey", "geometry").agg(F.min("id").alias("parcel_row"))
-    zoning = staging.read("zoning").where(geo.area() > min_area)
-    zoning = zoning.groupBy("hoofdcode", "voorschriften", "geometry").agg(F.min("id").alias("zoning_row"))
-    buildings = on_grid(staging.read("buildings").select("geometry").distinct())
-    pieces, cells = together(staging.spark, lambda: cut_pieces(parcels, zoning, codes, min_area), buildings.stored)
-    vacant = free_of(pieces, cells, ["parcel_row", "zoning_row"])
-    found = checkpoint(distinct_features(vacant.select(*GROUND_LABELS, "geometry"), GROUND_LABELS))
-    return _in_stored_form(without_rounded_copies(found, GROUND_LABELS, found.limit(0) if known is None else known))
+    land = StagedLand(staging, codes, min_area, new_folder(staging.spark, "cells"))
+    return _new_grounds(_distinct_grounds(land.vacant_pieces()), known)
+
+
+def _distinct_grounds(*vacant: DataFrame) -> Snapshot:
+    return snapshot(distinct_features(union_all(vacant).select(*GROUND_LABELS, "geometry"), GROUND_LABELS))
+
+
+def _new_grounds(found: Snapshot, known: DataFrame | None) -> DataFrame:
+    rivals = found.rows.limit(0) if known is None else possibly_among(known, found, GROUND_LABELS)
+    return _in_stored_form(without_rounded_copies(found.rows, GROUND_LABELS, rivals))
 
 
 def attach_project_name(rows: DataFrame, zones: DataFrame) -> DataFrame:
@@ -124,10 +134,25 @@ def find_residential_zones(
 
 
 def store_building_grounds(staging: TableStore, results: TableStore, run: Run) -> None:
-    if batch_id := _batch_to_store(results, GROUNDS, run):
-        known = results.read(GROUNDS).dropna(subset=list(GROUND_LABELS))
-        grounds = find_building_grounds(staging, run.codes, run.min_area, known)
-        results.commit(batch_id, Write(GROUNDS, _stamped(grounds, run)))
+    """Add the grounds that are not stored yet, and note in the same batch how far the staged land is screened."""
+    if not (batch_id := _batch_to_store(results, GROUNDS, run)):
+        return
+    earlier = Progress.from_json(results.read(_PROGRESS).first()[0]) if results.folders(_PROGRESS) else None
+    land = StagedLand(staging, run.codes, run.min_area, f"{results.root}/cells", earlier)
+    vacant = [land.vacant_pieces()]
+    if land.continues:
+        vacant.append(land.still_vacant(results.read(_UNKEYED), [*GROUND_LABELS, "shape_key"]))
+    found = _distinct_grounds(*vacant)
+
+    unkeyed = " OR ".join(f"{label} IS NULL" for label in GROUND_LABELS)
+    known = results.read(GROUNDS).where(f"NOT ({unkeyed})") if results.folders(GROUNDS) else None
+    progress = results.spark.range(0, 1, 1, 1).select(F.lit(land.progress.to_json()).alias("progress"))
+    results.commit(
+        batch_id,
+        Write(GROUNDS, _stamped(_new_grounds(found, known), run)),
+        Write(_UNKEYED, found.rows.where(unkeyed), overwrite=True),
+        Write(_PROGRESS, progress, overwrite=True),
+    )
 
 
 def store_residential_zones(staging: TableStore, zones: DataFrame, results: TableStore, run: Run) -> None:
@@ -138,7 +163,7 @@ def store_residential_zones(staging: TableStore, zones: DataFrame, results: Tabl
 
 def _batch_to_store(results: TableStore, table: str, run: Run) -> str | None:
     """The id under which a run stores a table, or None if it has done so before."""
-    results.ensure_tables(RESULT_TABLES)
+    results.ensure_tables(RESULT_TABLES | _MEMORY)
     if results.has_batch(batch_id := f"{run.run_id}/{table}"):
         log.info("Run %s has stored %s before; skipping it.", run.run_id, table)
         return None
