@@ -76,6 +76,26 @@ def relax_block(links: pa.Table, labels: pa.Table) -> pa.Table:
     )
 
 
+def cheapest_forest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Kruskal's method: by rising ``cost``, each ``link`` whose ends ``a`` and ``b`` are not yet connected."""
+    if not (batches := list(batches)):
+        return
+    links = pa.Table.from_batches(batches).sort_by([("cost", "ascending"), ("link", "ascending")])
+    nodes, (a, b) = _number(links["a"], links["b"])
+    parent, chosen = list(range(len(nodes))), np.zeros(links.num_rows, bool)
+
+    def root_of(node: int) -> int:
+        while parent[node] != node:
+            parent[node] = parent[parent[node]]
+            node = parent[node]
+        return node
+
+    for link, ends in enumerate(zip(a.tolist(), b.tolist())):
+        one, other = map(root_of, ends)
+        parent[one], chosen[link] = other, one != other
+    yield from links.select(["link"]).filter(chosen).to_batches()
+
+
 def _number(*columns: pa.ChunkedArray) -> tuple[pa.Array, list[np.ndarray]]:
     """The distinct values in ascending order, and each column as positions among them."""
     values = pc.unique(pa.chunked_array([chunk for column in columns for chunk in column.chunks])).sort()

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,13 +12,15 @@ from plotsift.operators.flow import accumulate_downstream
 from plotsift.operators.graph import block_of, shortest_paths
 from plotsift.operators.grid import GridLayer, on_grid
 from plotsift.operators.groups import fold_copies, with_outline
-from plotsift.operators.joins import flag_matches
+from plotsift.operators.joins import flag_matches, spatial_anti_join
 from plotsift.operators.layers import centroids, with_geometry
 from plotsift.operators.nearest import nearest_one
+from plotsift.operators.networks import drainage_forest
 from plotsift.operators.rows import join_lookup, union_all
-from plotsift.plans.pieces import PROJECT_PIECE_KEY, vacant_pieces, vacant_project_pieces
+from plotsift.plans.pieces import PIECE_KEY, PROJECT_PIECE_KEY, vacant_pieces, vacant_project_pieces
 from plotsift.sources.inputs import Inputs
-from plotsift.workspace import checkpoint
+from plotsift.sources.store import TableStore, Write
+from plotsift.workspace import checkpoint, together
 
 # Metres. Lines whose distances differ by no more than this are equally near.
 TIE = 1e-6
@@ -51,28 +55,40 @@ def sewer_load_forecast(spark: SparkSession, data_dir: str, connect_within: floa
     return pipes.join(totals, "sewer_id").selectExpr(*own.columns, *nodes.columns[2:], "outlet AS outfall_id", overload)
 
 
-def ways_to_sewers(roads: DataFrame, sewers: GridLayer, tap_within: float) -> DataFrame:
-    """Each road with its ``length``, and the shortest way along roads to a tap ``from_start`` and ``from_end``.
+@dataclass(frozen=True)
+class StreetNetwork:
+    """Roads run both ways and join at equal end points, the ``junctions``. Those near a sewer are ``taps``.
 
-    Roads run both ways and join at equal end points. An end point within ``tap_within`` of a sewer is a tap.
+    ``streets`` has each road's ``length`` and its junctions ``a`` in ``block`` and ``b`` in ``b_block``.
     """
-    ended = roads.withColumn("ends", geo.once(geo.end_points("geometry")))
-    streets = checkpoint(
-        ended.withColumns(
-            {
-                "length": geo.measure("geometry").perimeter,
-                "a": geo.wkb("ends[0]"),
-                "b": geo.wkb("ends[1]"),
-                "block": block_of("ends[0]"),
-                "b_block": block_of("ends[1]"),
-            }
-        )
-    )
-    junctions = streets.selectExpr("explode(ends) AS geometry").distinct().withColumn("node", geo.wkb("geometry"))
-    taps = flag_matches(junctions, sewers, ["node"], "is_tap", tap_within + geo.ROUNDING).where("is_tap")
+
+    streets: DataFrame
+    junctions: DataFrame
+    taps: DataFrame
+
+    @classmethod
+    def of(cls, roads: DataFrame, sewers: GridLayer, tap_within: float) -> StreetNetwork:
+        ended = roads.withColumn("ends", geo.once(geo.end_points("geometry")))
+        columns = {
+            "length": geo.measure("geometry").perimeter,
+            "a": geo.wkb("ends[0]"),
+            "b": geo.wkb("ends[1]"),
+            "block": block_of("ends[0]"),
+            "b_block": block_of("ends[1]"),
+        }
+        streets = checkpoint(ended.withColumns(columns))
+        junctions = streets.selectExpr("explode(ends) AS geometry").distinct().withColumn("node", geo.wkb("geometry"))
+        flagged = flag_matches(junctions, sewers, ["node"], "is_tap", tap_within + geo.ROUNDING)
+        return cls(streets, junctions, flagged.where("is_tap").select(block_of(), "node"))
+
+
+def ways_to_sewers(roads: DataFrame, sewers: GridLayer, tap_within: float) -> DataFrame:
+    """Each road with its ``length``, and the shortest way along roads to a tap ``from_start`` and ``from_end``."""
+    network = StreetNetwork.of(roads, sewers, tap_within)
+    streets = network.streets
     both_ways = "stack(2, block, a, b, b_block, b_block, b, a, block) AS (block, a, b, b_block)"
     links = streets.selectExpr(both_ways, "length").groupBy("block", "a", "b", "b_block")
-    starts = taps.select(block_of(), "node", F.lit(0).alias("source"))
+    starts = network.taps.withColumn("source", F.lit(0))
     ways = shortest_paths(links.agg(F.min("length").alias("length")), starts)
 
     for end, name in (("a", "from_start"), ("b", "from_end")):
@@ -104,3 +120,53 @@ def ground_connection_routes(
     status = "CASE WHEN served THEN 'served' WHEN route IS NULL THEN 'unreachable' ELSE 'extension' END AS status"
     length = "if(served, 0D, route) AS route_length"
     return grounds.join(routes, key, "left").selectExpr(*key, status, "road_id", length)
+
+
+def plan_sewer_extensions(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    connect_within: float = 50.0,
+    tap_within: float = 5.0,
+) -> DataFrame:
+    """Plan one short network of new pipes along the streets for all houses and vacant pieces that have no sewer.
+
+    A main building or vacant piece further than ``connect_within`` metres from every sewer is a *source*. It drains
+    into the junction nearest to its centre, and from there along whole roads to a junction within ``tap_within``
+    metres of a sewer. Returns each chosen road with its ``length``, the ``next_road_id`` (null at a tap) and the
+    ``connections`` that drain through it. That is stored as ``extensions``, and the sources that no chain of roads
+    leads to a tap as ``unreachable_sources``.
+    """
+    inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "sewer-plan")
+    sewers = on_grid(inputs.lines("sewers").select("geometry").distinct()).stored()
+    sources, network = together(
+        spark,
+        lambda: checkpoint(_unsewered(inputs, sewers, connect_within)),
+        lambda: StreetNetwork.of(inputs.lines("roads"), sewers, tap_within),
+    )
+
+    # Equally near junctions are told apart by x and then y.
+    inlet = F.struct("geometry.xmin", "geometry.ymin", block_of(), "node").alias("inlet")
+    entered = checkpoint(nearest_one(sources, network.junctions.select(inlet, "geometry"), ["source"], "inlet", TIE))
+    inlets = entered.groupBy("inlet.block", "inlet.node").agg(F.count("*").alias("load"))
+    links = network.streets.withColumnRenamed("road_id", "link")
+    drained = checkpoint(drainage_forest(links, checkpoint(network.taps), inlets))
+
+    onward = drained.selectExpr("node AS next", "link AS next_road_id")
+    pipes = join_lookup(drained.where("link IS NOT NULL"), onward, "next")
+    extensions = pipes.join(links.select("link", "length"), "link").selectExpr(
+        "link AS road_id", "length", "next_road_id", "load AS connections"
+    )
+    served = entered.select("source", "inlet.node").join(drained, "node", "left_semi")
+    unreachable = sources.join(served, "source", "left_anti").select("source.*")
+    plan = {"extensions": extensions, "unreachable_sources": unreachable}
+    store.commit(None, *(Write(name, rows, overwrite=True) for name, rows in plan.items()))
+    return store.read("extensions")
+
+
+def _unsewered(inputs: Inputs, sewers: GridLayer, connect_within: float) -> DataFrame:
+    """The centres of the houses and vacant pieces that no sewer reaches, with their ids in the struct ``source``."""
+    houses = inputs.buildings("building_type").where("building_type = 'main'")
+    shapes = union_all([houses, with_geometry(vacant_pieces(inputs), geo.polygonal("geometry"))])
+    named = shapes.select(F.struct("building_id", *PIECE_KEY).alias("source"), "geometry")
+    return centroids(spatial_anti_join(named, sewers, ["source"], connect_within + geo.ROUNDING))
