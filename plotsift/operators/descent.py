@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.operators.cells import GROWTH, GROWTH_BITS, HAS_SHAPE, NUMBER, TOP_LEVEL, Grid
 from plotsift.operators.rows import union_all
-from plotsift.workspace import checkpoint, snapshot, task_count
+from plotsift.workspace import map_together, snapshot, task_count
 
 _POSITION = ["_level", "_x", "_y"]
 _LOW_BITS = GROWTH - 1
@@ -26,7 +26,7 @@ def occupied_cells(rows: DataFrame, grid: Grid) -> DataFrame:
 
 
 def packed(occupied: DataFrame) -> Column:
-    """The occupied cells of a layer that is small enough to broadcast, as one sorted value that tasks can search."""
+    """Occupied cells that are few enough to broadcast, as one sorted value that tasks can search."""
     numbers = ", ".join(f"lpad(hex(bigint(cell.{name})), 16, '0')" for name in _POSITION)
     cells = f"sort_array(collect_list(struct({', '.join(_POSITION)})))"
     return occupied.selectExpr(f"unhex(array_join(transform({cells}, cell -> concat({numbers})), ''))").scalar()
@@ -34,16 +34,17 @@ def packed(occupied: DataFrame) -> Column:
 
 def descend(vast: DataFrame, grid: Grid, top_level: int, occupied: DataFrame) -> DataFrame:
     """The rows of vast shapes in the ``occupied`` cells, given their rows on their own levels up to ``top_level``."""
-    tree = snapshot(_branches(occupied, top_level))
-    tops = checkpoint(vast.selectExpr("*", *grid.position))
+    starts = [_branches(occupied, top_level), vast.selectExpr("*", *grid.position)]
+    tree, tops = map_together(vast.sparkSession, snapshot, starts)
     carried = [f"`{name}`" for name in vast.columns]
     in_box = " AND ".join(f"_{a} BETWEEN {grid.index(a, 'min')} AND {grid.index(a, 'max')}" for a in "xy")
     view = F.expr(f"geo_cell_view(_wkb, _x, _y, {float(grid.cell_size)!r}D * pow({GROWTH}, _level), {grid.reach!r}D)")
 
-    above, views = tops.limit(0), []
+    above = tops.rows.limit(0)
+    views = [above]
     for level in range(top_level, 0, -1):
-        parents = above.unionByName(tops.where(f"_level = {level}")).join(tree.lookup, _POSITION)
-        places = F.expr("explode(filter(sequence(0, 63), place -> bit_get(_branches, place) = 1))")
+        parents = above.unionByName(tops.rows.where(f"_level = {level}")).join(tree.lookup, _POSITION)
+        places = F.expr(f"explode(filter(sequence(0, {GROWTH**2 - 1}), place -> bit_get(_branches, place) = 1))")
         children = parents.withColumn("_place", places).selectExpr(
             *carried,
             "_level - 1 AS _level",
@@ -53,9 +54,10 @@ def descend(vast: DataFrame, grid: Grid, top_level: int, occupied: DataFrame) ->
         )
         # Cutting is the costly part, and one shape may have most of the rows.
         dealt = children.where(in_box).repartition(task_count(vast.sparkSession), "_x", "_y", "_area")
-        cut = checkpoint(dealt.withColumn("_wkb", geo.once(view)).where("_wkb IS NOT NULL"))
-        above = cut.drop("_wanted")
-        views.append(cut.where("_wanted"))
+        cut = snapshot(dealt.withColumn("_wkb", geo.once(view)).where("_wkb IS NOT NULL"), count_if="_wanted")
+        above = cut.rows.drop("_wanted")
+        if cut.count:
+            views.append(cut.rows.where("_wanted"))
     placed = union_all(views).withColumns({"_cell": F.expr(NUMBER), "_flags": F.expr(grid.corner_flags)})
     return placed.selectExpr(*carried)
 

@@ -50,6 +50,9 @@ _SHARE_CELLS = 1 << 13
 _SHARE_BYTES = 1 << 13
 _MAX_REPEATED_BYTES = 1 << 31
 
+# What a cell weighs while a list of them is sorted and packed.
+_LISTED_CELL_BYTES = 96
+
 VAST_SHEET = -1
 _OWN_LEVEL = f"if({HAS_SHAPE}, {LEVEL}, 0)"
 _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,level:int,cells:bigint>>"
@@ -59,10 +62,15 @@ _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,lev
 class Census:
     """What a join must know of a layer's cells to choose its plan."""
 
-    rows: int
+    cells: int
     fullest_cell: int
     top_level: int
 
+    @property
+    def has_few_cells(self) -> bool:
+        """Whether a list of them can be sent to every task."""
+        return self.cells * _LISTED_CELL_BYTES <= workspace.MAX_BROADCAST_BYTES
+
     @property
     def has_vast(self) -> bool:
         return self.top_level >= VAST_LEVEL
@@ -132,33 +140,36 @@ class GridLayer:
             return self
         kept = workspace.snapshot(self.rows, highest=_OWN_LEVEL)
         layer = replace(self.with_rows(kept.rows), bytes=kept.bytes)
-        cells = (kept.rows.coalesce(1) if layer.is_small else kept.rows).where(HAS_SHAPE).groupBy("_cell").count()
-        fullest = cells.selectExpr("coalesce(max(count), 0)").first()[0] if kept.count else 0
-        return replace(layer, census=Census(kept.count, fullest, kept.highest))
+        cells = layer.gathered().where(HAS_SHAPE).groupBy("_cell").count()
+        counts = cells.selectExpr("count(*)", "coalesce(max(count), 0)").first() if kept.count else (0, 0)
+        return replace(layer, census=Census(*counts, kept.highest))
+
+    def gathered(self) -> DataFrame:
+        """The rows, in one task if they are small, so that summing them up needs no shuffle."""
+        return self.rows.coalesce(1) if self.is_small else self.rows
 
     def measured(self) -> GridLayer:
         """Like :meth:`stored`, for cells that already lie in a table. They stay there, and keep its partitioning."""
         figures = [
-            "count(*) AS rows",
             f"count_if({HAS_SHAPE}) AS shapes",
             f"max({_OWN_LEVEL}) AS level",
             f"sum({workspace.row_bytes(self.rows)}) AS bytes",
         ]
         cells = self.rows.groupBy("_cell").agg(*map(F.expr, figures))
-        totals = cells.selectExpr("sum(rows)", "max(shapes)", "max(level)", "sum(bytes)").first()
+        totals = cells.selectExpr("count(*)", "max(shapes)", "max(level)", "sum(bytes)").first()
         *counts, size = (total or 0 for total in totals)
         return replace(self.with_rows(self.rows), bytes=size, census=Census(*counts))
 
     def following(self, other: GridLayer, park_by: Sequence[str] = ()) -> GridLayer:
         """These cells, with views of the vast shapes wherever the other layer has shapes.
 
-        Beside a small layer, cells that are yet to be made stay so: each task descends a copy of the occupied cells.
-        Otherwise they are stored first, to learn whether any shape is vast.
+        If the other layer has few cells, rows that are yet to be made stay so, and each task descends its own copy of
+        those cells. Otherwise the rows are stored first, to learn whether any shape is vast.
 
         Null and empty shapes get no cell, unless ``park_by`` names columns by which to scatter them over a level
         of their own, where they meet nothing.
         """
-        if self.source is not None and other.is_small:
+        if self.source is not None and other.census and other.census.has_few_cells:
             return self.with_rows(_cells(self, other, park_by))
         layer = (self if self.source is None else self.with_rows(_cells(self, None, park_by))).stored()
         if not layer.census.has_vast:
@@ -173,15 +184,15 @@ def on_grid(layer: DataFrame, cell_size: float = CELL_SIZE, reach: float = 0.0,
     return GridLayer(tuple(name for name in layer.columns if name != "geometry"), cell_size, reach, spread, layer)
 
 
-def _cells(grid: GridLayer, small: GridLayer | None = None, park_by: Sequence[str] = ()) -> DataFrame:
-    """The rows of a layer. Its vast shapes get views only in the cells of a ``small`` layer, if one is given."""
+def _cells(grid: GridLayer, other: GridLayer | None = None, park_by: Sequence[str] = ()) -> DataFrame:
+    """The rows of a layer. Its vast shapes get views only in the few cells of an ``other`` layer, if one is given."""
     layer, attributes, cell_size, reach, spread = grid.source, grid.attributes, grid.cell_size, grid.reach, grid.spread
     kept = [*(f"`{name}`" for name in attributes), *(f"_{name}" for name in MEASURES)]
     size, pad = f"{float(cell_size)!r}D", f"{float(reach)!r}D"
 
     widths = f"(greatest(geometry.xmax - geometry.xmin, geometry.ymax - geometry.ymin) + 2 * {pad}) / {size}"
-    occupied = descent.packed(descent.occupied_cells(small.rows.coalesce(1), small.grid)) if small else F.lit(b"")
-    shapes = with_shares(layer, size, spread, small.census.rows if small else 0).selectExpr(
+    occupied = descent.packed(descent.occupied_cells(other.gathered(), other.grid)) if other else F.lit(b"")
+    shapes = with_shares(layer, size, spread, other.census.cells if other else 0).selectExpr(
         *(f"`{name}`" for name in attributes),
         "_share",
         *(f"geometry.{name} AS _{name}" for name in ("wkb", *MEASURES)),
