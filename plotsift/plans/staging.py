@@ -9,6 +9,7 @@ from __future__ import annotations
 import dataclasses
 import uuid
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -142,7 +143,8 @@ def stage(
     Repeating a finished ``batch_id`` does nothing and returns False. A new one appends the zones again, or
     with ``replace`` takes the place of their earlier rows. The tables ``refused_zones`` and
     ``unusable_shapes`` report what was left out. ``also`` are further writes for the same batch.
-    Of layers that are filed by sheet, only the land around the zones is read.
+    Of layers that are filed by sheet, only the land around the zones is read. A zone whose project is not in
+    ``project_zones`` fails the batch.
     """
     batch_id = batch_id or uuid.uuid4().hex
     if store.has_batch(batch_id):
@@ -158,20 +160,19 @@ def stage(
     def write(layer: str) -> Write:
         found, unusable = checkpoint(clips[layer]).withColumn("layer", F.lit(layer)), F.col("status") != "valid"
         appended = append_staged(store, layer, found.where(~unusable), replaced, settled=True)
-        rows = union_all([appended.rows, found.where(unusable).hint("rebalance")])
+        rows = union_all([appended.rows, found.where(unusable)])
         return dataclasses.replace(appended, rows=rows, divert=("unusable_shapes", unusable))
 
-    def require_known_projects(written: dict[str, DataFrame]) -> None:
-        staged = union_all(written[layer].select("project_id") for layer in layers)
-        require_foreign_key(staged, "project_id", inputs.table("project_zones"), "id")
+    def require_known_projects() -> None:
+        require_foreign_key(zones, "project_id", inputs.table("project_zones"), "id")
 
+    _, *writes = together(inputs.spark, require_known_projects, *(partial(write, layer) for layer in layers))
     return store.commit(
         batch_id,
-        *map_together(inputs.spark, write, layers),
+        *writes,
         Write("refused_zones", clips["refused_zones"].withColumn("batch_id", F.lit(batch_id))),
         Write("unusable_shapes", unusable_zones, overwrite=True),
         *also,
-        check=require_known_projects,
     )
 
 

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -108,13 +108,10 @@ class TableStore:
         if missing:
             self._publish(None, missing, [])
 
-    def commit(
-        self, batch_id: str | None, *writes: Write, check: Callable[[dict[str, DataFrame]], None] | None = None
-    ) -> bool:
+    def commit(self, batch_id: str | None, *writes: Write) -> bool:
         """Run the writes side by side and make them visible at once.
 
         Returns False, and writes nothing, if a batch with this id was stored before.
-        ``check`` is shown the written rows per table first, and stops the batch by raising.
         """
         if self.has_batch(batch_id):
             return False
@@ -124,8 +121,6 @@ class TableStore:
                 require_columns(write.rows, tables.setdefault(name, Table(dict(write.rows.dtypes))).columns, name)
         written = map_together(self.spark, lambda write: self._write(write, tables[write.table]), writes)
         parts = [part for parts in written for part in parts]
-        if check:
-            check({name: self._rows(tables[name], name, parts) for name in {part.table for part in parts}})
         self._publish(batch_id, {name: table for name, table in tables.items() if name not in self._tables}, parts)
         return True
 
