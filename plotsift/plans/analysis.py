@@ -41,7 +41,7 @@ from plotsift.sources.inputs import Inputs
 from plotsift.sources.schemas import FEATURE_LAYERS
 from plotsift.sources.sinks import insert_if_absent
 from plotsift.sources.store import Table, TableStore, Write
-from plotsift.workspace import Snapshot, checkpoint, new_folder, snapshot
+from plotsift.workspace import Snapshot, checkpoint, new_folder, snapshot, together
 
 log = logging.getLogger(__name__)
 
@@ -63,10 +63,11 @@ RESULT_TABLES = {
     ZONES: Table({"naam": "string", "hoofdcode": "string", "voorschriften": "string"} | _SHAPE_AND_STAMP),
 }
 
-# What the next run needs of the last: its progress, and the grounds with a null label, which every run adds again.
-_PROGRESS, _UNKEYED = "screening_progress", "unkeyed_grounds"
+# What the next run needs of the last: how far it got, and the grounds with a null label, which every run adds again.
+_PROGRESS, _ZONES_OFFERED, _UNKEYED = "screening_progress", "zones_offered", "unkeyed_grounds"
 _MEMORY = {
     _PROGRESS: Table({"progress": "string"}),
+    _ZONES_OFFERED: Table({"last_id": "bigint", "checksum": "bigint"}),
     _UNKEYED: Table(dict.fromkeys(GROUND_LABELS, "string") | {"geometry": geo.SHAPE_TYPE, "shape_key": "binary"}),
 }
 
@@ -129,7 +130,14 @@ def find_residential_zones(
     staging: TableStore, zones: DataFrame, codes: Sequence[str] = RESIDENTIAL_CODES
 ) -> DataFrame:
     """The staged residential zoning in multi form, lines and points included, with its project's name."""
-    named = attach_project_name(filter_zoning_codes(staging.read("zoning"), codes), zones)
+    return _as_zones(_named_clips(staging, zones, codes))
+
+
+def _named_clips(staging: TableStore, zones: DataFrame, codes: Sequence[str]) -> DataFrame:
+    return attach_project_name(filter_zoning_codes(staging.read("zoning"), codes), zones)
+
+
+def _as_zones(named: DataFrame) -> DataFrame:
     return with_shape_key(promote_to_multi(named.select("naam", "hoofdcode", "voorschriften", "geometry")))
 
 
@@ -142,23 +150,31 @@ def store_building_grounds(staging: TableStore, results: TableStore, run: Run) -
     vacant = [land.vacant_pieces()]
     if land.continues:
         vacant.append(land.still_vacant(results.read(_UNKEYED), [*GROUND_LABELS, "shape_key"]))
-    found = _distinct_grounds(*vacant)
+    found, progress = together(results.spark, lambda: _distinct_grounds(*vacant), land.progress)
 
     unkeyed = " OR ".join(f"{label} IS NULL" for label in GROUND_LABELS)
     known = results.read(GROUNDS).where(f"NOT ({unkeyed})") if results.folders(GROUNDS) else None
-    progress = results.spark.range(0, 1, 1, 1).select(F.lit(land.progress.to_json()).alias("progress"))
+    noted = results.spark.range(0, 1, 1, 1).select(F.lit(progress.to_json()).alias("progress"))
     results.commit(
         batch_id,
         Write(GROUNDS, _stamped(_new_grounds(found, known), run)),
         Write(_UNKEYED, found.rows.where(unkeyed), overwrite=True),
-        Write(_PROGRESS, progress, overwrite=True),
+        Write(_PROGRESS, noted, overwrite=True),
     )
 
 
 def store_residential_zones(staging: TableStore, zones: DataFrame, results: TableStore, run: Run) -> None:
-    if batch_id := _batch_to_store(results, ZONES, run):
-        rows = find_residential_zones(staging, zones, run.codes)
-        insert_if_absent(results, batch_id, ZONES, _stamped(rows, run), ZONE_KEY)
+    """Add the zones that are not stored yet. Clips that the last run offered under the same name are passed over."""
+    if not (batch_id := _batch_to_store(results, ZONES, run)):
+        return
+    digest = F.xxhash64(F.lit(staging.root), "id", "naam", "hoofdcode", *(f"geometry.{name}" for name in geo.MEASURES))
+    summary = F.coalesce(F.max("id"), F.lit(0)).alias("last_id"), F.bit_xor(digest).alias("checksum")
+    named = offered = _named_clips(staging, zones, run.codes)
+    earlier = results.read(_ZONES_OFFERED).first() if results.folders(_ZONES_OFFERED) else None
+    if earlier and earlier == named.where(F.col("id") <= earlier.last_id).agg(*summary).first():
+        offered = named.where(f"id > {earlier.last_id} OR naam IS NULL")
+    noted = Write(_ZONES_OFFERED, named.agg(*summary), overwrite=True)
+    insert_if_absent(results, batch_id, ZONES, _stamped(_as_zones(offered), run), ZONE_KEY, also=[noted])
 
 
 def _batch_to_store(results: TableStore, table: str, run: Run) -> str | None:
@@ -258,6 +274,27 @@ def analyze_rerun(
     staging = freshly_staged(inputs)
     for run in runs:
         run_analysis(staging, inputs.table("project_zones"), results, run)
+    return _listed(results)
+
+
+def analyze_in_steps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, first: Run = FIRST_RUN, second: Run = SECOND_RUN
+) -> DataFrame:
+    """Screen the projects that people have asked for at once and all others afterwards, and list both tables.
+
+    The second run cuts only the land that was staged for it. Its stamp marks what those projects have added, and the
+    rows with a null key, which every run stores.
+    """
+    inputs, results = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "results")
+    staging, zones = TableStore.at(spark, None, "staging"), inputs.table("project_zones")
+    requested = snapshot(inputs.table("run_requests").select(F.col("project_name").alias("naam")).distinct())
+    for run, how in ((first, "left_semi"), (second, "left_anti")):
+        stage(inputs.with_table("project_zones", zones.join(requested.lookup, "naam", how)), staging)
+        run_analysis(staging, zones, results, run)
+    return _listed(results)
+
+
+def _listed(results: TableStore) -> DataFrame:
     columns = ["target", "label", "voorschriften", "area", "xmin", "ymin", "created_by", "created_at"]
     return flatten(stored_results(results), *columns)
 

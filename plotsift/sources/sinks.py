@@ -31,12 +31,14 @@ def insert_if_absent(
     rows: DataFrame,
     keys: Sequence[str],
     nulls_distinct: bool = True,
+    also: Sequence[Write] = (),
 ) -> bool:
     """Append one row per key that is not stored yet; stored rows never change. False for a replayed batch.
 
     Among offered rows with one key, the first by the remaining columns is taken. With ``nulls_distinct`` a
     key that holds a null conflicts with nothing, as in a unique index, so such rows are always added.
     A Bloom filter of the offered keys thins out the table as it is scanned, so the shuffle follows the batch.
+    ``also`` are further writes for the same batch.
     """
     if store.has_batch(batch_id):
         return False
@@ -49,4 +51,4 @@ def insert_if_absent(
         offered = first_match(rows.where(f"NOT ({null_key})"), keys, others).unionByName(rows.where(null_key))
     else:
         offered = first_match(rows, keys, others)
-    return store.commit(batch_id, Write(table, absent_from(offered, rivals, keys, nulls_distinct)))
+    return store.commit(batch_id, Write(table, absent_from(offered, rivals, keys, nulls_distinct)), *also)

@@ -140,6 +140,15 @@ def test_a_second_run_only_repeats_rows_with_a_null_key(spark, data, world):
     assert_rows(analysis.analyze_rerun(spark, data), expected)
 
 
+def test_screening_in_two_steps_finds_what_one_run_over_all_projects_does(spark, data, world):
+    stored = [(GROUNDS, g.capakey, g) for g in world.grounds] + [(ZONES, z.naam, z) for z in world.residential_zones]
+    expected = [(target, label, r.voorschriften, r.shape.area, *r.shape.bounds[:2]) for target, label, r in stored]
+    found = analysis.analyze_in_steps(spark, data)
+    keyed = f"label IS NOT NULL AND (voorschriften IS NOT NULL OR target = '{ZONES}')"
+    assert_rows(found.where(f"created_by = 'user-2' OR {keyed}").drop("created_by", "created_at"), expected)
+    assert_rows(found.where(keyed).select("created_by", "created_at").distinct(), [FIRST, SECOND])
+
+
 def test_building_changes_add_grounds_and_make_others_stale(spark, data, world):
     standing = world.standing()
     old, new = world.grounds, [type(g)(**vars(g), rerun=True) for g in world.grounds_among(standing)]

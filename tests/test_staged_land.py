@@ -45,8 +45,8 @@ def village(spark, tmp_path):
 
 @pytest.mark.parametrize("bucketed", [True, False])
 def test_each_later_run_adds_what_a_full_run_would(spark, village, tmp_path, monkeypatch, bucketed):
-    if not bucketed:
-        monkeypatch.setattr(staged_land, "MAX_BUCKETED_CELL", 0)
+    if bucketed:
+        monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 2000)
     staging, results = TableStore(spark, tmp_path / "staging"), TableStore(spark, tmp_path / "results")
 
     def added(**rules):
@@ -64,7 +64,8 @@ def test_each_later_run_adds_what_a_full_run_would(spark, village, tmp_path, mon
     in_full = analysis.find_building_grounds(staging, known=results.read(GROUNDS).dropna(subset=list(GROUND_LABELS)))
     assert_rows(in_full.select("capakey", "geometry.area"), expected)
     assert_rows(added(), expected)
-    if bucketed:
+    assert (tmp_path / "results" / "cells").exists() == bucketed
+    if not bucketed:
         # Restaging replaces the rows with the buildings, which frees land that was seen before.
         stage(village, staging, zones=select_zones(village.zones(), [2]), replace=True)
         assert_rows(added(), [(None, 840), (None, 880), ("new and built on", 1000)])
@@ -73,6 +74,7 @@ def test_each_later_run_adds_what_a_full_run_would(spark, village, tmp_path, mon
 
 def test_distant_land_is_neither_read_nor_cut_again(spark, tmp_path, work, monkeypatch):
     monkeypatch.setattr(pruning, "MIN_PRUNED_BYTES", 0)
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 100_000)
     corners = ((50_000 + number % 200 * 30, number // 200 * 30) for number in range(DISTANT))
     distant = [(n, "far", 1, box(x, y, x + 20, y + 20)) for n, (x, y) in enumerate(corners, 9)]
     far = box(50_000, 0, 57_000, 4000)
@@ -83,7 +85,7 @@ def test_distant_land_is_neither_read_nor_cut_again(spark, tmp_path, work, monke
     }
     inputs, staging = Inputs(spark, write_tables(tmp_path, tables)), TableStore(spark, tmp_path / "staging")
     stage(inputs, staging, zones=select_zones(inputs.zones(), [1, 3]))
-    earlier = Progress.from_json(land_of(staging, tmp_path).progress.to_json())
+    earlier = Progress.from_json(land_of(staging, tmp_path).progress().to_json())
     stage(inputs, staging, zones=select_zones(inputs.zones(), [1, 2]))
     # This one stops after filing its cells, which must do the next no harm.
     land_of(staging, tmp_path, earlier)
@@ -107,3 +109,24 @@ def test_staged_cells_reach_the_joins_without_an_exchange(spark, village, tmp_pa
     assert cutting.count("Bucketed: true") == 2 and "SortMergeJoin" in cutting and "Exchange" not in cutting
     # Only the pieces, which are new, have to move to the buildings' cells.
     assert testing.count("Bucketed: true") == 1 == len(re.findall(r"Exchange hashpartitioning\(_cell", testing))
+
+    monkeypatch.setattr(staged_land, "MAX_BUCKETED_CELL", 1)
+    assert land_of(staging, tmp_path).progress().tables is None
+
+
+def test_later_runs_offer_only_new_nameless_and_renamed_zones(spark, village, tmp_path):
+    staging, results = TableStore(spark, tmp_path / "staging"), TableStore(spark, tmp_path / "results")
+
+    def added(*names):
+        user, zones = uuid.uuid4().hex, frame(spark, "id bigint, naam string", enumerate(names, 1))
+        analysis.store_residential_zones(staging, zones, results, Run(user))
+        return results.read(analysis.ZONES).where(F.col("created_by") == user).select("naam", "geometry.area")
+
+    stage(village, staging, zones=select_zones(village.zones(), [1]), layers=["zoning"])
+    assert_rows(added("west", None), [("west", 6000)])
+    stage(village, staging, layers=["zoning"])
+    for _ in range(2):
+        assert_rows(added("west", None), [(None, 8000)])
+    assert_rows(added("renamed", "east"), [("renamed", 6000), ("east", 8000)])
+    offered = analysis.find_residential_zones(staging, village.table("project_zones"))
+    assert_rows(offered.select("naam", "geometry.area"), [("west", 6000), ("west", 6000), ("east", 8000)])
