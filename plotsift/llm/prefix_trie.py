@@ -1,12 +1,15 @@
 """The trie of the openings that conversations share, which tells what a prefix cache or tree-shaped batch saves.
 
-1. A turn becomes a 128-bit digest where it is scanned, so no text is shuffled. A conversation is a path of those.
+1. A turn becomes a 128-bit digest where it is scanned, so no text is shuffled. A conversation is a path of those, or
+   several if it is very long (:mod:`plotsift.llm.stretches`).
 2. Paths are sorted, and cut into *shards* of a bounded number of turns. A shard is thus a range of prefixes, and an
    opening or a whole conversation that a third of the corpus shares simply spans many shards.
 3. Each shard numbers its turns densely, packs its paths into a double array (:mod:`plotsift.llm.double_array`),
    and walks that for its nodes and their totals.
 4. Only a node on a shard's first or last path can be in another shard too. These few *upper* nodes are merged
    globally; all the *inner* ones are final as they leave their shard.
+
+The later stretches of long conversations go through steps 2 to 4 once beforehand, to learn what hangs below each stem.
 """
 
 from __future__ import annotations
@@ -23,17 +26,19 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from plotsift.llm.arrays import bounds_of, flat, owners, raw_bytes, runs, scramble, to_binary
+from plotsift.llm.arrays import bounds_of, flat, owners, runs, to_binary, to_matrix
 from plotsift.llm.double_array import ROOT, DoubleArray
 from plotsift.llm.spread import look_up
+from plotsift.llm.stretches import DIGEST_BYTES, cut_into_stretches, unpack
 from plotsift.workspace import checkpoint
 
 SHARD_TURNS = 1 << 18
+STRETCH_TURNS = 1 << 12
 FIGURES = ("conv_id", "depth", "parent_conv_id", "n_convs", "n_children", "n_leaves", "saved_tokens")
 
-_DIGEST_BYTES = 16
+_NOTHING_BELOW = "array(0L, 0L, 0L) AS below"
 _SHARD_NODES = """shard long, node binary, parent binary, upper boolean, conv_id long, depth long, parent_conv_id long,
-    length long, n_convs long, n_children long, n_leaves long, saved_tokens long, ends array<long>"""
+    length long, leaf boolean, n_convs long, n_children long, n_leaves long, saved_tokens long, ends array<long>"""
 
 
 @dataclass(frozen=True)
@@ -84,6 +89,7 @@ def prefix_trie(
     text: str = "text",
     length: str | None = None,
     shard_turns: int = SHARD_TURNS,
+    stretch_turns: int = STRETCH_TURNS,
 ) -> PrefixTrie:
     """The trie of all conversations in ``turns``, and of the further ids in ``conversations`` that have no turn.
 
@@ -92,8 +98,8 @@ def prefix_trie(
     Ties follow the turns' digests, so that equal conversations agree, and a repeated row is one more turn. Rows
     without an integer id are passed over. No conversations give no nodes, and other columns are ignored.
 
-    A shard has about ``shard_turns`` turns, which does not change the result. One conversation is never divided: its
-    task holds some 200 bytes for each of its turns.
+    A shard has about ``shard_turns`` turns and a row at most ``stretch_turns``, so one conversation may hold most of
+    all turns. Neither setting changes the result.
     """
     spoken = turns.select(
         F.col(id_col).cast("long").alias("id"),
@@ -101,28 +107,49 @@ def prefix_trie(
         *(F.coalesce(column, F.lit("")).alias(name) for name, column in (("role", role), ("text", text))),
         F.coalesce(F.col(length) if length else F.length(text), F.lit(0)).cast("long").alias("length"),
     )
-    digest = f"left(sha2(concat(octet_length(role), ':', role, text), 256), {2 * _DIGEST_BYTES})"
+    digest = f"left(sha2(concat(octet_length(role), ':', role, text), 256), {2 * DIGEST_BYTES})"
     steps = spoken.selectExpr("id", f"struct(turn, unhex({digest}) AS digest, length) AS step")
     if conversations is not None:
         steps = steps.unionByName(conversations.select(F.col(id_col).cast("long").alias("id")), True)
-    gathered = steps.where("id IS NOT NULL").groupBy("id").agg(F.sort_array(F.collect_list("step")).alias("steps"))
-    paths = gathered.selectExpr(
-        "id", "unhex(array_join(transform(steps, step -> hex(step.digest)), '')) AS path", "steps.length AS lengths"
-    )
+    whole, cut = cut_into_stretches(steps.where("id IS NOT NULL"), stretch_turns)
+    paths = whole.selectExpr("*", _NOTHING_BELOW)
+    if cut is not None:
+        paths = checkpoint(paths.unionByName(_with_totals_below(cut, shard_turns, stretch_turns)))
+
+    parts = checkpoint(_shard_nodes(paths, shard_turns))
+    # Each stem but the root is also the last node of an earlier stretch, and has its full figures there.
+    upper = checkpoint(_merged(parts.where("upper")).where("parent IS NOT NULL OR depth = 0"))
+
+    # A node below an upper one learns its parent's smallest member only now.
+    summed = parts.where("NOT upper").unionByName(upper, True)
+    waiting = summed.where("parent_conv_id IS NULL").drop("parent_conv_id")
+    told = look_up(waiting, upper.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent", "node")
+    nodes = summed.where("parent_conv_id IS NOT NULL").unionByName(told)
+    return PrefixTrie(nodes.where("NOT upper"), nodes.where("upper"), parts)
 
-    def shard_nodes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _shard_nodes(paths: DataFrame, shard_turns: int) -> DataFrame:
+    def traversed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for number, shard in enumerate(_shards(batches, shard_turns), TaskContext.get().partitionId() << 32):
             yield _traverse(shard, number)
 
-    in_order = paths.repartitionByRange("path", "id").sortWithinPartitions("path", "id")
-    parts = checkpoint(in_order.mapInArrow(shard_nodes, _SHARD_NODES))
-    upper = checkpoint(_merged(parts.where("upper")))
+    return paths.repartitionByRange("path", "id").sortWithinPartitions("path", "id").mapInArrow(traversed, _SHARD_NODES)
 
-    # A node below an upper one learns its parent's smallest member only now.
-    waiting = parts.where("NOT upper AND parent_conv_id IS NULL").drop("parent_conv_id").unionByName(upper, True)
-    told = look_up(waiting, upper.selectExpr("node AS parent", "conv_id AS parent_conv_id"), "parent", "node")
-    inner = parts.where("NOT upper AND parent_conv_id IS NOT NULL").unionByName(told.where("NOT upper"))
-    return PrefixTrie(inner, told.where("upper"), parts)
+
+def _with_totals_below(stretches: DataFrame, shard_turns: int, stretch_turns: int) -> DataFrame:
+    """Add ``below``: the children, leaves and saved tokens that deeper stretches add at each one's last node.
+
+    A stem's totals are carried upwards by its smallest member alone, so they reach every node above it exactly once.
+    """
+    deep = _shard_nodes(stretches.where("start > 0").selectExpr("*", _NOTHING_BELOW), shard_turns)
+    stems = _merged(checkpoint(deep.where("upper"))).where("parent IS NULL")
+    carried = stems.selectExpr(
+        "conv_id AS id", f"depth - {stretch_turns} AS start", "n_children", "n_leaves - 1 AS n_leaves", "saved_tokens"
+    )
+    deeper = Window.partitionBy("id").orderBy(F.desc("start"))
+    below = F.array("n_children", F.sum("n_leaves").over(deeper), F.sum("saved_tokens").over(deeper))
+    each = stretches.select("id", "start").join(carried.hint("merge"), ["id", "start"], "left").fillna(0)
+    return stretches.join(each.select("id", "start", below.alias("below")).hint("merge"), ["id", "start"])
 
 
 def _merged(parts: DataFrame) -> DataFrame:
@@ -131,8 +158,8 @@ def _merged(parts: DataFrame) -> DataFrame:
     The nodes that a shard repeats are the top of its first path. For each, its own turn is saved once more, and it
     is no new child of its parent. If the earlier shard took it for a leaf, that leaf has been counted twice or is none.
     """
-    earlier_children = F.lag("n_children").over(Window.partitionBy("node").orderBy("shard"))
-    seen = parts.withColumn("earlier", earlier_children).withColumn("repeated", F.col("earlier").isNotNull())
+    was_leaf = F.lag("leaf").over(Window.partitionBy("node", "parent").orderBy("shard"))
+    seen = parts.withColumn("was_leaf", was_leaf).withColumn("repeated", F.col("was_leaf").isNotNull())
     at_or_below = Window.partitionBy("shard", "repeated").orderBy(F.desc("depth"))
 
     def among_repeated(value: str) -> Column:
@@ -142,18 +169,19 @@ def _merged(parts: DataFrame) -> DataFrame:
         {
             "saved_tokens": F.col("saved_tokens") + among_repeated("length"),
             "n_children": F.col("n_children") - (among_repeated("1") > 1).cast("long"),
-            "n_leaves": F.col("n_leaves") - among_repeated("int(earlier = 0)"),
+            "n_leaves": F.col("n_leaves") - among_repeated("int(was_leaf)"),
         }
     )
     totals = (F.sum(name).alias(name) for name in ("n_convs", "n_children", "n_leaves", "saved_tokens"))
-    return corrected.groupBy("node", "parent", "upper", "depth").agg(F.min("conv_id").alias("conv_id"), *totals)
+    smallest = (F.min(name).alias(name) for name in ("conv_id", "parent_conv_id"))
+    return corrected.groupBy("node", "parent", "upper", "depth").agg(*smallest, *totals)
 
 
 def _shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.Table]:
-    """Cut a task's sorted paths into runs of ``shard_turns``, or up to twice as many. The root counts as a turn."""
+    """Cut a task's sorted paths into runs of ``shard_turns``, or up to twice as many. A stem counts as a turn."""
     waiting, size = [], 0
     for batch in batches:
-        bounds = flat(batch["lengths"])[1] + np.arange(batch.num_rows + 1)
+        bounds = flat(batch["lengths"])[1]
         for run in runs(bounds, shard_turns):
             waiting.append(batch[run])
             size += bounds[run.stop] - bounds[run.start]
@@ -165,49 +193,50 @@ def _shards(batches: Iterator[pa.RecordBatch], shard_turns: int) -> Iterator[pa.
 
 
 def _traverse(shard: pa.Table, number: int) -> pa.RecordBatch:
-    """The nodes of one shard, with their figures as if there were no other."""
-    ids, (lengths, bounds) = shard["id"].to_numpy(), flat(shard["lengths"])
-    digests = raw_bytes(shard["path"])[0].view(np.uint64).reshape(-1, 2)
+    """The nodes of one shard, with their figures as if there were no other. Its stems hang from the array's root."""
+    ids, lengths = shard["id"].to_numpy(), flat(shard["lengths"])[0]
+    digests, step_depths, step_names, bounds = unpack(shard)
     owner = owners(bounds)
-    step_depths = np.arange(len(owner)) - bounds[owner] + 1
-    labels = _dense_ids(digests, np.argsort(step_depths, kind="stable"))
+    step_levels = np.arange(len(owner)) - bounds[owner] + 1
+    labels = _dense_ids(digests, np.argsort(step_levels, kind="stable"))
     trie = DoubleArray.of(labels, bounds)
     reached = trie.walk(labels, bounds)
+    last, ended = reached[bounds[1:] - 1], ~shard["continues"].to_numpy()
 
     def by_slot(step_values: np.ndarray) -> np.ndarray:
         values = np.zeros((len(trie.check), *step_values.shape[1:]), step_values.dtype)
         values[reached] = step_values
         return values
 
-    depth, length = by_slot(step_depths), by_slot(lengths)
-    names = by_slot(_prefix_digests(digests, step_depths, bounds[owner]))
+    depth, length, names = by_slot(step_depths), by_slot(lengths), by_slot(step_names)
     members, smallest = np.bincount(reached, minlength=len(trie.check)), np.full(len(trie.check), ids.max())
     np.minimum.at(smallest, reached, ids[owner])
-    members[ROOT], smallest[ROOT] = len(ids), ids.min()
-    children = trie.fan_outs()
-    leaves, saved = trie.subtree_sums(np.column_stack([children == 0, (members - 1) * length]), depth).T
+    fan_outs = trie.fan_outs()
+    own = np.column_stack([fan_outs, fan_outs == 0, (members - 1) * length])
+    np.add.at(own, last, to_matrix(shard["below"], 3))
+    children, (leaves, saved) = own[:, 0], trie.subtree_sums(own[:, 1:], by_slot(step_levels)).T
 
-    upper = np.zeros(len(trie.check), bool)
-    upper[np.concatenate([[ROOT], reached[: bounds[1]], reached[bounds[-2] :]])] = True
-    last = np.where(np.diff(bounds) > 0, np.append(ROOT, reached)[bounds[1:]], ROOT)
+    upper = trie.check == ROOT
+    upper[np.concatenate([[ROOT], reached[: bounds[1]], reached[bounds[-2] :], last[~ended]])] = True
     slots = np.flatnonzero(members)
-    parents = np.maximum(trie.check[slots], ROOT)
-    end_bounds = bounds_of(np.bincount(last, minlength=len(trie.check))[slots])
+    parents = trie.check[slots]
+    end_bounds = bounds_of(np.bincount(last[ended], minlength=len(trie.check))[slots])
     return pa.record_batch(
         {
             "shard": np.full(len(slots), number),
             "node": _as_bytes(names[slots]),
-            "parent": _as_bytes(names).take(pa.array(parents, mask=slots == ROOT)),
+            "parent": _as_bytes(names).take(pa.array(parents, mask=parents == ROOT)),
             "upper": upper[slots],
             "conv_id": smallest[slots],
             "depth": depth[slots],
             "parent_conv_id": pa.array(smallest[parents], mask=upper[parents]),
             "length": length[slots],
+            "leaf": fan_outs[slots] == 0,
             "n_convs": members[slots],
             "n_children": children[slots],
             "n_leaves": leaves[slots],
             "saved_tokens": saved[slots],
-            "ends": pa.ListArray.from_arrays(end_bounds, ids[np.argsort(last, kind="stable")]),
+            "ends": pa.ListArray.from_arrays(end_bounds, ids[ended][np.argsort(last[ended], kind="stable")]),
         }
     )
 
@@ -219,13 +248,6 @@ def _dense_ids(digests: np.ndarray, order: np.ndarray) -> np.ndarray:
     return labels
 
 
-def _prefix_digests(digests: np.ndarray, depths: np.ndarray, starts: np.ndarray) -> np.ndarray:
-    """For each step, 128 bits that stand for its path so far in every shard: a sum of hashes of turn and depth."""
-    running = np.zeros((len(digests) + 1, 2), np.uint64)
-    np.cumsum(scramble(digests ^ scramble(depths)[:, None]), axis=0, out=running[1:])
-    return running[1:] - running[starts]
-
-
 def _as_bytes(digests: np.ndarray) -> pa.Array:
     return to_binary(digests.ravel(), 2 * np.arange(len(digests) + 1))
 

@@ -45,6 +45,22 @@ def look_up(
     return spread.join(copies.drop("salts"), [key, "salt"], "left").drop("salt", "salts")
 
 
+def numbered_in_ranges(rows: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
+    """Add each row's ``place`` from 0 among those of its non-null ``key``, for a few keys with very many rows.
+
+    Tasks sort ranges of the rows, and only the ranges' sizes share a window. A pile of equal rows spans ranges too.
+    """
+    sources = rows.withColumn("_source", F.spark_partition_id())
+    in_order = sources.repartitionByRange(key, *order, "_source").sortWithinPartitions(key, *order)
+    ranged = checkpoint(
+        in_order.withColumns({"_range": F.spark_partition_id(), "_at": F.monotonically_increasing_id()})
+    )
+    sizes = ranged.groupBy(key, "_range").agg(F.count("*").alias("_rows"), F.max("_at").alias("_last"))
+    last_place = F.sum("_rows").over(Window.partitionBy(key).orderBy("_range")) - 1
+    shifts = snapshot(sizes.select(key, "_range", (last_place - F.col("_last")).alias("_shift")))
+    return ranged.join(shifts.lookup, [key, "_range"]).select(*rows.columns, F.expr("_at + _shift AS place"))
+
+
 def shuffled_totals(rows: DataFrame, hot_key_rows: int = HOT_KEY_ROWS) -> DataFrame:
     """Add ``before``: the total ``size`` of the rows that precede each row in its ``group``.
 
