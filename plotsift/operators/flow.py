@@ -8,12 +8,15 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.operators.rows import join_lookup
 from plotsift.workspace import checkpoint, snapshot
 
+# A node that more than so many others jump to in one pass is a *trunk*. Their rows are not sent to its task.
+TRUNK_ARRIVALS = 250_000
+
 
 def accumulate_downstream(nodes: DataFrame, loads: Sequence[str]) -> DataFrame:
     """Per ``node``: its ``outlet``, and the total of each load over itself and all nodes whose flow reaches it.
@@ -22,17 +25,18 @@ def accumulate_downstream(nodes: DataFrame, loads: Sequence[str]) -> DataFrame:
     whose next node is null or unknown. Flow that runs into a loop has no outlet, and counts once in each node of
     the loop.
     """
-    known = nodes.select(F.col("node").alias("jump"))
-    linked = nodes.join(known, F.expr("coalesce(next, node) = jump AND next IS NOT NULL"), "left")
+    named = nodes.selectExpr("node", "next AS jump", *loads)
+    linked = _looking_ahead(named, F.col("node"), has_trunks=_count_targets(named)[1] > 0)
+    jump = "if(jump IS NULL, NULL, ahead) AS jump"
     # Totals on a loop grow with every lap. They are replaced in the end, but until then must not overflow.
     totals = (f"CAST({load} AS decimal(38)) AS {load}" for load in loads)
-    state = checkpoint(linked.selectExpr("node", "jump", "node AS last", "node AS lowest", *totals))
+    state = checkpoint(linked.selectExpr("node", jump, "node AS last", "node AS lowest", *totals))
 
-    stride, targets, earlier_targets = 1, _count_targets(state), None
+    stride, earlier_targets, (targets, trunks) = 1, None, _count_targets(state)
     # Once the set of nodes that are jumped to stops shrinking, it is just the loops, and none is longer than that.
     while targets and (targets != earlier_targets or stride < targets):
-        state = checkpoint(_doubled(state, loads))
-        stride, targets, earlier_targets = 2 * stride, _count_targets(state), targets
+        state = checkpoint(_doubled(state, loads, has_trunks=trunks > 0))
+        stride, earlier_targets, (targets, trunks) = 2 * stride, targets, _count_targets(state)
 
     if targets:
         loops = _loop_totals(nodes, state, loads)
@@ -40,19 +44,35 @@ def accumulate_downstream(nodes: DataFrame, loads: Sequence[str]) -> DataFrame:
     return state.selectExpr("node", "if(jump IS NULL, last, NULL) AS outlet", *(f"bigint({n}) AS {n}" for n in loads))
 
 
-def _count_targets(state: DataFrame) -> int:
-    return state.agg(F.count_distinct("jump")).first()[0]
+def _targets(state: DataFrame) -> DataFrame:
+    arrivals = state.where("jump IS NOT NULL").groupBy(F.col("jump").alias("reached"))
+    return arrivals.agg((F.count("*") > TRUNK_ARRIVALS).alias("is_trunk"))
+
 
+def _count_targets(state: DataFrame) -> tuple[int, int]:
+    """How many nodes are jumped to, and how many of those are trunks."""
+    return _targets(state).selectExpr("count(*)", "count_if(is_trunk)").first()
 
-def _doubled(state: DataFrame, loads: Sequence[str]) -> DataFrame:
+
+def _looking_ahead(state: DataFrame, value: Column, has_trunks: bool) -> DataFrame:
+    """Add ``ahead``: the ``value`` at the node that each one jumps to, or null if there is no such node."""
+    ahead = state.select(F.col("node").alias("reached"), value.alias("ahead")).hint("merge")
+    # A node whose flow has ended looks itself up, which changes nothing and keeps null keys out of the shuffle.
+    arrives = F.expr("coalesce(jump, node) = reached")
+    if not has_trunks:
+        return state.join(ahead, arrives, "left")
+    trunks = snapshot(_targets(state).where("is_trunk").select("reached").join(ahead, "reached", "left")).lookup
+    branches = state.join(trunks, arrives, "left_anti").join(ahead, arrives, "left")
+    return branches.unionByName(state.join(trunks, arrives))
+
+
+def _doubled(state: DataFrame, loads: Sequence[str], has_trunks: bool) -> DataFrame:
     """From a stride of n nodes to one of 2n.
 
     ``jump`` is the node a stride downstream, if the flow gets that far; ``last`` and ``lowest`` are the last and
     the smallest node before it. The loads are totals over the nodes less than a stride upstream.
     """
-    ahead = state.select(F.col("node").alias("reached"), F.struct("jump", "last", "lowest").alias("ahead"))
-    # A node whose flow has ended looks itself up, which changes nothing and keeps null keys out of the shuffle.
-    moved = state.join(ahead.hint("merge"), F.expr("coalesce(jump, node) = reached")).selectExpr(
+    moved = _looking_ahead(state, F.struct("jump", "last", "lowest"), has_trunks).selectExpr(
         "node", "ahead.jump", "ahead.last", "least(lowest, ahead.lowest) AS lowest", *loads
     )
     passed_on = state.where("jump IS NOT NULL").selectExpr("jump AS node", *loads)

@@ -4,8 +4,8 @@ A *layer* is a DataFrame whose shape is in the column ``geometry``. The other co
 layers must differ. Either side may already be on the grid (see :mod:`plotsift.operators.grid`).
 
 One side is stored and measured before the join is planned: the right one, unless only the left is on the grid.
-That tells whether it can be broadcast. If it covers too many cells to list, the other side is measured too. Crowded
-cells are set aside (:mod:`plotsift.operators.crowds`), and all others are joined just as if there were none.
+That tells whether it can be broadcast. If not, the other side is measured too, so no cell is shuffled uncounted.
+Crowded cells are set aside (:mod:`plotsift.operators.crowds`), and all others are joined just as if there were none.
 
 Tests between input shapes are exact. A computed shape has rounded vertices, which can tilt an edge away from
 something that touched it, so for those a join takes a ``gap`` up to which shapes count as meeting.
@@ -197,6 +197,8 @@ def _join_cells(
     With ``first_hit`` it only matters whether a left row has any partner, and ``r`` may hold just its ``_cell``.
     """
     condition = _pair_condition(left.reach + right.reach, "true" if gap is None else _meet("l._wkb, r._wkb", gap))
+    if not (right.is_small or how == "inner" and left.is_small):
+        left, right = left.stored(), right.stored()
     crowded = crowded_cells(left, right)
     if not crowded:
         return _join_whole_cells(left, right, how, condition)

@@ -68,7 +68,10 @@ def plans(spark, monkeypatch):
 
 @pytest.fixture
 def work(spark, tmp_path_factory):
-    """Sums up the event log of a ``with`` block as ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes``."""
+    """Sums up the event log of a ``with`` block as ``read_rows``, ``shuffled_rows`` and ``shuffled_bytes``.
+
+    ``fullest_task`` is the most rows that one task got from a shuffle.
+    """
     jvm, context = spark._jvm, spark._jsc.sc()
     plain = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
 
@@ -91,6 +94,7 @@ def work(spark, tmp_path_factory):
         done.read_rows = sum(task["Input Metrics"]["Records Read"] for task in tasks)
         done.shuffled_rows = sum(task["Shuffle Write Metrics"]["Shuffle Records Written"] for task in tasks)
         done.shuffled_bytes = sum(task["Shuffle Write Metrics"]["Shuffle Bytes Written"] for task in tasks)
+        done.fullest_task = max((task["Shuffle Read Metrics"]["Total Records Read"] for task in tasks), default=0)
 
     return measured
 

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from plotsift import workspace
 from plotsift.functions import geometry as geo
-from plotsift.operators import joins
+from plotsift.operators import flow, joins
+from plotsift.operators.grid import on_grid
 from plotsift.operators.groups import group_touching
 from plotsift.operators.tiles import union_area
 from plotsift.plans import buildings, parcels, projects, staging, vacant_land, zoning
@@ -35,6 +36,19 @@ def as_if_large(settings, monkeypatch):
     )
 
 
+@pytest.fixture
+def unaided(settings):
+    """Many partitions, which Spark neither splits, merges nor replaces by a broadcast."""
+    settings(
+        {
+            "spark.sql.autoBroadcastJoinThreshold": -1,
+            "spark.sql.shuffle.partitions": 32,
+            "spark.sql.adaptive.skewJoin.enabled": False,
+            "spark.sql.adaptive.coalescePartitions.enabled": False,
+        }
+    )
+
+
 def places(spark):
     return spark.range(0, ROWS, 1, 8).selectExpr("id", "if(id % 3 = 0, 0, id) AS place")
 
@@ -55,6 +69,43 @@ def test_a_crowded_cell_is_split_among_tasks(spark, as_if_large):
     assert sum(tasks) == ROWS and max(tasks) < ROWS / 10
 
 
+def test_a_pile_that_faces_a_side_too_large_to_broadcast_is_split(spark, unaided, work, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1 << 20)
+    others = squares(spark.range(ROWS).selectExpr("id AS other_id", "id AS place"))
+    with work() as done:
+        assert joins.spatial_join(squares(places(spark)), others).count() == ROWS
+    assert done.fullest_task < ROWS / 6
+
+
+def test_a_pile_on_the_optional_side_of_an_outer_join_is_split(spark, unaided, work, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1 << 20)
+    plots = on_grid(squares(spark.range(4).selectExpr("id AS plot", "id AS place")))
+    with work() as done:
+        counted = joins.aggregate_matches(plots, squares(places(spark)), ["plot"], met=F.count("id"))
+        assert_rows(counted.select("plot", "met"), [(0, ROWS // 3), (1, 1), (2, 1), (3, 0)])
+    assert done.fullest_task < ROWS / 6
+
+
+def test_the_pipes_that_drain_into_one_trunk_are_not_sent_to_one_task(spark, unaided, work, monkeypatch):
+    monkeypatch.setattr(flow, "TRUNK_ARRIVALS", 1000)
+    drains_into = "CASE WHEN id = 0 THEN 1 WHEN id % 3 = 0 THEN 0 WHEN id % 3 = 1 THEN id + 1 END AS next"
+    pipes = spark.range(0, ROWS, 1, 8).selectExpr("id AS node", drains_into, "1 AS load")
+    with work() as done:
+        totals = flow.accumulate_downstream(pipes, ["load"]).collect()
+    trunk = [(node, 2, ROWS // 3 + node) for node in range(3)]
+    others = [(node, node - node % 3 + 2 if node % 3 else 2, max(1, node % 3)) for node in range(3, ROWS)]
+    assert sorted(map(tuple, totals)) == trunk + others
+    assert done.fullest_task < ROWS / 6
+
+
+def test_the_pipes_that_name_one_unknown_pipe_are_not_sent_to_one_task(spark, unaided, work, monkeypatch):
+    monkeypatch.setattr(flow, "TRUNK_ARRIVALS", 1000)
+    pipes = spark.range(0, ROWS, 1, 8).selectExpr("id AS node", "-1L AS next", "1 AS load")
+    with work() as done:
+        assert flow.accumulate_downstream(pipes, ["load"]).where("outlet = node AND load = 1").count() == ROWS
+    assert done.fullest_task < ROWS / 6
+
+
 def test_a_pile_on_both_sides_is_split_with_default_skew_settings(spark):
     left, right = (
         squares(spark.range(0, 2100, 1, 1).selectExpr(f"id AS {name}", "greatest(0, id - 1999) AS place"))
