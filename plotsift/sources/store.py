@@ -17,6 +17,7 @@ import json
 import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import asdict, dataclass
+from itertools import dropwhile
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -144,6 +145,11 @@ class TableStore:
         """Where a table's present files lie, for tools that read them directly."""
         return [f"{self.root}/{part.folder}" for part in _live(name, self._parts) if part.folder]
 
+    def only_appended(self, name: str, after: str) -> bool:
+        """Whether a table has only gained rows since ``after`` was the last of its :meth:`folders`."""
+        since = list(dropwhile(lambda part: f"{self.root}/{part.folder}" != after, _live(name, self._parts)))
+        return bool(since) and not any(part.replaced_folder for part in since[1:])
+
     def compact(self, *names: str, last: int | None = None) -> None:
         """Rewrite as one what many small batches have added to tables: all of them, or only the ``last`` few."""
         self.commit(None, *(self._merged(name, last) for name in names))

@@ -12,7 +12,7 @@ from plotsift.plans.staging import select_zones, stage
 from plotsift.rules import MIN_AREA, RESIDENTIAL_CODES
 from plotsift.sources import pruning
 from plotsift.sources.inputs import Inputs
-from plotsift.sources.store import TableStore
+from plotsift.sources.store import TableStore, Write
 from tests.support.shapes import box
 from tests.support.tables import assert_rows, frame, write_tables
 
@@ -90,14 +90,33 @@ def test_distant_land_is_neither_read_nor_cut_again(spark, tmp_path, work, monke
     # This one stops after filing its cells, which must do the next no harm.
     land_of(staging, tmp_path, earlier)
 
-    land = land_of(staging, tmp_path, earlier)
     with work() as done:
+        land = land_of(staging, tmp_path, earlier)
         cut = land.vacant_pieces().select("capakey", "geometry.area").collect()
     border = [("on the border", area) for area in (400, 400, 920)]
     assert_rows(cut, [(None, 880), *border, ("new", 960), ("new and built on", 1000)])
     assert land.continues and done.read_rows < DISTANT * 0.75 and done.shuffled_rows < 200
 
 
+def test_figures_carried_forward_equal_a_recount_until_a_seen_row_is_replaced(spark, village, tmp_path, monkeypatch):
+    staging = TableStore(spark, tmp_path / "staging")
+    stage(village, staging, zones=select_zones(village.zones(), [1]))
+    first = land_of(staging, tmp_path).progress()
+    stage(village, staging, zones=select_zones(village.zones(), [2]))
+    carried, recounted = (land_of(staging, tmp_path, earlier).progress() for earlier in (first, None))
+    assert (carried.last_ids, carried.checksums) == (recounted.last_ids, recounted.checksums)
+    assert carried.fullest > recounted.fullest
+    monkeypatch.setattr(staged_land, "MAX_BUCKETED_CELL", recounted.fullest)
+    assert land_of(staging, tmp_path, first).progress() == recounted
+
+    staging.compact("parcels")
+    compacted = land_of(staging, tmp_path, carried)
+    assert compacted.continues
+    parcels = staging.read("parcels")
+    staging.commit(None, Write("parcels", parcels.limit(0), replaces=parcels.select("id").where("id = 1")))
+    assert not land_of(staging, tmp_path, compacted.progress()).continues
+
+
 def test_staged_cells_reach_the_joins_without_an_exchange(spark, village, tmp_path, settings, monkeypatch, plans):
     staging = analysis.freshly_staged(village)
     monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
