@@ -31,12 +31,13 @@ _SIDES = {"l": "_left", "r": "NOT _left"}
 
 
 def crowded_cells(*layers: GridLayer) -> Snapshot | None:
-    """The cells in which one of the measured layers has a crowd, or None if there are none."""
-    crowded = [layer.rows for layer in layers if layer.census and layer.census.fullest_cell > CROWDED_CELL]
-    if not crowded:
+    """Each cell once for every measured layer that has a crowd in it, or None if there are none."""
+    suspects = [layer.rows for layer in layers if layer.census and layer.census.fullest_cell > CROWDED_CELL]
+    if not suspects:
         return None
-    counts = union_all(rows.where(HAS_SHAPE).groupBy("_cell").count() for rows in crowded)
-    return snapshot(counts.where(F.col("count") > CROWDED_CELL).select("_cell").distinct())
+    counts = union_all(rows.where(HAS_SHAPE).groupBy("_cell").count() for rows in suspects)
+    crowded = snapshot(counts.where(F.col("count") > CROWDED_CELL).select("_cell"))
+    return crowded if crowded.count else None
 
 
 def join_crowds(left: GridLayer, right: GridLayer, condition: Column, outer: bool = False) -> DataFrame:

@@ -50,9 +50,6 @@ _SHARE_CELLS = 1 << 13
 _SHARE_BYTES = 1 << 13
 _MAX_REPEATED_BYTES = 1 << 31
 
-# What a cell weighs while a list of them is sorted and packed.
-_LISTED_CELL_BYTES = 96
-
 VAST_SHEET = -1
 _OWN_LEVEL = f"if({HAS_SHAPE}, {LEVEL}, 0)"
 _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,level:int,cells:bigint>>"
@@ -60,17 +57,12 @@ _PATCHES = "array<struct<x0:bigint,x1:bigint,y0:bigint,y1:bigint,view:binary,lev
 
 @dataclass(frozen=True)
 class Census:
-    """What a join must know of a layer's cells to choose its plan."""
+    """What a join must know of a layer's cells to choose its plan. Both counts are upper bounds."""
 
     cells: int
     fullest_cell: int
     top_level: int
 
-    @property
-    def has_few_cells(self) -> bool:
-        """Whether a list of them can be sent to every task."""
-        return self.cells * _LISTED_CELL_BYTES <= workspace.MAX_BROADCAST_BYTES
-
     @property
     def has_vast(self) -> bool:
         return self.top_level >= VAST_LEVEL
@@ -134,14 +126,17 @@ class GridLayer:
     def stored(self) -> GridLayer:
         """Compute the cells once for several joins, and measure them.
 
-        If they prove small they are broadcast, and the other side of those joins is not shuffled at all.
+        If they prove small they are broadcast, and the other side of those joins is not shuffled at all. A large
+        layer is not counted by cell here: that takes a shuffle, which a join needs anyway to find its crowds.
         """
         if self.census:
             return self
         kept = workspace.snapshot(self.rows, highest=_OWN_LEVEL)
         layer = replace(self.with_rows(kept.rows), bytes=kept.bytes)
-        cells = layer.gathered().where(HAS_SHAPE).groupBy("_cell").count()
-        counts = cells.selectExpr("count(*)", "coalesce(max(count), 0)").first() if kept.count else (0, 0)
+        counts = kept.count, kept.count
+        if kept.count and layer.is_small:
+            cells = layer.gathered().where(HAS_SHAPE).groupBy("_cell").count()
+            counts = cells.selectExpr("count(*)", "coalesce(max(count), 0)").first()
         return replace(layer, census=Census(*counts, kept.highest))
 
     def gathered(self) -> DataFrame:
@@ -163,13 +158,13 @@ class GridLayer:
     def following(self, other: GridLayer, park_by: Sequence[str] = ()) -> GridLayer:
         """These cells, with views of the vast shapes wherever the other layer has shapes.
 
-        If the other layer has few cells, rows that are yet to be made stay so, and each task descends its own copy of
-        those cells. Otherwise the rows are stored first, to learn whether any shape is vast.
+        If the other layer is small, rows that are yet to be made stay so, and each task descends its own copy of that
+        layer's cells. Otherwise the rows are stored first, to learn whether any shape is vast.
 
         Null and empty shapes get no cell, unless ``park_by`` names columns by which to scatter them over a level
         of their own, where they meet nothing.
         """
-        if self.source is not None and other.census and other.census.has_few_cells:
+        if self.source is not None and other.is_small:
             return self.with_rows(_cells(self, other, park_by))
         layer = (self if self.source is None else self.with_rows(_cells(self, None, park_by))).stored()
         if not layer.census.has_vast:

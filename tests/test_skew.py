@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from plotsift import workspace
 from plotsift.functions import geometry as geo
 from plotsift.operators import flow, joins
-from plotsift.operators.grid import on_grid
+from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.groups import group_touching
 from plotsift.operators.tiles import union_area
 from plotsift.plans import buildings, parcels, projects, staging, vacant_land, zoning
@@ -133,6 +133,20 @@ def test_one_crowded_cell_leaves_the_other_cells_unshuffled(spark, work):
     assert re.search(r"BroadcastHashJoin \[_cell.*Inner", meeting._jdf.queryExecution().executedPlan().toString())
 
 
+def test_a_shuffled_join_counts_its_cells_only_once(spark, work, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", 1 << 20)
+
+    def one_per_cell(name, pile):
+        x = F.expr(f"greatest(0, id - {pile}) * {CELL_SIZE} + 1")
+        square = geo.once(geo.box(x, F.lit(1), x + 10, F.lit(11)))
+        return spark.range(ROWS + pile).select("id", square).toDF(name, "geometry")
+
+    with work() as done:
+        assert joins.spatial_join(one_per_cell("a", 499), one_per_cell("b", 499)).count() == ROWS - 1 + 500 * 500
+    # Each row of either side travels once to be counted and once to be joined.
+    assert done.shuffled_rows < 2.2 * 2 * ROWS
+
+
 def specks(spark, name, shift, size):
     """``ROWS`` distinct squares on a lattice of half a metre, all in one cell."""
     x, y = F.expr(f"1 + id % 200 / 2 + {shift}"), F.expr("1 + (id div 200) / 2")
