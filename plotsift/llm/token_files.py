@@ -29,7 +29,7 @@ from plotsift.llm.files import locate, qualified
 from plotsift.llm.text import byte_batches, readable
 from plotsift.llm.tokenizer import Encoder, ship_encoder
 from plotsift.sources.folders import Folder
-from plotsift.workspace import scanned_bytes
+from plotsift.workspace import row_bytes, scanned_bytes
 
 SHARD_BYTES = 32 << 20
 
@@ -51,7 +51,8 @@ def write_token_files(
     """Encode every whole text, close it with ``end_id``, and write all in ascending order of the integer ``id_col``.
 
     Returns :func:`list_shards`. A shard stands for about ``shard_bytes`` of input, and a task holds only a batch of
-    it at a time. A folder that already has a list of shards is an error; nothing is ever replaced.
+    it at a time. Input whose size Spark does not know, such as a database table, is read once more to measure it. A
+    folder that already has a list of shards is an error; nothing is ever replaced.
 
     A null or empty text is the end id alone, and a very long one is encoded in parts. Null keys come first. Every
     row is a document: rows with one key are ordered by a hash of their text, and a pile of them is shared among
@@ -61,9 +62,10 @@ def write_token_files(
         raise ValueError("The end id must fit 32 unsigned bits.")
     spark = docs.sparkSession
     encoder, root = ship_encoder(spark, vocabulary), qualified(spark, folder)
-    shards = max(spark.sparkContext.defaultParallelism, math.ceil((scanned_bytes(docs) or 0) / shard_bytes))
-
     rows = docs.select(F.col(id_col).cast("long").alias("key"), readable(text).alias("text"))
+    size = scanned_bytes(docs) or rows.selectExpr(f"coalesce(sum({row_bytes(rows)}), 0)").first()[0]
+    shards = max(spark.sparkContext.defaultParallelism, math.ceil(size / shard_bytes))
+
     rows = rows.withColumns({"tie": F.xxhash64("text"), "origin": F.spark_partition_id()})
     ordered = rows.repartitionByRange(shards, "key", "tie", "origin").sortWithinPartitions("key", "tie")
     written = ordered.select("key", "text").mapInArrow(
