@@ -3,6 +3,9 @@
 In a band a vector makes a few choices, each of the nearest among some random directions. Embeddings often crowd
 around a common direction, and seen from zero they would all choose alike. So they are seen from an *origin* nearer
 to their centroid. From there close pairs look further apart too, and a sample tells how many more bands that takes.
+
+No one origin suits several dense topics. Their buckets are split by *further* choices, for as long as the sample shows
+that to save more than its extra bands cost. The many small buckets that result are hashed back into the planned number.
 """
 
 from __future__ import annotations
@@ -12,7 +15,13 @@ from dataclasses import dataclass
 
 import numpy as np
 
+from plotsift.llm.arrays import scramble
+
 _BITS_PER_CHOICE = 8
+# Buckets are split further while the average vector finds its own this many times as full as planned.
+_CROWDED = 8
+# Every task gets the directions, so further choices end at this size. Buckets that stay crowded are cut into tiles.
+_FURTHER_CHOICES, _DIRECTION_BYTES = 8, 128 << 20
 # An origin other than zero is passed over if it needs this many bands.
 _MOST_BANDS = 1024
 # The origins to try, as parts of the way from zero to the centroid.
@@ -25,10 +34,11 @@ _TRIALS = 10_000
 
 @dataclass(frozen=True)
 class Bands:
-    """``directions`` has the axes band, choice, dimension and option."""
+    """``directions`` has the axes band, choice, dimension and option. A band has ``size`` buckets."""
 
     origin: np.ndarray
     directions: np.ndarray
+    size: int
 
     @classmethod
     def plan(
@@ -46,23 +56,32 @@ class Bands:
         ``scattered`` is the part of the sample whose pairs have to be screened when they share a bucket.
         """
         bits = math.log2(max(4, count / bucket_rows))
-        choices = math.ceil(bits / _BITS_PER_CHOICE)
-        shape = (choices, sample.shape[1], math.ceil(2 ** (bits / choices)))
-        angles, agreement = _agreement(math.acos(threshold), shape[2], random)
-        trial = random.standard_normal((_TRIAL_BANDS, *shape), np.float32)
+        fewest = math.ceil(bits / _BITS_PER_CHOICE)
+        width, options = sample.shape[1], math.ceil(2 ** (bits / fewest))
+        size = options**fewest
+        angles, agreement = _agreement(math.acos(threshold), options, random)
+        trial = random.standard_normal((_TRIAL_BANDS, fewest + _FURTHER_CHOICES, width, options), np.float32)
 
-        def needed(origin: np.ndarray) -> float:
+        def needed(origin: np.ndarray, choices: int) -> float:
             if not origin.any():
                 return math.ceil(math.log(1 - recall, max(1 - agreement[0] ** choices, 1 / _TRIALS)))
             widest = _widest_angles(sample, origin, threshold)
             misses = 1 - np.exp(choices * np.interp(widest, angles, np.log(agreement), right=-np.inf))
             return next((bands for bands in range(1, _MOST_BANDS) if np.mean(misses**bands) <= 1 - recall), math.inf)
 
-        def cost(origin: np.ndarray) -> float:
-            return needed(origin) * (1 + count * cls(origin, trial).crowding(scattered) / _PAIRS_PER_ENTRY)
+        def bucket_mates(origin: np.ndarray, choices: int) -> float:
+            return count * cls(origin, trial[:, :choices], size).crowding(scattered)
+
+        def cost(origin: np.ndarray, choices: int = fewest) -> float:
+            return needed(origin, choices) * (1 + bucket_mates(origin, choices) / _PAIRS_PER_ENTRY)
 
-        origin = min((pull * centroid(scattered) for pull in _PULLS), key=cost)
-        return cls(origin, random.standard_normal((needed(origin), *shape), np.float32))
+        origin, choices = min((pull * centroid(scattered) for pull in _PULLS), key=cost), fewest
+        while choices < trial.shape[1] and bucket_mates(origin, choices) > _CROWDED * bucket_rows:
+            too_large = needed(origin, choices + 1) * trial[0, : choices + 1].nbytes > _DIRECTION_BYTES
+            if too_large or cost(origin, choices + 1) >= cost(origin, choices):
+                break
+            choices += 1
+        return cls(origin, random.standard_normal((needed(origin, choices), choices, width, options), np.float32), size)
 
     def buckets(self, units: np.ndarray) -> np.ndarray:
         """Each vector's bucket in each band."""
@@ -71,7 +90,8 @@ class Bands:
         for band, choices in enumerate(self.directions):
             for options in choices:
                 buckets[:, band] = buckets[:, band] * options.shape[1] + (seen @ options).argmax(axis=1)
-        return buckets
+        outcomes = self.directions.shape[3] ** self.directions.shape[1]
+        return buckets if outcomes <= self.size else (scramble(buckets) % self.size).astype(np.int64)
 
     def crowding(self, units: np.ndarray) -> float:
         """The share of all pairs that an average band puts in one bucket."""

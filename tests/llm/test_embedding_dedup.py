@@ -141,6 +141,39 @@ def test_recall_holds_when_all_vectors_share_a_direction(spark):
     assert missed.min() == 0 and missed.mean() <= 0.005
 
 
+def in_topics(count, topics, random):
+    """Unit vectors with a cosine of about 0.75 within a topic, and of about 0 between topics."""
+    return np.vstack([np.roll(around_one_direction(count // topics, 0.75, random), n, axis=1) for n in range(topics)])
+
+
+@pytest.mark.parametrize("topics", [3, 16])
+def test_the_buckets_of_several_dense_topics_are_split_without_losing_recall(topics):
+    random, count = np.random.default_rng(8), 77_000_000
+    planned = Index.draw(in_topics(4096, topics, random), count, False, 0.95, Search()).bands
+    vectors = in_topics(2000, topics, random)
+    own, partners = planned.buckets(vectors), planned.buckets(at_cosine(vectors, 0.950001, random))
+    assert (own == partners).any(axis=1).mean() >= 0.995
+    assert planned.crowding(vectors) * count < 10 * Search.bucket_rows and own.max() < 2 * count / Search.bucket_rows
+
+
+def test_evenly_spread_vectors_make_no_further_choices():
+    sample = unit(np.random.default_rng(9).normal(size=(4096, 64)))
+    planned = Index.draw(sample, 77_000_000, False, 0.95, Search()).bands
+    _, choices, _, options = planned.directions.shape
+    assert options**choices == planned.size
+
+
+def test_buckets_that_are_split_further_give_the_links_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr("plotsift.llm.bands._PAIRS_PER_ENTRY", 1)
+    random, search = np.random.default_rng(10), Search(recall=0.999999, bucket_rows=2)
+    originals = in_topics(900, 3, random)
+    vectors = np.vstack([originals, at_cosine(originals[::3], 0.951, random)])
+    planned = Index.draw(vectors, len(vectors), False, 0.95, search).bands
+    assert planned.directions.shape[3] ** planned.directions.shape[1] > planned.size
+    found = near_duplicate_vectors(frame(spark, VECTORS, enumerate(vectors.tolist())), search=search)
+    same_rows(found.select("vec_id", "n_links"), list(enumerate(((vectors @ vectors.T >= 0.95).sum(1) - 1).tolist())))
+
+
 def test_very_long_vectors_link_on_all_their_components_without_widening_the_others(spark):
     random = np.random.default_rng(7)
     short, long = unit(random.normal(size=(300, 64))), unit(random.normal(size=(2, 20_000)))
