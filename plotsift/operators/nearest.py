@@ -3,13 +3,15 @@
 One distance join answers for the shapes that have enough partners close by, which in settled country is nearly
 all. The others descend a pyramid of squares with the count and the bounds of the targets in each. On each level a
 shape keeps only the squares that can still hold one of its nearest, so one that lies far from a city is measured
-against the city's near edge alone.
+against the city's near edge alone. A square's row lists its children, and a shape picks among them where it meets
+that row, so only the few hopeful ones become rows of a shuffle.
 """
 
 from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -19,7 +21,7 @@ from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.joins import distance_join
 from plotsift.operators.layers import filter_non_empty
 from plotsift.operators.rows import first_match
-from plotsift.workspace import checkpoint, map_together, snapshot
+from plotsift.workspace import Snapshot, checkpoint, map_together, row_bytes, snapshot
 
 FIRST_REACH = 32.0
 
@@ -77,25 +79,50 @@ def remote_candidates(
     corner = {f"_{a}": F.floor((F.col(f"target.{a}min") - low) / _SMALLEST_SQUARE) for a, low in zip("xy", (x0, y0))}
     placed = targets.withColumnRenamed("geometry", "target").withColumns(corner)
 
-    totals = [F.sum("_count").alias("_count"), *(F.expr(f"{side[1:]}(_{side}) AS _{side}") for side in geo.BOUNDS)]
-    members = placed.selectExpr("_x", "_y", "1L AS _count", *(f"target.{side} AS _{side}" for side in geo.BOUNDS))
+    slack = f"{tie + geo.ROUNDING!r}D"
+    near = f"inline(geo_near_squares(_box, _children, {wanted}L, _bound, {slack})) AS (_x, _y, _count, _least, _most)"
+    own = Window.partitionBy(*keys)
+    box = F.array(*(f"geometry.{side}" for side in geo.BOUNDS)).alias("_box")
+    kept = searching.select(*keys, box, F.lit(math.inf).alias("_bound"), F.expr("0L AS _x"), F.expr("0L AS _y"))
+    for squares in reversed(_pyramid(placed, levels, wanted)):
+        inner = kept.join(squares.lookup, ["_x", "_y"]).selectExpr(*keys, "_box", "_bound", near)
+        inner = inner.withColumn("_sure", F.sum("_count").over(own.orderBy("_most")))
+        enough = F.min(F.when(F.col("_sure") >= wanted, F.col("_most"))).over(own)
+        hopeful = inner.withColumn("_bound", F.least("_bound", enough)).where(f"_least <= _bound + {slack}")
+        kept = hopeful.select(kept.columns)
+    return kept.drop("_box", "_bound").join(searching, list(keys)).join(placed, ["_x", "_y"]).drop("_x", "_y")
+
+
+def _pyramid(placed: DataFrame, levels: int, wanted: int) -> list[Snapshot]:
+    """From the lowest level up: each square ``_x``, ``_y`` with its ``_children``, as ``geo_near_squares`` reads them.
+
+    A square's bounds tell how near its targets may be. Its *witness*, a small box with a known count of targets,
+    tells within what distance that many are certain.
+    """
+    bounds = [F.expr(f"{side[1:]}({side}) AS {side}") for side in geo.BOUNDS]
+    whole = F.struct("count", *geo.BOUNDS)
+    squares = placed.select("_x", "_y", "target.*").groupBy("_x", "_y").agg(F.count("*").alias("count"), *bounds)
+    squares = squares.withColumn("witness", whole)
+
+    fields = ["_x", "_y", *geo.BOUNDS, *(f"witness.{name}" for name in ("count", *geo.BOUNDS))]
+    last = (1 << _LEVEL_BITS) - 1
+    as_child = {
+        "child": F.array(*fields),
+        "off_centre": F.expr(" + ".join(f"abs(2 * (_{a} & {last}) - {last})" for a in "xy")),
+        **{f"_{a}": F.shiftright(f"_{a}", _LEVEL_BITS) for a in "xy"},
+    }
+    totals = [
+        F.expr("flatten(collect_list(child)) AS _children"),
+        F.expr(f"min_by(witness, off_centre) FILTER (WHERE witness.count >= {wanted}) AS witness"),
+        F.expr("sum(count) AS count"),
+    ]
     pyramid = []
     for _ in range(levels):
-        squares = members.groupBy(F.col("_x").alias("_own_x"), F.col("_y").alias("_own_y")).agg(*totals)
-        pyramid.append(snapshot(squares.withColumns({f"_{a}": F.shiftright(f"_own_{a}", _LEVEL_BITS) for a in "xy"})))
-        members = pyramid[-1].rows.drop("_own_x", "_own_y")
-
-    least = F.hypot(*(F.expr(f"greatest(0, _{a}min - _box.{a}max, _box.{a}min - _{a}max)") for a in "xy"))
-    most = F.hypot(*(F.expr(f"greatest(_{a}max - _box.{a}min, _box.{a}max - _{a}min)") for a in "xy"))
-    own = Window.partitionBy(*keys)
-    box = F.struct(*(f"geometry.{side}" for side in geo.BOUNDS)).alias("_box")
-    kept = searching.select(*keys, box, F.expr("0L AS _x"), F.expr("0L AS _y"))
-    for squares in reversed(pyramid):
-        inner = kept.join(squares.lookup, ["_x", "_y"]).withColumn("_sure", F.sum("_count").over(own.orderBy(most)))
-        bounded = inner.withColumn("_bound", F.min(F.when(F.col("_sure") >= wanted, most)).over(own))
-        hopeful = bounded.where(least <= F.col("_bound") + tie + geo.ROUNDING)
-        kept = hopeful.selectExpr(*keys, "_box", "_own_x AS _x", "_own_y AS _y")
-    return kept.drop("_box").join(searching, list(keys)).join(placed, ["_x", "_y"]).drop("_x", "_y")
+        parents = squares.withColumns(as_child).groupBy("_x", "_y").agg(*totals, *bounds)
+        size = f"{row_bytes(parents.drop('_children'))} + 24D + 8.125D * array_size(_children)"
+        pyramid.append(snapshot(parents.withColumn("witness", F.coalesce("witness", whole)), size=size))
+        squares = pyramid[-1].rows
+    return [replace(level, rows=level.rows.select("_x", "_y", "_children")) for level in pyramid]
 
 
 def _eligible(right: DataFrame, right_id: str, count: int) -> DataFrame:

@@ -138,7 +138,9 @@ def plan_sewer_extensions(
     leads to a tap as ``unreachable_sources``.
     """
     inputs, store = Inputs(spark, data_dir), TableStore.at(spark, output_dir, "sewer-plan")
-    sewers = on_grid(inputs.lines("sewers").select("geometry").distinct()).stored()
+    # The side that has the reach is repeated in more cells, and sewers are far lighter than houses and pieces.
+    reach = max(connect_within, tap_within) + geo.ROUNDING
+    sewers = on_grid(inputs.lines("sewers").select("geometry").distinct(), reach=reach).stored()
     sources, network = together(
         spark,
         lambda: checkpoint(_unsewered(inputs, sewers, connect_within)),
