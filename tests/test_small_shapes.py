@@ -1,5 +1,6 @@
 """Small shapes take short cuts, which must give what the general methods give at less cost."""
 
+import math
 from random import Random
 
 from plotsift.functions import geometry as geo
@@ -59,3 +60,31 @@ def test_a_plain_parcel_is_validated_without_an_index(spark):
     empty = decoder(spark)(polygon())
     beyond_returning_a_shape = allocated_bytes(spark, own, None, parcel) - allocated_bytes(spark, own, None, empty)
     assert beyond_returning_a_shape < allocated_bytes(spark, general, parcel) / 2
+
+
+def test_small_shapes_are_cut_into_the_same_bytes_as_by_the_general_overlay(spark):
+    rng, read, jts = Random(1), decoder(spark), spark._jvm.org.locationtech.jts
+    general, write = jts.operation.overlayng.OverlayNGRobust.overlay, jts.io.WKBWriter().write
+
+    def valid_shape(angle):
+        cos, sin = math.cos(angle), math.sin(angle)
+        while True:
+            shape = polygon([(150_000 + x * cos - y * sin, 210_000 + x * sin + y * cos) for x, y in lattice_ring(rng)])
+            if read(shape).isValid():
+                return shape
+
+    pairs = [(number, valid_shape(number % 3), valid_shape(number % 3)) for number in range(400)]
+    crossing = [pair for pair in pairs if read(pair[1]).getBoundary().crosses(read(pair[2]))]
+    rows = frame(spark, "id bigint, a binary, b binary", crossing)
+    found = dict(rows.selectExpr("id", "geo_intersection(a, b).wkb").collect())
+    assert len(crossing) > 200
+    assert found == {number: write(general(read(a), read(b), 1)) for number, a, b in crossing}
+
+
+def test_a_parcel_is_cut_without_an_index(spark):
+    read, own = decoder(spark), static_method(spark, "plotsift.Overlay", "intersection")
+    saw = [(x, 20 + 5 * (x % 2)) for x in range(30, -1, -1)]
+    parcel, zone = read(polygon([(0, 0), (30, 0), *saw])), read(polygon([(-9, 5), (40, 9), (40, 50), (-9, 50)]))
+    general = static_method(spark, "org.locationtech.jts.operation.overlayng.OverlayNGRobust", "overlay")
+    indexed = allocated_bytes(spark, general, None, parcel, zone, 1)
+    assert allocated_bytes(spark, own, None, parcel, zone) < 0.7 * indexed
