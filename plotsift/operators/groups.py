@@ -12,11 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
+from plotsift.operators.bloom import flag_possibly_among
 from plotsift.operators.graph import block_of, connected_components
 from plotsift.operators.grid import GridLayer, coarse, on_grid
-from plotsift.operators.joins import LEFT, relate_join
+from plotsift.operators.joins import LEFT, overlay, relate_join
 from plotsift.operators.layers import split_polygons, with_shape_key
-from plotsift.workspace import checkpoint
+from plotsift.workspace import checkpoint, snapshot
 
 
 def keyed_by_shape(layer: DataFrame) -> DataFrame:
@@ -25,8 +26,25 @@ def keyed_by_shape(layer: DataFrame) -> DataFrame:
 
 
 def distinct_shapes(keyed: DataFrame, *attributes: str) -> DataFrame:
-    """One row per ``shape_key``, which must decide the ``attributes``."""
-    return keyed.select("shape_key", *attributes, "geometry").dropDuplicates(["shape_key"])
+    """One row per ``shape_key``, which must decide the ``attributes``. The rows are read more than once."""
+    single, suspect = split_repeated(keyed.select("shape_key", *attributes, "geometry"))
+    return single.union(suspect.dropDuplicates(["shape_key"]))
+
+
+def split_repeated(keyed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rows that are sure to be alone with their ``shape_key``, and all others. Only the keys are shuffled."""
+    repeated = snapshot(keyed.groupBy("shape_key").count().where("count > 1").select("shape_key"))
+    if not repeated.count:
+        return keyed, keyed.limit(0)
+    flagged = flag_possibly_among(keyed, repeated, ["shape_key"], "_suspect")
+    return flagged.where("NOT _suspect").drop("_suspect"), flagged.where("_suspect").drop("_suspect")
+
+
+def self_overlay(cells: GridLayer, above: float | None = None) -> DataFrame:
+    """What each two of a stored layer's distinct shapes share, as ``shape_key``, ``other_shape_key``, ``geometry``."""
+    # With both sides renamed their plans are alike, so Spark shuffles the cells once and reads them twice.
+    shared = overlay(cells.prefixed("own_"), cells.prefixed("other_"), above).where("own_shape_key < other_shape_key")
+    return shared.withColumnRenamed("own_shape_key", "shape_key")
 
 
 def fold_copies(layer: DataFrame, **aggregates: Column) -> DataFrame:

@@ -14,6 +14,7 @@ from plotsift.operators.groups import (
     keyed_by_shape,
     outlines_of,
     pairs_of_features,
+    self_overlay,
     with_outline,
 )
 from plotsift.operators.joins import (
@@ -123,7 +124,7 @@ def parcel_adjacency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of parcels that share a stretch of boundary but no land, with the length of that boundary."""
     parcels = keyed_by_shape(Inputs(spark, data_dir).parcels("municipality"))
     cells = on_grid(distinct_shapes(parcels)).stored()
-    borders = overlay(cells, cells.prefixed("other_")).where("shape_key < other_shape_key AND geometry.dimension = 1")
+    borders = self_overlay(cells).where("geometry.dimension = 1")
     lengths = borders.select("shape_key", "other_shape_key", geo.measure("geometry").perimeter.alias("shared_length"))
     return pairs_of_features(lengths, parcels, "parcel_id").selectExpr(
         "feature.parcel_id",

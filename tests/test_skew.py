@@ -2,6 +2,7 @@
 
 import re
 from collections import Counter
+from random import Random
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,12 +11,13 @@ from plotsift import workspace
 from plotsift.functions import geometry as geo
 from plotsift.operators import flow, joins
 from plotsift.operators.grid import CELL_SIZE, on_grid
-from plotsift.operators.groups import group_touching
+from plotsift.operators.groups import distinct_shapes, group_touching, keyed_by_shape
 from plotsift.operators.tiles import union_area
 from plotsift.plans import buildings, parcels, projects, staging, vacant_land, zoning
 from plotsift.plans.lots import lay_out_lots
 from plotsift.plans.requests import project_id_by_name
-from tests.support.shapes import box
+from plotsift.sources.inputs import Inputs
+from tests.support.shapes import box, polygon
 from tests.support.tables import assert_rows, layer, write_tables
 
 ROWS = 30_000
@@ -221,3 +223,32 @@ def test_copies_of_a_shape_are_grouped_without_pairing_them(spark):
     grouped = group_touching(squares(places(spark)), at_points=True)
     sizes = union_area(grouped, ["component"]).groupBy("shape_count", F.round("covered_area", 6)).count()
     assert sorted(map(tuple, sizes.collect())) == [(1, 100, ROWS * 2 // 3), (ROWS // 3, 100, 1)]
+
+
+def test_only_shapes_with_copies_are_shuffled_to_drop_those(spark, work):
+    keyed = keyed_by_shape(squares(places(spark)))
+    with work() as done:
+        distinct = workspace.checkpoint(distinct_shapes(keyed))
+    assert_rows(distinct.selectExpr("count(*)", "count(DISTINCT geometry)"), [(ROWS * 2 // 3 + 1,) * 2])
+    assert done.shuffled_bytes < 35 * ROWS * 2 // 3
+
+
+def jagged(number):
+    """A plot of 10 by 10 metres in a row of such, with a top edge of random vertices that do not compress."""
+    rng, x = Random(number), 10 * number
+    top = [(x + 10 - step / 5, 20 + rng.random()) for step in range(1, 50)]
+    return polygon([(x, 10), (x + 10, 10), (x + 10, 20), *top, (x, 20)])
+
+
+def bytes_of_one_shuffle(spark, work, data):
+    with work() as done:
+        workspace.checkpoint(Inputs(spark, data).parcels().repartition("geometry"))
+    return done.shuffled_bytes
+
+
+def test_neighbours_are_found_with_one_shuffle_of_the_shapes(spark, tmp_path, work, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
+    data = write_tables(tmp_path, {"parcels": [(n, "key", 1, jagged(n)) for n in range(300)]})
+    with work() as done:
+        assert_rows(parcels.parcel_adjacency(spark, data), [(n, n + 1, 10.0, True) for n in range(299)])
+    assert done.shuffled_bytes < 1.8 * bytes_of_one_shuffle(spark, work, data)
