@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.operators.graph import block_of, connected_components
 from plotsift.operators.grid import wide
-from plotsift.operators.groups import fold_copies, keyed_by_shape, outlines_of, with_outline
+from plotsift.operators.groups import fold_copies, keyed_by_shape, outlines_of, split_repeated, with_outline
 from plotsift.operators.joins import aggregate_matches, distance_join, overlay
 from plotsift.operators.layers import flatten
 from plotsift.operators.rows import join_lookup, union_all, with_group_totals
@@ -57,10 +57,13 @@ def building_clusters(spark: SparkSession, data_dir: str, reach: float = 24.0, m
     Equal footprints are one node that weighs as many buildings as it stands for.
     """
     buildings = keyed_by_shape(Inputs(spark, data_dir).buildings())
-    shapes = buildings.groupBy(F.col("shape_key").alias("a")).agg(
+    single, suspect = split_repeated(buildings)
+    folded = suspect.groupBy("shape_key").agg(
         F.count("*").alias("copies"), F.min("building_id").alias("first_id"), F.any_value("geometry").alias("geometry")
     )
-    shapes = checkpoint(shapes)
+    shapes = folded.union(single.selectExpr("shape_key", "1L", "building_id", "geometry"))
+    # Pairs outnumber shapes and are shuffled several times, so they name shapes by short numbers instead of digests.
+    shapes = checkpoint(shapes.withColumn("a", F.monotonically_increasing_id()))
     others = shapes.selectExpr("a AS b", "copies AS b_copies", "geometry")
     pairs = distance_join(shapes.select("a", "copies", block_of(), "geometry"), others, reach).where("a < b")
     pairs = checkpoint(pairs.select("a", "b", "copies", "b_copies", "block"))
@@ -75,7 +78,9 @@ def building_clusters(spark: SparkSession, data_dir: str, reach: float = 24.0, m
     size = ("sum", "if(cluster_id IS NULL, NULL, copies)")
     sized = with_group_totals(clustered, ["cluster_id"], "a", cluster_size=size)
     standing = "CASE WHEN core THEN 'core' WHEN cluster_id IS NULL THEN 'scattered' ELSE 'border' END AS standing"
-    return buildings.join(sized, F.col("shape_key") == F.col("a")).selectExpr(
+    copied = sized.where("copies > 1").join(shapes.where("copies > 1").select("a", "shape_key"), "a")
+    alone = sized.where("copies = 1").withColumnRenamed("first_id", "building_id")
+    return union_all([alone, copied.join(suspect.select("shape_key", "building_id"), "shape_key")]).selectExpr(
         "building_id", "neighbour_count", standing, "cluster_id", "cluster_size"
     )
 
@@ -86,8 +91,10 @@ def _assign_clusters(nodes: DataFrame, pairs: DataFrame) -> DataFrame:
         pairs = pairs.join(nodes.where("NOT core").selectExpr(f"a AS {end}", f"true AS sparse_{end}"), end, "left")
     pairs = checkpoint(pairs.selectExpr("a", "b", "block", "sparse_a IS NULL AS core_a", "sparse_b IS NULL AS core_b"))
 
-    components = connected_components(pairs.where("core_a AND core_b")).withColumnRenamed("node", "a")
-    cores = nodes.where("core").join(components, "a", "left").withColumn("component", F.coalesce("component", "a"))
+    # Components want their nodes in random order. XXH64 maps no two 64-bit numbers to the same value.
+    components = connected_components(pairs.where("core_a AND core_b").withColumns({n: F.xxhash64(n) for n in "ab"}))
+    cores = nodes.where("core").join(components, F.xxhash64("a") == F.col("node"), "left")
+    cores = cores.withColumn("component", F.coalesce("component", F.xxhash64("a")))
     named = with_group_totals(cores, ["component"], "a", cluster_id=("min", "first_id"))
     named = checkpoint(named.select("a", "cluster_id"))
 

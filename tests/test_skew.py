@@ -252,3 +252,13 @@ def test_neighbours_are_found_with_one_shuffle_of_the_shapes(spark, tmp_path, wo
     with work() as done:
         assert_rows(parcels.parcel_adjacency(spark, data), [(n, n + 1, 10.0, True) for n in range(299)])
     assert done.shuffled_bytes < 1.8 * bytes_of_one_shuffle(spark, work, data)
+
+
+def test_a_dense_settlement_shuffles_few_bytes_per_pair_of_neighbours(spark, tmp_path, work, unaided):
+    houses = [(n, 1, "main", box(n, 0, n + 1, 1)) for n in range(2000)]
+    data = write_tables(tmp_path, {"buildings": [*houses, (2000, *houses[0][1:])]})
+    neighbours = [min(n, 25) + min(1999 - n, 25) + (n <= 25) for n in range(2000)] + [26]
+    with work() as done:
+        found = buildings.building_clusters(spark, data)
+        assert_rows(found, [(n, count, "core", 0, 2001) for n, count in enumerate(neighbours)])
+    assert done.shuffled_bytes < 70 * sum(neighbours) / 2
