@@ -10,8 +10,7 @@ from pyspark.sql import functions as F
 from plotsift.functions import geometry as geo
 from plotsift.functions.text import fixed_char, is_residential, is_too_long
 from plotsift.operators.grid import GridLayer, coarse, on_grid
-from plotsift.operators.groups import distinct_shapes, keyed_by_shape, pairs_of_features, with_self_pairs
-from plotsift.operators.joins import overlay
+from plotsift.operators.groups import distinct_shapes, keyed_by_shape, pairs_of_features, self_overlay, with_self_pairs
 from plotsift.operators.layers import flatten, with_shape_key
 from plotsift.operators.rows import check_foreign_key, union_all, with_group_totals
 from plotsift.rules import RESIDENTIAL_CODES, SLIVER_AREA
@@ -85,7 +84,7 @@ def overlapping_features(layer: DataFrame, grid: Callable[[DataFrame], GridLayer
     """The pairs of a layer of ``feature_id``, ``label`` and ``geometry`` that share more than a sliver."""
     keyed = keyed_by_shape(layer.where(geo.area() > SLIVER_AREA))
     cells = grid(distinct_shapes(keyed)).stored()
-    crossing = overlay(cells, cells.prefixed("other_"), SLIVER_AREA).where("shape_key < other_shape_key")
+    crossing = self_overlay(cells, SLIVER_AREA)
     copied = keyed.groupBy("shape_key").agg(F.count("*").alias("copies"), F.min(geo.area()).alias("area"))
     shape_pairs = union_all(
         [flatten(crossing, "shape_key", "other_shape_key", "area"), with_self_pairs(copied.where("copies > 1"))]

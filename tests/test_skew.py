@@ -13,7 +13,7 @@ from plotsift.operators import flow, joins
 from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.groups import distinct_shapes, group_touching, keyed_by_shape
 from plotsift.operators.tiles import union_area
-from plotsift.plans import buildings, parcels, projects, staging, vacant_land, zoning
+from plotsift.plans import buildings, parcels, projects, quality, staging, vacant_land, zoning
 from plotsift.plans.lots import lay_out_lots
 from plotsift.plans.requests import project_id_by_name
 from plotsift.sources.inputs import Inputs
@@ -262,3 +262,12 @@ def test_a_dense_settlement_shuffles_few_bytes_per_pair_of_neighbours(spark, tmp
         found = buildings.building_clusters(spark, data)
         assert_rows(found, [(n, count, "core", 0, 2001) for n, count in enumerate(neighbours)])
     assert done.shuffled_bytes < 70 * sum(neighbours) / 2
+
+
+def test_overlaps_are_found_with_one_shuffle_of_the_shapes(spark, tmp_path, work, monkeypatch):
+    monkeypatch.setattr(workspace, "MAX_BROADCAST_BYTES", -1)
+    plots = [(n, "key", 1, jagged(n)) for n in range(300)]
+    data = write_tables(tmp_path, {"parcels": [*plots, (300, "other", 1, box(2, 12, 6, 16))]})
+    with work() as done:
+        assert_rows(quality.layer_overlaps(spark, data), [("parcels", 0, 300, 16.0, False, False)])
+    assert done.shuffled_bytes < 1.8 * bytes_of_one_shuffle(spark, work, data)
