@@ -101,8 +101,10 @@ def shortest_paths(links: DataFrame, starts: DataFrame, max_task_links: int = MA
         frontier = latest.rows.where("fresh")
         active = frontier.select("block")
         active = F.broadcast(active) if latest.count <= MAX_BROADCAST_BLOCKS else active.distinct()
+        # Links and starts may stem from the same rows. The labels get new columns, so that Spark can tell them apart.
         block_links = links.join(active, "block", "left_semi").groupBy("block")
-        block_labels = union_all([frontier, *settled]).join(active, "block", "left_semi").groupBy("block")
+        labels = union_all([frontier, *settled]).join(active, "block", "left_semi")
+        block_labels = labels.toDF(*labels.columns).groupBy("block")
         improved = block_links.cogroup(block_labels).applyInArrow(graph_tasks.relax_block, label_schema)
         latest = snapshot(improved, count_if="fresh")
         settled.append(latest.rows.where("NOT fresh"))

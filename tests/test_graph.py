@@ -6,6 +6,7 @@ import pytest
 from plotsift.operators import graph_tasks
 from plotsift.operators.flow import accumulate_downstream
 from plotsift.operators.graph import connected_components, fewest_steps
+from plotsift.workspace import checkpoint
 from tests.support.brute import chains, downstream_of
 from tests.support.tables import assert_rows, frame
 
@@ -79,3 +80,10 @@ def test_loads_flow_down_chains_and_hubs_and_count_once_in_loops(spark):
     ]
     nodes = frame(spark, "node bigint, next bigint, load bigint", [(n, following[n], loads[n]) for n in following])
     assert_rows(accumulate_downstream(nodes, ["load"]), expected)
+
+
+def test_links_and_starts_may_stem_from_the_same_rows(spark):
+    nodes = checkpoint(spark.range(5).selectExpr("id div 3 AS block", "id AS node", "if(id = 0, 7, NULL) AS source"))
+    links = nodes.selectExpr("block", "node AS a", "node + 1 AS b", "(node + 1) div 3 AS b_block")
+    reached = fewest_steps(links, nodes.where("source IS NOT NULL"))
+    assert_rows(reached, [(node, node, 7) for node in range(6)])
