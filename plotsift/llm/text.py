@@ -9,10 +9,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 
 from plotsift.llm.arrays import bounds_of, raw_bytes, runs, scramble, sums
+from plotsift.llm.memory import limit_arrow_batches, release_freed_memory
 
 BATCH_BYTES = 4 << 20
 # Added to each text's size, which also bounds the number of tiny texts in a batch.
@@ -36,11 +37,17 @@ def readable(text: str | Column) -> Column:
 def per_text(
     function: Callable[[pa.Array], pa.Array], text: str | Column, return_type: str, batch_bytes: int = BATCH_BYTES
 ) -> Column:
-    """A column that ``function`` computes from batches of :func:`readable` texts, where they are scanned."""
+    """A column that ``function`` computes from batches of :func:`readable` texts, where they are scanned.
+
+    A session without a limit of its own on the bytes of an Arrow batch gets half of ``BATCH_BYTES``, so that what Spark
+    hands over rarely has to be split again.
+    """
+    limit_arrow_batches(SparkSession.active(), BATCH_BYTES // 2)
 
     def apply(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         for texts in batches:
             yield from map(function, byte_batches(texts, batch_bytes))
+        release_freed_memory()
 
     apply.__name__ = function.__name__
     return F.arrow_udf(apply, return_type)(readable(text))
