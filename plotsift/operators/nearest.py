@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
+from plotsift.operators.bloom import possibly_among
 from plotsift.operators.grid import CELL_SIZE, on_grid
 from plotsift.operators.joins import distance_join
 from plotsift.operators.layers import filter_non_empty
@@ -90,7 +91,9 @@ def remote_candidates(
         enough = F.min(F.when(F.col("_sure") >= wanted, F.col("_most"))).over(own)
         hopeful = inner.withColumn("_bound", F.least("_bound", enough)).where(f"_least <= _bound + {slack}")
         kept = hopeful.select(kept.columns)
-    return kept.drop("_box", "_bound").join(searching, list(keys)).join(placed, ["_x", "_y"]).drop("_x", "_y")
+    chosen = snapshot(kept.drop("_box", "_bound"))
+    nearby = possibly_among(placed, chosen, ["_x", "_y"])
+    return chosen.rows.join(searching, list(keys)).join(nearby, ["_x", "_y"]).drop("_x", "_y")
 
 
 def _pyramid(placed: DataFrame, levels: int, wanted: int) -> list[Snapshot]:
