@@ -18,7 +18,7 @@ from plotsift.plans.staging import stage
 from plotsift.rules import ANALYZE_MODE
 from plotsift.sources.exports import FORMATS, export_layers, read_export
 from plotsift.sources.inputs import Inputs
-from plotsift.sources.pruning import SKIPPABLE_PARQUET
+from plotsift.sources.pruning import COMPACT_PARQUET, SKIPPABLE_PARQUET
 from plotsift.sources.schemas import ALL_LAYERS, TABLES
 from plotsift.sources.sheets import SHEET_COLUMNS, SHEET_ORDER, filed_by_sheet
 from plotsift.sources.store import TableStore
@@ -55,7 +55,7 @@ def publish_tables(inputs: Inputs, names: Mapping[str, str], folder: str) -> Non
         mended = checkpoint(repaired_areas(inputs.checked(layer)).select(*columns, "status"))
         usable = filed_by_sheet(mended.where("geometry IS NOT NULL").select(*columns))
         writer = usable.sortWithinPartitions(*SHEET_COLUMNS, F.expr(SHEET_ORDER)).write.options(**SKIPPABLE_PARQUET)
-        writer.format("parquet").partitionBy(*SHEET_COLUMNS).saveAsTable(names[layer])
+        writer.format("parquet").options(**COMPACT_PARQUET).partitionBy(*SHEET_COLUMNS).saveAsTable(names[layer])
         return as_features(mended.where("geometry IS NULL"), layer).select("layer", "feature_id", "status")
 
     union_all(map_together(spark, publish, ALL_LAYERS)).write.format("parquet").saveAsTable(names[LEFT_OUT])
