@@ -18,8 +18,9 @@ from plotsift.operators.tiles import cover, union_area
 from plotsift.plans.loading import all_features
 from plotsift.plans.pieces import PIECE_KEY, PROJECT_PIECE_KEY, vacant_project_pieces
 from plotsift.sources.inputs import Inputs
+from plotsift.sources.schemas import ALL_LAYERS
 from plotsift.sources.store import TableStore
-from plotsift.workspace import checkpoint, map_together
+from plotsift.workspace import checkpoint, map_together, together
 
 # 2^14 registers keep the standard error of a distinct count below 1%, in at most 8 kB per project.
 _SKETCH_BITS = 14
@@ -41,9 +42,13 @@ def zone_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def project_screening_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per project: how much is residential, how many parcels and buildings it meets, and what is vacant."""
     inputs = Inputs(spark, data_dir)
-    residential = cover(coarse(inputs.zones()), coarse(inputs.residential_zoning()), ["project_id"], spread=True)
-    features = spatial_join(all_features(inputs, ["parcels", "buildings"]), wide(inputs.zones()).stored())
-    vacant = union_area(vacant_project_pieces(inputs), ["project_id"])
+    inputs.require(*ALL_LAYERS)
+    residential, features, vacant = together(
+        spark,
+        lambda: cover(coarse(inputs.zones()), coarse(inputs.residential_zoning()), ["project_id"], spread=True),
+        lambda: spatial_join(all_features(inputs, ["parcels", "buildings"]), wide(inputs.zones()).stored()),
+        lambda: union_area(vacant_project_pieces(inputs), ["project_id"]),
+    )
     figures = [
         residential.selectExpr("project_id", "covered_area AS residential_area"),
         features.groupBy("project_id").agg(
