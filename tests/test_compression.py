@@ -1,3 +1,4 @@
+import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
 from plotsift.functions import geometry as geo
@@ -28,3 +29,13 @@ def test_filed_cells_take_less_room_than_with_the_default_codec(spark, tmp_path)
     filed.rows.write.options(**SKIPPABLE_PARQUET).parquet(str(tmp_path / "plain"))
     assert filed.rows.count() == on_grid(plots(spark)).rows.count()
     assert size(tmp_path / "cells") < 0.8 * size(tmp_path / "plain")
+
+
+def test_labels_get_a_dictionary_but_shapes_do_not(spark, tmp_path):
+    rows = plots(spark).select(F.lit("garden").alias("label"), "geometry", F.explode(F.lit([1, 2])).alias("project"))
+    stored = TableStore(spark, str(tmp_path)).replace("plots", rows)
+    assert stored.collect() == rows.collect()
+    [file] = tmp_path.rglob("*.parquet")
+    columns = pq.read_metadata(file).row_group(0).to_dict()["columns"]
+    listed = {column["path_in_schema"] for column in columns if column["has_dictionary_page"]}
+    assert listed == {"label", "project", "geometry.dimension"}
